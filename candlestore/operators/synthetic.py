@@ -1,0 +1,69 @@
+"""Seeded sample candles for demonstrations and load tests, for any number of symbols and minutes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from candlestore.functions.times import MINUTE
+from candlestore.operators.frames import derive
+from candlestore.operators.series import BLOCK, BLOCK_STEPS, Series, running_max, running_sum
+
+# The price model: a random walk with a floor, a slow wave and a drift that grows along the series.
+START_PRICE, PRICE_FLOOR = 2400.0, 100.0
+WAVE_HEIGHT, WAVE_MINUTES_PER_RADIAN, FINAL_DRIFT = 0.125, 37.0, 0.015
+MIN_VOLUME = 0.01
+# Mean and standard deviation of a price step, of a wick and of the logarithm of a volume.
+STEP_NOISE, WICK, LOG_VOLUME = (0.0, 1.2), (0.8, 0.35), (2.2, 0.45)
+
+# The walk is summed in whole multiples of this tick, so that the order of summing cannot matter.
+TICKS_PER_UNIT = 10**8
+
+
+def _normal(seed: int, draw: str, distribution: tuple[float, float], minute: str = "minute") -> str:
+    """A normal draw by the Box-Muller method from hashes, which unlike `randn` ignore partitioning."""
+    radius, angle = (f"(shiftrightunsigned(xxhash64({seed}L, symbol, {minute}, '{draw}', {k}), 11) + 1)" for k in (0, 1))
+    mean, deviation = distribution
+    return f"({mean}D + {deviation}D * sqrt(-2 * ln({radius} / {2**53}D)) * cos(2 * pi() * {angle} / {2**53}D))"
+
+
+def generate_candles(specs: DataFrame, seed: int = 42, block_minutes: int = BLOCK_STEPS) -> DataFrame:
+    """One-minute candles for each row of `specs` (`symbol`, `start`, `minutes`).
+
+    Each close is the previous one plus a step, but at least the floor. That needs no loop: it is
+    the free walk plus the greatest amount by which the free walk has ever fallen below the floor.
+    """
+    series = Series(("symbol",), order=("minute",), block=f"minute div {block_minutes}")
+    blocks = specs.where("minutes > 0").selectExpr(
+        "symbol", "start", "minutes", f"explode(sequence(0L, (minutes - 1) div {block_minutes})) AS {BLOCK}"
+    )
+    first = f"{BLOCK} * {block_minutes}"
+    partitions = int(specs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    minutes = blocks.repartition(partitions, *series.block_key).selectExpr(
+        "*", f"explode(sequence({first}, least({first} + {block_minutes}, minutes) - 1)) AS minute"
+    )
+
+    trend = f"{WAVE_HEIGHT}D * sin(minute / {WAVE_MINUTES_PER_RADIAN}D) + {FINAL_DRIFT}D * minute / minutes"
+    steps = derive(minutes, step=f"bigint(({trend} + {_normal(seed, 'step', STEP_NOISE)}) * {TICKS_PER_UNIT})")
+    headroom = round((START_PRICE - PRICE_FLOOR) * TICKS_PER_UNIT)
+    walked = running_max(
+        running_sum(steps, series, walk="step"),
+        series,
+        lift=f"greatest(-{headroom} - walk, 0)",
+        lift_before=f"greatest(-{headroom} - (walk - step), 0)",
+    )
+    bodies = derive(
+        walked,
+        open=f"{START_PRICE}D + (walk - step + lift_before) / {TICKS_PER_UNIT}D",
+        close=f"{START_PRICE}D + (walk + lift) / {TICKS_PER_UNIT}D",
+        eth_volume=f"greatest({MIN_VOLUME}D, exp({_normal(seed, 'volume', LOG_VOLUME)}))",
+    )
+    return bodies.selectExpr(
+        "symbol",
+        f"timestamp_seconds(unix_seconds(start) + minute * {MINUTE}) AS ts",
+        "open",
+        f"greatest(open, close) + abs({_normal(seed, 'upper wick', WICK)}) AS high",
+        f"least(open, close) - abs({_normal(seed, 'lower wick', WICK)}) AS low",
+        "close",
+        "eth_volume",
+        "close * eth_volume AS usd_volume",
+    )
