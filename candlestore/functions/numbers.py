@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-# Plain decimal notation. Spark's own cast would also accept NaN, inf, 1d and hexadecimal.
-NUMBER_PATTERN = r"^\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+$"
+# The characters of plain decimal notation, with a digit among them. Spark's cast checks their order,
+# but on its own it would also accept 1d and hexadecimal, and raise internally on every blank field.
+NUMBER_PATTERN = r"^[-+.\s]*\d[-+.\deE\s]*$"
 # Doubles below this size have a whole part that fits a bigint.
 BIGINT_RANGE = "9e18"
 
@@ -38,10 +39,6 @@ def safe_divide(dividend: str, divisor: str) -> str:
     return f"try_divide({dividend}, {divisor})"
 
 
-def _whole_part(value: str) -> str:
-    return f"floor(abs({value}))"
-
-
 def _fraction_units(value: str, decimals: int) -> str:
     """The fraction of |value| in units of 10^-decimals, rounded half up from its exact binary value.
 
@@ -52,24 +49,25 @@ def _fraction_units(value: str, decimals: int) -> str:
     if not 1 <= decimals <= 9:
         raise ValueError("decimals must be between 1 and 9")
     scale = f"1e{decimals}"
-    fraction = f"(abs({value}) - {_whole_part(value)})"
+    size = f"least(abs({value}), {BIGINT_RANGE})"
+    fraction = f"({size} - floor({size}))"
     leading = f"double(float({fraction}))"
     below = f"floor({fraction} * {scale})"
     beyond_half = f"({leading} * {scale} - ({below} + 0.5D)) + ({fraction} - {leading}) * {scale}"
-    return f"({below} + int({beyond_half} >= 0))"
+    return f"({below} + double({beyond_half} >= 0))"
 
 
 def round_fixed(value: str, decimals: int) -> str:
     """Round the exact binary value, ties away from zero: 1.005 gives 1.0 and 0.125 gives 0.13."""
     scale = f"1e{decimals}"
-    rounded = f"signum({value}) * ({_whole_part(value)} * {scale} + {_fraction_units(value, decimals)}) / {scale}"
+    rounded = f"signum({value}) * (floor(abs({value})) * {scale} + {_fraction_units(value, decimals)}) / {scale}"
     return f"if(abs({value}) * {scale} < {2**53}, {rounded}, {value})"
 
 
 def format_fixed(value: str, decimals: int) -> str:
     """Text with a fixed number of decimals, rounded as by `round_fixed`, never with an exponent."""
-    units = _fraction_units(value, decimals)
-    whole = f"{_whole_part(value)} + {units} div {10**decimals}"
-    digits = f"lpad(string({units} % {10**decimals}), {decimals}, '0')"
-    exact = f"concat(if({value} < 0, '-', ''), string({whole}), '.', {digits})"
-    return f"if(abs({value}) < {BIGINT_RANGE}, {exact}, format_number({value}, '0.{'0' * decimals}'))"
+    # Adding the scale pads the decimals with zeros, behind a leading 1 that turns into a 2 on a carry.
+    padded = f"({_fraction_units(value, decimals)} + 1e{decimals})"
+    carried = f"(abs({value}) + double({padded} = 2e{decimals}))"
+    whole = f"if({carried} < {BIGINT_RANGE}, string(floor({carried})), format_number({carried}, '0'))"
+    return f"concat(if({value} < 0, '-', ''), {whole}, '.', substring(string(floor({padded})), 2))"

@@ -33,10 +33,12 @@ def _json_array(text: str, element_type: str) -> str:
     """The elements of a text that is exactly one JSON array, else null.
 
     `from_json` ignores whatever follows the first value. So the text is parsed inside an outer
-    array that ends with a marker, which only a complete value leaves in second place.
+    array that ends with its hash, which only a single complete value leaves in second place.
     """
-    wrapped = f"from_json(concat('[', {text}, ',null]'), 'array<array<{element_type}>>', {STRICT_JSON})"
-    return f"transform(array({wrapped}), pair -> if(size(pair) = 2 AND get(pair, 1) IS NULL, get(pair, 0), NULL))[0]"
+    marker = f"string(xxhash64({text}))"
+    pair = f"from_json(concat('[', {text}, ',[[', {marker}, ']]]'), 'array<array<{element_type}>>', {STRICT_JSON})"
+    is_whole = f"size(pair) = 2 AND contains(string(get(pair, 1)), {marker})"
+    return f"transform(array({pair}), pair -> if({is_whole}, get(pair, 0), NULL))[0]"
 
 
 def json_array_size(text: str) -> str:

@@ -104,8 +104,9 @@ def parse_lines(described: DataFrame) -> DataFrame:
 
 
 def candle_versions(described: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
-    """The valid lines as candles, repeats and restatements included, with the columns that order them."""
-    return parse_lines(described).where("fault IS NULL").select(*BAR_KEY, "unix", *AMOUNTS, *order)
+    """The valid lines as candles, repeats and restatements included, with their origin and `order` columns."""
+    origin = dict.fromkeys([*LINE_ORDER, *order])
+    return parse_lines(described).where("fault IS NULL").select(*BAR_KEY, "unix", *AMOUNTS, *origin)
 
 
 def clean_candles(described: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:

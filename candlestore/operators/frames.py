@@ -51,7 +51,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.count() <= int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark an already computed join side for a broadcast if it proves small, and for a shuffle otherwise."""
+    return df.hint("broadcast" if fits_broadcast(df) else "merge")
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
-    """Compute a join's narrow side once. It is broadcast if it proves small, and shuffled otherwise."""
-    saved = checkpoint(df)
-    return saved.hint("broadcast" if fits_broadcast(saved) else "merge")
+    """Compute a join's narrow side once, then choose the kind of join by its size."""
+    return broadcast_if_small(checkpoint(df))

@@ -11,19 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from candlestore.operators.features import add_features, history_rows
+from candlestore.operators.features import add_features, features_in_blocks, history_rows
 from candlestore.operators.frames import derive, stack, summarize
-from candlestore.operators.series import (
-    BLOCK,
-    UP_TO_CURRENT,
-    WHOLE,
-    Series,
-    blocked,
-    last_rows,
-    over,
-    own_rows,
-    with_context,
-)
+from candlestore.operators.series import BLOCK, UP_TO_CURRENT, WHOLE, Series, blocked, last_rows, over, with_context
+from candlestore.workspace import checkpoint
 
 
 def census(rows: DataFrame, series: Series, anchor: str = "timestamp(NULL)") -> DataFrame:
@@ -77,7 +68,8 @@ def features_from_start(rows: DataFrame, series: Series, periods: Sequence[int],
     due = derive(rows, _due="coalesce(ts >= start, true)").drop("start")
     if lookback_rows:
         earlier = last_rows(due.where("NOT _due"), series, lookback_rows + history_rows(periods))
-        due = stack(due.where("_due"), derive(earlier, _due=f"from_end <= {lookback_rows}").drop("from_end"))
+        lookback = checkpoint(derive(earlier, _due=f"from_end <= {lookback_rows}").drop("from_end"))
+        due = stack(due.where("_due"), lookback)
     return add_features(due, periods, series).where("_due").drop("_due")
 
 
@@ -87,5 +79,5 @@ def features_after_changes(rows: DataFrame, series: Series, periods: Sequence[in
     counted = derive(
         with_context(rows, series, reach), _changes=f"count_if(incoming) {series.in_block(UP_TO_CURRENT)}"
     )
-    due = own_rows(derive(counted, _due=f"_changes > coalesce({series.lag('_changes', reach + 1)}, 0)"))
-    return add_features(due.drop("_changes", BLOCK), periods, series).where("_due").drop("_due", "incoming")
+    due = derive(counted, _due=f"_changes > coalesce({series.lag('_changes', reach + 1)}, 0)")
+    return features_in_blocks(due.drop("_changes", "incoming"), periods, series).where("_due").drop("_due", BLOCK)

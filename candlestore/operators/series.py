@@ -45,12 +45,14 @@ class Series:
 
     `keys` are the columns that name a series; they are never null, and without any all rows form
     one series. `order` lists expressions that put its rows in a unique ascending order. `block` is
-    an expression for a block number that never falls along that order.
+    an expression for a block number that never falls along that order. With `clustered`, each task
+    gets blocks that are neighbours in time, so that wide results can be stored without another shuffle.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     block: str
+    clustered: bool = False
 
     @classmethod
     def by_time(
@@ -67,6 +69,9 @@ class Series:
         """The same series with further expressions to break ties."""
         return replace(self, order=(*self.order, *order))
 
+    def for_storing(self) -> Series:
+        return replace(self, clustered=True)
+
     def newest_first(self) -> Series:
         """A series ordered by `ts`, walked backwards: its lags and context then look ahead in time."""
         return replace(self, order=("-unix_micros(ts)",), block=f"-{self.block}")
@@ -132,7 +137,12 @@ def with_context(df: DataFrame, series: Series, rows: int) -> DataFrame:
     reach = over(series.keys, ["_start"], f"RANGE BETWEEN {2 * rows - 1} PRECEDING AND 1 PRECEDING")
     context = derive(placed, _rows=f"flatten(collect_list(_tail) {reach})")
     copies = context.selectExpr(*series.block_key, "inline(_rows)", f"true AS {IS_CONTEXT}")
-    return derive(own, **{IS_CONTEXT: "false"}).unionByName(copies)
+    return gather_blocks(derive(own, **{IS_CONTEXT: "false"}).unionByName(copies), series)
+
+
+def gather_blocks(df: DataFrame, series: Series) -> DataFrame:
+    """Place the blocks of a clustered series. For any other, the first window brings them together by hash."""
+    return df.repartitionByRange(BLOCK, *series.keys) if series.clustered else df
 
 
 def own_rows(df: DataFrame) -> DataFrame:

@@ -8,16 +8,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlestore.operators.cleaning import null_non_finite
 from candlestore.operators.csv_lines import ALIASES, clean_candles
 from candlestore.operators.features import add_features, features_in_blocks, history_rows
 from candlestore.operators.frames import derive, stack, summarize
 from candlestore.operators.resample import Frequency, resample, series_origins
-from candlestore.operators.series import BLOCK, with_context
+from candlestore.operators.series import BLOCK, gather_blocks, with_context
 from candlestore.plans.refresh import merge_and_refresh
 from candlestore.plans.results import WriteResult
 from candlestore.schema import PERIODS, feature_table_schema, periods_of
-from candlestore.sources.csv_files import FILE_ORDER, read_csv_lines, rejected_files
+from candlestore.sources.csv_files import read_csv_files
 from candlestore.sources.store import FeatureStore
 from candlestore.sources.table import Batch, ParquetTable
 from candlestore.storage import Storage, VersionLog
@@ -50,13 +49,13 @@ class CsvInput:
 
 def load_candles(spark: SparkSession, source: CsvInput) -> DataFrame:
     """The clean candles in the files, each with the file and line that it comes from."""
-    lines = read_csv_lines(spark, source.paths, source.symbol, source.aliases)
-    if rejects := rejected_files(lines).take(REJECTS_SHOWN):
+    files = read_csv_files(spark, source.paths, source.symbol, source.aliases)
+    if rejects := files.rejected.take(REJECTS_SHOWN):
         problem = "; ".join(f"{row.file_path} lacks {row.missing}" for row in rejects)
         if source.strict:
             raise MissingColumnsError(problem)
         log.warning("skipping files without the required columns, among them: %s", problem)
-    return clean_candles(lines, FILE_ORDER).drop("file_rank")
+    return clean_candles(files.lines, ["line_order"]).drop("line_order")
 
 
 def load_bars(spark: SparkSession, source: CsvInput, store: FeatureStore) -> DataFrame:
@@ -66,7 +65,7 @@ def load_bars(spark: SparkSession, source: CsvInput, store: FeatureStore) -> Dat
         candles = materialize(candles)
         known = stack(summarize(store.read(), ["symbol"], stored="min(ts)"), series_origins(candles))
         origins = summarize(known, ["symbol"], origin="coalesce(min(stored), min(origin))")
-    return null_non_finite(resample(candles, source.frequency, origins=origins))
+    return resample(candles, source.frequency, origins=origins)
 
 
 def _prepare(store: FeatureStore, periods: Sequence[int]) -> tuple[int, ...]:
@@ -81,8 +80,9 @@ def build(spark: SparkSession, source: CsvInput, store: FeatureStore, periods: S
     Stored history is not read, so every frame restarts with the first loaded bar.
     """
     periods = _prepare(store, periods)
-    features = add_features(load_bars(spark, source, store), periods, Frequency.parse(source.frequency).series())
-    return WriteResult.report("built", store.upsert_rows(features))
+    series = Frequency.parse(source.frequency).series().for_storing()
+    features = add_features(load_bars(spark, source, store), periods, series)
+    return WriteResult.report("built", store.upsert_rows(features, clustered=True))
 
 
 def build_and_refresh(
@@ -113,14 +113,15 @@ class ResumableBuild:
     def run(self, max_slices: int | None = None) -> WriteResult | None:
         """Work until the build is published, or return None after writing `max_slices` more parts."""
         periods = _prepare(self._table, PERIODS)
-        series = Frequency.parse(self._source.frequency).series()
+        series = Frequency.parse(self._source.frequency).series().for_storing()
         step, state = self._progress.latest()
         if state is None:
             step, state = 1, self._save_bars(history_rows(periods))
             self._progress.publish(step, state)
         for part in state["pending"][:max_slices]:
             bars = self._table.spark.read.parquet(f"{self._folder}/{state['bars']}/{part}")
-            state["written"].append(self._table.stage(features_in_blocks(bars, periods, series).drop(BLOCK)))
+            features = features_in_blocks(gather_blocks(bars, series), periods, series).drop(BLOCK)
+            state["written"].append(self._table.stage(features, clustered=True))
             state["pending"].remove(part)
             step += 1
             self._progress.publish(step, state)

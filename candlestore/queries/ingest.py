@@ -10,7 +10,7 @@ from candlestore.operators.frames import unfold
 from candlestore.plans.build import CsvInput, load_candles
 from candlestore.queries.staging import candle_feed, landing_folder, new_table
 from candlestore.schema import AMOUNTS, BAR_KEY, VOLUMES
-from candlestore.sources.csv_files import read_csv_lines
+from candlestore.sources.csv_files import read_csv_files
 from candlestore.sources.dataset import load_for_parsing, load_table
 from candlestore.workspace import work_folder, write_parquet
 
@@ -52,7 +52,7 @@ def csv_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines after each header as they are read from files. Overlapping patterns read a file once."""
     folder = landing_folder(spark, data_dir)
-    lines = read_csv_lines(spark, f"{folder}/symbol=*,{folder}")
+    lines = read_csv_files(spark, f"{folder}/symbol=*,{folder}").lines
     return lines.where("line_no > 1").select("symbol", *LINE_ORDER, "raw_line")
 
 

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
     # The JVM only interprets longer methods, which a table with many extra periods would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One refresh generates more classes than the default cache holds, so a stream would recompile each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

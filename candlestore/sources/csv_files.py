@@ -10,17 +10,30 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestore.operators.csv_lines import ALIASES, FILES, LINE_ORDER, resolve_headers
+from candlestore.operators.csv_lines import ALIASES, FILES, resolve_headers
 from candlestore.operators.frames import derive, stack
+from candlestore.operators.series import over
 from candlestore.sources.text_files import encode_name, index_splits, name_in_path, number_lines, scan_text
 from candlestore.storage import Storage
+from candlestore.workspace import checkpoint
 
-# Lines count as later by the place of their pattern in the list, then by path, then by line.
-FILE_ORDER = ("file_rank", *LINE_ORDER)
+MAX_LINES_PER_FILE = 2**40
+
+
+class CsvFiles(NamedTuple):
+    """The described `lines` of some files, and those of the files that are `rejected` for `missing` columns.
+
+    Among a symbol's lines, `line_order` rises with the place of the file's pattern in the list, then
+    with its path, then down the file.
+    """
+
+    lines: DataFrame
+    rejected: DataFrame
 
 
 def expand_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
@@ -41,35 +54,32 @@ def expand_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
     return found
 
 
-def describe_scan(
-    scan: DataFrame, symbol: str | None = None, aliases: Mapping[str, Sequence[str]] = ALIASES
-) -> DataFrame:
-    """Described lines, as `operators.csv_lines` takes them, from tagged lines of whole files."""
+def describe_scan(scan: DataFrame, symbol: str | None = None, aliases: Mapping[str, Sequence[str]] = ALIASES) -> CsvFiles:
+    """Find the symbol, name and header of each file in a scan of whole files."""
     splits = index_splits(scan, file="regexp_replace(path, '(/file=[^/]+)/[^/]+$', '$1')")
     named = derive(
         splits.withColumn("symbol", F.lit(symbol).cast("string")),
         symbol=f"coalesce(symbol, {name_in_path('symbol')}, split_part(path, '/', -2))",
         file_path=f"coalesce({name_in_path('file')}, path)",
     )
-    return number_lines(scan, resolve_headers(named.drop("part_no"), "header", aliases))
+    ranked = derive(named, split_rank=f"rank() {over(['symbol'], ['file_rank', 'file_path', 'part_no', 'path'])}")
+    described = checkpoint(resolve_headers(ranked.drop("part_no"), "header", aliases))
+    lines = derive(number_lines(scan, described), line_order=f"split_rank * {MAX_LINES_PER_FILE} + line_no")
+    rejected = described.where("NOT accepted").select("symbol", "file_path", "missing").distinct()
+    return CsvFiles(lines.drop("file_rank", "split_rank", "missing"), rejected)
 
 
-def read_csv_lines(
+def read_csv_files(
     spark: SparkSession,
     paths: str | Sequence[str],
     symbol: str | None = None,
     aliases: Mapping[str, Sequence[str]] = ALIASES,
-) -> DataFrame:
-    """The described lines of CSV files. A file that several patterns match is read once."""
+) -> CsvFiles:
+    """Read files, folders and globs. A file that several of them match is read once."""
     scans = [scan_text(spark, [pattern], rank) for rank, pattern in enumerate(expand_paths(spark, paths))]
     return describe_scan(stack(*scans), symbol, aliases)
 
 
-def rejected_files(described: DataFrame) -> DataFrame:
-    """The files whose header lacks required columns, with the list of those in `missing`."""
-    return described.where("line_no = 1 AND NOT accepted").select("symbol", "file_path", "missing")
-
-
 def write_landing_folder(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
     """Restore a table of lines as files in a new landing folder, optionally below folders for other columns."""
     named = derive(lines, symbol=encode_name("symbol"), file=encode_name("file_path"), piece=FILES.block)

@@ -31,8 +31,9 @@ def spans_of(numbers: Iterable[int], width: int) -> list[Span]:
 class FeatureStore(Protocol):
     """A table keyed by `symbol` and `ts`, with one writer at a time.
 
-    Every write takes effect wholly or not at all, adds any columns that the table lacks, and
-    returns the rows that were sent, in a form that can be read again without recomputing them.
+    Every write takes effect wholly or not at all, stores NaN and infinity as null, adds any columns
+    that the table lacks, and returns the rows that were sent in a form that needs no recomputing.
+    `clustered` says that each task's rows already lie close in time and need not be shuffled.
     """
 
     def create(self, schema: StructType) -> None:
@@ -41,11 +42,11 @@ class FeatureStore(Protocol):
     def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """All rows, or only those whose time lies in one of the spans."""
 
-    def upsert_rows(self, rows: DataFrame) -> DataFrame:
+    def upsert_rows(self, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Insert rows, replacing stored ones with the same key whole."""
 
     def upsert_columns(self, rows: DataFrame) -> DataFrame:
         """Overwrite only the columns that the rows have, and insert unknown keys."""
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Make the rows the table's only content."""

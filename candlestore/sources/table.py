@@ -19,10 +19,11 @@ from pyspark.sql.types import StructField, StructType
 
 from candlestore.functions.times import DAY, date_text, epoch_of, floor_epoch, time_literal
 from candlestore.operators import merge
-from candlestore.operators.frames import derive
+from candlestore.operators.cleaning import null_non_finite
+from candlestore.operators.frames import derive, fits_broadcast
 from candlestore.schema import BAR_KEY
 from candlestore.sources.store import Span
-from candlestore.storage import Storage, VersionLog
+from candlestore.storage import Storage, VersionLog, literal_glob
 from candlestore.workspace import materialize, write_parquet
 
 PARTITION = "part"
@@ -154,39 +155,43 @@ class ParquetTable:
         ]
         return rows.where(" OR ".join(ranges) or "false")
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: Batch | None = None, *, clustered: bool = False) -> DataFrame:
         """Add rows without looking at their keys."""
         number, snapshot = self._open()
         if not snapshot.has_applied(batch):
-            snapshot.widen(rows.schema)
-            snapshot.last_sent = self._write(snapshot, rows)
+            snapshot.last_sent = self._admit(snapshot, rows, clustered)
             crowded = {p: f for p, f in snapshot.partitions.items() if len(f) >= MAX_FOLDERS_PER_PARTITION}
             compacted = self._write(snapshot, self._scan(snapshot, crowded)) if crowded else {}
             snapshot.partitions = _combine(snapshot.partitions | compacted, snapshot.last_sent)
             self._publish(number, snapshot, batch)
         return self._scan(snapshot, snapshot.last_sent)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> DataFrame:
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        *,
+        clustered: bool = False,
+        notes: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
         number, snapshot = self._open()
         if not snapshot.has_applied(batch):
-            snapshot.widen(rows.schema)
-            snapshot.partitions = snapshot.last_sent = self._write(snapshot, rows)
+            snapshot.partitions = snapshot.last_sent = self._admit(snapshot, rows, clustered)
             snapshot.notes.update(notes or {})
             self._publish(number, snapshot, batch)
         return self._scan(snapshot, snapshot.last_sent)
 
-    def upsert_rows(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def upsert_rows(self, rows: DataFrame, batch: Batch | None = None, *, clustered: bool = False) -> DataFrame:
         """The rows are computed and written once; stored rows that they spare are rewritten beside them."""
         number, snapshot = self._open()
         if snapshot.has_applied(batch):
             return self._scan(snapshot, snapshot.last_sent)
-        snapshot.widen(rows.schema)
-        return self._merge_written(number, snapshot, self._write(snapshot, rows), batch)
+        return self._merge_written(number, snapshot, self._admit(snapshot, rows, clustered), batch)
 
     def upsert_columns(self, rows: DataFrame) -> DataFrame:
         number, snapshot = self._open()
         snapshot.widen(rows.schema)
-        sent = materialize(rows)
+        sent = materialize(null_non_finite(rows))
         labels = sent.selectExpr(Layout(**snapshot.layout).label(self._time_column)).distinct().collect()
         if labels or number == 0:
             stored = self._scan(snapshot, snapshot.among(row[0] for row in labels))
@@ -195,9 +200,9 @@ class ParquetTable:
             self._publish(number, snapshot)
         return sent
 
-    def stage(self, rows: DataFrame) -> Partitions:
+    def stage(self, rows: DataFrame, *, clustered: bool = False) -> Partitions:
         """Write rows in the table's columns where no reader sees them, for a later `upsert_staged`."""
-        return self._write(self._open()[1], rows)
+        return self._admit(self._open()[1], rows, clustered)
 
     def upsert_staged(self, stages: Iterable[Partitions], batch: Batch | None = None) -> DataFrame:
         """Publish the rows of several `stage` calls as a single upsert, without copying them."""
@@ -229,14 +234,22 @@ class ParquetTable:
     def _scan(self, snapshot: _Snapshot, partitions: Partitions) -> DataFrame:
         schema = StructType.fromJson(snapshot.schema)
         paths = [f"{self.path}/{folder}" for folders in partitions.values() for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not paths:
+            return self.spark.range(0).selectExpr(f"inline(cast(NULL AS array<struct<{schema.toDDL()}>>))").limit(0)
+        return self.spark.read.schema(schema).parquet(*map(literal_glob, paths))
+
+    def _admit(self, snapshot: _Snapshot, rows: DataFrame, clustered: bool) -> Partitions:
+        """Write rows that come from outside the table."""
+        snapshot.widen(rows.schema)
+        return self._write(snapshot, null_non_finite(rows), clustered)
 
-    def _write(self, snapshot: _Snapshot, rows: DataFrame) -> Partitions:
+    def _write(self, snapshot: _Snapshot, rows: DataFrame, clustered: bool = False) -> Partitions:
         """Write a new folder. Rebalancing gives files of even size, however uneven the partitions are."""
         folder = f"data/{uuid.uuid4().hex}"
         labelled = derive(rows, **{PARTITION: Layout(**snapshot.layout).label(self._time_column)})
-        arranged = labelled.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self._key)
-        write_parquet(arranged, f"{self.path}/{folder}", PARTITION)
+        if not clustered:
+            labelled = labelled.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self._key)
+        write_parquet(labelled, f"{self.path}/{folder}", PARTITION)
         names = self._storage.names(f"{self.path}/{folder}", f"{PARTITION}=*")
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
 
@@ -245,7 +258,10 @@ class ParquetTable:
         if written or batch or opened == 0:
             spared: Partitions = {}
             if touched := snapshot.among(written):
-                spared = self._write(snapshot, merge.untouched_rows(self._scan(snapshot, touched), sent, self._key))
+                # A small upsert sends its keys to the stored files, which are then copied without a shuffle.
+                is_small = fits_broadcast(sent)
+                keys = sent.select(*self._key).hint("broadcast" if is_small else "merge")
+                spared = self._write(snapshot, merge.untouched_rows(self._scan(snapshot, touched), keys, self._key), is_small)
             snapshot.partitions |= _combine(written, spared)
             snapshot.last_sent = written
             self._publish(opened, snapshot, batch)

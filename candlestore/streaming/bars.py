@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlestore.functions.times import DAY, MINUTE, floor_epoch, floor_time
-from candlestore.operators.cleaning import IS_USABLE, feed_versions, keep_last, null_non_finite
+from candlestore.operators.cleaning import IS_USABLE, feed_versions, keep_last
 from candlestore.operators.csv_lines import LINE_ORDER, candle_versions
 from candlestore.operators.frames import derive, stack
 from candlestore.operators.resample import resample
 from candlestore.plans.refresh import refreshed_after_merge
 from candlestore.schema import BAR_KEY, bar_schema, feature_table_schema
-from candlestore.sources.csv_files import describe_scan, rejected_files
+from candlestore.sources.csv_files import describe_scan
 from candlestore.sources.store import spans_of
 from candlestore.sources.table import Batch, ParquetTable
 from candlestore.sources.text_files import tag_lines
@@ -28,7 +28,7 @@ def _changed_bars(log: ParquetTable, versions: DataFrame, order: Sequence[str],
     minute = floor_time("ts", MINUTE)
     touched = arrived.selectExpr("symbol", f"{minute} AS minute").distinct()
     history = derive(log.read(spans_of(days, DAY)), minute=minute).join(touched, ["symbol", "minute"], "left_semi")
-    return null_non_finite(resample(keep_last(history.drop("minute"), BAR_KEY, order)))
+    return resample(keep_last(history.drop("minute"), BAR_KEY, order))
 
 
 class CsvBars(StreamJob):
@@ -43,9 +43,9 @@ class CsvBars(StreamJob):
         self.rejected.create(StructType.fromDDL("symbol string, file_path string, missing string"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        lines = describe_scan(tag_lines(rows))
-        self.rejected.append(rejected_files(lines), batch)
-        self.bars.upsert_rows(_changed_bars(self._versions, candle_versions(lines), LINE_ORDER, batch), batch)
+        files = describe_scan(tag_lines(rows))
+        self.rejected.append(files.rejected, batch)
+        self.bars.upsert_rows(_changed_bars(self._versions, candle_versions(files.lines), LINE_ORDER, batch), batch)
 
 
 class FeatureUpkeep(StreamJob):
@@ -66,7 +66,7 @@ class FeatureUpkeep(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         if not self.features.has_applied(batch):
             bars = _changed_bars(self._versions, rows, ["arrival_id"], batch)
-            self.features.upsert_rows(refreshed_after_merge(self.features, bars), batch)
+            self.features.upsert_rows(refreshed_after_merge(self.features, bars), batch, clustered=True)
 
 
 class ClosedBars(StreamJob):
@@ -90,7 +90,7 @@ class ClosedBars(StreamJob):
             self._admit(rows, feed_versions(rows.where(on_time)), batch)
         clock = self._waiting.notes()["clock"]
         due = self._waiting.read().where(f"{self._deadline} <= {clock}")
-        self.bars.append(null_non_finite(resample(due)), batch)
+        self.bars.append(resample(due), batch)
         self.late.upsert_rows(rows.where(f"{IS_USABLE} AND NOT {on_time}").distinct(), batch)
 
     def _admit(self, rows: DataFrame, candles: DataFrame, batch: Batch) -> None:
@@ -99,4 +99,4 @@ class ClosedBars(StreamJob):
         clock = rows.selectExpr(f"greatest(unix_seconds(max(received_at)), {before})").first()[0]
         known = stack(candles, self._waiting.read()) if self._waiting.exists() else candles
         waiting = keep_last(known.where(f"{self._deadline} > {before}"), BAR_KEY, ["arrival_id"])
-        self._waiting.replace(waiting, batch, {"clock": clock})
+        self._waiting.replace(waiting, batch, notes={"clock": clock})

@@ -48,7 +48,7 @@ class _LiveJob(StreamJob):
             # An id below all others keeps a redelivered copy from passing as new.
             candles = stack(candles, derive(history, is_new="false", arrival_id=f"{-(2**63 - 1)}L"))
         accepted = self._recent.replace(accept_in_order(candles), batch)
-        self.output.append(self.emit(accepted), batch)
+        self.output.append(self.emit(accepted), batch, clustered=True)
 
     @abstractmethod
     def emit(self, accepted: DataFrame) -> DataFrame:

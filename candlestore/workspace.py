@@ -13,8 +13,14 @@ from pyspark.sql.types import DoubleType
 from candlestore.session import scoped_settings
 from candlestore.storage import Storage
 
-# Spark's default timestamp encoding carries no statistics, which time filters need to skip data.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_SETTINGS = {
+    # Spark's default timestamp encoding carries no statistics, which time filters need to skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that feeds only a few partitions writes them side by side instead of sorting wide rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Wide rows can generate methods longer than the JVM compiles; those are better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -10,14 +10,18 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
 T0 = int(START.timestamp())
 
 # Columns that are differences of large, nearly equal numbers, and the absolute error that they may have.
+# The last bit of an average near 10,000 is 2e-12, and a normalized slope may divide it by a close of 0.125.
 ABSOLUTE_ERRORS = {
-    "norm|(mean|std|min|max)_value|^trend$|^volatility$": 1e-12,
+    "(mean|std|min|max)_value|^trend$|^volatility$": 1e-12,
+    "norm": 1e-10,
     "slope|return|equity|drawdown|drift|correlation": 1e-9,
 }
 RELATIVE_ERROR = 1e-10
@@ -27,10 +31,33 @@ def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small table, sent through Arrow so that reading it needs no Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields))
+
+
+def ramp(spark: SparkSession, start: int, stop: int, symbol: str = "A", step_seconds: int = 60) -> DataFrame:
+    """Gap-free bars in which bar i, counted from the start of 2026, has all prices i + 1."""
+    return spark.range(start, stop, numPartitions=2).selectExpr(
+        f"'{symbol}' AS symbol",
+        f"timestamp_seconds({T0} + id * {step_seconds}) AS ts",
+        f"double({T0} + id * {step_seconds}) AS unix",
+        *(f"double(id + 1) AS {name}" for name in ("open", "high", "low", "close", "vwap")),
+        "1D AS eth_volume",
+        "double(id % 7) AS usd_volume",
+    )
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """Sorted tuples, with times in UTC whatever the machine's zone."""
     table = _sorted((df.select(*columns) if columns else df).toArrow(), columns or df.columns)
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    in_utc = [c.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(c.type) else c for c in table.columns]
+    return list(zip(*(column.to_pylist() for column in in_utc)))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

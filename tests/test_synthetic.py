@@ -1,0 +1,43 @@
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from candlestore.operators import synthetic
+from tests.support import at, frame, rows_of
+
+
+@pytest.fixture
+def specs(spark):
+    return frame(spark, "symbol string, start timestamp, minutes bigint", [("A", at(0), 5_000), ("B", at(7), 1), ("C", at(0), 0)])
+
+
+def test_candles_follow_the_model(specs):
+    candles = synthetic.generate_candles(specs, block_minutes=700).toArrow().to_pandas().sort_values("ts")
+    assert candles.symbol.value_counts().to_dict() == {"A": 5_000, "B": 1}
+    series = candles[candles.symbol == "A"]
+    assert list(series.ts) == [at(minute) for minute in range(5_000)]
+    assert list(series.open) == [2400.0, *series.close[:-1]]
+    assert (series.low <= np.minimum(series.open, series.close)).all()
+    assert (series.high >= np.maximum(series.open, series.close)).all()
+    assert (series.usd_volume == series.close * series.eth_volume).all()
+    assert (series.close - series.open).std() == pytest.approx(1.2, rel=0.05)
+    assert (np.log(series.eth_volume).mean(), np.log(series.eth_volume).std()) == pytest.approx((2.2, 0.45), rel=0.05)
+
+
+def test_only_the_seed_decides_the_values(specs):
+    plain = rows_of(synthetic.generate_candles(specs))
+    assert rows_of(synthetic.generate_candles(specs.repartition(3), block_minutes=333)) == plain
+    assert rows_of(synthetic.generate_candles(specs, seed=7)) != plain
+
+
+def test_the_floor_acts_as_if_applied_step_by_step(specs, monkeypatch):
+    long_series = specs.where("symbol = 'A'")
+    steps = [close - start for _, start, close in rows_of(synthetic.generate_candles(long_series), "ts", "open", "close")]
+    monkeypatch.setattr(synthetic, "PRICE_FLOOR", 2399.5)
+    wanted = [2400.0]
+    for step in steps:
+        wanted.append(max(2399.5, wanted[-1] + step))
+    _, opens, closes = zip(*rows_of(synthetic.generate_candles(long_series, block_minutes=50), "ts", "open", "close"))
+    assert min(closes) == 2399.5
+    assert opens == pytest.approx(wanted[:-1], abs=1e-7) and closes == pytest.approx(wanted[1:], abs=1e-7)
