@@ -20,32 +20,26 @@ QUANTILE_ACCURACY = 2_000
 SKETCH_BITS = 16
 
 
-def _normalized_slopes(bars: DataFrame, periods: Sequence[int]) -> DataFrame:
-    """One row per bar and period, with the moving average's slope divided by close as `value`."""
-    features = add_moving_averages(bars.select(*BAR_KEY, "close"), periods)
-    return unfold(features, BAR_KEY, [{"period": n, "value": f"ma_slope_norm_{n}"} for n in periods])
+def _sketch(value: str, percents: Sequence[int]) -> str:
+    """An aggregate with the number of values and an estimate for each percent."""
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    return f"struct(count({value}) AS size, percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY}) AS at)"
 
 
-def _quantiles(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketched = summarize(
-        values.where("value IS NOT NULL"),
-        keys,
-        value_count="count(*)",
-        estimates=f"percentile_approx(value, array({shares}), {QUANTILE_ACCURACY})",
-    )
+def _quantile_rows(sketched: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     rows = [
-        {"percent": percent, "value_count": "value_count", "estimate": f"estimates[{index}]"}
+        {"percent": percent, "value_count": "sketch.size", "estimate": f"sketch.at[{index}]"}
         for index, percent in enumerate(percents)
     ]
-    return unfold(sketched, keys, rows)
+    return unfold(sketched, keys, rows).where("value_count > 0")
 
 
 def monthly_slope_profile(bars: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """Counts, mean, spread and range of the normalized slopes per symbol, UTC month and period."""
     month = f"trunc({utc_day('unix_seconds(ts)')}, 'month')"
+    features = derive(add_moving_averages(bars.select(*BAR_KEY, "close"), periods), month_start=month)
     return summarize(
-        derive(_normalized_slopes(bars, periods), month_start=month),
+        unfold(features, ["symbol", "month_start"], [{"period": n, "value": f"ma_slope_norm_{n}"} for n in periods]),
         ["symbol", "month_start", "period"],
         value_count="count(value)",
         null_count="count_if(value IS NULL)",
@@ -60,14 +54,18 @@ def slope_quantiles(
     bars: DataFrame, periods: Sequence[int] = PERIODS, percents: Sequence[int] = SLOPE_PERCENTS
 ) -> DataFrame:
     """Estimated quantiles of the normalized slopes over the bars with a positive close."""
-    return _quantiles(_normalized_slopes(bars.where("close > 0"), periods), ["symbol", "period"], percents)
+    features = add_moving_averages(bars.where("close > 0").select(*BAR_KEY, "close"), periods)
+    sketches = summarize(features, ["symbol"], **{f"of_{n}": _sketch(f"ma_slope_norm_{n}", percents) for n in periods})
+    by_period = unfold(sketches, ["symbol"], [{"period": n, "sketch": f"of_{n}"} for n in periods])
+    return _quantile_rows(by_period, ["symbol", "period"], percents)
 
 
 def arrival_delay_quantiles(feed: DataFrame, percents: Sequence[int] = DELAY_PERCENTS) -> DataFrame:
     """Estimated quantiles of the seconds from a candle's start to its arrival, each arrival counted once."""
     delay = seconds_between("ts", "received_at")
     delays = keep_time_range(feed).selectExpr("symbol", "arrival_id", f"{delay} AS value")
-    return _quantiles(delays.distinct(), ["symbol"], percents)
+    sketches = summarize(delays.distinct(), ["symbol"], sketch=_sketch("value", percents))
+    return _quantile_rows(sketches, ["symbol"], percents)
 
 
 def distinct_minutes(feed: DataFrame) -> DataFrame:

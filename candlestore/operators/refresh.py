@@ -13,71 +13,80 @@ from pyspark.sql import DataFrame
 
 from candlestore.operators.features import add_features, features_in_blocks, history_rows
 from candlestore.operators.frames import derive, stack, summarize
-from candlestore.operators.series import BLOCK, UP_TO_CURRENT, WHOLE, Series, blocked, last_rows, over, with_context
+from candlestore.operators.series import (
+    BEFORE_CURRENT,
+    BLOCK,
+    UP_TO_CURRENT,
+    WHOLE,
+    Series,
+    blocked,
+    last_rows,
+    over,
+    with_context,
+)
 from candlestore.workspace import checkpoint
 
 
-def census(rows: DataFrame, series: Series, anchor: str = "timestamp(NULL)") -> DataFrame:
-    """Per block: its number of `rows`, and the aggregate `anchor`, a time at which work starts or null."""
-    return summarize(blocked(rows, series), series.block_key, rows="count(*)", anchor=anchor)
+def census(rows: DataFrame, series: Series, **aggregates: str) -> DataFrame:
+    """Per block: its number of `rows`, and any further aggregates."""
+    return summarize(blocked(rows, series), series.block_key, rows="count(*)", **aggregates)
 
 
-def blocks_around(counts: DataFrame, series: Series, before: int, after: int | None = None) -> DataFrame:
-    """The blocks with an anchor, and enough neighbours to hold `before` and `after` rows around them.
+def _blocks_around(counts: DataFrame, series: Series, before: int, after: int) -> DataFrame:
+    """The blocks flagged `is_due`, and enough neighbours to hold `before` and `after` rows around them.
 
-    `after=None` takes all later blocks. Counts that are too low only make the choice more generous.
+    Counts that are too low only make the choice more generous.
     """
     placed = derive(counts, _end=f"sum(rows) {series.across_blocks(UP_TO_CURRENT)}")
-    backwards = over(series.keys, [f"{BLOCK} DESC"], UP_TO_CURRENT)
     distances = derive(
         placed,
-        _since=f"_end - rows - max(if(anchor IS NULL, NULL, _end)) {series.across_blocks(UP_TO_CURRENT)}",
-        _until=f"min(if(anchor IS NULL, NULL, _end - rows)) {backwards} - _end",
+        _since=f"_end - rows - max(if(is_due, _end, NULL)) {series.across_blocks(UP_TO_CURRENT)}",
+        _until=f"min(if(is_due, _end - rows, NULL)) {over(series.keys, [f'{BLOCK} DESC'], UP_TO_CURRENT)} - _end",
     )
-    follows = "_since IS NOT NULL" if after is None else f"_since < {after}"
-    return distances.where(f"anchor IS NOT NULL OR _until < {before} OR {follows}").select(*counts.columns)
+    return distances.where(f"is_due OR _until < {before} OR _since < {after}")
 
 
 def blocks_from_mark(stored: DataFrame, series: Series, mark_column: str, rows_before: int) -> DataFrame:
-    """The blocks that a refresh of the recent end needs, each with its series' mark as `start`.
+    """The blocks that a refresh of the recent end needs, each with its series' `mark`; all, without one."""
+    counts = census(stored, series, last_marked=f"max(ts) FILTER (WHERE {mark_column} IS NOT NULL)")
+    whole, so_far = (f"max(last_marked) {series.across_blocks(frame)}" for frame in (WHOLE, UP_TO_CURRENT))
+    marked = derive(counts, mark=whole, is_due=f"{whole} <=> {so_far}")
+    return _blocks_around(marked, series, rows_before, 0).select(*series.block_key, "mark")
 
-    A series without a mark needs all its blocks.
-    """
-    counts = census(stored, series, f"max(ts) FILTER (WHERE {mark_column} IS NOT NULL)")
-    marked = derive(counts, start=f"max(anchor) {series.across_blocks(WHOLE)}")
-    anchored = derive(marked, anchor="if(start IS NULL OR anchor = start, true, NULL)")
-    return blocks_around(anchored, series, rows_before).select(*series.block_key, "start")
+
+def features_from_mark(rows: DataFrame, series: Series, periods: Sequence[int], lookback_rows: int) -> DataFrame:
+    """Features for the rows from `lookback_rows` before their series' `mark` on; for all, without one."""
+    flagged = derive(rows, _due="coalesce(ts >= mark, true)").drop("mark")
+    earlier = last_rows(flagged.where("NOT _due"), series, lookback_rows + history_rows(periods))
+    lookback = checkpoint(derive(earlier, _due=f"from_end <= {lookback_rows}").drop("from_end"))
+    return add_features(stack(flagged.where("_due"), lookback), periods, series).where("_due").drop("_due")
 
 
-def blocks_for_changes(
-    stored_census: DataFrame, changes: DataFrame, series: Series, before: int, after: int | None
-) -> DataFrame:
-    """The blocks around changed times, each with its series' earliest change as `start`."""
+def blocks_for_changes(stored_census: DataFrame, changes: DataFrame, series: Series, reach: int) -> DataFrame:
+    """The blocks that a merge of changed bars needs, each with its series' `first_change` and `sound_from`.
+
+    The census gives `sound_from`, the time from which a series' stored features can be trusted, in
+    the block that holds that time. A series without one is refreshed to its end.
+    """
     counts = summarize(
-        stack(stored_census, census(changes, series, "min(ts)")),
+        stack(stored_census, census(changes, series, first_change="min(ts)")),
         series.block_key,
         rows="max(rows)",
-        anchor="min(anchor)",
+        first_change="min(first_change)",
+        sound_from="min(sound_from)",
     )
-    started = derive(counts, start=f"min(anchor) {series.across_blocks(WHOLE)}")
-    return blocks_around(started, series, before, after).select(*series.block_key, "start")
-
-
-def features_from_start(rows: DataFrame, series: Series, periods: Sequence[int], lookback_rows: int = 0) -> DataFrame:
-    """Features for the rows from `lookback_rows` before the time in the column `start`; null means all."""
-    due = derive(rows, _due="coalesce(ts >= start, true)").drop("start")
-    if lookback_rows:
-        earlier = last_rows(due.where("NOT _due"), series, lookback_rows + history_rows(periods))
-        lookback = checkpoint(derive(earlier, _due=f"from_end <= {lookback_rows}").drop("from_end"))
-        due = stack(due.where("_due"), lookback)
-    return add_features(due, periods, series).where("_due").drop("_due")
+    has_begun = f"count(first_change) {series.across_blocks(UP_TO_CURRENT)} > 0"
+    is_unsound = f"count(sound_from) {series.across_blocks(BEFORE_CURRENT)} = 0"
+    bounds = {name: f"min({name}) {series.across_blocks(WHOLE)}" for name in ("first_change", "sound_from")}
+    flagged = derive(counts, is_due=f"first_change IS NOT NULL OR {has_begun} AND {is_unsound}", **bounds)
+    return _blocks_around(flagged, series, reach, reach).select(*series.block_key, *bounds)
 
 
 def features_after_changes(rows: DataFrame, series: Series, periods: Sequence[int]) -> DataFrame:
-    """Features for the rows flagged `incoming` and for those later rows whose features they enter."""
+    """Features for the rows that an `incoming` row enters, and for all from `first_change` to `sound_from`."""
     reach = history_rows(periods)
-    counted = derive(
-        with_context(rows, series, reach), _changes=f"count_if(incoming) {series.in_block(UP_TO_CURRENT)}"
-    )
-    due = derive(counted, _due=f"_changes > coalesce({series.lag('_changes', reach + 1)}, 0)")
+    stale = "ts >= first_change AND coalesce(ts < sound_from, true)"
+    flagged = with_context(derive(rows, _due=stale).drop("first_change", "sound_from"), series, reach)
+    counted = derive(flagged, _changes=f"count_if(incoming) {series.in_block(UP_TO_CURRENT)}")
+    due = derive(counted, _due=f"_due OR _changes > coalesce({series.lag('_changes', reach + 1)}, 0)")
     return features_in_blocks(due.drop("_changes", "incoming"), periods, series).where("_due").drop("_due", BLOCK)

@@ -40,7 +40,7 @@ def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged_and_candles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     candles = materialize(_candles(spark, data_dir).drop("date_text", "time_text"))
-    return repair.repair_merge(_archived(spark, data_dir), candles), candles
+    return materialize(repair.repair_merge(_archived(spark, data_dir), candles)), candles
 
 
 def _fetch(spark: SparkSession, data_dir: str, source: CandleSource, pacing: Pacing) -> DataFrame:

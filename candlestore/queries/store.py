@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlestore.functions.times import epoch_of
@@ -18,6 +21,7 @@ from candlestore.workspace import materialize
 # Where the queries that work on recent history begin.
 RECENT_START = "2026-01-01T00:00:00Z"
 DAY_LONG_PERIOD = 1_440
+JDBC_URL_SETTING = "spark.candlestore.jdbcUrl"
 
 _TRENDS = ("ma_200", "ma_slope_200")
 _STORED_COLUMNS = (*BAR_KEY, *BASE_COLUMNS, *_TRENDS)
@@ -110,9 +114,13 @@ def upsert_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the table in a SQL database: load the history, upsert the feed's bars and read 2026 back."""
-    with embedded_database(spark) as url:
-        table = JdbcTable(spark, url)
+    """Keep the table in a SQL database: load the history, upsert the feed's bars and read 2026 back.
+
+    The table is a new one, in the database that `spark.candlestore.jdbcUrl` names or else in an embedded one.
+    """
+    shared_url = spark.conf.get(JDBC_URL_SETTING, None)
+    with nullcontext(shared_url) if shared_url else embedded_database(spark) as url:
+        table = JdbcTable(spark, url, f"features_{uuid.uuid4().hex}")
         table.create(feature_table_schema())
         table.upsert_rows(stored_bars(spark, data_dir))
         table.upsert_rows(feed_bars(spark, data_dir))

@@ -13,19 +13,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from candlestore.functions.times import MINUTE
 from candlestore.operators.cleaning import keep_last
 from candlestore.operators.features import add_moving_averages
-from candlestore.operators.frames import derive, summarize
+from candlestore.operators.frames import derive, lookup_table, summarize
 from candlestore.operators.series import over
 from candlestore.research.signals import tradable
 from candlestore.schema import PERIODS
-from candlestore.workspace import checkpoint, materialize
+from candlestore.workspace import materialize
 
 POINTS_PER_CELL = 256
-# At most 2^18 cells: a sample of 2 million points (80 MB), and 25 MB of cell outlines to broadcast.
+# At most 2^18 cells: a sample of 2 million points (80 MB), and 50 MB of outlines to broadcast.
 MAX_TREE_DEPTH = 18
 SAMPLES_PER_CELL = 8
 # States that agree to this precision, as all frozen prices do, are interchangeable as neighbours.
@@ -74,8 +75,8 @@ def _candidates(states: DataFrame, axes: Sequence[str], places: int) -> DataFram
     return materialize(distinct.mapInArrow(add_cell, f"{distinct.schema.toDDL()}, cell bigint"))
 
 
-def _outline_cells(candidates: DataFrame, axes: Sequence[str], places: int) -> dict[str, np.ndarray]:
-    """Each cell's bounding box, and the times from which it offers one and `places` candidates."""
+def _outline_nodes(candidates: DataFrame, axes: Sequence[str], places: int) -> dict[str, np.ndarray]:
+    """Per node of the tree: its bounding box, and the times from which a cell in it offers one and `places` bars."""
     boxes = summarize(
         candidates,
         ["cell"],
@@ -86,31 +87,47 @@ def _outline_cells(candidates: DataFrame, axes: Sequence[str], places: int) -> d
     ranked = derive(candidates, place=f"row_number() {over(['cell'], ['epoch'])}")
     filled = ranked.where(f"place = {places}").selectExpr("cell", "double(epoch) AS fills")
     table = boxes.join(filled, "cell", "left").fillna(math.inf, ["fills"]).toArrow()
-    corners = {side: _matrix(table, [f"{side}_{axis}" for axis in axes]) for side in ("low", "high")}
-    return corners | {name: table[name].to_numpy() for name in ("cell", "opens", "fills")}
 
-
-def _cells_to_search(cells: dict[str, np.ndarray], point: np.ndarray, until: int, bound: float | None) -> np.ndarray:
-    """With a bound, all cells within it. Without, the nearest that is full in time, or else all that are open."""
-    gaps = np.linalg.norm(np.maximum(cells["low"] - point, point - cells["high"]).clip(min=0), axis=1)
-    full = np.flatnonzero(cells["fills"] <= until)
-    if bound is None and len(full):
-        return cells["cell"][[full[gaps[full].argmin()]]]
+    cells, outlines = table["cell"].to_numpy(), {}
+    for name, columns, widen, blank in (
+        ("low", [f"low_{axis}" for axis in axes], np.minimum, math.inf),
+        ("high", [f"high_{axis}" for axis in axes], np.maximum, -math.inf),
+        ("opens", ["opens"], np.minimum, math.inf),
+        ("fills", ["fills"], np.minimum, math.inf),
+    ):
+        levels = int(cells.max(initial=1)).bit_length()
+        outlines[name] = np.full((2**levels, len(columns)), blank)
+        for level in range(levels):
+            widen.at(outlines[name], cells >> level, _matrix(table, columns))
+    return outlines
+
+
+def _cells_to_search(nodes: dict[str, np.ndarray], point: np.ndarray, until: int, bound: float | None) -> np.ndarray:
+    """With a bound, all cells within it. Without, a near one that is full in time, or else all that are open."""
+    is_guess = bound is None and nodes["fills"][1, 0] <= until
     reach = math.inf if bound is None else bound * (1 + 1e-12)
-    return cells["cell"][(cells["opens"] <= until) & (gaps <= reach)]
+    level = np.array([1])
+    while len(level) and 2 * level[0] < len(nodes["low"]):
+        children = np.concatenate([2 * level, 2 * level + 1])
+        children = children[nodes["fills" if is_guess else "opens"][children, 0] <= until]
+        outside = np.maximum(nodes["low"][children] - point, point - nodes["high"][children]).clip(min=0)
+        gaps = np.linalg.norm(outside, axis=1)
+        level = children[[gaps.argmin()] if is_guess else gaps <= reach]
+    return level
 
 
-def _search(queries: DataFrame, candidates: DataFrame, cells, axes: Sequence[str], places: int) -> DataFrame:
+def _search(queries: DataFrame, candidates: DataFrame, nodes: Broadcast, axes: Sequence[str], places: int) -> DataFrame:
     """Each query's nearest eligible candidates in the cells that its `bound` calls for."""
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             asked = zip(_matrix(batch, axes), batch["until"].to_pylist(), batch["bound"].to_pylist())
-            lists = [_cells_to_search(cells.value, *query) for query in asked]
+            lists = [_cells_to_search(nodes.value, *query) for query in asked]
             yield batch.append_column("cells", pa.array(lists, pa.list_(pa.int64())))
 
-    routed = queries.mapInArrow(add_cells, f"{queries.schema.toDDL()}, cells array<bigint>")
-    probes = routed.selectExpr(*queries.columns, "explode(cells) AS cell")
+    spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "symbol")
+    routed = spread.mapInArrow(add_cells, f"{queries.schema.toDDL()}, cells array<bigint>")
+    probes = lookup_table(routed.selectExpr(*queries.columns, "explode(cells) AS cell"))
     matches = candidates.withColumnsRenamed({name: f"match_{name}" for name in ("symbol", "epoch", *axes)})
     squares = " + ".join(f"({axis} - match_{axis}) * ({axis} - match_{axis})" for axis in axes)
     pairs = derive(probes.join(matches, "cell"), distance=f"sqrt({squares})")
@@ -132,12 +149,12 @@ def similar_states(
         slopes.selectExpr("symbol", "unix_seconds(ts) AS epoch", *(f"1e4 * ma_slope_norm_{n} AS x_{n}" for n in periods))
     )
     candidates = _candidates(states, axes, places)
-    cells = bars.sparkSession.sparkContext.broadcast(_outline_cells(candidates, axes, places))
+    nodes = bars.sparkSession.sparkContext.broadcast(_outline_nodes(candidates, axes, places))
 
     query = ["symbol", "until", *axes]
     present = derive(keep_last(states, ["symbol"], ["epoch"]), until=f"epoch - {min_age_minutes * MINUTE}")
-    first_guess = _search(present.selectExpr(*query, "double(NULL) AS bound"), candidates, cells, axes, places)
-    bounded = checkpoint(summarize(first_guess, query, bound="max(distance)"))
-    return _search(bounded, candidates, cells, axes, places).selectExpr(
+    first_guess = _search(present.selectExpr(*query, "double(NULL) AS bound"), candidates, nodes, axes, places)
+    bounded = summarize(first_guess, query, bound="max(distance)")
+    return _search(bounded, candidates, nodes, axes, places).selectExpr(
         "symbol", "place", "match_symbol", "timestamp_seconds(match_epoch) AS match_ts", "distance"
     )

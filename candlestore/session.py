@@ -7,7 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# For stages that turn narrow shuffled rows into wide ones.
+WIDE_ROW_SETTINGS = {
+    # They can generate methods longer than the JVM compiles, which are better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Their shuffled bytes understate their work, so even a small input is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 RECOMMENDED_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     # Results never depend on the session's zone; UTC only makes printed times match the data.
     "spark.sql.session.timeZone": "UTC",
@@ -15,8 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Spark cut the tail of each block before the shuffle for periods of up to a week of minutes.
     "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
-    # The JVM only interprets longer methods, which a table with many extra periods would generate.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One refresh generates more classes than the default cache holds, so a stream would recompile each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

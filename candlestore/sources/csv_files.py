@@ -20,7 +20,7 @@ from candlestore.operators.frames import derive, stack
 from candlestore.operators.series import over
 from candlestore.sources.text_files import encode_name, index_splits, name_in_path, number_lines, scan_text
 from candlestore.storage import Storage
-from candlestore.workspace import checkpoint
+from candlestore.workspace import checkpoint, write_lines
 
 MAX_LINES_PER_FILE = 2**40
 
@@ -85,4 +85,4 @@ def write_landing_folder(lines: DataFrame, folder: str, subfolders: Sequence[str
     named = derive(lines, symbol=encode_name("symbol"), file=encode_name("file_path"), piece=FILES.block)
     folders = [*subfolders, "symbol", "file"]
     ordered = named.repartitionByRange(*folders, "piece").sortWithinPartitions(*folders, "line_no")
-    ordered.select(*folders, "raw_line").write.partitionBy(*folders).text(folder)
+    write_lines(ordered, folder, folders)

@@ -28,6 +28,11 @@ def spans_of(numbers: Iterable[int], width: int) -> list[Span]:
     return spans
 
 
+def occupied_spans(rows: DataFrame, width: int, epoch: str = "unix_seconds(ts)") -> list[Span]:
+    """Spans that cover the rows' times in buckets of a day or more, of which a calendar has few."""
+    return spans_of((row[0] for row in rows.selectExpr(f"floor({epoch} / {width})").distinct().collect()), width)
+
+
 class FeatureStore(Protocol):
     """A table keyed by `symbol` and `ts`, with one writer at a time.
 

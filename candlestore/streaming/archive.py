@@ -9,7 +9,7 @@ from candlestore.operators.archive import ARCHIVE_KEY, IS_DAMAGED, decode_candle
 from candlestore.operators.frames import derive
 from candlestore.operators.repair import repair_merge
 from candlestore.schema import AMOUNTS, VOLUMES
-from candlestore.sources.store import spans_of
+from candlestore.sources.store import occupied_spans
 from candlestore.sources.table import Batch
 from candlestore.streaming.job import StreamJob
 from candlestore.workspace import materialize
@@ -38,6 +38,5 @@ class ArchiveRepair(StreamJob):
         if self.archive.has_applied(batch):
             return
         offers = materialize(_table_rows(repair_merge(rows.limit(0), rows)))
-        days = [row[0] for row in offers.selectExpr(f"unix div {DAY}").distinct().collect()]
-        healthy = self.archive.read(spans_of(days, DAY)).where(f"NOT {IS_DAMAGED}")
+        healthy = self.archive.read(occupied_spans(offers, DAY, "unix")).where(f"NOT {IS_DAMAGED}")
         self.archive.upsert_rows(offers.join(healthy, list(ARCHIVE_KEY), "left_anti"), batch)

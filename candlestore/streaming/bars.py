@@ -10,25 +10,25 @@ from pyspark.sql.types import StructType
 from candlestore.functions.times import DAY, MINUTE, floor_epoch, floor_time
 from candlestore.operators.cleaning import IS_USABLE, feed_versions, keep_last
 from candlestore.operators.csv_lines import LINE_ORDER, candle_versions
-from candlestore.operators.frames import derive, stack
+from candlestore.operators.frames import derive, stack, summarize
+from candlestore.operators.refresh import census
 from candlestore.operators.resample import resample
+from candlestore.operators.series import BLOCK_STEPS, MINUTE_BARS
 from candlestore.plans.refresh import refreshed_after_merge
 from candlestore.schema import BAR_KEY, bar_schema, feature_table_schema
 from candlestore.sources.csv_files import describe_scan
-from candlestore.sources.store import spans_of
+from candlestore.sources.store import occupied_spans
 from candlestore.sources.table import Batch, ParquetTable
 from candlestore.sources.text_files import tag_lines
 from candlestore.streaming.job import StreamJob
 
 
-def _changed_bars(log: ParquetTable, versions: DataFrame, order: Sequence[str], batch: Batch) -> DataFrame:
-    """Log a batch's candle versions, and rebuild the minutes that they touch from all versions so far."""
-    arrived = log.append(versions, batch)
-    days = [row[0] for row in arrived.selectExpr(f"floor(unix_seconds(ts) / {DAY})").distinct().collect()]
+def _changed_bars(log: ParquetTable, arrived: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rebuild the minutes that newly logged candle versions touch, from all versions so far."""
     minute = floor_time("ts", MINUTE)
     touched = arrived.selectExpr("symbol", f"{minute} AS minute").distinct()
-    history = derive(log.read(spans_of(days, DAY)), minute=minute).join(touched, ["symbol", "minute"], "left_semi")
-    return resample(keep_last(history.drop("minute"), BAR_KEY, order))
+    nearby = derive(log.read(occupied_spans(arrived, DAY)), minute=minute)
+    return resample(keep_last(nearby.join(touched, ["symbol", "minute"], "left_semi").drop("minute"), BAR_KEY, order))
 
 
 class CsvBars(StreamJob):
@@ -45,28 +45,46 @@ class CsvBars(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         files = describe_scan(tag_lines(rows))
         self.rejected.append(files.rejected, batch)
-        self.bars.upsert_rows(_changed_bars(self._versions, candle_versions(files.lines), LINE_ORDER, batch), batch)
+        arrived = self._versions.append(candle_versions(files.lines), batch)
+        self.bars.upsert_rows(_changed_bars(self._versions, arrived, LINE_ORDER), batch)
 
 
 class FeatureUpkeep(StreamJob):
     """Merges a candle feed into a feature table. Nothing is too late, and the order of arrival is free.
 
-    Each batch upserts its bars and refreshes their symbols from the earliest of them, in one write.
+    Features are right from each symbol's earliest fed minute on. A batch recomputes only what it
+    must to keep that so, and finds those rows through a census that saves scanning the whole table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, features: ParquetTable):
         super().__init__(spark, folder)
         self.features = features
         self._versions = self.table("candle_versions")
+        self._census = self.table("census", key=MINUTE_BARS.block_key, time_column=None)
         features.create(feature_table_schema())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return feed_versions(stream)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        arrived = self._versions.append(rows, batch)
+        counts = self._current_census()
         if not self.features.has_applied(batch):
-            bars = _changed_bars(self._versions, rows, ["arrival_id"], batch)
-            self.features.upsert_rows(refreshed_after_merge(self.features, bars), batch, clustered=True)
+            bars = _changed_bars(self._versions, arrived, ["arrival_id"])
+            self.features.upsert_rows(refreshed_after_merge(self.features, bars, counts), batch, clustered=True)
+
+        recounted = census(self.features.read(occupied_spans(arrived, BLOCK_STEPS * MINUTE)), MINUTE_BARS)
+        fed = census(arrived, MINUTE_BARS, sound_from="min(ts)").drop("rows")
+        updated = summarize(
+            stack(counts, recounted, fed), MINUTE_BARS.block_key, rows="max(rows)", sound_from="min(sound_from)"
+        )
+        self._census.replace(updated, batch, notes={"table_version": self.features.version()})
+
+    def _current_census(self) -> DataFrame:
+        """The saved census, or a new one that trusts nothing if the table has changed since."""
+        if self._census.notes().get("table_version") == self.features.version():
+            return self._census.read()
+        return census(self.features.read(), MINUTE_BARS, sound_from="timestamp(NULL)")
 
 
 class ClosedBars(StreamJob):

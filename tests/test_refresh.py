@@ -69,5 +69,12 @@ def test_only_the_blocks_near_the_mark_are_needed(spark):
 
 def test_only_the_blocks_near_changes_are_needed(spark):
     changes = ramp(spark, 250, 251).union(ramp(spark, 1_550, 1_551))
-    blocks = blocks_for_changes(census(ramp(spark, 0, 2_000), HUNDREDS), changes, HUNDREDS, before=100, after=101)
-    assert rows_of(blocks, BLOCK) == [(block,) for block in (1, 2, 3, 4, 14, 15, 16, 17)]
+
+    def needed(sound_from_row, reach):
+        counts = census(ramp(spark, 0, 2_000), HUNDREDS, sound_from=f"min(if(close > {sound_from_row}, ts, NULL))")
+        return [block for (block,) in rows_of(blocks_for_changes(counts, changes, HUNDREDS, reach), BLOCK)]
+
+    assert needed(0, reach=100) == [1, 2, 3, 14, 15, 16]
+    assert needed(0, reach=101) == [0, 1, 2, 3, 4, 13, 14, 15, 16, 17]
+    assert needed(650, reach=100) == [1, 2, 3, 4, 5, 6, 7, 14, 15, 16]
+    assert needed(9_999, reach=100) == list(range(1, 20))
