@@ -57,19 +57,24 @@ def flag_damaged(rows: DataFrame) -> DataFrame:
     return derive(rows, damaged=IS_DAMAGED)
 
 
-def response_elements(responses: DataFrame) -> DataFrame:
+def response_elements(responses: DataFrame, blank_prices_as_zero: bool = True) -> DataFrame:
     """One typed row per element of each body that is a complete JSON array, usable or not.
 
-    Numbers may be quoted. Blank and JSON-null amounts are zero; absent and unreadable ones are null.
+    Numbers may be quoted. JSON nulls count as blank, and blanks are read as in `parse_archive_lines`.
     """
     others = [name for name in responses.columns if name != "body"]
     elements = responses.selectExpr(*others, f"posexplode({json_rows('body')}) AS (_index, _fields)")
-    amounts = {
-        name: f"if(size(_fields) > {index}, {parse_amount(f'''coalesce(get(_fields, {index}), "")''')}, NULL)"
+    texts = {
+        name: f"coalesce(get(_fields, {index}), if(size(_fields) > {index}, '', NULL))"
         for index, name in enumerate(CANDLE_FIELDS)
-        if name != "unix"
     }
-    typed = derive_once(elements, unix=parse_whole_epoch("get(_fields, 0)"), **amounts)
+    read_price = parse_amount if blank_prices_as_zero else parse_number
+    typed = derive_once(
+        derive(elements, **texts),
+        unix=parse_whole_epoch("unix"),
+        eth_volume=parse_amount("eth_volume"),
+        **{name: read_price(name) for name in PRICES},
+    )
     return typed.selectExpr(*others, "_index + 1 AS element_no", "unix", *PRICES, "eth_volume")
 
 
@@ -78,9 +83,9 @@ def complete_elements(elements: DataFrame) -> DataFrame:
     return elements.where(f"unix IS NOT NULL AND NOT {LACKS_PRICE}")
 
 
-def decode_candles(responses: DataFrame) -> DataFrame:
+def decode_candles(responses: DataFrame, blank_prices_as_zero: bool = True) -> DataFrame:
     """The usable candles of exchange responses as archive rows, with `element_no`, their place in the body."""
-    candles = complete_elements(response_elements(responses))
+    candles = complete_elements(response_elements(responses, blank_prices_as_zero))
     priced = derive(candles, usd_volume=finite_or_null("close * eth_volume"))
     return derive(
         priced, usd_volume=round_fixed("usd_volume", 2), date_text=date_text("unix"), time_text=clock_text("unix")

@@ -23,6 +23,7 @@ from candlestore.schema import (
     PERIODS,
     feature_table_schema,
     period_features,
+    periods_of,
 )
 
 
@@ -83,7 +84,8 @@ def add_period_features(
     number, it takes the row's own value of the column `fallback`.
     """
     source = bars.drop(*period_features(periods))
-    levels = _add_levels(with_context(source, series, history_rows(periods)), series, periods, fallback)
+    other_features = [*BAR_FEATURES, *period_features(periods_of(source.columns))]
+    levels = _add_levels(with_context(source, series, history_rows(periods), other_features), series, periods, fallback)
     return _finish(_add_slopes(levels, series, AVERAGES, periods), source, period_features(periods))
 
 

@@ -43,7 +43,9 @@ def subtract_intervals(wanted: DataFrame, covered: DataFrame, keys: Sequence[str
         covered_step="coalesce(sum(covered_step), 0)",
     )
     depths = running_sum(steps, series, wanted="wanted_step", covered="covered_step")
-    states = derive(depths, opens="wanted > 0 AND covered = 0", closes="wanted > wanted_step AND covered = covered_step")
+    states = derive(
+        depths, opens="wanted > 0 AND covered = 0", closes="wanted > wanted_step AND covered = covered_step"
+    )
     turns = checkpoint(states.where("opens != closes").select(*keys, "edge", "closes"))
     paired = own_rows(derive(with_context(turns, series, 1), range_start=series.lag("edge")))
     return paired.where("closes").selectExpr(*keys, "range_start", "edge AS range_end")

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlestore.functions.times import MINUTE
-from candlestore.operators.frames import derive, fits_broadcast, summarize
+from candlestore.operators.frames import derive, fits_broadcast, stack, summarize
 from candlestore.workspace import checkpoint, materialize
 
 BLOCK = "_block"
 IS_CONTEXT = "_is_context"
-# About two weeks of minute bars, to which the context of a 200-bar frame adds one percent.
-BLOCK_STEPS = 20_000
+KEY_HASH = "_key_hash"
+# Two weeks of minute bars, to which the context of a 200-bar frame adds one percent.
+BLOCK_STEPS = 20_160
 
 UP_TO_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -70,6 +71,7 @@ class Series:
         return replace(self, order=(*self.order, *order))
 
     def for_storing(self) -> Series:
+        """The clustered form, for windows after `with_context` whose results go into a table."""
         return replace(self, clustered=True)
 
     def newest_first(self) -> Series:
@@ -78,7 +80,7 @@ class Series:
 
     def in_block(self, frame: str = "") -> str:
         """Window over the rows of one block."""
-        return over(self.block_key, self.order, frame)
+        return over([*self.block_key, KEY_HASH] if self.clustered else self.block_key, self.order, frame)
 
     def across_blocks(self, frame: str = "") -> str:
         """Window over a series in a table that has one row per block."""
@@ -120,15 +122,16 @@ def last_rows(df: DataFrame, series: Series, rows: int) -> DataFrame:
     return _newest(tails, series.keys, series, rows).select(*df.columns, "from_end")
 
 
-def with_context(df: DataFrame, series: Series, rows: int) -> DataFrame:
+def with_context(df: DataFrame, series: Series, rows: int, passengers: Iterable[str] = ()) -> DataFrame:
     """Give every block copies of at least the `rows` rows before it, however long ago they were.
 
     Windows from `series.in_block` that look back no further are then exact for the block's own
     rows, which `own_rows` picks out afterwards. The bulk of the data is shuffled once, by those
-    windows, and takes part in no join.
+    windows, and takes part in no join. The columns in `passengers` are null in the copies.
     """
     own = blocked(df, series)
-    values = ", ".join(f"`{name}`" for name in own.columns if name not in series.block_key)
+    skipped = {*series.block_key, *passengers}
+    values = ", ".join(f"`{name}`" for name in own.columns if name not in skipped)
     tails = summarize(
         _newest(own, series.block_key, series, rows), series.block_key, _tail=f"collect_list(struct({values}))"
     )
@@ -137,17 +140,23 @@ def with_context(df: DataFrame, series: Series, rows: int) -> DataFrame:
     reach = over(series.keys, ["_start"], f"RANGE BETWEEN {2 * rows - 1} PRECEDING AND 1 PRECEDING")
     context = derive(placed, _rows=f"flatten(collect_list(_tail) {reach})")
     copies = context.selectExpr(*series.block_key, "inline(_rows)", f"true AS {IS_CONTEXT}")
-    return gather_blocks(derive(own, **{IS_CONTEXT: "false"}).unionByName(copies), series)
+    return gather_blocks(stack(derive(own, **{IS_CONTEXT: "false"}), copies), series)
 
 
 def gather_blocks(df: DataFrame, series: Series) -> DataFrame:
-    """Place the blocks of a clustered series. For any other, the first window brings them together by hash."""
-    return df.repartitionByRange(BLOCK, *series.keys) if series.clustered else df
+    """Place the blocks of a clustered series in ranges of time and key hash, as a table's partitions are.
+
+    For any other series, the first window brings each block together by itself.
+    """
+    if not series.clustered:
+        return df
+    placed = derive(df, **{KEY_HASH: f"xxhash64({', '.join(series.keys) or '0'})"})
+    return placed.repartitionByRange(BLOCK, KEY_HASH)
 
 
 def own_rows(df: DataFrame) -> DataFrame:
     """Drop the copies that `with_context` added."""
-    return df.where(f"NOT {IS_CONTEXT}").drop(IS_CONTEXT)
+    return df.where(f"NOT {IS_CONTEXT}").drop(IS_CONTEXT, KEY_HASH)
 
 
 def numbered(df: DataFrame, series: Series, counted: DataFrame | None = None) -> DataFrame:

@@ -19,9 +19,9 @@ STEP_NOISE, WICK, LOG_VOLUME = (0.0, 1.2), (0.8, 0.35), (2.2, 0.45)
 TICKS_PER_UNIT = 10**8
 
 
-def _normal(seed: int, draw: str, distribution: tuple[float, float], minute: str = "minute") -> str:
+def _normal(seed: int, draw: str, distribution: tuple[float, float]) -> str:
     """A normal draw by the Box-Muller method from hashes, which unlike `randn` ignore partitioning."""
-    radius, angle = (f"(shiftrightunsigned(xxhash64({seed}L, symbol, {minute}, '{draw}', {k}), 11) + 1)" for k in (0, 1))
+    radius, angle = (f"(shiftrightunsigned(xxhash64({seed}L, symbol, minute, '{draw}', {k}), 11) + 1)" for k in (0, 1))
     mean, deviation = distribution
     return f"({mean}D + {deviation}D * sqrt(-2 * ln({radius} / {2**53}D)) * cos(2 * pi() * {angle} / {2**53}D))"
 

@@ -37,7 +37,8 @@ def fetch(runs: DataFrame, source: CandleSource, log: ParquetTable, pacing: Paci
     pending = windows.join(log.read(spans).select(*REQUEST_KEY), list(REQUEST_KEY), "left_anti")
     waves = max(1, math.ceil(count / pacing.lanes * pacing.pause_seconds / pacing.save_every_seconds))
     for wave in range(waves):
-        log.append(request_windows(pending.where(f"pmod(xxhash64(run_id, window_no), {waves}) = {wave}"), source, pacing))
+        share = pending.where(f"pmod(xxhash64(run_id, window_no), {waves}) = {wave}")
+        log.append(request_windows(share, source, pacing))
     saved = log.read(spans)
     return saved.join(windows, list(REQUEST_KEY), "left_semi").select(*saved.columns)
 

@@ -68,7 +68,8 @@ BACKFILL_RESUME = statement(
     """lacking AS (
         SELECT *, edge IS DISTINCT FROM lag(next_edge) OVER (PARTITION BY symbol ORDER BY edge) AS begins FROM pieces p
         WHERE EXISTS (FROM ranges r WHERE r.symbol = p.symbol AND range_start <= edge AND edge < range_end)
-            AND NOT EXISTS (FROM answered a WHERE a.symbol = p.symbol AND window_start <= edge AND edge < window_end))""",
+            AND NOT EXISTS (
+                FROM answered a WHERE a.symbol = p.symbol AND window_start <= edge AND edge < window_end))""",
     "linked AS (SELECT *, sum(begins::INT) OVER (PARTITION BY symbol ORDER BY edge) AS stretch FROM lacking)",
     """cut AS (
         SELECT symbol, unnest(range(min(edge), max(next_edge), 18000)) AS window_start, max(next_edge) AS stretch_end

@@ -19,7 +19,9 @@ _MARKED = f"""{STORED},
 
 VALIDATE_BARS = statement(
     STORED,
-    " UNION ALL ".join(f"SELECT symbol, ts, '{rule}' AS rule FROM stored WHERE {test}" for rule, test in _RULES.items()),
+    " UNION ALL ".join(
+        f"SELECT symbol, ts, '{rule}' AS rule FROM stored WHERE {condition}" for rule, condition in _RULES.items()
+    ),
 )
 
 BAR_GAPS = statement(

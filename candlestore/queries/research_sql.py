@@ -106,7 +106,8 @@ BACKTEST_RULE_SWEEP = statement(
 HOLDOUT_EVALUATION = statement(
     _positions(_PAIRS),
     """scores AS (
-        SELECT symbol, fast, slow, sum(net_return) AS selection_return FROM returns WHERE i < n - n // 5 GROUP BY ALL)""",
+        SELECT symbol, fast, slow, sum(net_return) AS selection_return
+        FROM returns WHERE i < n - n // 5 GROUP BY ALL)""",
     _best("scores", "symbol", "selection_return"),
     _curves("returns JOIN chosen USING (symbol, fast, slow) WHERE i >= n - n // 5"),
     """SELECT symbol, fast, slow, selection_return, count(*) AS holdout_bars, sum(net_return) AS holdout_return,
@@ -116,7 +117,8 @@ HOLDOUT_EVALUATION = statement(
 
 WALK_FORWARD_BACKTEST = statement(
     _positions(_PAIRS),
-    "uses AS (SELECT *, 10 * i // n AS fold, unnest(range(fold, fold + 4))::INT AS test_block FROM returns WHERE n >= 10)",
+    """uses AS (
+        SELECT *, 10 * i // n AS fold, unnest(range(fold, fold + 4))::INT AS test_block FROM returns WHERE n >= 10)""",
     """scores AS (
         SELECT symbol, test_block, min(ts) FILTER (fold = test_block) AS test_start, fast, slow,
             sum(net_return) FILTER (fold < test_block) AS train_return,

@@ -125,7 +125,8 @@ FEED = f"""feed AS (
         SELECT * REPLACE (coalesce(usd_volume, close * eth_volume) AS usd_volume), epoch_us(ts) / 1e6 AS unix
         FROM feed WHERE {HAS_PRICES} AND {IN_RANGE})"""
 FEED_CANDLES = f"""{FEED},
-    candles AS (SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY arrival_id DESC) = 1)"""
+    candles AS (
+        SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY arrival_id DESC) = 1)"""
 
 CSV_ALIASES = {
     "unix": ("unix", "timestamp_unix", "time"),
@@ -134,8 +135,9 @@ CSV_ALIASES = {
     "usd_volume": ("usd_volume", "volume_usd", "volume_usdt", "volume (usd)", "quote_volume"),
 }
 _CSV_SPLIT = """regexp_extract_all(',' || raw_line, ',(("[^"]*"|[^,])*)', 1)"""
+_FROM_RIGHT = "list_position(list_reverse(names), '#')"
 _POSITIONS = ", ".join(
-    f"(len(names) + 1 - coalesce({each('''list_position(list_reverse(names), '#')''', aliases)}))::INT AS {column}_field"
+    f"(len(names) + 1 - coalesce({each(_FROM_RIGHT, aliases)}))::INT AS {column}_field"
     for column, aliases in CSV_ALIASES.items()
 )
 CSV_HEADERS = rf"""header_names AS (
@@ -172,7 +174,8 @@ CSV_LINES = rf"""{CSV_HEADERS},
 CSV_CANDLES = f"{CSV_LINES}, candles AS (SELECT * FROM lines WHERE is_kept)"
 
 ARCHIVE = rf"""archive_fields AS (
-        SELECT line_id, symbol, string_split(regexp_replace(raw_line, '\r$', ''), ',') AS f, {whole_epoch("f[1]")} AS unix
+        SELECT line_id, symbol, string_split(regexp_replace(raw_line, '\r$', ''), ',') AS f,
+            {whole_epoch("f[1]")} AS unix
         FROM archive_lines),
     archive_versions AS (
         SELECT line_id, symbol, unix, coalesce(f[2], '') AS date_text, coalesce(f[3], '') AS time_text,

@@ -11,6 +11,7 @@ from candlestore.functions.times import epoch_of
 from candlestore.operators import merge
 from candlestore.operators.features import add_features, add_moving_averages, add_period_features
 from candlestore.plans import build, refresh
+from candlestore.plans.results import WriteResult
 from candlestore.queries.staging import feed_bars, landing_folder, new_table, stored_bars, table_copy
 from candlestore.schema import BAR_FEATURES, BAR_KEY, BASE_COLUMNS, feature_table_schema, period_features
 from candlestore.sources.jdbc import JdbcTable, embedded_database
@@ -23,6 +24,7 @@ RECENT_START = "2026-01-01T00:00:00Z"
 DAY_LONG_PERIOD = 1_440
 JDBC_URL_SETTING = "spark.candlestore.jdbcUrl"
 
+_RECENT = [Span(epoch_of(RECENT_START))]
 _TRENDS = ("ma_200", "ma_slope_200")
 _STORED_COLUMNS = (*BAR_KEY, *BASE_COLUMNS, *_TRENDS)
 
@@ -36,6 +38,11 @@ def _flag(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     return rows.join(members.selectExpr(*BAR_KEY, f"true AS {name}"), list(BAR_KEY), "left").fillna(False, [name])
 
 
+def _read_back(table: ParquetTable, written: WriteResult) -> DataFrame:
+    """What the table now holds under the keys that a job wrote."""
+    return table.read().join(written.rows.select(*BAR_KEY), list(BAR_KEY), "left_semi")
+
+
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new feature table from the CSV files."""
     table = new_table(spark)
@@ -70,19 +77,21 @@ def build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the period features from the start of 2026, with no lookback."""
-    refreshed = refresh.refresh_since(table_copy(spark, data_dir), RECENT_START).rows
-    return refreshed.select(*BAR_KEY, "close", *period_features())
+    table = table_copy(spark, data_dir)
+    refresh.refresh_since(table, RECENT_START)
+    return table.read(_RECENT).select(*BAR_KEY, "close", *period_features())
 
 
 def refresh_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the recent end of each series, with the values that a full recomputation gives."""
-    refreshed = refresh.refresh_recent(table_copy(spark, data_dir)).rows
-    return refreshed.select(*BAR_KEY, *BAR_FEATURES, *period_features())
+    table = table_copy(spark, data_dir)
+    return _read_back(table, refresh.refresh_recent(table)).select(*BAR_KEY, *BAR_FEATURES, *period_features())
 
 
 def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the period features from 400 minutes before each series' mark, seeing nothing older."""
-    return refresh.refresh_truncated(table_copy(spark, data_dir)).rows.select(*BAR_KEY, *period_features())
+    table = table_copy(spark, data_dir)
+    return _read_back(table, refresh.refresh_truncated(table)).select(*BAR_KEY, *period_features())
 
 
 def late_corrections_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +133,7 @@ def sql_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         table.create(feature_table_schema())
         table.upsert_rows(stored_bars(spark, data_dir))
         table.upsert_rows(feed_bars(spark, data_dir))
-        return materialize(table.read([Span(epoch_of(RECENT_START))]).select(*BAR_KEY, "close", "usd_volume", "ma_200"))
+        return materialize(table.read(_RECENT).select(*BAR_KEY, "close", "usd_volume", "ma_200"))
 
 
 def ensure_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +145,7 @@ def ensure_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of a refresh from the start of 2026, read from only the partitions that hold them."""
-    recent = table_copy(spark, data_dir).read([Span(epoch_of(RECENT_START))])
+    recent = table_copy(spark, data_dir).read(_RECENT)
     return recent.select(*BAR_KEY, "close", "vwap", "usd_volume")
 
 

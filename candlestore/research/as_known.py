@@ -85,7 +85,10 @@ def _follow_up_questions(answers: DataFrame, candles: DataFrame, period: int) ->
         (plan, b) -> if(
             {share} = 0,
             plan,
-            struct(plan.missing - {share} AS missing, array_append(plan.asks, struct(b.{BLOCK}, {share} AS wanted)) AS asks)
+            struct(
+                plan.missing - {share} AS missing,
+                array_append(plan.asks, struct(b.{BLOCK}, {share} AS wanted)) AS asks
+            )
         )
     )"""
     short = answers.where(f"found < {period}").join(reachable, series.block_key)
@@ -97,7 +100,8 @@ def _closes_before_revision(answers: DataFrame, versions: DataFrame) -> DataFram
     exploded = answers.selectExpr(*_FRAME_KEY, "first_arrival_id AS arrival_id", "explode(revised) AS candle")
     history = versions.selectExpr("symbol", "unix_micros(ts) AS candle", "arrival_id", "close AS total")
     revised = summarize(history, ["symbol", "candle"], revised="min(arrival_id) < max(arrival_id)").where("revised")
-    timeline = stack(derive(exploded, is_frame="true"), history.join(revised, ["symbol", "candle"], "left_semi").distinct())
+    revisions = history.join(revised, ["symbol", "candle"], "left_semi").distinct()
+    timeline = stack(derive(exploded, is_frame="true"), revisions)
     rows, series = blocked_by_size(timeline, ["symbol", "candle"], ["arrival_id", "is_frame"])
     return fill_forward(rows, series, "total").where("is_frame").select(*_FRAME_KEY, "total")
 

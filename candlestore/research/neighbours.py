@@ -143,11 +143,10 @@ def similar_states(
 
     A bar's state is its normalized slopes in basis points, and distance is Euclidean.
     """
-    axes = [f"x_{n}" for n in periods]
+    in_basis_points = {f"x_{n}": f"1e4 * ma_slope_norm_{n}" for n in periods}
+    axes = list(in_basis_points)
     slopes = add_moving_averages(tradable(bars), periods).where(f"ma_slope_{periods[0]} IS NOT NULL")
-    states = materialize(
-        slopes.selectExpr("symbol", "unix_seconds(ts) AS epoch", *(f"1e4 * ma_slope_norm_{n} AS x_{n}" for n in periods))
-    )
+    states = materialize(derive(slopes, epoch="unix_seconds(ts)", **in_basis_points).select("symbol", "epoch", *axes))
     candidates = _candidates(states, axes, places)
     nodes = bars.sparkSession.sparkContext.broadcast(_outline_nodes(candidates, axes, places))
 

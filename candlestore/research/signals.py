@@ -96,7 +96,8 @@ def slope_return_correlation(
     minutes = derive(tradable(bars), minute=f"floor(unix_seconds(ts) / {MINUTE})").drop("ts")
     means = rolling_means(with_context(minutes, series, max(periods) + max(horizons)), series, periods, ma="close")
     slopes = ", ".join(f"(ma_{n} - {series.lag(f'ma_{n}')}) / close AS slope_{n}" for n in periods)
-    partners = {f"past_{h}": f"first(state) {series.in_block(f'RANGE BETWEEN {h} PRECEDING AND {h} PRECEDING')}" for h in horizons}
+    exactly_before = "RANGE BETWEEN {0} PRECEDING AND {0} PRECEDING"
+    partners = {f"past_{h}": f"first(state) {series.in_block(exactly_before.format(h))}" for h in horizons}
     linked = own_rows(derive(derive(means, state=f"struct(close, {slopes})"), **partners))
 
     pairs = unfold(linked, ["symbol", "close"], [{"horizon_minutes": h, "past": f"past_{h}"} for h in horizons])

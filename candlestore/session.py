@@ -7,12 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# For stages that turn narrow shuffled rows into wide ones.
+# For stages that turn narrow shuffled rows into wide ones. Writes apply these in any session.
 WIDE_ROW_SETTINGS = {
     # They can generate methods longer than the JVM compiles, which are better left unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Their shuffled bytes understate their work, so even a small input is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lets Spark cut the tail of each block before the shuffle even for frames of many thousand rows.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
 }
 RECOMMENDED_SETTINGS = {
     **WIDE_ROW_SETTINGS,
@@ -21,8 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets Spark cut the tail of each block before the shuffle for periods of up to a week of minutes.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
     # One refresh generates more classes than the default cache holds, so a stream would recompile each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -54,7 +54,9 @@ def expand_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
     return found
 
 
-def describe_scan(scan: DataFrame, symbol: str | None = None, aliases: Mapping[str, Sequence[str]] = ALIASES) -> CsvFiles:
+def describe_scan(
+    scan: DataFrame, symbol: str | None = None, aliases: Mapping[str, Sequence[str]] = ALIASES
+) -> CsvFiles:
     """Find the symbol, name and header of each file in a scan of whole files."""
     splits = index_splits(scan, file="regexp_replace(path, '(/file=[^/]+)/[^/]+$', '$1')")
     named = derive(

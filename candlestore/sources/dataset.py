@@ -25,7 +25,11 @@ SCHEMAS = {
 }
 
 # Tables whose text is costly to parse, with the columns that tell their rows apart.
-_TEXT_TABLES = {"csv_lines": ("file_path", "line_no"), "archive_lines": ("line_id",), "fetch_responses": ("response_id",)}
+_TEXT_TABLES = {
+    "csv_lines": ("file_path", "line_no"),
+    "archive_lines": ("line_id",),
+    "fetch_responses": ("response_id",),
+}
 # Compressed text worth a task of its own, and the size below which Spark does not split a file.
 _BYTES_PER_PARSE_TASK = 2**18
 _SMALLEST_SPLIT_BYTES = 2**22

@@ -68,8 +68,9 @@ class HttpExchange:
     def ask(self, window: Mapping[str, Any]) -> Answer:
         query = urlencode({"granularity": MINUTE, "start": window["start_iso"], "end": window["end_iso"]})
         url = f"{self.base_url.rstrip('/')}/products/{quote(window['symbol'], safe='')}/candles?{query}"
+        request = Request(url, headers={"User-Agent": "candlestore"})
         try:
-            with self.opener(Request(url, headers={"User-Agent": "candlestore"}), timeout=self.timeout_seconds) as reply:
+            with self.opener(request, timeout=self.timeout_seconds) as reply:
                 return Answer(reply.read().decode(errors="replace"))
         except HTTPError as error:
             return Answer(None, f"status {error.code}: {error.reason}")

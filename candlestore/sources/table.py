@@ -27,6 +27,7 @@ from candlestore.storage import Storage, VersionLog, literal_glob
 from candlestore.workspace import materialize, write_parquet
 
 PARTITION = "part"
+CORES_PER_BUCKET = 64
 # An append rewrites a partition into one folder once it has this many.
 MAX_FOLDERS_PER_PARTITION = 64
 
@@ -44,19 +45,21 @@ class Batch(NamedTuple):
 class Layout:
     """Partitions of `days` days, each split into `buckets` by symbol. An upsert rewrites those it touches."""
 
-    days: int = 30
+    days: int = 14
     buckets: int = 1
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Layout:
-        """The layout for new tables: `spark.candlestore.table.days` and `spark.candlestore.table.buckets`."""
-        defaults = asdict(cls())
+        """The layout for new tables, from `spark.candlestore.table.days` and `.buckets` or the cluster's size."""
+        defaults = asdict(cls(buckets=math.ceil(spark.sparkContext.defaultParallelism / CORES_PER_BUCKET)))
         return cls(**{k: int(spark.conf.get(f"spark.candlestore.table.{k}", str(v))) for k, v in defaults.items()})
 
     def label(self, time_column: str | None) -> str:
         """SQL for a row's partition, such as `2026-01-08_0`."""
         start = date_text(floor_epoch(f"unix_seconds({time_column})", self.days * DAY)) if time_column else "'all'"
-        return f"concat({start}, '_', string(pmod(xxhash64(symbol), {self.buckets})))"
+        # Buckets are ranges of the hash, so a task with clustered rows feeds only one or two of them.
+        bucket = f"shiftright((shiftright(xxhash64(symbol), 32) + {2**31}) * {self.buckets}, 32)"
+        return f"concat({start}, '_', string({bucket}))"
 
     def overlaps(self, label: str, spans: Sequence[Span]) -> bool:
         start = epoch_of(label.partition("_")[0])
@@ -261,7 +264,8 @@ class ParquetTable:
                 # A small upsert sends its keys to the stored files, which are then copied without a shuffle.
                 is_small = fits_broadcast(sent)
                 keys = sent.select(*self._key).hint("broadcast" if is_small else "merge")
-                spared = self._write(snapshot, merge.untouched_rows(self._scan(snapshot, touched), keys, self._key), is_small)
+                untouched = merge.untouched_rows(self._scan(snapshot, touched), keys, self._key)
+                spared = self._write(snapshot, untouched, clustered=is_small)
             snapshot.partitions |= _combine(written, spared)
             snapshot.last_sent = written
             self._publish(opened, snapshot, batch)

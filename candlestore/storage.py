@@ -50,10 +50,6 @@ class Storage:
         entries = self._matches(f"{literal_glob(folder)}/{pattern}")
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
-    def make_folder(self, path: str) -> None:
-        filesystem, location = self._resolve(path)
-        filesystem.mkdirs(location)
-
     def make_scratch_folder(self, parent: str, label: str) -> str:
         """Create a folder with a new, unique name that goes away when the application ends."""
         path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -17,6 +17,8 @@ from candlestore.streaming.job import StreamJob
 from candlestore.workspace import work_folder, write_parquet
 
 REPLAY_DELIVERIES = 3
+# Every state partition is opened and committed in every batch, however little it holds.
+MIN_ROWS_PER_STATE_PARTITION = 20_000
 
 
 def read_parquet_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -29,22 +31,23 @@ def read_csv_inbox(spark: SparkSession, folder: str) -> DataFrame:
     return locate_lines(spark.readStream.options(**TEXT_OPTIONS).text(folder))
 
 
-def _deliver(job: StreamJob, stream: DataFrame, outbox: str, inbox: str) -> None:
+def _deliver(job: StreamJob, stream: DataFrame, outbox: str, inbox: str, state_partitions: int = 0) -> None:
     """Hand over the prepared deliveries one by one, resuming the job from its checkpoint for each."""
     storage = Storage(job.spark)
     for name in sorted(storage.names(outbox, "delivery=*"), key=lambda name: int(name.partition("=")[2])):
         storage.publish(f"{outbox}/{name}", f"{inbox}/{name}")
-        job.start(stream).awaitTermination()
+        job.start(stream, state_partitions=state_partitions).awaitTermination()
 
 
 def replay_rows(job: StreamJob, log: DataFrame, order_column: str, deliveries: int = REPLAY_DELIVERIES) -> None:
     """Feed a logged table to a job in about equally large deliveries, in the order of a numeric column."""
     outbox, inbox = f"{work_folder(job.spark, 'outbox')}/rows", work_folder(job.spark, "inbox")
     shares = ", ".join(f"{k / deliveries}D" for k in range(1, deliveries + 1))
-    cuts = log.selectExpr(f"percentile_approx({order_column}, array({shares}), 100)").first()[0] or []
-    delivery = " + ".join(["0", *(f"int({order_column} > {cut})" for cut in cuts[:-1])])
+    rows, cuts = log.selectExpr("count(*)", f"percentile_approx({order_column}, array({shares}), 100)").first()
+    delivery = " + ".join(["0", *(f"int({order_column} > {cut})" for cut in (cuts or [])[:-1])])
     write_parquet(derive(log, delivery=delivery), outbox, "delivery")
-    _deliver(job, read_parquet_inbox(job.spark, inbox, log.schema), outbox, inbox)
+    partitions = min(1 + rows // MIN_ROWS_PER_STATE_PARTITION, int(job.spark.conf.get("spark.sql.shuffle.partitions")))
+    _deliver(job, read_parquet_inbox(job.spark, inbox, log.schema), outbox, inbox, partitions)
 
 
 def replay_files(job: StreamJob, lines: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> None:

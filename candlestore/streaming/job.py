@@ -26,6 +26,7 @@ class StreamJob(ABC):
     """A job whose checkpoint and tables lie in one folder on shared storage. Starting it again resumes it."""
 
     output_mode = "append"
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -42,8 +43,11 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Apply one batch. After a stop, it is called again with the same batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch at every `interval`, such as "1 minute", or else work off what has arrived and stop."""
+    def start(self, stream: DataFrame, interval: str | None = None, state_partitions: int = 0) -> StreamingQuery:
+        """Run a batch at every `interval`, such as "1 minute", or else work off what has arrived and stop.
+
+        The first start fixes the number of `state_partitions`, by default the session's shuffle partitions.
+        """
         checkpoint, storage = f"{self.folder}/checkpoint", Storage(self.spark)
 
         def handle(rows: DataFrame, number: int) -> None:
@@ -53,5 +57,8 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        with scoped_settings(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if self.keeps_state and state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with scoped_settings(self.spark, settings):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -20,6 +20,7 @@ class LatestCandles(StreamJob):
     """Keeps each symbol's newest usable candle in `latest`. Future-dated rows are ignored."""
 
     output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -45,6 +46,7 @@ class FeedHealth(StreamJob):
     """
 
     output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str, late_seconds: int = 3 * MINUTE, horizon: str | None = None):
         super().__init__(spark, folder)
@@ -85,6 +87,8 @@ class FeedHealth(StreamJob):
 class FeedSessions(StreamJob):
     """Keeps the unbroken stretches of each symbol's feed in `sessions`. A late candle may join two of them."""
 
+    keeps_state = True
+
     def __init__(self, spark: SparkSession, folder: str, max_gap_seconds: int = 5 * MINUTE):
         super().__init__(spark, folder)
         self.sessions = self.table("sessions", key=["symbol", "first_ts"], time_column=None)

@@ -15,15 +15,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from candlestore.schema import ARCHIVE_HEADER, EARLIEST_EPOCH, LATEST_EPOCH
+from candlestore.operators.series import BLOCK_STEPS
+from candlestore.schema import ARCHIVE_HEADER, ARROW_TIME, EARLIEST_EPOCH, LATEST_EPOCH
 from candlestore.sources.dataset import SCHEMAS
 from tests.support import T0
 
 # Names that differ only in case, padding or Unicode form, or that mean something in a path.
-SYMBOLS = ["AB-USD", "ab-usd", "AB-USD ", "ÄB", "ÄB", "a/b=c%2F+*[x]{y},z|", "", "_.~", "007", "\U0001f600"]
-# A boundary between two blocks of minute bars, five days into 2026.
-BLOCK_EDGE = 1_767_600_000
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp": pa.timestamp("us", "UTC")}
+SYMBOLS = ["AB-USD", "ab-usd", "AB-USD ", "ÄB", "A\u0308B", "a/b=c%2F+*[x]{y},z|", "", "_.~", "007", "\U0001f600"]
+# A boundary between two blocks of minute bars, two weeks into 2026.
+BLOCK_EDGE = (T0 // (60 * BLOCK_STEPS) + 1) * 60 * BLOCK_STEPS
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp": ARROW_TIME}
 _UNREADABLE = ["", " ", "NaN", "inf", "-Infinity", "1d", "2f", "0x1p3", "1e999", "1.2.3", "--", "1_0", "٣", "n/a"]
 
 
@@ -59,7 +60,7 @@ def _stored_bars(rng: random.Random):
     for shape, symbol in enumerate(SYMBOLS):
         epochs = _minutes(rng, shape)
         for index, (epoch, price) in enumerate(zip(epochs, _walk(rng, len(epochs)))):
-            prices = [_sometimes(rng, price + offset, [None, 0.0, -1.005, 0.125]) for offset in (0.01, 0.5, -0.5, 0, 0.1)]
+            prices = [_sometimes(rng, price + step, [None, 0.0, -1.005, 0.125]) for step in (0.01, 0.5, -0.5, 0, 0.1)]
             volumes = [_sometimes(rng, rng.uniform(0, 9) * unit, [None, 0.0, -rng.random()]) for unit in (1, price)]
             if 1_450 <= index < 1_700:
                 volumes = [0.0, 0.0]
@@ -91,7 +92,7 @@ def _candle_feed(rng: random.Random):
 def _csv_lines(rng: random.Random):
     headers = [
         ARCHIVE_HEADER,
-        '﻿"Close", open ,"a, note",LOW,high,volume_usdt,Volume (ETH),volume,time,unix\r',
+        '\ufeff"Close", open ,"a, note",LOW,high,volume_usdt,Volume (ETH),volume,time,unix\r',
         "time,close,low,high,open,close",
         "timestamp_unix,open,high,low,last,volume",
         "unix;open;high;low;close",
@@ -114,7 +115,8 @@ def _csv_lines(rng: random.Random):
                     text = _sometimes(rng, f"{value}", [f'"{value}"', f" {value}\t", f' " {value}" ', '"1,204.50"'])
                     fields.append('"halt, ""resent"" 補正"' * rng.choice([1, 40]) if "note" in name else text)
                 line = ",".join(fields) + header[len(header.rstrip("\r")) :]
-                lines += _sometimes(rng, [line], [[line, line], [""], [" \r"], [header], [line[:24]], [line + ",1,2"]], 0.08)
+                odd_lines = [[line, line], [""], [" \r"], [header], [line[:24]], [line + ",1,2"]]
+                lines += _sometimes(rng, [line], odd_lines, 0.08)
             yield from ((symbol, path, line_no, line) for line_no, line in enumerate(lines, start=1))
 
 
@@ -126,10 +128,13 @@ def _archive_lines(rng: random.Random):
         epochs += [T0 - 30, T0, T0 - 90 * 86_400] + [[0, 9_999_999_999], [T0] * 300, []][min(number, 2)]
         lines = [ARCHIVE_HEADER] * (number % 2)
         for epoch in epochs:
-            amounts = [_sometimes(rng, rng.choice([1.005, 0.125, 2.675, 31.5]), [*_UNREADABLE, 0, -0.004], 0.07) for _ in range(6)]
+            odd_amounts = [*_UNREADABLE, 0, -0.004]
+            amounts = [_sometimes(rng, rng.choice([1.005, 0.125, 2.675, 31.5]), odd_amounts, 0.07) for _ in range(6)]
             date = _sometimes(rng, "2026-01-01", ["", ' "x" ', "a\\b", "#", "a\rb", "補"], 0.1)
-            line = ",".join(map(str, [_sometimes(rng, epoch, [f" {epoch} ", f"{epoch}.0", f"+{epoch}"]), date, "x", *amounts]))
-            odd_lines = ["", ARCHIVE_HEADER, f"{epoch}", f"{epoch},d\r", f"{epoch},,,1,2,3,\r", f"{line},more", f"{line}\r"]
+            stamp = _sometimes(rng, epoch, [f" {epoch} ", f"{epoch}.0", f"+{epoch}"])
+            line = ",".join(map(str, [stamp, date, "x", *amounts]))
+            short_lines = ["", ARCHIVE_HEADER, f"{epoch}", f"{epoch},d\r", f"{epoch},,,1,2,3,\r"]
+            odd_lines = [*short_lines, f"{line},more", f"{line}\r"]
             lines.append(_sometimes(rng, line, odd_lines, 0.1))
         yield from ((next(line_ids), symbol, line) for line in lines)
 
@@ -138,12 +143,14 @@ def _body(rng: random.Random) -> str | None:
     candles = []
     for _ in range(rng.choice([0, 3, 40])):
         epoch = T0 - 60 * rng.randrange(-10, 50)
-        amounts = [_sometimes(rng, rng.choice([1.005, 0.125, "2.675", 31]), [None, "", "x", True, [1], 0]) for _ in range(4)]
+        odd_amounts = [None, "", "x", True, [1], 0]
+        amounts = [_sometimes(rng, rng.choice([1.005, 0.125, "2.675", 31]), odd_amounts) for _ in range(4)]
         volume = rng.choice([0, 0, None, "n/a", 1, 1, 0.0001, 2.5e-7, -0.001, 123456789012.3456])
         candle = [_sometimes(rng, epoch, [f" {epoch}", float(epoch), epoch * 1000, -1, None], 0.08), *amounts, volume]
         candles.append(_sometimes(rng, candle, [candle[:5], candle[:3], [], None, 7, {"a": 1}, json.dumps(candle)]))
     body = json.dumps(candles)
-    odd_bodies = [None, "", "null", "<html>", '{"message": "no"}', body[:-1], body + "]", body + " x", f"{body},[]", f"\n{body} "]
+    odd_bodies = [None, "", "null", "<html>", '{"message": "no"}']
+    odd_bodies += [body[:-1], body + "]", body + " x", f"{body},[]", f"\n{body} "]
     return _sometimes(rng, body, odd_bodies, 0.3)
 
 
@@ -156,7 +163,8 @@ def _runs_and_responses(rng: random.Random):
         starts = range(end - max(3 if days is None else days, 1) * 86_400, end, 18_000)
         for start in [*starts[: rng.choice([0, 3, 99, 99])], *_sometimes(rng, [], [[end - 77]], 0.2)]:
             body = _body(rng)
-            responses.append((run_id, symbol, start, min(start + 18_000, end), body, "timeout" if body is None else None))
+            error_text = "timeout" if body is None else None
+            responses.append((run_id, symbol, start, min(start + 18_000, end), body, error_text))
     rng.shuffle(responses)
     return runs, [(7 * i, *row[:4], _time(T0 + i), *row[4:]) for i, row in enumerate(responses)]
 

@@ -34,7 +34,8 @@ def at(minutes: float) -> datetime:
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A small table, sent through Arrow so that reading it needs no Python workers."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def ramp(spark: SparkSession, start: int, stop: int, symbol: str = "A", step_seconds: int = 60) -> DataFrame:

@@ -94,7 +94,8 @@ def test_a_long_archive_goes_on_in_further_headed_files(spark, tmp_path):
     folder.write_rows(bars_as_archive_rows(ramp(spark, 0, 400, step_seconds=86_400)), rows_per_file=30)
     files = list(tmp_path.glob("*/symbol=A/*/part-*"))
     assert len(files) > 10 and all(file.read_text().startswith(ARCHIVE_HEADER) for file in files)
-    assert rows_of(folder.read_written_rows(), "row_no", "unix") == [(i + 1, T0 + (399 - i) * 86_400) for i in range(400)]
+    newest_first = [(i + 1, T0 + (399 - i) * 86_400) for i in range(400)]
+    assert rows_of(folder.read_written_rows(), "row_no", "unix") == newest_first
 
 
 def test_blank_prices_can_be_treated_as_damage(spark):
@@ -122,7 +123,8 @@ def test_requests_are_paced_made_once_and_not_repeated_by_a_restart(spark, tmp_p
             raise TimeoutError
         return io.BytesIO(b"[]")
 
-    source, log = HttpExchange("https://exchange.invalid/", opener=opener), fetch.response_log(spark, str(tmp_path / "log"))
+    source = HttpExchange("https://exchange.invalid/", opener=opener)
+    log = fetch.response_log(spark, str(tmp_path / "log"))
     for _ in range(2):
         responses = fetch.fetch(one_run(spark), source, log, Pacing(pause_seconds=0.05, failure_pause_seconds=0.3))
 

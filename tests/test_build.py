@@ -7,7 +7,14 @@ import gzip
 import pytest
 
 from candlestore.operators.csv_lines import ALIASES
-from candlestore.plans.build import CsvInput, MissingColumnsError, ResumableBuild, build, build_and_refresh, load_candles
+from candlestore.plans.build import (
+    CsvInput,
+    MissingColumnsError,
+    ResumableBuild,
+    build,
+    build_and_refresh,
+    load_candles,
+)
 from candlestore.session import scoped_settings
 from candlestore.sources.csv_files import expand_paths, read_csv_files
 from candlestore.sources.table import ParquetTable
@@ -97,7 +104,8 @@ def test_aliases_can_be_replaced(spark, tmp_path):
 
 
 def test_a_plain_build_restarts_frames_but_a_refreshing_one_joins_the_history(spark, tmp_path, table):
-    early, late = write_ramp(tmp_path / "A" / "1.csv", range(300)), write_ramp(tmp_path / "A" / "2.csv", range(300, 310))
+    early = write_ramp(tmp_path / "A" / "1.csv", range(300))
+    late = write_ramp(tmp_path / "A" / "2.csv", range(300, 310))
     build(spark, CsvInput(early), table)
     build(spark, CsvInput(late), table)
     assert rows_of(table.read().where("close = 301"), "ma_200", "slope") == [(301, None)]

@@ -81,7 +81,8 @@ def test_absurd_values_disturb_only_their_own_frames(spark):
 
 
 def test_the_plan_has_no_join_or_python_and_no_window_per_period(spark):
-    one, many = (plan_of(add_features(ramp(spark, 0, 10**6), periods)) for periods in ([13], [13, 21, 50, 100, 200, 900]))
+    bars = ramp(spark, 0, 10**6)
+    one, many = (plan_of(add_features(bars, periods)) for periods in ([13], [13, 21, 50, 100, 200, 900]))
     assert one.count("Window [") == many.count("Window [")
     assert not re.search("Join|Python|Arrow", many)
     assert re.search(r"WindowGroupLimit .*Partial", many)

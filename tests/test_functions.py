@@ -26,7 +26,7 @@ def exactly_rounded(value: float, decimals: int) -> str:
 
 def test_only_plain_decimal_text_is_a_number(spark):
     readable = {"1": 1.0, " -2.5\r": -2.5, "+.5": 0.5, "7.": 7.0, "1e3": 1e3, "\t1.5E-2 ": 0.015}
-    unreadable = [None, "", " ", "NaN", "inf", "1d", "2f", "0x1p3", "1,204.50", "1e999", "1.2.3", "+-1", "1 2", "1e", "."]
+    unreadable = [None, "", " ", "1 2", *"NaN inf 1d 2f 0x1p3 1,204.50 1e999 1.2.3 +-1 1e .".split()]
     parsed = evaluate(spark, "string", [*readable, *unreadable], numbers.parse_number("x"))
     assert parsed == [*readable.values(), *[None] * len(unreadable)]
 
@@ -71,7 +71,8 @@ def test_time_text_is_utc_through_changes_of_daylight_saving(spark):
     epochs = [-1, 0, *range(T0, T0 + 366 * 86_400, 1_801)]
     moments = [datetime.fromtimestamp(epoch, timezone.utc) for epoch in epochs]
     assert evaluate(spark, "bigint", epochs, times.iso_text("x")) == [f"{m:%Y-%m-%dT%H:%M:%S}.000Z" for m in moments]
-    assert evaluate(spark, "bigint", epochs, f"unix_seconds({times.parse_datetime(times.datetime_text('x'))})") == epochs
+    read_back = f"unix_seconds({times.parse_datetime(times.datetime_text('x'))})"
+    assert evaluate(spark, "bigint", epochs, read_back) == epochs
 
 
 def test_times_floor_towards_the_past(spark):
@@ -97,4 +98,5 @@ def test_only_one_complete_json_array_has_a_size(spark):
 
 def test_stray_elements_keep_their_place_among_json_rows(spark):
     bodies = ['[[1, "2", null], []]', '[7, "[1]", [2.5], {"a": 1}]']
-    assert evaluate(spark, "string", bodies, text.json_rows("x")) == [[["1", "2", None], []], [None, None, ["2.5"], None]]
+    wanted = [[["1", "2", None], []], [None, None, ["2.5"], None]]
+    assert evaluate(spark, "string", bodies, text.json_rows("x")) == wanted

@@ -19,9 +19,7 @@ def scattered(spark):
     return trades_as_candles(prices).checkpoint()
 
 
-@pytest.mark.parametrize(
-    "frequency", ["30s", "5min", "7min", "1h30min", "1D", "3D", "W", "W-WED", "ME", "MS", "QE", "QS", "QE-JAN", "YE", "YS"]
-)
+@pytest.mark.parametrize("frequency", "30s 5min 7min 1h30min 1D 3D W W-WED ME MS QE QS QE-JAN YE YS".split())
 def test_buckets_and_labels_agree_with_pandas(scattered, frequency):
     times, closes = zip(*rows_of(scattered, "ts", "close"))
     wanted = pd.Series(closes, pd.DatetimeIndex(times)).resample(frequency).ohlc().dropna()

@@ -13,7 +13,7 @@ import pytest
 
 from candlestore.operators.frames import derive
 from candlestore.queries import research as queries
-from candlestore.queries.shared_sql import FEED, STORED, TRENDS, statement
+from candlestore.queries.shared_sql import FEED, STORED, TRENDS, previous, statement
 from candlestore.research import as_known, backtest, learned_rules, models, regimes
 from candlestore.schema import PERIODS
 from candlestore.sources.dataset import SCHEMAS, load_table
@@ -36,7 +36,8 @@ def examples_by_symbol(data_dir: str):
     for symbol, bars in select(data_dir, TRENDS, "SELECT * FROM trends ORDER BY symbol, ts").groupby("symbol"):
         bars = bars.assign(y=1e4 * np.log(bars.close.shift(-1) / bars.close))
         bars = bars[(bars.i > 0) & (bars.ts.shift(-1) - bars.ts == pd.Timedelta(minutes=1))]
-        yield symbol, np.column_stack([np.ones(len(bars)), (1e4 * bars[SLOPES]).clip(-5, 5)]), bars.y.to_numpy(), bars.ts
+        inputs = np.column_stack([np.ones(len(bars)), (1e4 * bars[SLOPES]).clip(-5, 5)])
+        yield symbol, inputs, bars.y.to_numpy(), bars.ts
 
 
 def ridge(x, y, train, test):
@@ -87,7 +88,8 @@ def test_averages_as_known_with_random_arrival_and_one_much_revised_candle(spark
     rng = random.Random(2)
     minutes = [rng.choice([50_000, rng.randrange(200) * 2_500, rng.randrange(200) * 2_500]) for _ in range(900)]
     arrivals = [(i, "A", at(minute), rng.uniform(1, 9)) for i, minute in enumerate(minutes)]
-    feed = frame(spark, SCHEMAS["candle_feed"], [(i, s, at(0), ts, 1, 1, 1, close, 1, 1) for i, s, ts, close in arrivals])
+    rows = [(i, symbol, at(0), ts, 1, 1, 1, close, 1, 1) for i, symbol, ts, close in arrivals]
+    feed = frame(spark, SCHEMAS["candle_feed"], rows)
     result = rows_of(as_known.averages_as_known(feed, 5), "first_arrival_id", "known_ma_5", "final_ma_5")
     assert_close_rows(result, replay_averages(arrivals, 5))
 
@@ -149,7 +151,7 @@ def test_similar_states_are_the_true_nearest(spark, data_dir):
 def test_market_regimes_are_settled_and_beat_volatility_quartiles(spark, data_dir):
     hours = statement(
         TRENDS,
-        "steps AS (SELECT * FROM trends QUALIFY ts = lag(ts) OVER (PARTITION BY symbol ORDER BY ts) + INTERVAL 1 MINUTE)",
+        f"steps AS (SELECT * FROM trends QUALIFY ts = {previous('ts')} + INTERVAL 1 MINUTE)",
         """SELECT symbol, date_trunc('hour', ts) AS hour_start, avg(log_return) AS trend,
             avg(abs(log_return)) AS volatility
         FROM steps GROUP BY 1, 2 HAVING count(*) >= 10""",

@@ -52,7 +52,8 @@ def test_a_late_candle_joins_two_sessions(spark, tmp_path):
 def test_live_features_ignore_repeats_revisions_and_late_candles_of_earlier_batches(spark, tmp_path):
     job = RollingFeatures(spark, str(tmp_path), periods=[2])
     deliver(job, arrival(1, 1, 0, close=2), arrival(2, 6, 5, close=4))
-    deliver(job, arrival(2, 6, 5, close=4), arrival(3, 7, 5), arrival(4, 7, 3), arrival(5, 7, 99), arrival(6, 7, 6, close=8))
+    ignored = [arrival(2, 6, 5, close=4), arrival(3, 7, 5), arrival(4, 7, 3), arrival(5, 7, 99)]
+    deliver(job, *ignored, arrival(6, 7, 6, close=8))
     assert rows_of(job.output.read(), "arrival_id", "ma_2") == [(1, 2), (2, 3), (6, 6)]
 
 
@@ -95,12 +96,12 @@ def results_after_failures(spark, awkward_dir):
             failing.remove(log._folder)
             raise OSError("made to fail")
 
-    def start_until_done(job, stream):
+    def start_until_done(job, stream, **options):
         deliveries[job.folder] = deliveries.get(job.folder, 0) + 1
         if deliveries[job.folder] == 2:
             failing.update(f"{table.path}/_versions" for table in vars(job).values() if hasattr(table, "has_applied"))
         while True:
-            query = start(job, stream)
+            query = start(job, stream, **options)
             try:
                 query.awaitTermination()
                 return query

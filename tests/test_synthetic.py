@@ -9,7 +9,8 @@ from tests.support import at, frame, rows_of
 
 @pytest.fixture
 def specs(spark):
-    return frame(spark, "symbol string, start timestamp, minutes bigint", [("A", at(0), 5_000), ("B", at(7), 1), ("C", at(0), 0)])
+    rows = [("A", at(0), 5_000), ("B", at(7), 1), ("C", at(0), 0)]
+    return frame(spark, "symbol string, start timestamp, minutes bigint", rows)
 
 
 def test_candles_follow_the_model(specs):
@@ -33,7 +34,8 @@ def test_only_the_seed_decides_the_values(specs):
 
 def test_the_floor_acts_as_if_applied_step_by_step(specs, monkeypatch):
     long_series = specs.where("symbol = 'A'")
-    steps = [close - start for _, start, close in rows_of(synthetic.generate_candles(long_series), "ts", "open", "close")]
+    free_walk = rows_of(synthetic.generate_candles(long_series), "ts", "open", "close")
+    steps = [close - start for _, start, close in free_walk]
     monkeypatch.setattr(synthetic, "PRICE_FLOOR", 2399.5)
     wanted = [2400.0]
     for step in steps:
