@@ -11,7 +11,6 @@ from candlestore.functions.times import epoch_of
 from candlestore.operators import merge
 from candlestore.operators.features import add_features, add_moving_averages, add_period_features
 from candlestore.plans import build, refresh
-from candlestore.plans.results import WriteResult
 from candlestore.queries.staging import feed_bars, landing_folder, new_table, stored_bars, table_copy
 from candlestore.schema import BAR_FEATURES, BAR_KEY, BASE_COLUMNS, feature_table_schema, period_features
 from candlestore.sources.jdbc import JdbcTable, embedded_database
@@ -38,11 +37,6 @@ def _flag(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     return rows.join(members.selectExpr(*BAR_KEY, f"true AS {name}"), list(BAR_KEY), "left").fillna(False, [name])
 
 
-def _read_back(table: ParquetTable, written: WriteResult) -> DataFrame:
-    """What the table now holds under the keys that a job wrote."""
-    return table.read().join(written.rows.select(*BAR_KEY), list(BAR_KEY), "left_semi")
-
-
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new feature table from the CSV files."""
     table = new_table(spark)
@@ -85,13 +79,15 @@ def refresh_since(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the recent end of each series, with the values that a full recomputation gives."""
     table = table_copy(spark, data_dir)
-    return _read_back(table, refresh.refresh_recent(table)).select(*BAR_KEY, *BAR_FEATURES, *period_features())
+    refresh.refresh_recent(table)
+    return table.read_last_sent().select(*BAR_KEY, *BAR_FEATURES, *period_features())
 
 
 def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the period features from 400 minutes before each series' mark, seeing nothing older."""
     table = table_copy(spark, data_dir)
-    return _read_back(table, refresh.refresh_truncated(table)).select(*BAR_KEY, *period_features())
+    refresh.refresh_truncated(table)
+    return table.read_last_sent().select(*BAR_KEY, *period_features())
 
 
 def late_corrections_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-# For stages that turn narrow shuffled rows into wide ones. Writes apply these in any session.
+# For stages that produce or move wide rows. Writes apply these in any session.
 WIDE_ROW_SETTINGS = {
-    # They can generate methods longer than the JVM compiles, which are better left unfused.
+    # Fused into one method, their code is too long for the JVM to optimize; a table scan runs 7 times slower.
+    "spark.sql.codegen.maxFields": "50",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Their shuffled bytes understate their work, so even a small input is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -36,17 +39,37 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@dataclass
+class _Override:
+    """A setting's value before it was overridden, and how many open blocks rely on the override."""
+
+    original: str | None
+    users: int = 0
+
+
+_overrides: dict[tuple[int, str], _Override] = {}
+_overrides_lock = threading.Lock()
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a block, then restore the caller's own."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply runtime settings for the length of a block, then restore the caller's own.
+
+    Streams write from threads of their own, so only the last of overlapping blocks restores a setting.
+    """
+    with _overrides_lock:
+        for name, value in settings.items():
+            _overrides.setdefault((id(spark), name), _Override(spark.conf.get(name, None))).users += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name in settings:
+                override = _overrides[id(spark), name]
+                override.users -= 1
+                if override.users == 0:
+                    del _overrides[id(spark), name]
+                    spark.conf.unset(name)
+                    if override.original is not None:
+                        spark.conf.set(name, override.original)

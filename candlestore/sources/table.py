@@ -1,9 +1,9 @@
 """A keyed Parquet table with atomic upserts, partitioned by time and optionally by a hash of the symbol.
 
 Plain Parquet has no MERGE, and overwriting partitions in place loses rows if a job stops halfway.
-So a write puts the partitions that it touches into new folders, then publishes a small record of
-which folders make up the table. Nothing is ever deleted here; `obsolete_folders` tells a retention
-job what it may remove.
+So a write puts its rows into new folders, copies only those older folders in which it replaces a
+row, and then publishes a small record of which folders make up the table. Nothing is ever deleted
+here; `obsolete_folders` tells a retention job what it may remove.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from candlestore.functions.times import DAY, date_text, epoch_of, floor_epoch, time_literal
 from candlestore.operators import merge
 from candlestore.operators.cleaning import null_non_finite
-from candlestore.operators.frames import derive, fits_broadcast
+from candlestore.operators.frames import broadcast_if_small, derive, fits_broadcast
 from candlestore.schema import BAR_KEY
 from candlestore.sources.store import Span
 from candlestore.storage import Storage, VersionLog, literal_glob
@@ -28,7 +28,7 @@ from candlestore.workspace import materialize, write_parquet
 
 PARTITION = "part"
 CORES_PER_BUCKET = 64
-# An append rewrites a partition into one folder once it has this many.
+# Every write adds a folder to its partitions. One that has this many is rewritten into a single folder.
 MAX_FOLDERS_PER_PARTITION = 64
 
 Partitions = dict[str, list[str]]
@@ -43,7 +43,7 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """Partitions of `days` days, each split into `buckets` by symbol. An upsert rewrites those it touches."""
+    """Partitions of `days` days, each split into `buckets` by symbol. Replacing a row copies at most one."""
 
     days: int = 14
     buckets: int = 1
@@ -93,6 +93,15 @@ class _Snapshot:
     def among(self, labels: Iterable[str]) -> Partitions:
         return {label: self.partitions[label] for label in labels if label in self.partitions}
 
+    def swap(self, old: Partitions, new: Partitions) -> None:
+        gone = {folder for folders in old.values() for folder in folders}
+        kept = {label: [name for name in folders if name not in gone] for label, folders in self.partitions.items()}
+        self.partitions = {label: folders for label, folders in _combine(kept, new).items() if folders}
+
+
+def _crowded(partitions: Partitions) -> Partitions:
+    return {label: folders for label, folders in partitions.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION}
+
 
 def _combine(*groups: Partitions) -> Partitions:
     combined: Partitions = {}
@@ -105,7 +114,7 @@ def _combine(*groups: Partitions) -> Partitions:
 class ParquetTable:
     """A `FeatureStore` in a folder. With another `key` and `time_column` it holds any table of symbols.
 
-    The time column must follow from the key, so that a row never moves between partitions.
+    The time column may be an expression. It must follow from the key, so that no row changes partition.
     """
 
     def __init__(
@@ -158,14 +167,19 @@ class ParquetTable:
         ]
         return rows.where(" OR ".join(ranges) or "false")
 
+    def read_last_sent(self) -> DataFrame:
+        """The whole rows that the latest write added or replaced, read from just their files."""
+        snapshot = self._open()[1]
+        return self._scan(snapshot, snapshot.last_sent)
+
     def append(self, rows: DataFrame, batch: Batch | None = None, *, clustered: bool = False) -> DataFrame:
         """Add rows without looking at their keys."""
         number, snapshot = self._open()
         if not snapshot.has_applied(batch):
             snapshot.last_sent = self._admit(snapshot, rows, clustered)
-            crowded = {p: f for p, f in snapshot.partitions.items() if len(f) >= MAX_FOLDERS_PER_PARTITION}
-            compacted = self._write(snapshot, self._scan(snapshot, crowded)) if crowded else {}
-            snapshot.partitions = _combine(snapshot.partitions | compacted, snapshot.last_sent)
+            if crowded := _crowded(snapshot.partitions):
+                snapshot.swap(crowded, self._write(snapshot, self._scan(snapshot, crowded)))
+            snapshot.swap({}, snapshot.last_sent)
             self._publish(number, snapshot, batch)
         return self._scan(snapshot, snapshot.last_sent)
 
@@ -195,10 +209,12 @@ class ParquetTable:
         number, snapshot = self._open()
         snapshot.widen(rows.schema)
         sent = materialize(null_non_finite(rows))
-        labels = sent.selectExpr(Layout(**snapshot.layout).label(self._time_column)).distinct().collect()
+        label = Layout(**snapshot.layout).label(self._time_column)
+        labels = [row[0] for row in sent.selectExpr(label).distinct().collect()]
         if labels or number == 0:
-            stored = self._scan(snapshot, snapshot.among(row[0] for row in labels))
-            snapshot.partitions |= self._write(snapshot, merge.upsert_columns(stored, sent, self._key))
+            outdated = self._folders_to_rewrite(snapshot, labels, broadcast_if_small(sent.select(*self._key)))
+            merged = merge.upsert_columns(self._scan(snapshot, outdated), sent, self._key)
+            snapshot.swap(outdated, self._write(snapshot, merged))
             snapshot.last_sent = {}
             self._publish(number, snapshot)
         return sent
@@ -238,7 +254,7 @@ class ParquetTable:
         schema = StructType.fromJson(snapshot.schema)
         paths = [f"{self.path}/{folder}" for folders in partitions.values() for folder in folders]
         if not paths:
-            return self.spark.range(0).selectExpr(f"inline(cast(NULL AS array<struct<{schema.toDDL()}>>))").limit(0)
+            return self.spark.range(0).selectExpr(f"inline(cast(NULL AS array<struct<{schema.toDDL()}>>))").where("false")
         return self.spark.read.schema(schema).parquet(*map(literal_glob, paths))
 
     def _admit(self, snapshot: _Snapshot, rows: DataFrame, clustered: bool) -> Partitions:
@@ -256,17 +272,28 @@ class ParquetTable:
         names = self._storage.names(f"{self.path}/{folder}", f"{PARTITION}=*")
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
 
+    def _folders_to_rewrite(self, snapshot: _Snapshot, labels: Iterable[str], keys: DataFrame) -> Partitions:
+        """In the given partitions, the folders that hold any of the keys, found by reading only key columns."""
+        nearby = snapshot.among(labels)
+        if not nearby:
+            return {}
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3) AS _folder"
+        matches = self._scan(snapshot, nearby).selectExpr(*self._key, folder).join(keys, self._key, "left_semi")
+        hit = {row[0] for row in matches.select("_folder").distinct().collect()}
+        holding = {label: [name for name in folders if name in hit] for label, folders in nearby.items()}
+        return {label: folders for label, folders in holding.items() if folders} | _crowded(nearby)
+
     def _merge_written(self, opened: int, snapshot: _Snapshot, written: Partitions, batch: Batch | None) -> DataFrame:
         sent = self._scan(snapshot, written)
+        if snapshot.among(written):
+            # A small upsert sends its keys to the stored files, which are then copied without a shuffle.
+            is_small = fits_broadcast(sent)
+            keys = sent.select(*self._key).hint("broadcast" if is_small else "merge")
+            if outdated := self._folders_to_rewrite(snapshot, written, keys):
+                spared = merge.untouched_rows(self._scan(snapshot, outdated), keys, self._key)
+                snapshot.swap(outdated, self._write(snapshot, spared, clustered=is_small and not _crowded(outdated)))
         if written or batch or opened == 0:
-            spared: Partitions = {}
-            if touched := snapshot.among(written):
-                # A small upsert sends its keys to the stored files, which are then copied without a shuffle.
-                is_small = fits_broadcast(sent)
-                keys = sent.select(*self._key).hint("broadcast" if is_small else "merge")
-                untouched = merge.untouched_rows(self._scan(snapshot, touched), keys, self._key)
-                spared = self._write(snapshot, untouched, clustered=is_small)
-            snapshot.partitions |= _combine(written, spared)
+            snapshot.swap({}, written)
             snapshot.last_sent = written
             self._publish(opened, snapshot, batch)
         return sent

@@ -37,6 +37,7 @@ class ArchiveRepair(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         if self.archive.has_applied(batch):
             return
-        offers = materialize(_table_rows(repair_merge(rows.limit(0), rows)))
+        # What the batch would leave in an empty archive is also what it puts in place of a damaged row.
+        offers = materialize(_table_rows(repair_merge(rows.where("false"), rows)))
         healthy = self.archive.read(occupied_spans(offers, DAY, "unix")).where(f"NOT {IS_DAMAGED}")
         self.archive.upsert_rows(offers.join(healthy, list(ARCHIVE_KEY), "left_anti"), batch)

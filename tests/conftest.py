@@ -12,7 +12,8 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 def spark():
     """A session in a zone with daylight saving and an odd offset, so that any reliance on it shows."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

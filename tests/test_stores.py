@@ -101,6 +101,15 @@ def test_an_upsert_rewrites_only_its_partitions_and_old_readers_go_on(spark, tab
     assert table.read().count() == 3 * 1_440
 
 
+def test_new_rows_and_changes_to_them_leave_older_files_of_their_partition_alone(spark, table):
+    history = set(table.replace(ramp(spark, 0, 100)).inputFiles())
+    table.upsert_rows(ramp(spark, 100, 110))
+    table.upsert_rows(ramp(spark, 105, 120))
+    table.upsert_columns(ramp(spark, 119, 121).select("symbol", "ts", "close"))
+    assert history < set(table.read().inputFiles())
+    assert rows_of(table.read(), "close") == [(close,) for close in range(1, 122)]
+
+
 def test_a_span_prunes_partitions_and_reaches_the_scan(spark, table):
     table.replace(ramp(spark, 0, 3 * 1_440))
     recent = table.read([Span(T0 + 2 * 86_400)]).select("close")
@@ -114,10 +123,11 @@ def test_a_batch_applies_once_per_writer(spark, table):
     assert table.read().count() == 6
 
 
-def test_many_appends_are_compacted(spark, table, monkeypatch):
+@pytest.mark.parametrize("write", [ParquetTable.append, ParquetTable.upsert_rows, ParquetTable.upsert_columns])
+def test_many_small_writes_are_compacted(spark, table, monkeypatch, write):
     monkeypatch.setattr(parquet_table, "MAX_FOLDERS_PER_PARTITION", 3)
     for minute in range(6):
-        table.append(ramp(spark, minute, minute + 1))
+        write(table, ramp(spark, minute, minute + 1))
     assert len(table.read().inputFiles()) <= 3
     assert rows_of(table.read(), "close") == [(close,) for close in range(1, 7)]
 
