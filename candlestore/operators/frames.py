@@ -1,8 +1,8 @@
-"""Shorthands for building DataFrames from named SQL expressions."""
+"""Shorthands for building DataFrames from named SQL expressions, and joins that withstand size and skew."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,8 @@ from candlestore.workspace import checkpoint
 # Most rows of a narrow lookup table that may be sent to every executor: some tens of megabytes.
 BROADCAST_ROWS_SETTING = "spark.candlestore.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
+# Most parts into which the rows of one join key are split.
+SALTS = 4_096
 
 
 def derive(df: DataFrame, /, **columns: str) -> DataFrame:
@@ -59,3 +61,14 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def lookup_table(df: DataFrame) -> DataFrame:
     """Compute a join's narrow side once, then choose the kind of join by its size."""
     return broadcast_if_small(checkpoint(df))
+
+
+def join_salted(df: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """Join a table that is unique on the keys to rows of which one key may hold any share.
+
+    Rows are spread by a hash of `salt_by`. A lookup row is repeated only for the salts that its key
+    really has, so ordinary keys cost no copies.
+    """
+    salted = derive(df, _salt=f"pmod(xxhash64({salt_by}), {SALTS})")
+    per_salt = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(per_salt, [*keys, "_salt"], how).drop("_salt")

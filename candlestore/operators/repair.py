@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from candlestore.operators.archive import ARCHIVE_KEY, IS_DAMAGED, flag_damaged
-from candlestore.operators.frames import derive, stack, summarize
+from candlestore.operators.frames import derive, join_salted, stack, summarize
 from candlestore.operators.series import blocked_by_size, numbered, own_rows, with_context
 
 _POSITION = "struct(response_id, -element_no AS from_back)"
@@ -48,8 +48,8 @@ def applied_candles(merged: DataFrame, candles: DataFrame) -> DataFrame:
     fetched = derive(merged.where("response_id IS NOT NULL"), is_sole=f"{_POSITION} = first_candle")
     story = ["first_candle", "was_archived", "archived_close", "is_sole"]
     contested = fetched.where("NOT is_sole").selectExpr(*ARCHIVE_KEY, *story, f"{_POSITION} AS winner")
-    replaced = candles.where(IS_DAMAGED).join(contested, list(ARCHIVE_KEY)).where(f"{_POSITION} < winner")
-    applied = stack(fetched, replaced).select(*candles.columns, *story)
+    rivals = join_salted(candles.where(IS_DAMAGED), contested, ARCHIVE_KEY, "response_id")
+    applied = stack(fetched, rivals.where(f"{_POSITION} < winner")).select(*candles.columns, *story)
     return derive(applied, is_insert=f"NOT was_archived AND {_POSITION} = first_candle")
 
 

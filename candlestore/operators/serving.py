@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from candlestore.functions.times import DAY, HOUR, MINUTE, floor_time, seconds_between, shift_time
 from candlestore.operators.archive import parse_archive_lines
 from candlestore.operators.features import add_features, add_moving_averages, add_period_features, history_rows
-from candlestore.operators.frames import derive, stack, summarize
+from candlestore.operators.frames import derive, join_salted, stack, summarize
 from candlestore.operators.rolling import rolling_means
 from candlestore.operators.series import (
     MINUTE_BARS,
@@ -51,12 +51,12 @@ def as_of(probes: DataFrame, rows: DataFrame, series: Series = MINUTE_BARS) -> D
 
 
 def point_in_time(lookups: DataFrame, bars: DataFrame, periods: Sequence[int] = CHART_PERIODS) -> DataFrame:
-    """Answer each lookup (`symbol`, `asked_at`) with the averages of the last bar that had closed by then."""
+    """Answer each lookup (`lookup_id`, `symbol`, `asked_at`) from the last bar that had closed by then."""
     levels = [f"{average}_{n}" for average in ("ma", "vwap") for n in periods]
     features = add_period_features(bars.select(*BAR_KEY, "close", "usd_volume"), periods)
     probes = derive(lookups, ts=shift_time(floor_time("asked_at", MINUTE), -MINUTE))
     answers = as_of(probes, features.select(*BAR_KEY, "close", *levels))
-    return probes.join(answers, list(BAR_KEY), "left").selectExpr(
+    return join_salted(probes, answers, BAR_KEY, "lookup_id", "left").selectExpr(
         *lookups.columns,
         "found.ts AS bar_ts",
         f"{seconds_between(shift_time('found.ts', MINUTE), 'asked_at')} AS age_seconds",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from candlestore.operators.cleaning import IS_USABLE
 from candlestore.operators.features import add_moving_averages
-from candlestore.operators.frames import derive, stack, summarize
+from candlestore.operators.frames import derive, join_salted, stack, summarize
 from candlestore.operators.series import BEFORE_CURRENT, BLOCK, MINUTE_BARS, blocked, blocked_by_size, fill_forward
 from candlestore.schema import ARROW_TIME, BAR_KEY
 from candlestore.workspace import materialize
@@ -95,12 +95,12 @@ def _follow_up_questions(answers: DataFrame, candles: DataFrame, period: int) ->
     return short.selectExpr(*_FRAME_KEY, f"inline({plan}.asks)")
 
 
-def _closes_before_revision(answers: DataFrame, versions: DataFrame) -> DataFrame:
+def _closes_before_revision(answers: DataFrame, candles: DataFrame, versions: DataFrame) -> DataFrame:
     """For each frame, the closes that its later revised candles had when it was formed, as `total`."""
     exploded = answers.selectExpr(*_FRAME_KEY, "first_arrival_id AS arrival_id", "explode(revised) AS candle")
-    history = versions.selectExpr("symbol", "unix_micros(ts) AS candle", "arrival_id", "close AS total")
-    revised = summarize(history, ["symbol", "candle"], revised="min(arrival_id) < max(arrival_id)").where("revised")
-    revisions = history.join(revised, ["symbol", "candle"], "left_semi").distinct()
+    revised = candles.where("first_arrival_id < last_arrival_id").select(*BAR_KEY)
+    history = join_salted(versions.select(*BAR_KEY, "arrival_id", "close").distinct(), revised, BAR_KEY, "arrival_id")
+    revisions = history.selectExpr("symbol", "unix_micros(ts) AS candle", "arrival_id", "close AS total")
     timeline = stack(derive(exploded, is_frame="true"), revisions)
     rows, series = blocked_by_size(timeline, ["symbol", "candle"], ["arrival_id", "is_frame"])
     return fill_forward(rows, series, "total").where("is_frame").select(*_FRAME_KEY, "total")
@@ -118,10 +118,10 @@ def averages_as_known(feed: DataFrame, period: int = 13) -> DataFrame:
     )
     candles = materialize(blocked(lives, MINUTE_BARS))
     nearby = materialize(_ask(candles.selectExpr(*_FRAME_KEY, BLOCK, f"{period}L AS wanted"), candles))
-    answers = stack(nearby, _ask(_follow_up_questions(nearby, candles, period), candles))
+    answers = stack(nearby, materialize(_ask(_follow_up_questions(nearby, candles, period), candles)))
     final = add_moving_averages(candles, [period]).selectExpr(*_FRAME_KEY, f"ma_{period} AS final")
     return summarize(
-        stack(answers.drop("revised"), _closes_before_revision(answers, versions), final),
+        stack(answers.drop("revised"), _closes_before_revision(answers, candles, versions), final),
         _FRAME_KEY,
         **{f"known_ma_{period}": "sum(total) / sum(found)", f"final_ma_{period}": "max(final)"},
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from candlestore.functions.times import DAY, MINUTE, floor_epoch, floor_time
 from candlestore.operators.cleaning import IS_USABLE, feed_versions, keep_last
-from candlestore.operators.csv_lines import LINE_ORDER, candle_versions
+from candlestore.operators.csv_lines import LINE_ORDER, clean_candles
 from candlestore.operators.frames import derive, stack, summarize
 from candlestore.operators.refresh import census
 from candlestore.operators.resample import resample
@@ -45,7 +45,7 @@ class CsvBars(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         files = describe_scan(tag_lines(rows))
         self.rejected.append(files.rejected, batch)
-        arrived = self._versions.append(candle_versions(files.lines), batch)
+        arrived = self._versions.append(clean_candles(files.lines, ["line_order"]).drop("line_order"), batch)
         self.bars.upsert_rows(_changed_bars(self._versions, arrived, LINE_ORDER), batch)
 
 
@@ -67,7 +67,7 @@ class FeatureUpkeep(StreamJob):
         return feed_versions(stream)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = self._versions.append(rows, batch)
+        arrived = self._versions.append(keep_last(rows, BAR_KEY, ["arrival_id"]), batch)
         counts = self._current_census()
         if not self.features.has_applied(batch):
             bars = _changed_bars(self._versions, arrived, ["arrival_id"])

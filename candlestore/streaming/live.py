@@ -22,6 +22,8 @@ from candlestore.schema import BAR_KEY, PERIODS, period_features
 from candlestore.sources.table import Batch
 from candlestore.streaming.job import StreamJob
 
+_OUTPUT_SERIES = RAW_CANDLES.for_storing()
+
 
 def accept_in_order(candles: DataFrame) -> DataFrame:
     """The candles that arrived before every other version of their time and before every later time."""
@@ -64,7 +66,7 @@ class RollingFeatures(_LiveJob):
         self._periods = periods
 
     def emit(self, accepted: DataFrame) -> DataFrame:
-        return add_period_features(accepted, self._periods, RAW_CANDLES).where("is_new").drop("is_new", "usd_volume")
+        return add_period_features(accepted, self._periods, _OUTPUT_SERIES).where("is_new").drop("is_new", "usd_volume")
 
 
 class CrossoverAlerts(_LiveJob):
@@ -76,8 +78,9 @@ class CrossoverAlerts(_LiveJob):
 
     def emit(self, accepted: DataFrame) -> DataFrame:
         fast, slow = (f"ma_{n}" for n in self._periods)
-        rows = with_context(accepted, RAW_CANDLES, self._history_rows)
-        means = rolling_means(rows, RAW_CANDLES, self._periods, ma="close")
+        rows = with_context(accepted, _OUTPUT_SERIES, self._history_rows)
+        means = rolling_means(rows, _OUTPUT_SERIES, self._periods, ma="close")
         states = derive(means, above=f"{fast} - {slow} > 1e-9 * abs({slow})")
-        crossings = own_rows(derive(states, was_above=RAW_CANDLES.lag("above"))).where("is_new AND above != was_above")
+        compared = own_rows(derive(states, was_above=_OUTPUT_SERIES.lag("above")))
+        crossings = compared.where("is_new AND above != was_above")
         return crossings.selectExpr(*BAR_KEY, "arrival_id", "if(above, 'up', 'down') AS direction", fast, slow)

@@ -6,22 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlestore.functions.numbers import finite_or_null
-from candlestore.functions.times import HOUR, MINUTE, floor_time, seconds_between
+from candlestore.functions.times import DAY, HOUR, MINUTE, floor_time, seconds_between
 from candlestore.operators.cleaning import IS_USABLE
 from candlestore.operators.frames import derive, stack, summarize
 from candlestore.operators.intervals import merge_sessions
 from candlestore.schema import BAR_KEY
+from candlestore.sources.store import occupied_spans
 from candlestore.sources.table import Batch
 from candlestore.streaming.job import StreamJob
-from candlestore.workspace import materialize
+from candlestore.workspace import checkpoint
 
+_HOUR_KEY = ["symbol", "hour_start"]
+
+
+def _sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row that a batch brings, with its `copies` so far and whether it `is_new` in that batch.
+
+    Unlike `dropDuplicates`, an aggregate folds a flood of copies before the shuffle.
+    """
+    stamped = derive(stream, batch_time="current_timestamp()")
+    return summarize(stamped, stream.columns, copies="count(*)", is_new="min(batch_time) = max(batch_time)")
 
-class LatestCandles(StreamJob):
-    """Keeps each symbol's newest usable candle in `latest`. Future-dated rows are ignored."""
+
+class _Monitor(StreamJob):
+    """A job on a streaming aggregate. Spark commits its state as the batch is read, so each is read exactly once."""
 
     output_mode = "update"
     keeps_state = True
 
+
+class LatestCandles(_Monitor):
+    """Keeps each symbol's newest usable candle in `latest`. Future-dated rows are ignored."""
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.latest = self.table("latest", key=["symbol"], time_column=None)
@@ -38,19 +54,16 @@ class LatestCandles(StreamJob):
         self.latest.upsert_rows(rows)
 
 
-class FeedHealth(StreamJob):
+class FeedHealth(_Monitor):
     """Keeps counts of deliveries, arrivals and their faults per symbol and hour of arrival in `health`.
 
     By default every arrival is remembered, so a repeat is recognized however late it comes. With a
     `horizon` such as "7 days", state older than that is cleared and rows that old are ignored.
     """
 
-    output_mode = "update"
-    keeps_state = True
-
     def __init__(self, spark: SparkSession, folder: str, late_seconds: int = 3 * MINUTE, horizon: str | None = None):
         super().__init__(spark, folder)
-        self.health = self.table("health", key=["symbol", "hour_start"], time_column="hour_start")
+        self.health = self.table("health", key=_HOUR_KEY, time_column="hour_start")
         self._late_seconds = late_seconds
         self._horizon = horizon
         counts = ", ".join(f"{name} bigint" for name in ("deliveries", "arrivals", "invalid", "late", "no_volume"))
@@ -66,29 +79,37 @@ class FeedHealth(StreamJob):
             f"if({IS_USABLE}, {seconds_between('ts', 'received_at')}, NULL) AS delay",
             f"coalesce({finite_or_null('eth_volume')}, 0D) = 0 AS lacks_volume",
         )
-        if self._horizon:
-            deliveries = deliveries.withWatermark("hour_start", self._horizon)
-        arrivals = derive(deliveries.dropDuplicates(["arrival_id", "hour_start"]), is_arrival="true")
-        return summarize(
-            stack(arrivals, deliveries.select("symbol", "hour_start")),
-            ["symbol", "hour_start"],
-            deliveries="count_if(is_arrival IS NULL)",
-            arrivals="count(is_arrival)",
-            invalid="count(is_arrival) - count(delay)",
-            late=f"count_if(delay > {self._late_seconds})",
-            no_volume="count_if(delay IS NOT NULL AND lacks_volume)",
-            max_delay_seconds="max(delay)",
-        )
+        # A second row per delivery, without its arrival, makes the state count each hour's deliveries.
+        counted = stack(deliveries, deliveries.select(*_HOUR_KEY))
+        return _sightings(counted.withWatermark("hour_start", self._horizon) if self._horizon else counted)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self.health.upsert_rows(rows)
+        news = checkpoint(
+            summarize(
+                rows.where("is_new OR arrival_id IS NULL"),
+                _HOUR_KEY,
+                deliveries="max(copies)",
+                arrivals="count(arrival_id)",
+                invalid="count(arrival_id) - count(delay)",
+                late=f"count_if(delay > {self._late_seconds})",
+                no_volume="count_if(delay IS NOT NULL AND lacks_volume)",
+                max_delay_seconds="max(delay)",
+            )
+        )
+        nearby = self.health.read(occupied_spans(news, DAY, "unix_seconds(hour_start)"))
+        updated = summarize(
+            stack(nearby.join(news, _HOUR_KEY, "left_semi"), news),
+            _HOUR_KEY,
+            deliveries="max(deliveries)",
+            **{name: f"sum({name})" for name in ("arrivals", "invalid", "late", "no_volume")},
+            max_delay_seconds="max(max_delay_seconds)",
+        )
+        self.health.upsert_rows(updated, batch)
 
 
-class FeedSessions(StreamJob):
+class FeedSessions(_Monitor):
     """Keeps the unbroken stretches of each symbol's feed in `sessions`. A late candle may join two of them."""
 
-    keeps_state = True
-
     def __init__(self, spark: SparkSession, folder: str, max_gap_seconds: int = 5 * MINUTE):
         super().__init__(spark, folder)
         self.sessions = self.table("sessions", key=["symbol", "first_ts"], time_column=None)
@@ -100,10 +121,9 @@ class FeedSessions(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(IS_USABLE).select(*BAR_KEY).dropDuplicates()
+        return _sightings(stream.where(IS_USABLE).select(*BAR_KEY)).where("is_new")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        # Spark commits the deduplication state by reading the batch, so it is read exactly once, even on a replay.
-        new_times = materialize(rows).selectExpr("symbol", "ts AS first_ts", "ts AS last_ts", "1L AS candles")
+        new_times = checkpoint(rows).selectExpr("symbol", "ts AS first_ts", "ts AS last_ts", "1L AS candles")
         stretches = stack(self.sessions.read().drop("outage_seconds"), new_times)
         self.sessions.replace(merge_sessions(stretches, self._max_gap_seconds), batch)

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from candlestore.operators import series as ops
-from candlestore.operators.frames import BROADCAST_ROWS_SETTING, derive, summarize
+from candlestore.operators.frames import BROADCAST_ROWS_SETTING, derive, join_salted, summarize
 from candlestore.operators.series import BLOCK, Series
 from candlestore.session import scoped_settings
 from tests.support import assert_same_rows, at, frame, plan_of, ramp, rows_of
@@ -96,3 +96,9 @@ def test_a_per_series_table_beyond_the_limit_is_not_broadcast(spark, rows, how):
         joined = ops.join_per_series(rows, labels, ops.MINUTE_BARS, how)
     assert "Broadcast" not in plan_of(joined)
     assert_same_rows(joined, rows.join(labels, "symbol", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(spark, rows, how):
+    labels = frame(spark, "x bigint, label int", [(x, x % 3) for x in range(50)])
+    assert_same_rows(join_salted(rows, labels, ["x"], "ts", how), rows.join(labels, "x", how))
