@@ -7,7 +7,7 @@ import os
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlestore.functions.times import epoch_of, time_literal
 from candlestore.operators.archive import bars_as_archive_rows
@@ -35,7 +35,7 @@ def _open_store(spark: SparkSession, options: argparse.Namespace) -> FeatureStor
     return ParquetTable(spark, options.store)
 
 
-def _symbols(spark: SparkSession, options: argparse.Namespace):
+def _symbols(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql("SELECT explode(array_distinct(:symbols)) AS symbol", {"symbols": options.symbols})
 
 
@@ -156,4 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    options.job(create_session(), options)
+    try:
+        options.job(create_session(settings={"spark.ui.showConsoleProgress": "false"}), options)
+    except (FileNotFoundError, ConnectionError, build.MissingColumnsError) as error:
+        raise SystemExit(f"candlestore: {error}") from error

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 # One field with the comma before it. Possessive, so that long notes cause no backtracking.
 CSV_FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|")*+)'
-QUOTED_FIELD_PATTERN = r'^\s*+"([^"]*+)"\s*+$'
+QUOTED_FIELD_PATTERN = r'^\s*"[^"]*"\s*$'
 HEADER_NOISE_PATTERN = r'^[\s"\x{FEFF}]+|[\s"\x{FEFF}]+$|["\x{FEFF}]'
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -21,7 +21,9 @@ def csv_fields(line: str) -> str:
 
 
 def unquote(field: str) -> str:
-    return f"""if(contains({field}, '"'), regexp_replace({field}, r'{QUOTED_FIELD_PATTERN}', '$1'), {field})"""
+    """What stands between the quotes of a quoted field; any other field as it is."""
+    inside = f"""substring_index(substring_index({field}, '"', 2), '"', -1)"""
+    return f"""if(contains({field}, '"') AND {field} RLIKE r'{QUOTED_FIELD_PATTERN}', {inside}, {field})"""
 
 
 def header_names(line: str) -> str:

@@ -19,7 +19,7 @@ from candlestore.functions.numbers import parse_number
 from candlestore.functions.text import csv_fields, has_content, header_names, unquote
 from candlestore.functions.times import in_time_range
 from candlestore.operators.cleaning import fill_quote_volume, keep_last, normalize_epoch
-from candlestore.operators.frames import derive, derive_once, stack, summarize
+from candlestore.operators.frames import computed_once, derive, derive_once, stack, summarize
 from candlestore.operators.series import Series, join_per_series
 from candlestore.schema import AMOUNTS, BAR_KEY, PRICES
 from candlestore.workspace import materialize
@@ -80,18 +80,19 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def extract_fields(described: DataFrame) -> DataFrame:
     """The text of each candle column on each data line, null where the file or the line lacks it."""
     split = derive(data_lines(described), _fields=csv_fields("raw_line"))
-    texts = derive(split, **{name: f"get(_fields, {name}_field - 1)" for name in ALIASES})
+    texts = derive(split, **{name: f"try_element_at(_fields, {name}_field)" for name in ALIASES})
     return derive(texts, **{name: unquote(name) for name in ALIASES}).drop("_fields", *FIELD_POSITIONS)
 
 
 def coerce_numbers(fields: DataFrame) -> DataFrame:
     """Read the candle columns as doubles. Anything unreadable or non-finite becomes null."""
-    return derive_once(fields, **{name: parse_number(name) for name in ALIASES})
+    return derive(fields, **{name: parse_number(name) for name in ALIASES})
 
 
 def parse_lines(described: DataFrame) -> DataFrame:
     """Every data line as a typed candle, with `fault` naming the first reason to drop it, if any."""
-    candles = fill_quote_volume(normalize_epoch(coerce_numbers(extract_fields(described))))
+    typed = normalize_epoch(coerce_numbers(extract_fields(described)))
+    candles = fill_quote_volume(computed_once(typed, ["ts", *ALIASES]))
     return derive(
         candles,
         fault=f"""CASE

@@ -1,8 +1,12 @@
-"""Shorthands for building DataFrames from named SQL expressions, and joins that withstand size and skew."""
+"""Shorthands for building DataFrames from named SQL expressions, and joins that withstand size and skew.
+
+Operators write their expressions as SQL text: a plan with sixty columns is then built by sixty calls
+to the JVM, not by a thousand.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,14 +26,18 @@ def derive(df: DataFrame, /, **columns: str) -> DataFrame:
     return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def derive_once(df: DataFrame, /, **columns: str) -> DataFrame:
-    """As `derive`, for costly expressions that a later filter will test.
+def computed_once(df: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Keep later filters from evaluating costly columns again.
 
     Catalyst pushes a filter below a projection by copying the expressions into it, which would
     parse each line several times. It does not push filters through a generator.
     """
     others = [f"`{name}`" for name in df.columns if name not in columns]
-    return derive(df, **columns).selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    return df.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+
+
+def derive_once(df: DataFrame, /, **columns: str) -> DataFrame:
+    return computed_once(derive(df, **columns), columns)
 
 
 def summarize(df: DataFrame, keys: Iterable[str], /, **aggregates: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from candlestore.functions.times import MINUTE
 from candlestore.operators.frames import derive, fits_broadcast, stack, summarize
+from candlestore.session import tune
 from candlestore.workspace import checkpoint, materialize
 
 BLOCK = "_block"
@@ -97,6 +98,7 @@ RAW_CANDLES = Series.by_time(step_seconds=10)
 
 def blocked(df: DataFrame, series: Series) -> DataFrame:
     """Add the block number, unless an earlier step has."""
+    tune(df.sparkSession)
     return df if BLOCK in df.columns else derive(df, **{BLOCK: series.block})
 
 
@@ -123,7 +125,7 @@ def last_rows(df: DataFrame, series: Series, rows: int) -> DataFrame:
 
 
 def with_context(df: DataFrame, series: Series, rows: int, passengers: Iterable[str] = ()) -> DataFrame:
-    """Give every block copies of at least the `rows` rows before it, however long ago they were.
+    """Give every block copies of the `rows` rows before it, however long ago they were.
 
     Windows from `series.in_block` that look back no further are then exact for the block's own
     rows, which `own_rows` picks out afterwards. The bulk of the data is shuffled once, by those
@@ -132,14 +134,18 @@ def with_context(df: DataFrame, series: Series, rows: int, passengers: Iterable[
     own = blocked(df, series)
     skipped = {*series.block_key, *passengers}
     values = ", ".join(f"`{name}`" for name in own.columns if name not in skipped)
-    tails = summarize(
-        _newest(own, series.block_key, series, rows), series.block_key, _tail=f"collect_list(struct({values}))"
-    )
+    newest = _newest(own, series.block_key, series, rows)
+    tails = summarize(newest, series.block_key, _tail=f"collect_list(struct(from_end, {values}))")
     # With the tails laid end to end, any that reaches into a block's context starts within this range.
     placed = derive(tails, _start=f"sum(size(_tail)) {series.across_blocks(UP_TO_CURRENT)} - size(_tail)")
     reach = over(series.keys, ["_start"], f"RANGE BETWEEN {2 * rows - 1} PRECEDING AND 1 PRECEDING")
-    context = derive(placed, _rows=f"flatten(collect_list(_tail) {reach})")
-    copies = context.selectExpr(*series.block_key, "inline(_rows)", f"true AS {IS_CONTEXT}")
+    nearby = derive(placed, _tails=f"collect_list(struct(_start + size(_tail) AS _end, _tail)) {reach}")
+    copies = (
+        nearby.selectExpr(*series.block_key, "_start", "inline(_tails)")
+        .selectExpr(*series.block_key, "_start - _end AS _between", "inline(_tail)", f"true AS {IS_CONTEXT}")
+        .where(f"_between + from_end <= {rows}")
+        .drop("_between", "from_end")
+    )
     return gather_blocks(stack(derive(own, **{IS_CONTEXT: "false"}), copies), series)
 
 

@@ -6,37 +6,51 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
-# For stages that produce or move wide rows. Writes apply these in any session.
-WIDE_ROW_SETTINGS = {
-    # Fused into one method, their code is too long for the JVM to optimize; a table scan runs 7 times slower.
+# Runtime settings that the library gives a session which has no value of its own. None changes a result.
+TUNING = {
+    # Keeps a block's window buffers on the heap. A spillable buffer asks for memory anew at each block,
+    # and fails the task if a sort further down the stage has taken it all in the meantime.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
+    # Lets Spark cut the tail of each block before the shuffle even for frames of many thousand rows.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
+    # Fused into one method, code for wide rows is too long for the JVM to optimize; a table scan runs 7 times slower.
     "spark.sql.codegen.maxFields": "50",
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Their shuffled bytes understate their work, so even a small input is worth all cores.
+    # Narrow shuffled bars understate the work of computing their features, so even few are worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Lets Spark cut the tail of each block before the shuffle even for frames of many thousand rows.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
 }
-RECOMMENDED_SETTINGS = {
-    **WIDE_ROW_SETTINGS,
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Results never depend on the session's zone; UTC only makes printed times match the data.
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One refresh generates more classes than the default cache holds, so a stream would recompile each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_tuned: WeakSet[SparkSession] = WeakSet()
+
 
 def create_session(
     app_name: str = "candlestore", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. The library works with any other session too."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in the `TUNING` settings that the session lacks. Readers and series operators call this themselves."""
+    if spark not in _tuned:
+        for name, value in TUNING.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+        _tuned.add(spark)
+    return spark
 
 
 @dataclass

@@ -48,7 +48,7 @@ def expand_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
         if storage.has_match(pattern):
             found.append(pattern)
         elif not re.search(r"[*?\[{]", pattern):
-            raise FileNotFoundError(pattern)
+            raise FileNotFoundError(f"no such file: {pattern}")
     if not found:
         raise FileNotFoundError(f"no file matches {paths!r}")
     return found

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlestore.session import tune
 from candlestore.sources.exchange import RESPONSE_SCHEMA
 from candlestore.storage import Storage
 
@@ -36,7 +37,7 @@ _SMALLEST_SPLIT_BYTES = 2**22
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return tune(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -22,6 +22,7 @@ from candlestore.operators import merge
 from candlestore.operators.cleaning import null_non_finite
 from candlestore.operators.frames import broadcast_if_small, derive, fits_broadcast
 from candlestore.schema import BAR_KEY
+from candlestore.session import tune
 from candlestore.sources.store import Span
 from candlestore.storage import Storage, VersionLog, literal_glob
 from candlestore.workspace import materialize, write_parquet
@@ -55,7 +56,7 @@ class Layout:
         return cls(**{k: int(spark.conf.get(f"spark.candlestore.table.{k}", str(v))) for k, v in defaults.items()})
 
     def label(self, time_column: str | None) -> str:
-        """SQL for a row's partition, such as `2026-01-08_0`."""
+        """SQL for a row's partition, such as `2026-01-15_0`."""
         start = date_text(floor_epoch(f"unix_seconds({time_column})", self.days * DAY)) if time_column else "'all'"
         # Buckets are ranges of the hash, so a task with clustered rows feeds only one or two of them.
         bucket = f"shiftright((shiftright(xxhash64(symbol), 32) + {2**31}) * {self.buckets}, 32)"
@@ -125,7 +126,7 @@ class ParquetTable:
         time_column: str | None = "ts",
         layout: Layout | None = None,
     ):
-        self.spark = spark
+        self.spark = tune(spark)
         self.path = path.rstrip("/")
         self._key = list(key)
         self._time_column = time_column
@@ -254,7 +255,7 @@ class ParquetTable:
         schema = StructType.fromJson(snapshot.schema)
         paths = [f"{self.path}/{folder}" for folders in partitions.values() for folder in folders]
         if not paths:
-            return self.spark.range(0).selectExpr(f"inline(cast(NULL AS array<struct<{schema.toDDL()}>>))").where("false")
+            return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema.toDDL()}>>)) WHERE false")
         return self.spark.read.schema(schema).parquet(*map(literal_glob, paths))
 
     def _admit(self, snapshot: _Snapshot, rows: DataFrame, clustered: bool) -> Partitions:

@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
-from candlestore.session import WIDE_ROW_SETTINGS, scoped_settings
+from candlestore.session import scoped_settings, tune
 from candlestore.storage import Storage
 
 WRITE_SETTINGS = {
-    **WIDE_ROW_SETTINGS,
     # Spark's default timestamp encoding carries no statistics, which time filters need to skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that feeds only a few partitions writes them side by side instead of sorting wide rows.
@@ -50,14 +49,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) ->
     """Write to a new folder, without the dictionaries that prices and features are too varied for."""
     doubles = [field.name for field in df.schema if field.dataType == DoubleType()]
     writer = df.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in doubles})
-    with scoped_settings(df.sparkSession, WRITE_SETTINGS):
+    with scoped_settings(tune(df.sparkSession), WRITE_SETTINGS):
         writer.parquet(path, partitionBy=partition_by)
 
 
 def write_lines(df: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Write the column `raw_line` as text files in a new folder, below subfolders for the given columns."""
-    with scoped_settings(df.sparkSession, WIDE_ROW_SETTINGS):
-        df.select(*folders, "raw_line").write.partitionBy(*folders).text(path)
+    df.select(*folders, "raw_line").write.partitionBy(*folders).text(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from candlestore import workspace
-from candlestore.session import scoped_settings
+from candlestore.session import TUNING, scoped_settings, tune
 from tests.support import ramp
 
 
@@ -37,6 +37,12 @@ def test_a_write_leaves_the_session_as_it_was(spark):
     assert spark.conf.getAll == before
 
 
+def test_tuning_never_overrides_a_setting_of_the_caller(spark):
+    session, own = spark.newSession(), {"spark.sql.codegen.maxFields": "77"}
+    session.conf.set("spark.sql.codegen.maxFields", "77")
+    assert {name: tune(session).conf.get(name) for name in TUNING} == TUNING | own
+
+
 def test_the_last_of_overlapping_scopes_restores_a_setting(spark):
     name, first, second = "spark.sql.shuffle.partitions", ExitStack(), ExitStack()
     for scope in (first, second):
