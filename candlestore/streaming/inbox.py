@@ -21,9 +21,13 @@ REPLAY_DELIVERIES = 3
 MIN_ROWS_PER_STATE_PARTITION = 20_000
 
 
-def read_parquet_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A stream of the rows in delivered Parquet files, such as feed candles or exchange responses."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+def read_parquet_inbox(spark: SparkSession, folder: str, schema: StructType | str, **options: str) -> DataFrame:
+    """A stream of the rows in delivered Parquet files, such as feed candles or exchange responses.
+
+    Options like `maxBytesPerTrigger` work off a backlog in several batches. They may split a
+    delivery, so they suit only the jobs that take rows in any order.
+    """
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
 
 
 def read_csv_inbox(spark: SparkSession, folder: str) -> DataFrame:

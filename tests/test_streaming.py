@@ -49,6 +49,17 @@ def test_a_late_candle_joins_two_sessions(spark, tmp_path):
     assert rows_of(job.sessions.read()) == [("A", at(0), at(10), 3, None)]
 
 
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), FeedSessions(spark, str(tmp_path / "job"))
+    for number, minute in enumerate([10, 0, 10, 5]):
+        rows = frame(spark, SCHEMAS["candle_feed"], [arrival(number, 99, minute)])
+        rows.coalesce(1).write.mode("append").parquet(inbox)
+    query = job.start(read_parquet_inbox(spark, inbox, SCHEMAS["candle_feed"], maxFilesPerTrigger="1"))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 4
+    assert rows_of(job.sessions.read()) == [("A", at(0), at(10), 3, None)]
+
+
 def test_live_features_ignore_repeats_revisions_and_late_candles_of_earlier_batches(spark, tmp_path):
     job = RollingFeatures(spark, str(tmp_path), periods=[2])
     deliver(job, arrival(1, 1, 0, close=2), arrival(2, 6, 5, close=4))
