@@ -34,6 +34,13 @@ class Storage:
         filesystem, location = self._resolve(path)
         return filesystem.exists(location)
 
+    def arrow_address(self, path: str) -> str:
+        """The same place as an address that `pyarrow.fs` can open from any executor."""
+        filesystem, location = self._resolve(path)
+        address = filesystem.makeQualified(location).toUri()
+        scheme = address.getScheme()
+        return address.getPath() if scheme == "file" else re.sub("^s3a:", "s3:", address.toString())
+
     def has_match(self, pattern: str) -> bool:
         return len(self._matches(pattern)) > 0
 
