@@ -75,13 +75,14 @@ def token_ids(spark: SparkSession, text: Column, tokenizer: Tokenizer, end_id: i
     for tokenizers whose tokens never reach past the end of a word; others get whole texts.
     """
     probe = pa.array([_PROBE])
-    by_word = _encode(probe, tokenizer, {}, True, end_id) == _encode(probe, tokenizer, {}, False, end_id)
+    by_word = encode_batch(probe, tokenizer, {}, True, end_id) == encode_batch(probe, tokenizer, {}, False, end_id)
     # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
-    return text_udf(lambda texts: _encode(texts, *shared.value, by_word, end_id), "array<int>", 2**22)(text)
+    return text_udf(lambda texts: encode_batch(texts, *shared.value, by_word, end_id), "array<int>", 2**22)(text)
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer, memory: dict, by_word: bool, end_id: int) -> pa.Array:
+def encode_batch(texts: pa.Array, tokenizer: Tokenizer, memory: dict, by_word: bool, end_id: int) -> pa.Array:
+    """What `token_ids` does within a task."""
     # Pickling drops this setting.
     tokenizer.encode_special_tokens = True
 
