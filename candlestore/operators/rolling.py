@@ -1,55 +1,43 @@
-"""Sums and means over the latest N rows, at a cost per row that does not depend on N.
+"""Sums and means over the latest N rows, at a cost per row of about the square root of N.
 
-Spark adds up a sliding frame again for every row. Subtracting two running totals avoids that, but
-in plain doubles it would lose the low digits that slopes consist of. So each total is carried
-together with the sum of its own rounding errors, which doubles its precision (Ogita, Rump and
-Oishi, "Accurate sum and dot product", 2005). A frame of zeros still sums to exactly zero.
+Spark adds up a sliding frame again for every row, so only short runs of rows are summed that way. A longer frame is
+the sum of the runs that it consists of, which earlier rows have already added up. Nothing is ever subtracted, so a
+sum depends only on the values in its own frame, however large those before it were.
 
 The functions here expect rows that have been through `with_context`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from candlestore.functions.numbers import finite_or_null
 from candlestore.operators.frames import derive
-from candlestore.operators.series import BEFORE_CURRENT, UP_TO_CURRENT, Series
+from candlestore.operators.series import Series
 
-# Absurd values, such as a source's 1e308 for "unknown", get a total of their own, scaled so that it
-# cannot overflow. They then disturb only the frames that contain them.
-OUTLIER_FROM = "1e20"
-OUTLIER_SCALE = f"{2.0**64!r}"
-TOTAL_PARTS = ("total", "error", "outliers", "count")
+# Fetching an earlier row's sums costs about as much as adding this many rows to a sliding frame.
+_ROWS_PER_LAG = 8
 
 
-def _running_totals(df: DataFrame, series: Series, values: dict[str, str]) -> DataFrame:
-    """Add the struct `_totals`: per value its running sum, rounding error, outlier sum and count.
+def _runs(period: int, width: int) -> list[tuple[int, int]]:
+    """A frame as runs of at most `width` rows: the length of each, and how many rows back it ends."""
+    return [(min(width, period - back), back) for back in range(0, period, width)]
 
-    All its fields are doubles that cannot be null. That spares the code generated for them its
-    null and overflow checks, and keeps it below the size at which the JVM stops compiling.
-    """
-    rows = derive(df, **{f"_{name}": finite_or_null(sql) for name, sql in values.items()})
-    ordinary = {name: f"coalesce(if(abs(_{name}) < {OUTLIER_FROM}, _{name}, NULL), 0D)" for name in values}
-    rows = derive(rows, **{f"_{name}_ordinary": sql for name, sql in ordinary.items()})
-    earlier, so_far = series.in_block(BEFORE_CURRENT), series.in_block(UP_TO_CURRENT)
-    rows = derive(rows, **{f"_{name}_before": f"coalesce(sum(_{name}_ordinary) {earlier}, 0D)" for name in values})
-
-    fields = []
-    for name in values:
-        before, value = f"_{name}_before", f"_{name}_ordinary"
-        total = f"({before} + {value})"
-        absorbed = f"({total} - {before})"
-        steps = {
-            "error": f"({before} - ({total} - {absorbed})) + ({value} - {absorbed})",
-            "outliers": f"(_{name} - {value}) * (1 / {OUTLIER_SCALE})",
-            "count": f"double(_{name} IS NOT NULL)",
-        }
-        fields.append(f"{total} AS {name}_total")
-        fields += [f"coalesce(sum({step}) {so_far}, 0D) AS {name}_{part}" for part, step in steps.items()]
-    return rows.selectExpr(*(f"`{name}`" for name in df.columns), f"struct({', '.join(fields)}) AS _totals")
+
+def _cheapest_width(periods: Sequence[int]) -> int:
+    def cost(width: int) -> int:
+        runs = {run for period in periods for run in _runs(period, width)}
+        return sum({length for length, _ in runs}) + _ROWS_PER_LAG * sum(back > 0 for _, back in runs)
+
+    return min(range(1, (max(periods) + 1) // 2 + 1), key=cost)
+
+
+def _total(terms: Sequence[str]) -> str:
+    """SQL that adds in pairs, which keeps both the expression shallow and the rounding error small."""
+    half = len(terms) // 2
+    return f"({_total(terms[:half])} + {_total(terms[half:])})" if half else terms[0]
 
 
 def rolling_sums(df: DataFrame, series: Series, periods: Iterable[int], /, **values: str) -> DataFrame:
@@ -60,17 +48,26 @@ def rolling_sums(df: DataFrame, series: Series, periods: Iterable[int], /, **val
     periods = sorted(set(periods))
     if not periods or periods[0] < 1:
         raise ValueError("periods must be positive numbers of rows")
-    zeros = "struct(" + ", ".join(f"0D AS {name}_{part}" for name in values for part in TOTAL_PARTS) + ")"
-    frame_starts = {f"_totals_{n}": f"lag(_totals, {n}, {zeros}) {series.in_block()}" for n in periods}
-    rows = derive(_running_totals(df, series, values), **frame_starts)
-
-    columns = {}
+    width = _cheapest_width(periods)
+    runs = sorted({run for period in periods for run in _runs(period, width)})
+    terms = {}
+    for name, sql in values.items():
+        terms[f"_{name}_sum"] = f"coalesce({finite_or_null(sql)}, 0D)"
+        terms[f"_{name}_count"] = f"double({finite_or_null(sql)} IS NOT NULL)"
+    frames = {length: series.in_block(f"ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW") for length, _ in runs}
+    latest = {f"{term}_{length}_0": f"sum({term}) {frame}" for term in terms for length, frame in frames.items()}
+    earlier = {f"{term}_{n}_{back}": series.lag(f"{term}_{n}_0", back) for term in terms for n, back in runs if back}
+
+    def frame_total(term: str, period: int) -> str:
+        return _total([f"coalesce({term}_{length}_{back}, 0D)" for length, back in _runs(period, width)])
+
+    columns = []
     for n in periods:
         for name in values:
-            total, error, outliers, count = (f"(_totals.{name}_{p} - _totals_{n}.{name}_{p})" for p in TOTAL_PARTS)
-            columns[f"{name}_sum_{n}"] = f"if({count} > 0, {total} + {error} + {outliers} * {OUTLIER_SCALE}, NULL)"
-            columns[f"{name}_count_{n}"] = count
-    return derive(rows, **columns).drop("_totals", *frame_starts)
+            total, count = frame_total(f"_{name}_sum", n), frame_total(f"_{name}_count", n)
+            columns += [f"if({count} > 0, {total}, NULL) AS {name}_sum_{n}", f"{count} AS {name}_count_{n}"]
+    rows = derive(derive(derive(df, **terms), **latest), **earlier)
+    return rows.selectExpr(*(f"`{name}`" for name in df.columns), *columns)
 
 
 def rolling_means(df: DataFrame, series: Series, periods: Iterable[int], /, **values: str) -> DataFrame:

@@ -80,8 +80,8 @@ def _comparable(table: pa.Table | DataFrame) -> pa.Table:
     return _sorted(table.cast(pa.schema(fields)), exact_first)
 
 
-def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
-    """Equal names, types and rows in any order. Only doubles may differ, by rounding."""
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame, **errors: float) -> None:
+    """Equal names, types and rows in any order. Only doubles may differ, by rounding or by their given error."""
     actual, expected = _comparable(actual), _comparable(expected)
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
@@ -90,6 +90,7 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
         got, wanted = actual[name], expected[name]
         if pa.types.is_floating(got.type):
             slack = next((error for pattern, error in ABSOLUTE_ERRORS.items() if re.search(pattern, name)), 0.0)
+            slack = errors.get(name, slack)
             same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=RELATIVE_ERROR, atol=slack, equal_nan=True)
             same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
         elif got.equals(wanted):

@@ -25,7 +25,7 @@ def assert_ranks_within_half_a_percent(estimates, exact, percents, slack):
 def test_slope_quantiles(spark, data_dir):
     slopes = union_of("SELECT symbol, #, list(norm_#) FROM trends WHERE i > 0 GROUP BY 1")
     estimates = rows_of(queries.approx_feature_quantiles(spark, data_dir))
-    assert_ranks_within_half_a_percent(estimates, run_sql(statement(TRENDS, slopes), data_dir), SLOPE_PERCENTS, 1e-10)
+    assert_ranks_within_half_a_percent(estimates, run_sql(statement(TRENDS, slopes), data_dir), SLOPE_PERCENTS, 1e-12)
 
 
 def test_arrival_delay_quantiles(spark, data_dir):

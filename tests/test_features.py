@@ -76,8 +76,17 @@ def test_zeros_and_opposites_sum_to_exactly_zero_whatever_came_before(spark):
 
 def test_absurd_values_disturb_only_their_own_frames(spark):
     sums = sums_of(spark, [1.5e308, 1.0, 1.7e308, 9.99e37, math.nan, 0.1, 0.2, math.inf, 0.4], 2)
-    assert sums[:3] == [1.5e308, 1.5e308, 1.7e308]
-    assert sums[5:] == pytest.approx([0.1, 0.3, 0.2, 0.4], rel=1e-15)
+    assert sums == pytest.approx([1.5e308, 1.5e308, 1.7e308, 1.7e308, 9.99e37, 0.1, 0.3, 0.2, 0.4], rel=1e-15, abs=0)
+
+
+@pytest.mark.parametrize("period", [1, 13, 200])
+def test_every_frame_agrees_with_an_exact_sum_at_any_magnitude(spark, period):
+    rng, values = random.Random(period), [1e38, *[100.0] * 300, 1e21]
+    for _ in range(40):
+        exponent = rng.uniform(-9, 299)
+        values += [10 ** (exponent + rng.random()) for _ in range(rng.choice([1, 3, 250]))]
+    exact = [math.fsum(values[max(0, end - period) : end]) for end in range(1, len(values) + 1)]
+    assert sums_of(spark, values, period) == pytest.approx(exact, rel=1e-14, abs=0)
 
 
 def test_the_plan_has_no_join_or_python_and_no_window_per_period(spark):
