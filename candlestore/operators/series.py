@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from candlestore.functions.times import MINUTE
 from candlestore.operators.frames import derive, fits_broadcast, stack, summarize
-from candlestore.session import tune
 from candlestore.workspace import checkpoint, materialize
 
 BLOCK = "_block"
@@ -98,18 +97,17 @@ RAW_CANDLES = Series.by_time(step_seconds=10)
 
 def blocked(df: DataFrame, series: Series) -> DataFrame:
     """Add the block number, unless an earlier step has."""
-    tune(df.sparkSession)
     return df if BLOCK in df.columns else derive(df, **{BLOCK: series.block})
 
 
 def blocked_by_size(df: DataFrame, keys: Iterable[str], order: Iterable[str]) -> tuple[DataFrame, Series]:
-    """Cut series into blocks by sampled ranges, for rows that time does not spread out.
+    """Cut series into blocks of at most `BLOCK_STEPS` rows, for rows that time does not spread out.
 
     The rows are written once, because a second evaluation could sample other ranges.
     """
     series = Series(tuple(keys), tuple(order), BLOCK)
-    ranged = df.repartitionByRange(*series.keys, *series.order)
-    return materialize(derive(ranged, **{BLOCK: "spark_partition_id()"})), series
+    ranged = df.repartitionByRange(*series.keys, *series.order).sortWithinPartitions(*series.keys, *series.order)
+    return materialize(derive(ranged, **{BLOCK: f"monotonically_increasing_id() div {BLOCK_STEPS}"})), series
 
 
 def _newest(df: DataFrame, partition: Iterable[str], series: Series, rows: int) -> DataFrame:

@@ -6,11 +6,10 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
-# Runtime settings that the library gives a session which has no value of its own. None changes a result.
+# Runtime settings of the library's own sessions, and of its writes in any other. None changes a result.
 TUNING = {
     # Keeps a block's window buffers on the heap. A spillable buffer asks for memory anew at each block,
     # and fails the task if a sort further down the stage has taken it all in the meantime.
@@ -31,25 +30,19 @@ SESSION_SETTINGS = {
     # One refresh generates more classes than the default cache holds, so a stream would recompile each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-
-_tuned: WeakSet[SparkSession] = WeakSet()
+# Unless this is set, the splits of a file follow the number of live executors.
+FIXED_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def create_session(
     app_name: str = "candlestore", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. The library works with any other session too."""
+    """A session with the recommended settings. The library works with any other too, and leaves it as it was."""
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
-    return tune((builder.master(master) if master else builder).getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Fill in the `TUNING` settings that the session lacks. Readers and series operators call this themselves."""
-    if spark not in _tuned:
-        for name, value in TUNING.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-        _tuned.add(spark)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in {**TUNING, FIXED_SPLITS_SETTING: str(spark.sparkContext.defaultParallelism)}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -66,20 +59,25 @@ _overrides_lock = threading.Lock()
 
 
 @contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a block, then restore the caller's own.
+def scoped_settings(
+    spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Apply runtime settings, and `defaults` where the caller has no value, for the length of a block.
 
     Streams write from threads of their own, so only the last of overlapping blocks restores a setting.
     """
+    wanted = {**(defaults or {}), **settings}
     with _overrides_lock:
-        for name, value in settings.items():
-            _overrides.setdefault((id(spark), name), _Override(spark.conf.get(name, None))).users += 1
-            spark.conf.set(name, value)
+        for name, value in wanted.items():
+            override = _overrides.setdefault((id(spark), name), _Override(spark.conf.get(name, None)))
+            override.users += 1
+            if name in settings or override.original is None:
+                spark.conf.set(name, value)
     try:
         yield
     finally:
         with _overrides_lock:
-            for name in settings:
+            for name in wanted:
                 override = _overrides[id(spark), name]
                 override.users -= 1
                 if override.users == 0:

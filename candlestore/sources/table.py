@@ -1,9 +1,9 @@
 """A keyed Parquet table with atomic upserts, partitioned by time and optionally by a hash of the symbol.
 
 Plain Parquet has no MERGE, and overwriting partitions in place loses rows if a job stops halfway.
-So a write puts its rows into new folders, copies only those older folders in which it replaces a
-row, and then publishes a small record of which folders make up the table. Nothing is ever deleted
-here; `obsolete_folders` tells a retention job what it may remove.
+So a write puts its rows into new files of bounded size, copies only those older files in which it
+replaces a row, and then publishes a record of which files make up the table. Nothing is ever deleted
+here; `obsolete_files` tells a retention job what it may remove.
 """
 
 from __future__ import annotations
@@ -22,15 +22,19 @@ from candlestore.operators import merge
 from candlestore.operators.cleaning import null_non_finite
 from candlestore.operators.frames import broadcast_if_small, derive, fits_broadcast
 from candlestore.schema import BAR_KEY
-from candlestore.session import tune
+from candlestore.session import scoped_settings
 from candlestore.sources.store import Span
 from candlestore.storage import Storage, VersionLog, literal_glob
 from candlestore.workspace import materialize, write_parquet
 
 PARTITION = "part"
 CORES_PER_BUCKET = 64
-# Every write adds a folder to its partitions. One that has this many is rewritten into a single folder.
-MAX_FOLDERS_PER_PARTITION = 64
+# A partition whose files stem from this many writes is rewritten into as few files as will hold it.
+MAX_WRITES_PER_PARTITION = 64
+# SQL for the name under which the table knows a row's file.
+FILE_NAME = "substring_index(_metadata.file_path, '/', -4)"
+# Looking up a few hundred files is quicker than the job that Spark would start for it.
+_SCAN_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
 Partitions = dict[str, list[str]]
 
@@ -44,14 +48,15 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """Partitions of `days` days, each split into `buckets` by symbol. Replacing a row copies at most one."""
+    """Partitions of `days` days, each split into `buckets` by symbol. Replacing a row copies one file."""
 
     days: int = 14
     buckets: int = 1
+    file_rows: int = 100_000
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Layout:
-        """The layout for new tables, from `spark.candlestore.table.days` and `.buckets` or the cluster's size."""
+        """The layout for new tables, from the settings `spark.candlestore.table.<field>` or the cluster's size."""
         defaults = asdict(cls(buckets=math.ceil(spark.sparkContext.defaultParallelism / CORES_PER_BUCKET)))
         return cls(**{k: int(spark.conf.get(f"spark.candlestore.table.{k}", str(v))) for k, v in defaults.items()})
 
@@ -95,20 +100,28 @@ class _Snapshot:
         return {label: self.partitions[label] for label in labels if label in self.partitions}
 
     def swap(self, old: Partitions, new: Partitions) -> None:
-        gone = {folder for folders in old.values() for folder in folders}
-        kept = {label: [name for name in folders if name not in gone] for label, folders in self.partitions.items()}
-        self.partitions = {label: folders for label, folders in _combine(kept, new).items() if folders}
+        gone = set(_files(old))
+        kept = {label: [name for name in files if name not in gone] for label, files in self.partitions.items()}
+        self.partitions = {label: files for label, files in _combine(kept, new).items() if files}
+
+
+def _files(partitions: Partitions) -> list[str]:
+    return [name for files in partitions.values() for name in files]
 
 
 def _crowded(partitions: Partitions) -> Partitions:
-    return {label: folders for label, folders in partitions.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION}
+    return {
+        label: files
+        for label, files in partitions.items()
+        if len({name.rpartition("/")[0] for name in files}) >= MAX_WRITES_PER_PARTITION
+    }
 
 
 def _combine(*groups: Partitions) -> Partitions:
     combined: Partitions = {}
     for group in groups:
-        for label, folders in group.items():
-            combined.setdefault(label, []).extend(folders)
+        for label, files in group.items():
+            combined.setdefault(label, []).extend(files)
     return combined
 
 
@@ -126,7 +139,7 @@ class ParquetTable:
         time_column: str | None = "ts",
         layout: Layout | None = None,
     ):
-        self.spark = tune(spark)
+        self.spark = spark
         self.path = path.rstrip("/")
         self._key = list(key)
         self._time_column = time_column
@@ -173,6 +186,13 @@ class ParquetTable:
         snapshot = self._open()[1]
         return self._scan(snapshot, snapshot.last_sent)
 
+    def files(self) -> list[str]:
+        """The names of the current version's files. A file never changes."""
+        return _files(self._open()[1].partitions)
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        return self._scan(self._open()[1], {"chosen": sorted(names)})
+
     def append(self, rows: DataFrame, batch: Batch | None = None, *, clustered: bool = False) -> DataFrame:
         """Add rows without looking at their keys."""
         number, snapshot = self._open()
@@ -206,6 +226,13 @@ class ParquetTable:
             return self._scan(snapshot, snapshot.last_sent)
         return self._merge_written(number, snapshot, self._admit(snapshot, rows, clustered), batch)
 
+    def replace_symbols(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """In a table without a time column, put the rows in place of all stored ones of their symbols."""
+        number, snapshot = self._open()
+        if snapshot.has_applied(batch):
+            return self._scan(snapshot, snapshot.last_sent)
+        return self._merge_written(number, snapshot, self._admit(snapshot, rows, False), batch, by_symbol=True)
+
     def upsert_columns(self, rows: DataFrame) -> DataFrame:
         number, snapshot = self._open()
         snapshot.widen(rows.schema)
@@ -213,7 +240,7 @@ class ParquetTable:
         label = Layout(**snapshot.layout).label(self._time_column)
         labels = [row[0] for row in sent.selectExpr(label).distinct().collect()]
         if labels or number == 0:
-            outdated = self._folders_to_rewrite(snapshot, labels, broadcast_if_small(sent.select(*self._key)))
+            outdated = self._files_to_rewrite(snapshot, labels, broadcast_if_small(sent.select(*self._key)))
             merged = merge.upsert_columns(self._scan(snapshot, outdated), sent, self._key)
             snapshot.swap(outdated, self._write(snapshot, merged))
             snapshot.last_sent = {}
@@ -232,15 +259,10 @@ class ParquetTable:
             return self._scan(snapshot, written)
         return self._merge_written(number, snapshot, written, batch)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders outside the current version. They may go once no reader or unfinished build needs them."""
-        live = {folder for folders in self._open()[1].partitions.values() for folder in folders}
-        written = (
-            f"data/{write}/{name}"
-            for write in self._storage.names(f"{self.path}/data")
-            for name in self._storage.names(f"{self.path}/data/{write}", f"{PARTITION}=*")
-        )
-        return [f"{self.path}/{folder}" for folder in written if folder not in live]
+    def obsolete_files(self) -> list[str]:
+        """Files outside the current version. They may go once no reader or unfinished build needs them."""
+        written = self._storage.paths_below(self.path, f"data/*/{PARTITION}=*/*.parquet")
+        return [f"{self.path}/{name}" for name in sorted(set(written) - set(self.files()))]
 
     def _open(self) -> tuple[int, _Snapshot]:
         number, record = self._versions.latest()
@@ -253,10 +275,11 @@ class ParquetTable:
 
     def _scan(self, snapshot: _Snapshot, partitions: Partitions) -> DataFrame:
         schema = StructType.fromJson(snapshot.schema)
-        paths = [f"{self.path}/{folder}" for folders in partitions.values() for folder in folders]
+        paths = [f"{self.path}/{name}" for name in _files(partitions)]
         if not paths:
             return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema.toDDL()}>>)) WHERE false")
-        return self.spark.read.schema(schema).parquet(*map(literal_glob, paths))
+        with scoped_settings(self.spark, {}, _SCAN_DEFAULTS):
+            return self.spark.read.schema(schema).parquet(*map(literal_glob, paths))
 
     def _admit(self, snapshot: _Snapshot, rows: DataFrame, clustered: bool) -> Partitions:
         """Write rows that come from outside the table."""
@@ -265,33 +288,35 @@ class ParquetTable:
 
     def _write(self, snapshot: _Snapshot, rows: DataFrame, clustered: bool = False) -> Partitions:
         """Write a new folder. Rebalancing gives files of even size, however uneven the partitions are."""
-        folder = f"data/{uuid.uuid4().hex}"
-        labelled = derive(rows, **{PARTITION: Layout(**snapshot.layout).label(self._time_column)})
+        folder, layout = f"data/{uuid.uuid4().hex}", Layout(**snapshot.layout)
+        labelled = derive(rows, **{PARTITION: layout.label(self._time_column)})
         if not clustered:
             labelled = labelled.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self._key)
-        write_parquet(labelled, f"{self.path}/{folder}", PARTITION)
-        names = self._storage.names(f"{self.path}/{folder}", f"{PARTITION}=*")
-        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
+        write_parquet(labelled, f"{self.path}/{folder}", PARTITION, maxRecordsPerFile=layout.file_rows)
+        names = self._storage.paths_below(f"{self.path}/{folder}", f"{PARTITION}=*/*.parquet")
+        return _combine(*({name.split("/")[0].partition("=")[2]: [f"{folder}/{name}"]} for name in names))
 
-    def _folders_to_rewrite(self, snapshot: _Snapshot, labels: Iterable[str], keys: DataFrame) -> Partitions:
-        """In the given partitions, the folders that hold any of the keys, found by reading only key columns."""
+    def _files_to_rewrite(self, snapshot: _Snapshot, labels: Iterable[str], keys: DataFrame) -> Partitions:
+        """In the given partitions, the files that hold any of the keys, found by reading only key columns."""
         nearby = snapshot.among(labels)
         if not nearby:
             return {}
-        folder = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3) AS _folder"
-        matches = self._scan(snapshot, nearby).selectExpr(*self._key, folder).join(keys, self._key, "left_semi")
-        hit = {row[0] for row in matches.select("_folder").distinct().collect()}
-        holding = {label: [name for name in folders if name in hit] for label, folders in nearby.items()}
-        return {label: folders for label, folders in holding.items() if folders} | _crowded(nearby)
+        stored = self._scan(snapshot, nearby).selectExpr(*keys.columns, f"{FILE_NAME} AS _file")
+        hit = {row[0] for row in stored.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()}
+        holding = {label: [name for name in files if name in hit] for label, files in nearby.items()}
+        return {label: files for label, files in holding.items() if files} | _crowded(nearby)
 
-    def _merge_written(self, opened: int, snapshot: _Snapshot, written: Partitions, batch: Batch | None) -> DataFrame:
+    def _merge_written(
+        self, opened: int, snapshot: _Snapshot, written: Partitions, batch: Batch | None, by_symbol: bool = False
+    ) -> DataFrame:
         sent = self._scan(snapshot, written)
         if snapshot.among(written):
+            keys = sent.select("symbol").distinct() if by_symbol else sent.select(*self._key)
             # A small upsert sends its keys to the stored files, which are then copied without a shuffle.
-            is_small = fits_broadcast(sent)
-            keys = sent.select(*self._key).hint("broadcast" if is_small else "merge")
-            if outdated := self._folders_to_rewrite(snapshot, written, keys):
-                spared = merge.untouched_rows(self._scan(snapshot, outdated), keys, self._key)
+            is_small = fits_broadcast(keys)
+            keys = keys.hint("broadcast" if is_small else "merge")
+            if outdated := self._files_to_rewrite(snapshot, written, keys):
+                spared = merge.untouched_rows(self._scan(snapshot, outdated), keys, keys.columns)
                 snapshot.swap(outdated, self._write(snapshot, spared, clustered=is_small and not _crowded(outdated)))
         if written or batch or opened == 0:
             snapshot.swap({}, written)

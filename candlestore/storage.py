@@ -34,6 +34,11 @@ class Storage:
         filesystem, location = self._resolve(path)
         return filesystem.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, as Spark reports the files that it reads."""
+        filesystem, location = self._resolve(path)
+        return filesystem.makeQualified(location).toString()
+
     def arrow_address(self, path: str) -> str:
         """The same place as an address that `pyarrow.fs` can open from any executor."""
         filesystem, location = self._resolve(path)
@@ -53,9 +58,11 @@ class Storage:
         """Names of the matching entries of a folder, in ascending order."""
         return [entry.getPath().getName() for entry in self._matches(f"{literal_glob(folder)}/{pattern}")]
 
-    def last_name(self, folder: str, pattern: str) -> str | None:
+    def paths_below(self, folder: str, pattern: str) -> list[str]:
+        """The paths that match a pattern of one or more levels, relative to the folder and in ascending order."""
+        levels = pattern.count("/") + 1
         entries = self._matches(f"{literal_glob(folder)}/{pattern}")
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in entries]
 
     def make_scratch_folder(self, parent: str, label: str) -> str:
         """Create a folder with a new, unique name that goes away when the application ends."""
@@ -65,6 +72,12 @@ class Storage:
         filesystem.deleteOnExit(location)
         return path
 
+    def remove_scratch_folder(self, path: str) -> None:
+        """Remove a folder ahead of time, but only one that `make_scratch_folder` made in this application."""
+        filesystem, location = self._resolve(path)
+        if filesystem.cancelDeleteOnExit(location):
+            filesystem.delete(location, True)
+
     def read_text(self, path: str) -> str:
         filesystem, location = self._resolve(path)
         stream = filesystem.open(location)
@@ -106,16 +119,26 @@ class VersionLog:
     def __init__(self, storage: Storage, folder: str):
         self._storage = storage
         self._folder = folder
+        self._known = 0
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
 
     def latest(self) -> tuple[int, dict[str, Any] | None]:
-        """Number and content of the current record, or (0, None) before the first."""
-        name = self._storage.last_name(self._folder, "*.json")
-        if name is None:
-            return 0, None
-        return int(name.removesuffix(".json")), json.loads(self._storage.read_text(f"{self._folder}/{name}"))
+        """Number and content of the current record, or (0, None) before the first.
+
+        Numbers have no gaps, so a search by doubling and halving steps finds the last without listing them all.
+        """
+        number, step = self._known, 1
+        while self._storage.exists(self._path(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._storage.exists(self._path(number + step))
+        self._known = number
+        return number, json.loads(self._storage.read_text(self._path(number))) if number else None
 
     def publish(self, number: int, record: dict[str, Any]) -> None:
         try:
-            self._storage.publish_text(f"{self._folder}/{number:012d}.json", json.dumps(record))
+            self._storage.publish_text(self._path(number), json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"version {number} of {self._folder} already exists") from error

@@ -6,12 +6,14 @@ Whatever a job needs twice is written there, so losing an executor never loses i
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
-from candlestore.session import scoped_settings, tune
+from candlestore.session import TUNING, scoped_settings
 from candlestore.storage import Storage
 
 WRITE_SETTINGS = {
@@ -21,6 +23,8 @@ WRITE_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -41,15 +45,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return Storage(spark).make_scratch_folder(shared_folder(spark), label)
+    """A new, empty folder on shared storage that lasts as long as the `scratch_scope`, or else the application."""
+    folder = Storage(spark).make_scratch_folder(shared_folder(spark), label)
+    if (made := _scoped_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that this thread makes within the block at its end, as a long-running job must."""
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        storage = Storage(spark)
+        for folder in made:
+            storage.remove_scratch_folder(folder)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: str | None = None, **options: object) -> None:
     """Write to a new folder, without the dictionaries that prices and features are too varied for."""
     doubles = [field.name for field in df.schema if field.dataType == DoubleType()]
-    writer = df.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in doubles})
-    with scoped_settings(tune(df.sparkSession), WRITE_SETTINGS):
+    writer = df.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in doubles}, **options)
+    with scoped_settings(df.sparkSession, WRITE_SETTINGS, defaults=TUNING):
         writer.parquet(path, partitionBy=partition_by)
 
 
@@ -67,5 +88,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a result once and cut its lineage; cheaper than `materialize` for summaries."""
+    if _scoped_folders.get() is not None:
+        # Spark's own checkpoint files would outlive the scope.
+        return materialize(df)
     shared_folder(df.sparkSession)
     return df.checkpoint()

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from candlestore import workspace
-from candlestore.session import TUNING, scoped_settings, tune
+from candlestore.queries.store import build_features
+from candlestore.session import TUNING, scoped_settings
+from candlestore.storage import Storage
 from tests.support import ramp
 
 
@@ -31,16 +33,26 @@ def test_only_a_local_session_may_do_without_a_shared_folder(spark, monkeypatch)
         workspace.shared_folder(spark)
 
 
-def test_a_write_leaves_the_session_as_it_was(spark):
-    before = spark.conf.getAll
-    workspace.materialize(ramp(spark, 0, 1))
-    assert spark.conf.getAll == before
+def test_reading_computing_and_writing_leave_a_foreign_session_as_it_was(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert build_features(session, awkward_dir).count() > 0
+    assert session.conf.getAll == before
 
 
 def test_tuning_never_overrides_a_setting_of_the_caller(spark):
     session, own = spark.newSession(), {"spark.sql.codegen.maxFields": "77"}
     session.conf.set("spark.sql.codegen.maxFields", "77")
-    assert {name: tune(session).conf.get(name) for name in TUNING} == TUNING | own
+    with scoped_settings(session, {}, defaults=TUNING):
+        assert {name: session.conf.get(name) for name in TUNING} == TUNING | own
+
+
+def test_a_scope_removes_its_own_work_folders_and_no_others(spark, tmp_path):
+    earlier = workspace.work_folder(spark, "earlier")
+    with workspace.scratch_scope(spark):
+        own = workspace.work_folder(spark, "own")
+    Storage(spark).remove_scratch_folder(str(tmp_path))
+    assert [Path(folder).exists() for folder in (earlier, own, tmp_path)] == [True, False, True]
 
 
 def test_the_last_of_overlapping_scopes_restores_a_setting(spark):
