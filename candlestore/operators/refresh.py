@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from candlestore.functions.times import shift_time
 from candlestore.operators.features import add_features, features_in_blocks, history_rows
 from candlestore.operators.frames import derive, stack, summarize
 from candlestore.operators.series import (
@@ -46,9 +47,25 @@ def _blocks_around(counts: DataFrame, series: Series, before: int, after: int) -
     return distances.where(f"is_due OR _until < {before} OR _since < {after}")
 
 
-def blocks_from_mark(stored: DataFrame, series: Series, mark_column: str, rows_before: int) -> DataFrame:
-    """The blocks that a refresh of the recent end needs, each with its series' `mark`; all, without one."""
-    counts = census(stored, series, last_marked=f"max(ts) FILTER (WHERE {mark_column} IS NOT NULL)")
+def blocks_before(counts: DataFrame, moments: DataFrame, series: Series, rows_before: int) -> DataFrame:
+    """The blocks that hold the given moments (`ts`), and at least `rows_before` rows before each."""
+    asked = derive(blocked(moments, series).select(*series.block_key), rows="0L", is_due="true")
+    flagged = summarize(stack(counts, asked), series.block_key, rows="max(rows)", is_due="count(is_due) > 0")
+    return _blocks_around(flagged, series, rows_before, 0).where("rows > 0").select(*series.block_key)
+
+
+def blocks_from_time(counts: DataFrame, series: Series, lookback_seconds: int) -> DataFrame:
+    """The blocks from `refresh_from`, a lookback before the latest `last_marked` of their series; all, without one."""
+    start = shift_time(f"max(last_marked) {series.across_blocks(WHOLE)}", -lookback_seconds)
+    due = derive(counts, ts=start).where(f"coalesce({BLOCK} >= {series.block}, true)")
+    return due.selectExpr(*series.block_key, "ts AS refresh_from")
+
+
+def blocks_from_mark(counts: DataFrame, series: Series, rows_before: int) -> DataFrame:
+    """The blocks that a refresh of the recent end needs; all, for a series without a `mark`.
+
+    The mark is the latest `last_marked` in the census of a series.
+    """
     whole, so_far = (f"max(last_marked) {series.across_blocks(frame)}" for frame in (WHOLE, UP_TO_CURRENT))
     marked = derive(counts, mark=whole, is_due=f"{whole} <=> {so_far}")
     return _blocks_around(marked, series, rows_before, 0).select(*series.block_key, "mark")

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from candlestore.functions.times import DAY, HOUR, MINUTE, floor_time, seconds_between, shift_time
 from candlestore.operators.archive import parse_archive_lines
 from candlestore.operators.features import add_features, add_moving_averages, add_period_features, history_rows
-from candlestore.operators.frames import derive, join_salted, stack, summarize
+from candlestore.operators.frames import derive, join_salted, lookup_table, stack, summarize
+from candlestore.operators.refresh import blocks_before, census
 from candlestore.operators.rolling import rolling_means
 from candlestore.operators.series import (
     MINUTE_BARS,
     Series,
+    blocked,
     blocked_by_size,
     fill_forward,
     join_per_series,
@@ -22,6 +24,7 @@ from candlestore.operators.series import (
     with_context,
 )
 from candlestore.schema import BAR_FEATURES, BAR_KEY, PERIODS, period_features
+from candlestore.workspace import materialize
 
 CHART_PERIODS = (50, 200)
 CHART_COLUMNS = 1_600
@@ -51,11 +54,16 @@ def as_of(probes: DataFrame, rows: DataFrame, series: Series = MINUTE_BARS) -> D
 
 
 def point_in_time(lookups: DataFrame, bars: DataFrame, periods: Sequence[int] = CHART_PERIODS) -> DataFrame:
-    """Answer each lookup (`lookup_id`, `symbol`, `asked_at`) from the last bar that had closed by then."""
+    """Answer each lookup (`lookup_id`, `symbol`, `asked_at`) from the last bar that had closed by then.
+
+    Features are computed once, and only for the blocks that some lookup depends on.
+    """
     levels = [f"{average}_{n}" for average in ("ma", "vwap") for n in periods]
-    features = add_period_features(bars.select(*BAR_KEY, "close", "usd_volume"), periods)
     probes = derive(lookups, ts=shift_time(floor_time("asked_at", MINUTE), -MINUTE))
-    answers = as_of(probes, features.select(*BAR_KEY, "close", *levels))
+    moments = probes.select(*BAR_KEY).dropna()
+    needed = lookup_table(blocks_before(census(bars, MINUTE_BARS), moments, MINUTE_BARS, max(periods)))
+    rows = blocked(bars.select(*BAR_KEY, "close", "usd_volume"), MINUTE_BARS).join(needed, MINUTE_BARS.block_key)
+    answers = as_of(moments, materialize(add_period_features(rows, periods).select(*BAR_KEY, "close", *levels)))
     return join_salted(probes, answers, BAR_KEY, "lookup_id", "left").selectExpr(
         *lookups.columns,
         "found.ts AS bar_ts",

@@ -11,11 +11,11 @@ from candlestore.functions.times import DAY, MINUTE, floor_epoch, floor_time
 from candlestore.operators.cleaning import IS_USABLE, feed_versions, keep_last
 from candlestore.operators.csv_lines import LINE_ORDER, clean_candles
 from candlestore.operators.frames import derive, stack, summarize
-from candlestore.operators.refresh import census
 from candlestore.operators.resample import resample
-from candlestore.operators.series import BLOCK_STEPS, MINUTE_BARS
+from candlestore.operators.series import MINUTE_BARS, blocked
 from candlestore.plans.refresh import refreshed_after_merge
 from candlestore.schema import BAR_KEY, bar_schema, feature_table_schema
+from candlestore.sources.block_index import FileIndex
 from candlestore.sources.csv_files import describe_scan
 from candlestore.sources.store import occupied_spans
 from candlestore.sources.table import Batch, ParquetTable
@@ -53,14 +53,14 @@ class FeatureUpkeep(StreamJob):
     """Merges a candle feed into a feature table. Nothing is too late, and the order of arrival is free.
 
     Features are right from each symbol's earliest fed minute on. A batch recomputes only what it
-    must to keep that so, and finds those rows through a census that saves scanning the whole table.
+    must to keep that so, and reads only the files that hold those rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, features: ParquetTable):
         super().__init__(spark, folder)
         self.features = features
         self._versions = self.table("candle_versions")
-        self._census = self.table("census", key=MINUTE_BARS.block_key, time_column=None)
+        self._fed = self.table("fed_since", key=["symbol"], time_column=None)
         features.create(feature_table_schema())
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -68,23 +68,17 @@ class FeatureUpkeep(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         arrived = self._versions.append(keep_last(rows, BAR_KEY, ["arrival_id"]), batch)
-        counts = self._current_census()
+        # What the job has fed is sound only as long as nobody else has written to the table.
+        is_sound = self._fed.notes().get("table_version") == self.features.version()
+        news = summarize(arrived, ["symbol"], ts="min(ts)")
+        fed = self._fed.read() if is_sound else news.where("false")
         if not self.features.has_applied(batch):
+            index = FileIndex(self.features, "1min")
+            counts = stack(index.counts(), blocked(fed, MINUTE_BARS).withColumnRenamed("ts", "sound_from"))
             bars = _changed_bars(self._versions, arrived, ["arrival_id"])
-            self.features.upsert_rows(refreshed_after_merge(self.features, bars, counts), batch, clustered=True)
-
-        recounted = census(self.features.read(occupied_spans(arrived, BLOCK_STEPS * MINUTE)), MINUTE_BARS)
-        fed = census(arrived, MINUTE_BARS, sound_from="min(ts)").drop("rows")
-        updated = summarize(
-            stack(counts, recounted, fed), MINUTE_BARS.block_key, rows="max(rows)", sound_from="min(sound_from)"
-        )
-        self._census.replace(updated, batch, notes={"table_version": self.features.version()})
-
-    def _current_census(self) -> DataFrame:
-        """The saved census, or a new one that trusts nothing if the table has changed since."""
-        if self._census.notes().get("table_version") == self.features.version():
-            return self._census.read()
-        return census(self.features.read(), MINUTE_BARS, sound_from="timestamp(NULL)")
+            self.features.upsert_rows(refreshed_after_merge(index, bars, counts), batch, clustered=True)
+        fed_since = summarize(stack(fed, news), ["symbol"], ts="min(ts)")
+        self._fed.replace(fed_since, batch, notes={"table_version": self.features.version()})
 
 
 class ClosedBars(StreamJob):
@@ -94,6 +88,8 @@ class ClosedBars(StreamJob):
     watermark cannot serve here: it would follow `ts`, and one future-dated candle would close every bar.
     """
 
+    rereads_batch = True
+
     def __init__(self, spark: SparkSession, folder: str, grace_seconds: int = 2 * MINUTE):
         super().__init__(spark, folder)
         self.bars = self.table("bars")

@@ -2,15 +2,19 @@ from __future__ import annotations
 
 import pytest
 
+from candlestore.operators import serving
 from candlestore.operators.features import add_features
-from candlestore.operators.frames import derive
+from candlestore.operators.frames import derive, stack
 from candlestore.operators.merge import upsert_rows
 from candlestore.operators.refresh import blocks_for_changes, blocks_from_mark, census
 from candlestore.operators.series import BLOCK, Series
 from candlestore.plans import refresh
 from candlestore.schema import PERIODS
-from candlestore.sources.table import ParquetTable
-from tests.support import T0, assert_same_rows, ramp, rows_of
+from candlestore.sources.block_index import index_of
+from candlestore.sources.dataset import SCHEMAS
+from candlestore.sources.table import Layout, ParquetTable
+from candlestore.workspace import materialize
+from tests.support import T0, assert_same_rows, at, frame, ramp, rows_of
 
 HUNDREDS = Series(("symbol",), ("ts",), block=f"(unix_seconds(ts) - {T0}) div 6000")
 
@@ -63,8 +67,36 @@ def test_an_added_period_is_kept_up_by_later_refreshes(spark, table):
 
 
 def test_only_the_blocks_near_the_mark_are_needed(spark):
-    stored = derive(ramp(spark, 0, 1_000), ma_200="if(close <= 750, 1D, NULL)")
-    assert rows_of(blocks_from_mark(stored, HUNDREDS, "ma_200", 201), BLOCK) == [(block,) for block in range(4, 10)]
+    counts = census(ramp(spark, 0, 1_000), HUNDREDS, last_marked="max(if(close <= 750, ts, NULL))")
+    assert rows_of(blocks_from_mark(counts, HUNDREDS, 201), BLOCK) == [(block,) for block in range(4, 10)]
+
+
+@pytest.mark.parametrize(("job", "last_blocks"), [(refresh.refresh_recent, 2), (refresh.refresh_truncated, 1)])
+def test_a_refresh_reads_only_the_files_of_due_blocks(spark, tmp_path, monkeypatch, job, last_blocks):
+    def hourly(symbol, hours):
+        return ramp(spark, 0, hours, symbol, step_seconds=3_600)
+
+    fortnight = 14 * 24
+    marked = stack(*(hourly(f"long {n}", 4 * fortnight) for n in range(4)), hourly("stopped", fortnight))
+    table = ParquetTable(spark, str(tmp_path), layout=Layout(file_rows=fortnight))
+    table.replace(stack(add_features(marked, [3]), hourly("unmarked", 4 * fortnight)))
+    assert len(table.files()) == 4 * 4 + 1 + 4
+    index_of(table, "1min")
+
+    read, read_files = [], table.read_files
+    monkeypatch.setattr(table, "read_files", lambda names: read.append(read_files(names)) or read[-1])
+    job(table, 10)
+    blocks = stack(*read).groupBy("symbol").count().selectExpr("symbol", f"count / {fortnight}")
+    assert dict(blocks.collect()) == {"stopped": 1, "unmarked": 4} | {f"long {n}": last_blocks for n in range(4)}
+
+
+def test_a_lookup_computes_features_only_for_the_blocks_that_it_needs(spark, monkeypatch):
+    bars = stack(*(ramp(spark, 0, 2_000, symbol, step_seconds=3_600) for symbol in ("asked", "other")))
+    lookups = frame(spark, SCHEMAS["feature_lookups"], [(1, "asked", at(60 * 1_010.5))])
+    computed = []
+    monkeypatch.setattr(serving, "materialize", lambda rows: computed.append(materialize(rows)) or computed[-1])
+    assert rows_of(serving.point_in_time(lookups, bars), "close", "ma_200") == [(1_011, 911.5)]
+    assert rows_of(computed[0].groupBy("symbol").count()) == [("asked", 2 * 14 * 24)]
 
 
 def test_only_the_blocks_near_changes_are_needed(spark):
