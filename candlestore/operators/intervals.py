@@ -11,10 +11,10 @@ from candlestore.operators.frames import derive, stack, summarize, unfold
 from candlestore.operators.series import (
     BLOCK,
     BLOCK_STEPS,
-    RAW_CANDLES,
     UP_TO_CURRENT,
     WHOLE,
     Series,
+    blocked_by_size,
     max_before,
     over,
     own_rows,
@@ -51,13 +51,14 @@ def subtract_intervals(wanted: DataFrame, covered: DataFrame, keys: Sequence[str
     return paired.where("closes").selectExpr(*keys, "range_start", "edge AS range_end")
 
 
-def merge_sessions(stretches: DataFrame, max_gap_seconds: int, series: Series = RAW_CANDLES) -> DataFrame:
+def merge_sessions(stretches: DataFrame, max_gap_seconds: int) -> DataFrame:
     """Join stretches (`first_ts`, `last_ts`, `candles`) that overlap or lie at most a gap apart.
 
     `outage_seconds` is the time since the previous session ended. Sessions are formed inside each
     block; only a block's first and last piece, which may continue next door, are matched per series.
     """
-    reached = max_before(derive(stretches, ts="first_ts"), series, reach="last_ts")
+    rows, series = blocked_by_size(stretches, ["symbol"], ["first_ts"])
+    reached = max_before(rows, series, reach="last_ts")
     gaps = derive(reached, outage_seconds=seconds_between("reach", "first_ts"))
     opens = f"int(coalesce(outage_seconds > {max_gap_seconds}, true))"
     cut = derive(gaps, piece=f"sum({opens}) {series.in_block(UP_TO_CURRENT)}")

@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from candlestore.session import scoped_settings
 from candlestore.sources.table import Batch, ParquetTable
 from candlestore.storage import Storage
+from candlestore.workspace import scratch_scope
 
-# Rows may come years late, so no watermark clears the state. RocksDB keeps it on disk, not on the heap.
+# State has a row per symbol. RocksDB keeps it on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +28,7 @@ class StreamJob(ABC):
 
     output_mode = "append"
     keeps_state = False
+    rereads_batch = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -41,7 +43,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Apply one batch. After a stop, it is called again with the same batch."""
+        """Apply one batch. After a stop, it is called again with the same batch. Work folders end with it."""
 
     def start(self, stream: DataFrame, interval: str | None = None, state_partitions: int = 0) -> StreamingQuery:
         """Run a batch at every `interval`, such as "1 minute", or else work off what has arrived and stop.
@@ -53,7 +55,12 @@ class StreamJob(ABC):
         def handle(rows: DataFrame, number: int) -> None:
             # A new checkpoint numbers its batches from zero again, but it also has a new id.
             query_id = json.loads(storage.read_text(f"{checkpoint}/metadata"))["id"]
-            self.process(rows, Batch(query_id, number))
+            rows = rows.persist() if self.rereads_batch else rows
+            try:
+                with scratch_scope(self.spark):
+                    self.process(rows, Batch(query_id, number))
+            finally:
+                rows.unpersist()
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)

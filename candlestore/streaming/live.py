@@ -17,7 +17,7 @@ from candlestore.operators.cleaning import keep_first, usable_candles
 from candlestore.operators.features import add_period_features, history_rows
 from candlestore.operators.frames import derive, stack
 from candlestore.operators.rolling import rolling_means
-from candlestore.operators.series import RAW_CANDLES, last_rows, max_before, own_rows, with_context
+from candlestore.operators.series import RAW_CANDLES, join_per_series, last_rows, max_before, own_rows, with_context
 from candlestore.schema import BAR_KEY, PERIODS, period_features
 from candlestore.sources.table import Batch
 from candlestore.streaming.job import StreamJob
@@ -46,10 +46,11 @@ class _LiveJob(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         candles = derive(rows, is_new="true")
         if self._recent.exists():
-            history = last_rows(self._recent.read(), RAW_CANDLES, self._history_rows).drop("from_end")
+            active = join_per_series(self._recent.read(), rows.select("symbol").distinct(), RAW_CANDLES, "left_semi")
+            history = last_rows(active, RAW_CANDLES, self._history_rows).drop("from_end")
             # An id below all others keeps a redelivered copy from passing as new.
             candles = stack(candles, derive(history, is_new="false", arrival_id=f"{-(2**63 - 1)}L"))
-        accepted = self._recent.replace(accept_in_order(candles), batch)
+        accepted = self._recent.replace_symbols(accept_in_order(candles), batch)
         self.output.append(self.emit(accepted), batch, clustered=True)
 
     @abstractmethod

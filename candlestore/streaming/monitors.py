@@ -1,4 +1,8 @@
-"""Streams that watch a candle feed. Rows may come in any order, any number of times."""
+"""Streams that watch a candle feed. Rows may come in any order, any number of times.
+
+Nothing is too late, so what has been seen can never be forgotten. It is kept in tables partitioned by time rather
+than in streaming state, and a batch reads only the days that it touches.
+"""
 
 from __future__ import annotations
 
@@ -10,34 +14,24 @@ from candlestore.functions.times import DAY, HOUR, MINUTE, floor_time, seconds_b
 from candlestore.operators.cleaning import IS_USABLE
 from candlestore.operators.frames import derive, stack, summarize
 from candlestore.operators.intervals import merge_sessions
+from candlestore.operators.series import RAW_CANDLES, join_per_series
 from candlestore.schema import BAR_KEY
 from candlestore.sources.store import occupied_spans
 from candlestore.sources.table import Batch
 from candlestore.streaming.job import StreamJob
-from candlestore.workspace import checkpoint
+from candlestore.workspace import materialize
 
 _HOUR_KEY = ["symbol", "hour_start"]
+_ARRIVAL_KEY = [*_HOUR_KEY, "arrival_id"]
+_COUNTS = ("deliveries", "arrivals", "invalid", "late", "no_volume")
 
 
-def _sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row that a batch brings, with its `copies` so far and whether it `is_new` in that batch.
-
-    Unlike `dropDuplicates`, an aggregate folds a flood of copies before the shuffle.
-    """
-    stamped = derive(stream, batch_time="current_timestamp()")
-    return summarize(stamped, stream.columns, copies="count(*)", is_new="min(batch_time) = max(batch_time)")
-
-
-class _Monitor(StreamJob):
-    """A job on a streaming aggregate. Spark commits its state as the batch is read, so each is read exactly once."""
+class LatestCandles(StreamJob):
+    """Keeps each symbol's newest usable candle in `latest`. Future-dated rows are ignored."""
 
     output_mode = "update"
     keeps_state = True
 
-
-class LatestCandles(_Monitor):
-    """Keeps each symbol's newest usable candle in `latest`. Future-dated rows are ignored."""
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.latest = self.table("latest", key=["symbol"], time_column=None)
@@ -54,66 +48,61 @@ class LatestCandles(_Monitor):
         self.latest.upsert_rows(rows)
 
 
-class FeedHealth(_Monitor):
-    """Keeps counts of deliveries, arrivals and their faults per symbol and hour of arrival in `health`.
-
-    By default every arrival is remembered, so a repeat is recognized however late it comes. With a
-    `horizon` such as "7 days", state older than that is cleared and rows that old are ignored.
-    """
+class FeedHealth(StreamJob):
+    """Keeps counts of deliveries, arrivals and their faults per symbol and hour of arrival in `health`."""
 
-    def __init__(self, spark: SparkSession, folder: str, late_seconds: int = 3 * MINUTE, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, late_seconds: int = 3 * MINUTE):
         super().__init__(spark, folder)
         self.health = self.table("health", key=_HOUR_KEY, time_column="hour_start")
+        self._seen = self.table("seen", key=_ARRIVAL_KEY, time_column="hour_start")
         self._late_seconds = late_seconds
-        self._horizon = horizon
-        counts = ", ".join(f"{name} bigint" for name in ("deliveries", "arrivals", "invalid", "late", "no_volume"))
-        self.health.create(
-            StructType.fromDDL(f"symbol string, hour_start timestamp, {counts}, max_delay_seconds double")
-        )
+        hour, counts = "symbol string, hour_start timestamp", ", ".join(f"{name} bigint" for name in _COUNTS)
+        self.health.create(StructType.fromDDL(f"{hour}, {counts}, max_delay_seconds double"))
+        self._seen.create(StructType.fromDDL(f"{hour}, arrival_id bigint"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.selectExpr(
+        return stream.selectExpr(
             "symbol",
             "arrival_id",
             f"{floor_time('received_at', HOUR)} AS hour_start",
             f"if({IS_USABLE}, {seconds_between('ts', 'received_at')}, NULL) AS delay",
             f"coalesce({finite_or_null('eth_volume')}, 0D) = 0 AS lacks_volume",
         )
-        # A second row per delivery, without its arrival, makes the state count each hour's deliveries.
-        counted = stack(deliveries, deliveries.select(*_HOUR_KEY))
-        return _sightings(counted.withWatermark("hour_start", self._horizon) if self._horizon else counted)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        news = checkpoint(
-            summarize(
-                rows.where("is_new OR arrival_id IS NULL"),
-                _HOUR_KEY,
-                deliveries="max(copies)",
-                arrivals="count(arrival_id)",
-                invalid="count(arrival_id) - count(delay)",
-                late=f"count_if(delay > {self._late_seconds})",
-                no_volume="count_if(delay IS NOT NULL AND lacks_volume)",
-                max_delay_seconds="max(delay)",
-            )
+        arrivals = materialize(summarize(rows, rows.columns, copies="count(*)"))
+        days = occupied_spans(arrivals, DAY, "unix_seconds(hour_start)")
+        nearby = self._seen.read(days)
+        unseen = self._seen.append(arrivals.drop("copies").join(nearby, _ARRIVAL_KEY, "left_anti"), batch)
+        news = summarize(
+            stack(unseen, arrivals.select(*_HOUR_KEY, "copies")),
+            _HOUR_KEY,
+            deliveries="sum(copies)",
+            arrivals="count(arrival_id)",
+            invalid="count(arrival_id) - count(delay)",
+            late=f"count_if(delay > {self._late_seconds})",
+            no_volume="count_if(delay IS NOT NULL AND lacks_volume)",
+            max_delay_seconds="max(delay)",
         )
-        nearby = self.health.read(occupied_spans(news, DAY, "unix_seconds(hour_start)"))
         updated = summarize(
-            stack(nearby.join(news, _HOUR_KEY, "left_semi"), news),
+            stack(self.health.read(days), derive(news, touched="true")),
             _HOUR_KEY,
-            deliveries="max(deliveries)",
-            **{name: f"sum({name})" for name in ("arrivals", "invalid", "late", "no_volume")},
+            **{name: f"sum({name})" for name in _COUNTS},
             max_delay_seconds="max(max_delay_seconds)",
+            touched="bool_or(touched)",
         )
-        self.health.upsert_rows(updated, batch)
+        self.health.upsert_rows(updated.where("touched").drop("touched"), batch)
 
 
-class FeedSessions(_Monitor):
+class FeedSessions(StreamJob):
     """Keeps the unbroken stretches of each symbol's feed in `sessions`. A late candle may join two of them."""
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_seconds: int = 5 * MINUTE):
         super().__init__(spark, folder)
         self.sessions = self.table("sessions", key=["symbol", "first_ts"], time_column=None)
+        self._seen = self.table("seen")
         self._max_gap_seconds = max_gap_seconds
+        self._seen.create(StructType.fromDDL("symbol string, ts timestamp"))
         self.sessions.create(
             StructType.fromDDL(
                 "symbol string, first_ts timestamp, last_ts timestamp, candles bigint, outage_seconds double"
@@ -121,9 +110,13 @@ class FeedSessions(_Monitor):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _sightings(stream.where(IS_USABLE).select(*BAR_KEY)).where("is_new")
+        return stream.where(IS_USABLE).select(*BAR_KEY)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        new_times = checkpoint(rows).selectExpr("symbol", "ts AS first_ts", "ts AS last_ts", "1L AS candles")
-        stretches = stack(self.sessions.read().drop("outage_seconds"), new_times)
-        self.sessions.replace(merge_sessions(stretches, self._max_gap_seconds), batch)
+        nearby = self._seen.read(occupied_spans(rows, DAY))
+        unseen = self._seen.append(rows.distinct().join(nearby, list(BAR_KEY), "left_anti"), batch)
+        known = derive(self.sessions.read(), ts="first_ts")
+        touched = join_per_series(known, unseen.select("symbol").distinct(), RAW_CANDLES, "left_semi")
+        new_times = unseen.selectExpr("symbol", "ts AS first_ts", "ts AS last_ts", "1L AS candles")
+        stretches = stack(touched.select(*new_times.columns), new_times)
+        self.sessions.replace_symbols(merge_sessions(stretches, self._max_gap_seconds), batch)

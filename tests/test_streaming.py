@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,6 +17,7 @@ from candlestore.streaming.inbox import read_csv_inbox, read_parquet_inbox
 from candlestore.streaming.job import StreamJob
 from candlestore.streaming.live import RollingFeatures
 from candlestore.streaming.monitors import FeedHealth, FeedSessions
+from candlestore.workspace import shared_folder
 from tests.support import T0, assert_same_rows, at, frame, rows_of, run_sql
 
 STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
@@ -68,12 +71,32 @@ def test_live_features_ignore_repeats_revisions_and_late_candles_of_earlier_batc
     assert rows_of(job.output.read(), "arrival_id", "ma_2") == [(1, 2), (2, 3), (6, 6)]
 
 
-def test_health_counts_a_repeat_once_and_forgets_beyond_its_horizon(spark, tmp_path):
-    job = FeedHealth(spark, str(tmp_path), horizon="1 day")
+def test_health_counts_a_repeat_once_however_late_it_comes(spark, tmp_path):
+    job = FeedHealth(spark, str(tmp_path))
     deliver(job, arrival(1, 4, 0))
-    deliver(job, arrival(1, 4, 0), arrival(2, 6_000, 5_999, close=None))
+    deliver(job, arrival(1, 4, 0), arrival(2, 60_000, 59_999, close=None))
     deliver(job, arrival(1, 4, 0))
-    assert rows_of(job.health.read()) == [("A", at(0), 2, 1, 0, 1, 0, 240), ("A", at(6_000), 1, 1, 1, 0, 0, None)]
+    assert rows_of(job.health.read()) == [("A", at(0), 3, 1, 0, 1, 0, 240), ("A", at(60_000), 1, 1, 1, 0, 0, None)]
+
+
+@pytest.mark.parametrize("monitor", [FeedHealth, FeedSessions])
+def test_equal_batches_write_equally_much_and_leave_no_state_or_scratch(spark, tmp_path, monkeypatch, monitor):
+    inbox, job, batches = str(tmp_path / "inbox"), monitor(spark, str(tmp_path / "job")), 5
+    for hour in range(batches):
+        arrivals = [arrival(minute, minute, minute) for minute in range(60 * hour, 60 * hour + 60)]
+        frame(spark, SCHEMAS["candle_feed"], arrivals).coalesce(1).write.mode("append").parquet(inbox)
+    process, written = job.process, []
+
+    def process_and_count(rows, batch):
+        process(rows, batch)
+        written.append(sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("job/**/*.parquet")))
+
+    monkeypatch.setattr(job, "process", process_and_count)
+    scratch = set(Path(shared_folder(spark)).rglob("*"))
+    query = job.start(read_parquet_inbox(spark, inbox, SCHEMAS["candle_feed"], maxFilesPerTrigger="1"))
+    query.awaitTermination()
+    assert written == [written[0] * (number + 1) for number in range(batches)]
+    assert not query.lastProgress.stateOperators and set(Path(shared_folder(spark)).rglob("*")) <= scratch
 
 
 def test_files_that_share_a_minute_combine_and_bad_files_are_reported(spark, tmp_path):
