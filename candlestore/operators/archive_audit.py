@@ -76,20 +76,23 @@ def reconcile_with_bars(archived: DataFrame, bars: DataFrame) -> DataFrame:
 
 def _cover_wanted_minutes(bitmaps: pa.Table) -> pa.Table:
     """Walk one symbol's bitmaps of healthy minutes, opening a window at each uncovered hole."""
-    pages = bitmaps["page"].to_numpy()
-    offset = int(pages.min()) * BITMAP_MINUTES
-    wanted = np.ones((int(pages.max() - pages.min()) + 1, BITMAP_MINUTES), dtype=bool)
-    for page, bitmap in zip(pages - pages.min(), bitmaps["healthy"].to_pylist()):
-        wanted[page] = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little") == 0
-    wanted = wanted.ravel()[: bitmaps["last_minute"].to_numpy().max() - offset + 1]
-
-    reach = WINDOW_SECONDS // MINUTE + 1
+    pages = dict(zip(bitmaps["page"].to_pylist(), bitmaps["healthy"]))
+    cursor, last = int(bitmaps["first_minute"].to_numpy().min()), int(bitmaps["last_minute"].to_numpy().max())
+
+    def wanted_in(page: int) -> np.ndarray:
+        bitmap = pages[page].as_py() if page in pages else bytes(BITMAP_MINUTES // 8)
+        holes = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little") == 0)
+        return page * BITMAP_MINUTES + holes[holes <= last - page * BITMAP_MINUTES]
+
     windows = []
-    cursor = int(bitmaps["first_minute"].to_numpy().min()) - offset
-    while cursor < len(wanted) and wanted[start := cursor + int(wanted[cursor:].argmax())]:
-        covered = np.flatnonzero(wanted[start : start + reach])
-        windows.append(((offset + start) * MINUTE, (offset + start + covered[-1]) * MINUTE, len(covered)))
-        cursor = start + reach
+    for page in range(cursor // BITMAP_MINUTES, last // BITMAP_MINUTES + 1):
+        # A window that opens on this page may reach into the next.
+        own = wanted_in(page)
+        wanted = np.concatenate([own, wanted_in(page + 1)])
+        while (start := np.searchsorted(wanted, cursor)) < len(own):
+            cursor = wanted[start] + WINDOW_SECONDS // MINUTE + 1
+            end = np.searchsorted(wanted, cursor)
+            windows.append((wanted[start] * MINUTE, wanted[end - 1] * MINUTE, end - start))
     columns = np.array(windows, dtype=np.int64).reshape(-1, 3).T
     symbols = pa.repeat(bitmaps["symbol"][0], len(windows))
     return pa.table([symbols, *columns], names=["symbol", "window_start", "window_end", "wanted_minutes"])
@@ -100,6 +103,7 @@ def refetch_plan(archived: DataFrame) -> DataFrame:
 
     Each window's start depends on the one before, so the walk is sequential per symbol. It runs on
     bitmaps rather than rows: twenty years of minutes take 1.3 MB, and ten-digit epochs cap it at 21 MB.
+    Only two pages are unpacked at a time.
     """
     minute = f"(unix div {MINUTE})"
     healthy_bit = f"if(unix % {MINUTE} = 0 AND NOT {IS_DAMAGED}, {minute} % {BITMAP_MINUTES}, NULL)"

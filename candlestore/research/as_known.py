@@ -1,7 +1,7 @@
 """Moving averages as they stood when each candle first arrived, to expose look-ahead from late data.
 
 A candle's frame then held the latest candles, up to its own time, that had already arrived. Each
-block of time finds those by replaying its own arrivals. Frames that a block cannot fill ask just
+block of candles finds those by replaying its own arrivals. Frames that a block cannot fill ask just
 those earlier blocks that had something to offer at that moment. Revisions stay out of the replay
 and are looked up afterwards, so a much revised candle does not swell its block.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from candlestore.operators.cleaning import IS_USABLE
 from candlestore.operators.features import add_moving_averages
 from candlestore.operators.frames import derive, join_salted, stack, summarize
-from candlestore.operators.series import BEFORE_CURRENT, BLOCK, MINUTE_BARS, blocked, blocked_by_size, fill_forward
+from candlestore.operators.series import BEFORE_CURRENT, BLOCK, MINUTE_BARS, blocked_by_size, fill_forward
 from candlestore.schema import ARROW_TIME, BAR_KEY
 from candlestore.workspace import materialize
 
@@ -116,7 +116,8 @@ def averages_as_known(feed: DataFrame, period: int = 13) -> DataFrame:
         last_arrival_id="max(arrival_id)",
         close="max_by(close, arrival_id)",
     )
-    candles = materialize(blocked(lives, MINUTE_BARS))
+    # Raw times may lie microseconds apart, so only a count of rows bounds a block.
+    candles, _ = blocked_by_size(lives, ["symbol"], ["ts"])
     nearby = materialize(_ask(candles.selectExpr(*_FRAME_KEY, BLOCK, f"{period}L AS wanted"), candles))
     answers = stack(nearby, materialize(_ask(_follow_up_questions(nearby, candles, period), candles)))
     final = add_moving_averages(candles, [period]).selectExpr(*_FRAME_KEY, f"ma_{period} AS final")

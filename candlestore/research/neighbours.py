@@ -2,8 +2,9 @@
 
 This is a nearest-neighbour join without a cross join. A k-d tree from a bounded sample cuts the
 feature space into cells. Each query first searches one nearby cell, which bounds how far its
-neighbours can be, and then only the cells within that bound. Both searches are equi-joins on the
-cell, and the sample affects only their speed, never their result.
+neighbours can be, and then only the cells within that bound. The task that holds a cell splits it
+further into small leaves, so a query reads few states however full the cell is. The sample affects
+only the speed of the search, never its result.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ from candlestore.research.signals import tradable
 from candlestore.schema import PERIODS
 from candlestore.workspace import materialize
 
-POINTS_PER_CELL = 256
-# At most 2^18 cells: a sample of 2 million points (80 MB), and 50 MB of outlines to broadcast.
+POINTS_PER_CELL = 4_096
+POINTS_PER_LEAF = 128
+# A cell with more states than this is searched in parts.
+POINTS_PER_TASK = 500_000
+# The sampled part of the tree has at most 2^18 cells: 2 million points (80 MB), and 50 MB of outlines to broadcast.
 MAX_TREE_DEPTH = 18
 SAMPLES_PER_CELL = 8
 # States that agree to this precision, as all frozen prices do, are interchangeable as neighbours.
@@ -51,6 +55,13 @@ def _grow_tree(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return axes, cuts
 
 
+def _leaves_of(points: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    nodes = np.ones(len(points), dtype=np.int64)
+    for _ in range(len(cuts).bit_length() - 1):
+        nodes = 2 * nodes + (points[np.arange(len(nodes)), axes[nodes]] > cuts[nodes])
+    return nodes
+
+
 def _candidates(states: DataFrame, axes: Sequence[str], places: int) -> DataFrame:
     """The states worth searching, each with its `cell`.
 
@@ -63,12 +74,8 @@ def _candidates(states: DataFrame, axes: Sequence[str], places: int) -> DataFram
     tree = states.sparkSession.sparkContext.broadcast(_grow_tree(np.unique(sample, axis=0), depth))
 
     def add_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split_axes, cuts = tree.value
         for batch in batches:
-            points, nodes = _matrix(batch, axes), np.ones(batch.num_rows, dtype=np.int64)
-            for _ in range(depth):
-                nodes = 2 * nodes + (points[np.arange(len(nodes)), split_axes[nodes]] > cuts[nodes])
-            yield batch.append_column("cell", pa.array(nodes))
+            yield batch.append_column("cell", pa.array(_leaves_of(_matrix(batch, axes), *tree.value)))
 
     equals = over([f"rint({axis} / {SAME_STATE})" for axis in axes], ["epoch", "symbol"])
     distinct = derive(states, copy=f"row_number() {equals}").where(f"copy <= {places}").drop("copy")
@@ -116,6 +123,36 @@ def _cells_to_search(nodes: dict[str, np.ndarray], point: np.ndarray, until: int
     return level
 
 
+def _nearest_in_cell(queries: pa.Table, states: pa.Table, axes: Sequence[str], places: int) -> pa.Table:
+    """Each query's nearest eligible states, from the leaves of the cell that could hold any, nearest leaf first."""
+    askers, matches, distances = [], [], []
+    if len(queries) and len(states):
+        states = states.sort_by([("epoch", "ascending"), ("symbol", "ascending")])
+        points, epochs = _matrix(states, axes), states["epoch"].to_numpy()
+        numbers = _leaves_of(points, *_grow_tree(points, (len(points) // POINTS_PER_LEAF).bit_length()))
+        by_leaf = np.argsort(numbers)
+        leaves = np.split(by_leaf, 1 + np.flatnonzero(np.diff(numbers[by_leaf])))
+        low, high = (np.array([edge(points[leaf], axis=0) for leaf in leaves]) for edge in (np.min, np.max))
+        asked = zip(_matrix(queries, axes), queries["until"].to_pylist(), queries["bound"].to_pylist())
+        for asker, (point, until, bound) in enumerate(asked):
+            gaps = np.linalg.norm(np.maximum(low - point, point - high).clip(min=0), axis=1)
+            best, reach = [], math.inf if bound is None else bound
+            for leaf in np.argsort(gaps):
+                if gaps[leaf] > reach:
+                    break
+                rows = leaves[leaf][epochs[leaves[leaf]] <= until]
+                found = zip(np.linalg.norm(points[rows] - point, axis=1).tolist(), rows.tolist())
+                best = sorted([*best, *(match for match in found if match[0] <= reach)])[:places]
+                reach = best[-1][0] if len(best) == places else reach
+            askers += [asker] * len(best)
+            distances += [distance for distance, _ in best]
+            matches += [row for _, row in best]
+    answers = queries.select(["symbol", "until", *axes]).take(pa.array(askers, pa.int64()))
+    for name in ("symbol", "epoch"):
+        answers = answers.append_column(f"match_{name}", states[name].take(pa.array(matches, pa.int64())))
+    return answers.append_column("distance", pa.array(distances, pa.float64()))
+
+
 def _search(queries: DataFrame, candidates: DataFrame, nodes: Broadcast, axes: Sequence[str], places: int) -> DataFrame:
     """Each query's nearest eligible candidates in the cells that its `bound` calls for."""
 
@@ -127,11 +164,19 @@ def _search(queries: DataFrame, candidates: DataFrame, nodes: Broadcast, axes: S
 
     spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "symbol")
     routed = spread.mapInArrow(add_cells, f"{queries.schema.toDDL()}, cells array<bigint>")
-    probes = lookup_table(routed.selectExpr(*queries.columns, "explode(cells) AS cell"))
-    matches = candidates.withColumnsRenamed({name: f"match_{name}" for name in ("symbol", "epoch", *axes)})
-    squares = " + ".join(f"({axis} - match_{axis}) * ({axis} - match_{axis})" for axis in axes)
-    pairs = derive(probes.join(matches, "cell"), distance=f"sqrt({squares})")
-    eligible = pairs.where("match_epoch <= until AND coalesce(distance <= bound, true)")
+    parts = lookup_table(summarize(candidates, ["cell"], parts=f"ceil(count(*) / {POINTS_PER_TASK})"))
+    probes = routed.selectExpr(*queries.columns, "explode(cells) AS cell").join(parts, "cell")
+    probes = probes.selectExpr(*queries.columns, "cell", "explode(sequence(0, parts - 1)) AS part")
+    states = derive(candidates.join(parts, "cell"), part="pmod(xxhash64(symbol, epoch), parts)")
+    answer = queries.select("symbol", "until", *axes).schema.toDDL()
+    eligible = (
+        probes.groupBy("cell", "part")
+        .cogroup(states.groupBy("cell", "part"))
+        .applyInArrow(
+            lambda asking, held: _nearest_in_cell(asking, held, axes, places),
+            f"{answer}, match_symbol string, match_epoch bigint, distance double",
+        )
+    )
     ranking = over(["symbol"], ["distance", "match_epoch", "match_symbol"])
     return derive(eligible, place=f"row_number() {ranking}").where(f"place <= {places}")
 

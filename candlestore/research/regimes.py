@@ -19,7 +19,6 @@ from candlestore.research.signals import tradable
 MIN_RETURNS_PER_HOUR = 10
 # The iterations end once no more than this share of the hours would still change regime.
 SETTLED_SHARE = 0.01
-MAX_ITERATIONS = 300
 
 Centre = tuple[float, float]
 
@@ -80,9 +79,12 @@ def _clusters(points: DataFrame, centres: Sequence[Centre], earlier: Sequence[Ce
 
 
 def _settle(points: DataFrame, centres: list[Centre]) -> tuple[list[Centre], dict[int, Row]]:
-    """Lloyd's iterations. A centre that has lost all its points moves to the point that is served worst."""
+    """Lloyd's iterations, each of which lowers the squared error, so they come to an end.
+
+    A centre that has lost all its points moves to the point that is served worst.
+    """
     clusters = _clusters(points, centres, centres)
-    for _ in range(MAX_ITERATIONS):
+    while True:
         means = [(clusters[k].x, clusters[k].y) if k in clusters else centre for k, centre in enumerate(centres)]
         widest = max(clusters.values(), key=lambda cluster: cluster.radius)
         vacant = [k for k in range(len(centres)) if k not in clusters and widest.radius > 1e-24]
@@ -91,9 +93,8 @@ def _settle(points: DataFrame, centres: list[Centre]) -> tuple[list[Centre], dic
         following = _clusters(points, means, centres)
         moved, size = (sum(cluster[name] for cluster in following.values()) for name in ("moved", "size"))
         if not vacant and moved <= SETTLED_SHARE * size:
-            break
+            return centres, clusters
         centres, clusters = means, following
-    return centres, clusters
 
 
 def market_regimes(bars: DataFrame, regimes: int = 4) -> DataFrame:

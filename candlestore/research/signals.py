@@ -22,6 +22,7 @@ from candlestore.operators.series import (
     with_context,
 )
 from candlestore.schema import BAR_KEY, PERIODS
+from candlestore.workspace import materialize
 
 HORIZON_MINUTES = (1, 5, 60)
 # The first six tenths of a series train, the next two validate and the rest is held out.
@@ -64,7 +65,8 @@ def crossovers(bars: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
     averages = [f"ma_{fast}", f"ma_{slow}"]
     states = derive(trend_rows(bars, [fast, slow], lags=1), above=is_above(*averages))
     marked = own_rows(derive(states, crosses=f"coalesce(above != {MINUTE_BARS.lag('above')}, false)"))
-    spells = running_sum(marked, MINUTE_BARS, spell="int(crosses)").where("spell > 0")
+    saved = materialize(marked.select(*BAR_KEY, "close", *averages, "above", "crosses"))
+    spells = running_sum(saved, MINUTE_BARS, spell="int(crosses)").where("spell > 0")
     return summarize(
         spells,
         ["symbol", "spell"],

@@ -17,7 +17,7 @@ from candlestore.queries.shared_sql import FEED, STORED, TRENDS, previous, state
 from candlestore.research import as_known, backtest, learned_rules, models, regimes
 from candlestore.schema import PERIODS
 from candlestore.sources.dataset import SCHEMAS, load_table
-from tests.support import assert_same_rows, at, frame, ramp, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, plan_of, ramp, rows_of, run_sql
 
 SLOPES = [f"norm_{n}" for n in PERIODS]
 BARS = "symbol string, ts timestamp, close double, usd_volume double"
@@ -189,6 +189,24 @@ def test_holdout_prices_do_not_affect_the_chosen_rule(spark, sample_dir, tmp_pat
     assert_same_rows(*(spark.read.parquet(str(tmp_path / name)) for name in ("plain", "shaken")))
 
 
+@pytest.mark.parametrize("query", [queries.backtest_equity, queries.ma_crossovers])
+def test_running_totals_read_saved_rows_instead_of_rolling_twice(spark, awkward_dir, query):
+    assert "_ma_sum" not in plan_of(query(spark, awkward_dir))
+
+
+def test_a_rule_ignores_holdout_prices_and_stays_flat_when_every_candidate_loses(spark, tmp_path):
+    rng = random.Random(2)
+    falling = [100 * math.exp(-0.001 * minute + rng.gauss(0, 0.0001)) for minute in range(1_000)]
+    reports = []
+    for name, closes in (("plain", falling), ("shaken", falling[:800] + falling[:200][::-1])):
+        bars = frame(spark, BARS, [("A", at(minute), close, 1) for minute, close in enumerate(closes)])
+        report = learned_rules.learn_signal_rules(bars, str(tmp_path / name), periods=[5])
+        reports.append(rows_of(report, "entry_level", "exit_level", "trades"))
+    assert reports[0] == reports[1] == [(0.04, 0.04, 0)]
+    plain, shaken = (sorted(spark.read.parquet(f"{tmp_path}/{n}/forest/data").collect()) for n in ("plain", "shaken"))
+    assert [row.nodeData.prediction for row in plain] == pytest.approx([row.nodeData.prediction for row in shaken])
+
+
 def test_learned_rules_profit_from_a_real_pattern_on_unseen_bars(spark, tmp_path):
     rng = random.Random(4)
     waves = [
