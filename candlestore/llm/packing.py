@@ -6,10 +6,15 @@ is a sequence of its own, so no sequence crosses documents and a batch drawn fro
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from candlestore.llm.arrays import flat_values, list_array, offsets_of, row_numbers
 from candlestore.llm.steps import named, text_of
 from candlestore.llm.tokenizing import token_ids
 
@@ -39,24 +44,18 @@ def pack_documents(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
+
+    @F.arrow_udf("array<struct<start: long, length: long, ids: array<int>, doc_tokens: long>>")
+    def decompose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_decompose(documents, max_length) for documents in batches)
+
     text = text_of(text_col)
-    encoded = docs.select(
-        named(id_col).alias("doc_id"),
-        F.xxhash64(text).alias("text_hash"),
-        token_ids(docs.sparkSession, text, tokenizer, end_id).alias("ids"),
-    )
-    whole = f"transform(array_repeat({max_length}, int(size(ids) DIV {max_length})), (n, i) -> struct(i * n, n))"
-    digits = f"array({', '.join(str(max_length >> shift) for shift in range(max_length.bit_length()))})"
-    rest = f"transform(filter({digits}, n -> (size(ids) % {max_length} & n) > 0), n -> struct(size(ids) & -2 * n, n))"
-    pieces = encoded.selectExpr("*", f"inline(concat({whole}, {rest})) AS (start, length)").selectExpr(
-        "doc_id",
-        "text_hash",
-        "bigint(start) AS start",
-        "bigint(length) AS length",
-        "slice(ids, start + 1, length) AS ids",
-        "bigint(size(ids)) AS doc_tokens",
-        "bit_count(length - 1) AS bucket",
-        f"pmod(xxhash64(doc_id, text_hash, start), {2**_SHARD_BITS}) AS shard",
+    ids = token_ids(docs.sparkSession, text, tokenizer, end_id)
+    pieces = (
+        docs.select(named(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), decompose(ids).alias("pieces"))
+        .selectExpr("doc_id", "text_hash", "inline_outer(pieces)")
+        .withColumn("bucket", F.expr("bit_count(length - 1)"))
+        .withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, text_hash, start), {2**_SHARD_BITS})"))
     )
     place = "row_number() OVER (PARTITION BY bucket, shard ORDER BY doc_id, text_hash, start) - 1"
     sequence_id = f"shiftleft(shiftleft(bigint(bucket), {_SHARD_BITS}) + shard, {_PLACE_BITS}) + {place}"
@@ -66,3 +65,15 @@ def pack_documents(
 def write_buckets(pieces: DataFrame, path: str) -> None:
     """Write packed pieces to a new Parquet folder with one subfolder per length, for a trainer to draw from."""
     pieces.sortWithinPartitions("length", "sequence_id").write.partitionBy("length").parquet(path)
+
+
+def _decompose(documents: pa.Array, max_length: int) -> pa.Array:
+    """Each document's pieces. The ids stay where they are and only get new offsets."""
+    ids, offsets = flat_values(documents)
+    sizes, powers = np.diff(offsets), max_length >> np.arange(max_length.bit_length())
+    counts = np.column_stack([sizes // max_length, sizes[:, None] & powers[1:] > 0])
+    lengths = np.repeat(np.tile(powers, len(sizes)), counts.ravel())
+    cuts, first_pieces = offsets_of(lengths), offsets_of(counts.sum(axis=1))
+    rows = row_numbers(first_pieces)
+    fields = [cuts[:-1] - offsets[rows], lengths, list_array(ids, cuts), sizes[rows]]
+    return list_array(pa.StructArray.from_arrays(fields, ["start", "length", "ids", "doc_tokens"]), first_pieces)
