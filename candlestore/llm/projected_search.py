@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestore.llm.arrays import list_array, offsets_of
+from candlestore.llm.arrays import list_array
 from candlestore.llm.kd_tree import KdSplits, KdTree
 from candlestore.llm.steps import save_step
 from candlestore.llm.vectors import SQUARED_NORM, as_matrix, squared_norms, unit_rows, usable_vectors

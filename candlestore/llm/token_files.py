@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candlestore.llm.arrays import bounded_slices, flat_values, list_array
+from candlestore.llm.arrays import bounded_slices, flat_values, list_array, text_slices
 from candlestore.llm.elias_fano import EliasFano
 from candlestore.llm.steps import named, text_of
-from candlestore.llm.tokenizing import token_ids
+from candlestore.llm.tokenizing import ENCODED_BYTES, encoder
 from candlestore.storage import Storage, literal_glob
 
 SHARD_TOKENS = 2**23
@@ -107,11 +107,17 @@ def write_token_files(
         raise FileExistsError(folder)
     address = storage.arrow_address(folder)
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
+    encode = encoder(spark, tokenizer, end_id)
+
+    def encoded(batches):
+        for batch in batches:
+            for rows in text_slices(batch["text"], ENCODED_BYTES):
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": encode(batch["text"][rows])})
 
     def write_part(batches):
         filesystem, path = FileSystem.from_uri(address)
         part, shards, tokens = TaskContext.get().partitionId(), 0, 0
-        for documents in _shard_batches(batches, shard_tokens):
+        for documents in _shard_batches(encoded(batches), shard_tokens):
             shard = _make_shard(documents, tokens, id_type)
             filesystem.create_dir(path)
             draft = f"{path}/_{uuid.uuid4().hex}.draft"
@@ -126,8 +132,7 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(named(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = ordered.select("doc_id", token_ids(spark, F.col("text"), tokenizer, end_id).alias("ids"))
-    one_row_per_task = encoded.mapInArrow(write_part, "part long, shards long, tokens long").collect()
+    one_row_per_task = ordered.mapInArrow(write_part, "part long, shards long, tokens long").collect()
 
     parts, total = {}, 0
     for part, shards, tokens in sorted(one_row_per_task):

@@ -22,6 +22,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Most words, and the longest word, whose ids a Python worker remembers: under 100 MB.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 32
+# Text that is encoded at once. The more there is, the more of its words are repeats.
+ENCODED_BYTES = 2**22
 _WORDS_PER_CALL = 256
 # A tokenizer that encodes this differently when it is cut into words is given whole texts.
 _PROBE = "It's  one of the\n\n tests,\tnaïve   ΟΔΟΣ 12 345.\nNew York ... 中文 x \n"
@@ -69,7 +71,12 @@ def recall_ids(
 
 
 def token_ids(spark: SparkSession, text: Column, tokenizer: Tokenizer, end_id: int) -> Column:
-    """The ids of each whole text, without added special tokens, followed by `end_id`. Null is empty.
+    """The ids of each whole text, without added special tokens, followed by `end_id`. Null is empty."""
+    return text_udf(encoder(spark, tokenizer, end_id), "array<int>", ENCODED_BYTES)(text)
+
+
+def encoder(spark: SparkSession, tokenizer: Tokenizer, end_id: int) -> Callable[[pa.Array], pa.Array]:
+    """`token_ids` as a function for use within a task.
 
     Words repeat far more often than texts, so each worker encodes a word once and remembers it. That is exact
     for tokenizers whose tokens never reach past the end of a word; others get whole texts.
@@ -78,11 +85,10 @@ def token_ids(spark: SparkSession, text: Column, tokenizer: Tokenizer, end_id: i
     by_word = encode_batch(probe, tokenizer, {}, True, end_id) == encode_batch(probe, tokenizer, {}, False, end_id)
     # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
-    return text_udf(lambda texts: encode_batch(texts, *shared.value, by_word, end_id), "array<int>", 2**22)(text)
+    return lambda texts: encode_batch(texts, *shared.value, by_word, end_id)
 
 
 def encode_batch(texts: pa.Array, tokenizer: Tokenizer, memory: dict, by_word: bool, end_id: int) -> pa.Array:
-    """What `token_ids` does within a task."""
     # Pickling drops this setting.
     tokenizer.encode_special_tokens = True
 
