@@ -23,8 +23,8 @@ NGRAM_SIZES = range(3, 11)
 FEATURE_BITS = 40
 THRESHOLD = 0.3
 _SIEVE_SIZE = 2**18
-# Features that a task gathers before it adds up their counts and passes them on.
-_PENDING_FEATURES = 2**21
+# Distinct features that a task counts before it passes their counts on.
+_TALLIED_FEATURES = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -108,18 +108,6 @@ def drop_toxic(
 def _telling_features(examples: DataFrame, clean: int, toxic: int, max_features: int, min_evidence: float):
     """The features that depend most on the label, and the log of how much likelier each is in a toxic text."""
 
-    def count(batches):
-        pending = []
-        for batch in batches:
-            for some in text_slices(batch["text"], 2**18):
-                rows, features = _present_features(batch["text"][some])
-                pending.append(2 * features + batch["label"][some].to_numpy()[rows])
-                if sum(map(len, pending)) > _PENDING_FEATURES:
-                    yield _tally(pending)
-                    pending = []
-        if pending:
-            yield _tally(pending)
-
     def entropy(*counts: str) -> str:
         total = " + ".join(counts)
         return "(" + " + ".join(f"if({n} > 0, ({n}) * ln(({total}) / ({n})), 0)" for n in counts) + ")"
@@ -127,7 +115,7 @@ def _telling_features(examples: DataFrame, clean: int, toxic: int, max_features:
     split = f"{entropy('clean', 'toxic')} + {entropy(f'{clean} - clean', f'{toxic} - toxic')}"
     best = (
         examples.select("text", "label")
-        .mapInArrow(count, "feature long, clean long, toxic long")
+        .mapInArrow(_count_by_class, "feature long, clean long, toxic long")
         .groupBy("feature")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .withColumn("evidence", F.expr(f"2 * ({entropy(str(clean), str(toxic))} - ({split}))"))
@@ -140,12 +128,31 @@ def _telling_features(examples: DataFrame, clean: int, toxic: int, max_features:
     return features, np.log((in_toxic + 0.5) / (toxic + 1)) - np.log((in_clean + 0.5) / (clean + 1))
 
 
-def _tally(pending: list[np.ndarray]) -> pa.RecordBatch:
-    """Documents of each class per feature, from values that hold a feature and, in the lowest bit, a label."""
-    labelled = np.sort(np.concatenate(pending))
-    offsets = run_offsets(labelled >> 1)
-    toxic = np.diff(offsets_of(labelled & 1)[offsets])
-    return pa.record_batch({"feature": labelled[offsets[:-1]] >> 1, "clean": np.diff(offsets) - toxic, "toxic": toxic})
+def _count_by_class(batches):
+    """The clean and the toxic documents that have each feature, added up within the task as far as memory allows."""
+    tallies = []
+    for batch in batches:
+        for some in text_slices(batch["text"], 2**18):
+            rows, features = _present_features(batch["text"][some])
+            labelled = np.sort(2 * features + batch["label"][some].to_numpy()[rows])
+            tallies.append(_add_up(np.stack([labelled >> 1, ~labelled & 1, labelled & 1])))
+            if sum(tally.shape[1] for tally in tallies[1:]) > _TALLIED_FEATURES // 4:
+                tallies = [_merged(tallies)]
+            if tallies[0].shape[1] > _TALLIED_FEATURES:
+                yield pa.record_batch(list(tallies.pop(0)), ["feature", "clean", "toxic"])
+    if tallies:
+        yield pa.record_batch(list(_merged(tallies)), ["feature", "clean", "toxic"])
+
+
+def _merged(tallies: list[np.ndarray]) -> np.ndarray:
+    joined = np.hstack(tallies)
+    return _add_up(joined.take(np.argsort(joined[0], kind="stable"), axis=1))
+
+
+def _add_up(tally: np.ndarray) -> np.ndarray:
+    """One column per feature, from columns of an ascending feature and its two counts."""
+    offsets = run_offsets(tally[0])
+    return np.stack([tally[0, offsets[:-1]], *(np.diff(offsets_of(counts)[offsets]) for counts in tally[1:])])
 
 
 def _design_matrix(examples: DataFrame, features: np.ndarray, max_rows: int):
