@@ -8,7 +8,7 @@ boundaries, and the resulting pieces are merged by rank. A text that fits one ch
 
 from __future__ import annotations
 
-import heapq
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate, chain, pairwise
@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,49 +46,53 @@ def encode_texts(
     pattern: str = SPLIT_PATTERN,
     text_col: str = "text",
     ids_col: str = "ids",
+    decoded_col: str | None = None,
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
 ) -> DataFrame:
     """Every row with the ids of its whole text in `ids_col`, which replaces a column of that name.
 
     The ids do not depend on the chunk sizes. The pattern must match every character, and have no groups and no
-    look-behind. A null or empty text has no ids, and repeated rows stay repeated.
+    look-behind. A null or empty text has no ids, and repeated rows stay repeated. `decoded_col` adds the bytes that
+    the ids decode to, more cheaply than a later `decoded_bytes`.
     """
     splitter = regex.compile(pattern)
+    # With a pattern that takes its whole input, tiktoken only merges the piece that it is given.
+    merger = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=dict(ranks), special_tokens={})
     # A worker keeps a broadcast value from task to task, and with it the pieces that it has merged.
-    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((merger, {}, _tokens_by_id(ranks)))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
     def stitch_and_merge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        *merging, tokens_by_id = shared.value
         for texts, scans in batches:
             for rows in text_slices(texts):
                 pieces = [stitch(splitter, *row) for row in zip(texts[rows].to_pylist(), _scan_lists(scans[rows]))]
-                yield _merge_pieces(pieces, *shared.value)
+                ids = _merge_pieces(pieces, *merging)
+                decoded = _concatenate(ids, tokens_by_id) if decoded_col else pa.nulls(len(ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    text, digest, scans = text_of(text_col), unused_name(docs, "digest"), unused_name(docs, "scans")
+    text = text_of(text_col)
+    digest, scans, result = (unused_name(docs, name) for name in ("digest", "scans", "result"))
     is_long = F.length(text) > chunk_chars + overlap_chars
     long = docs.where(is_long).withColumn(digest, F.unhex(F.sha2(text, 256)))
     distinct = long.select(F.col(digest).alias("digest"), text.alias("text")).distinct()
     scanned = _scan_chunks(distinct, splitter, chunk_chars, overlap_chars).toDF(digest, scans)
     short = docs.where(~is_long).withColumn(scans, F.lit(None).cast("array<array<int>>"))
     rows = short.unionByName(long.join(scanned.hint("merge"), digest, "left").drop(digest))
-    return rows.withColumn(ids_col, stitch_and_merge(text, scans)).drop(scans)
+    encoded = rows.withColumn(result, stitch_and_merge(text, scans)).withColumn(ids_col, F.col(result)["ids"])
+    return (encoded.withColumn(decoded_col, F.col(result)["decoded"]) if decoded_col else encoded).drop(scans, result)
 
 
 def decoded_bytes(spark: SparkSession, ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The raw bytes of the ids, joined. They need not be valid UTF-8. Null gives no bytes; an unknown id is an error."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    shared = spark.sparkContext.broadcast(pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary()))
+    """The raw bytes of the ids, joined; they need not be valid UTF-8. Null gives none, and an unknown id an error."""
+    shared = spark.sparkContext.broadcast(_tokens_by_id(ranks))
 
     @F.arrow_udf("binary")
     def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for rows in bounded_slices(pc.list_value_length(lists).fill_null(0).to_numpy(), 2**20):
-                tokens = shared.value.take(lists[rows].flatten())
-                if tokens.null_count:
-                    raise ValueError("an id is not in the vocabulary")
-                data, token_offsets = flat_bytes(tokens)
-                yield binary_array(data, token_offsets[flat_values(lists[rows])[1]])
+                yield _concatenate(lists[rows], shared.value)
 
     return concatenate(ids)
 
@@ -115,26 +120,6 @@ def stitch(splitter: regex.Pattern, text: str, scans: Sequence[Sequence[int]]) -
     return [text[start:end] for start, end in pairwise(sure)] + splitter.findall(text, sure[-1], concurrent=False)
 
 
-def merge_by_rank(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Join neighbouring parts, lowest rank first and leftmost on a tie. A heap keeps long pieces near linear."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # For a part that starts at i: where it ends (0 once it is merged away), and where the part before it starts.
-    ends, previous = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(heap)
-    while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if ends[start] == middle and ends[middle] == end:
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-                heapq.heappush(heap, (rank, previous[start], start, end))
-            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-                heapq.heappush(heap, (rank, start, end, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
-
-
 def _scan_chunks(texts: DataFrame, splitter: regex.Pattern, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """For each digest, the boundaries of its text's chunks, which are scanned all over the cluster."""
 
@@ -162,12 +147,25 @@ def _scan_lists(scans: pa.Array) -> list[list[list[int]]]:
     return [[scan.values.to_numpy().tolist() for scan in row.values] if row.is_valid else [] for row in scans]
 
 
-def _merge_pieces(pieces: list[list[str]], ranks: Mapping[bytes, int], memory: dict) -> pa.Array:
+def _merge_pieces(pieces: list[list[str]], merger: tiktoken.Encoding, memory: dict) -> pa.Array:
     """The ids of each text's pieces. A distinct piece is merged once."""
 
     def merge(words: list[str]):
-        return (np.array(merge_by_rank(word.encode(), ranks), np.int32).tobytes() for word in words)
+        return (array("i", merger.encode_ordinary(word)).tobytes() for word in words)
 
-    words = pa.array(list(chain.from_iterable(pieces)), pa.string())
-    ids, word_offsets = recall_ids(words, memory, merge)
+    ids, word_offsets = recall_ids(pa.array(list(chain.from_iterable(pieces)), pa.string()), memory, merge)
     return list_array(ids, word_offsets[offsets_of([len(row) for row in pieces])])
+
+
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
+def _concatenate(lists: pa.Array, tokens_by_id: pa.Array) -> pa.Array:
+    ids, offsets = flat_values(lists)
+    tokens = tokens_by_id.take(ids)
+    if tokens.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    data, token_offsets = flat_bytes(tokens)
+    return binary_array(data, token_offsets[offsets])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestore.llm.arrays import flat_values
-from candlestore.llm.byte_bpe import decoded_bytes, encode_texts
+from candlestore.llm.byte_bpe import encode_texts
 from candlestore.llm.chat_layouts import canonical_turns
 from candlestore.llm.chat_template import ChatTemplate
 from candlestore.llm.embedding_dedup import embedding_duplicates
@@ -114,11 +114,11 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
     ranks = read_ranks(vocabulary_path(BYTE_RANKS))
-    return encode_texts(load(spark, data_dir, "documents"), ranks).select(
+    return encode_texts(load(spark, data_dir, "documents"), ranks, decoded_col="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import zlib
 from itertools import accumulate, groupby
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from candlestore.llm import queries, tokenizing
-from candlestore.llm.byte_bpe import decoded_bytes, encode_texts, merge_by_rank, scan_chunk, stitch
+from candlestore.llm.byte_bpe import decoded_bytes, encode_texts, scan_chunk, stitch
 from candlestore.llm.elias_fano import EliasFano
 from candlestore.llm.packing import pack_documents, write_buckets
 from candlestore.llm.token_files import Shard, read_token_files, write_token_files
@@ -68,7 +69,8 @@ def test_pieces_are_the_binary_digits_of_each_document(spark, byte_tokenizer, tm
     for doc_id, text in ROWS:
         ids = ids_of(byte_tokenizer, text, 0)
         lengths = [64] * (len(ids) // 64) + [n for n in (32, 16, 8, 4, 2, 1) if len(ids) & n]
-        wanted += [(doc_id, at, n, ids[at : at + n], len(ids)) for at, n in zip(accumulate(lengths, initial=0), lengths)]
+        starts = accumulate(lengths, initial=0)
+        wanted += [(doc_id, at, n, ids[at : at + n], len(ids)) for at, n in zip(starts, lengths)]
     assert in_any_order((p.doc_id, p.start, p.length, p.ids, p.doc_tokens) for p in pieces) == in_any_order(wanted)
     assert len({piece.sequence_id for piece in pieces}) == len(pieces)
     assert [2**piece.bucket for piece in pieces] == sorted(piece.length for piece in pieces)
@@ -128,15 +130,10 @@ def test_stitched_chunks_give_the_pieces_of_the_whole_text(text, size, overlap):
     assert stitch(SPLITTER, text, scans) == SPLITTER.findall(text)
 
 
-@settings(deadline=None)
-@given(text=tricky_text | st.text("abehtnrs "))
-def test_merges_equal_those_of_tiktoken(ranks, encoding, text):
-    merged = [id_ for piece in SPLITTER.findall(text) for id_ in merge_by_rank(piece.encode(), ranks)]
-    assert merged == encoding.encode_ordinary(text)
-
-
 def test_chunked_encoding_and_decoding(spark, ranks, encoding):
-    rows = [*ROWS, (60, "a" * 3_000 + " " * 900 + "'ll" * 500), (61, prose(50, 50_000))]
+    rng = random.Random(0)
+    tricky = [(100 + n, "".join(rng.choices(FRAGMENTS, k=3 * n))) for n in range(200)]
+    rows = [*ROWS, *tricky, (60, "a" * 3_000 + " " * 900 + "'ll" * 500), (61, prose(50, 50_000))]
     docs = documents(spark, rows)
     encoded = encode_texts(docs, ranks, chunk_chars=200, overlap_chars=30)
     assert encoded.columns == docs.columns
