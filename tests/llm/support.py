@@ -46,7 +46,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 2) -
 
 
 def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    listed = [(id_, vector.tolist() if isinstance(vector, np.ndarray) else vector, label) for id_, vector, label in rows]
+    listed = [(n, vector.tolist() if isinstance(vector, np.ndarray) else vector, label) for n, vector, label in rows]
     table = frame(spark, "vec_id long, embedding array<float>, label int", listed).coalesce(2)
     return table.withColumns({name: F.lit("theirs") for name in (*CLASHING, "id", "vector", "cell")})
 
