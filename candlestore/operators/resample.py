@@ -22,19 +22,24 @@ from candlestore.operators.series import Series, join_per_series
 from candlestore.schema import BAR_KEY, BASE_COLUMNS, PRICES
 
 CALENDAR_UNITS = {"week": "W", "month": "ME", "quarter": "QE", "year": "YE"}
+CALENDAR_MULTIPLES = ("2W", "3ME", "2QE", "2YE")
 TIMEFRAME_MINUTES = (1, 5, 15, 60, 1440)
 
 
 @dataclass(frozen=True)
 class Frequency:
-    """A bar width, written as pandas writes it: `30s`, `1min`, `1h30min`, `1D`, `W`, `ME`, `QS`, `YE`.
+    """A bar width, written as pandas writes it: `30s`, `1min`, `1h30min`, `1D`, `2W`, `3ME`, `QS`, `YE`.
 
     `seconds` is the fixed width or, for a calendar period, a lower bound on it. `label_template`
-    turns a date into the date that names its calendar period.
+    turns a date into the date that names its calendar period, which lasts a week or `months`;
+    a bar spans `multiple` such periods.
     """
 
     seconds: int
     label_template: str | None = None
+    multiple: int = 1
+    months: int = 0
+    labels_start: bool = False
 
     @classmethod
     def parse(cls, text: str) -> Frequency:
@@ -44,27 +49,45 @@ class Frequency:
             if rest or seconds < 1:
                 raise ValueError(f"bars must last a whole, positive number of seconds: {text!r}")
             return cls(seconds)
-        if offset.n == 1 and type(offset) is offsets.Week:
-            return cls(7 * DAY, f"date_add({{day}}, pmod({offset.weekday} - weekday({{day}}), 7))")
+        if offset.n > 0 and type(offset) is offsets.Week:
+            end = f"date_add({{day}}, pmod({offset.weekday} - weekday({{day}}), 7))"
+            return cls(7 * DAY, end, offset.n)
         for months, first, last in (
             (1, offsets.MonthBegin, offsets.MonthEnd),
             (3, offsets.QuarterBegin, offsets.QuarterEnd),
             (12, offsets.YearBegin, offsets.YearEnd),
         ):
             anchor = getattr(offset, "startingMonth", getattr(offset, "month", 1))
-            if offset.n == 1 and type(offset) is first:
-                return cls(28 * DAY, f"add_months(trunc({{day}}, 'month'), -pmod(month({{day}}) - {anchor}, {months}))")
-            if offset.n == 1 and type(offset) is last:
-                return cls(28 * DAY, f"last_day(add_months({{day}}, pmod({anchor} - month({{day}}), {months})))")
-        raise ValueError(f"business days and multiples of calendar periods are not supported: {text!r}")
+            if offset.n > 0 and type(offset) is first:
+                start = f"add_months(trunc({{day}}, 'month'), -pmod(month({{day}}) - {anchor}, {months}))"
+                return cls(28 * DAY, start, offset.n, months, labels_start=True)
+            if offset.n > 0 and type(offset) is last:
+                end = f"last_day(add_months({{day}}, pmod({anchor} - month({{day}}), {months})))"
+                return cls(28 * DAY, end, offset.n, months)
+        raise ValueError(f"business days and negative widths are not supported: {text!r}")
 
     @property
     def needs_origin(self) -> bool:
-        """Whether the buckets drift against midnight, so that it matters where they start."""
-        return self.label_template is None and DAY % self.seconds != 0
-
-    def calendar_label(self, time: str) -> str:
-        return self.label_template.format(day=utc_day(f"unix_seconds({time})"))
+        """Whether the buckets drift against midnight or the calendar, so that it matters where they start."""
+        return self.multiple > 1 if self.label_template else DAY % self.seconds != 0
+
+    def calendar_label(self, time: str, origin: str = "origin") -> str:
+        """The date that names a time's bucket. Of a multiple, one bucket is named like the period of `origin`."""
+        own, first = (self.label_template.format(day=utc_day(f"unix_seconds({value})")) for value in (time, origin))
+        if self.multiple == 1:
+            return own
+        if not self.months:
+            return f"date_add({own}, pmod(datediff({first}, {own}), {7 * self.multiple}))"
+        apart, span = f"int(months_between({own}, {first}))", self.months * self.multiple
+        if self.labels_start:
+            return f"add_months({own}, -pmod({apart}, {span}))"
+        return f"last_day(add_months({own}, pmod(-{apart}, {span})))"
+
+    def label(self, time: str) -> str:
+        """The time that names a bar. Widths that need one take it from the column `origin`."""
+        if self.label_template:
+            return midnight(self.calendar_label(time))
+        return floor_time(time, self.seconds, "unix_seconds(origin)" if self.needs_origin else "0")
 
     def series(self, keys: Iterable[str] = ("symbol",)) -> Series:
         """How bars of this width form series."""
@@ -109,15 +132,13 @@ def series_origins(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFr
 def resample_from_origins(
     candles: DataFrame, frequency: str, origins: DataFrame, keys: Sequence[str] = ("symbol",)
 ) -> DataFrame:
-    """Bars of a fixed width that run on from each series' `origin`, across later midnights."""
+    """Bars that run on from each series' `origin`, a midnight or an earlier bar, across later midnights."""
     width = Frequency.parse(frequency)
-    if width.label_template:
-        raise ValueError(f"calendar periods have no origin: {frequency!r}")
     if keys:
         anchored = join_per_series(candles, origins, Series.by_time(keys, step_seconds=1))
     else:
         anchored = candles.withColumn("origin", origins.select("origin").scalar())
-    pieces = derive(_pieces(anchored), ts=floor_time("ts", width.seconds, "unix_seconds(origin)"))
+    pieces = derive(_pieces(anchored), ts=width.label("ts"))
     return _bars(pieces, [*keys, "ts", "origin"]).drop("candles")
 
 
@@ -128,14 +149,13 @@ def resample(
 
     A bar of fixed width is labelled by its start. If the width does not divide a day, buckets
     count from `origins`, by default each series' first midnight. A calendar bar is labelled by the
-    midnight of its last day, or of its first for `MS`, `QS` and `YS`.
+    midnight of its last day, or of its first for `MS`, `QS` and `YS`; multiples count from `origins` too.
     """
     width = Frequency.parse(frequency)
     if width.needs_origin:
         starts = series_origins(candles, keys) if origins is None else origins
         return resample_from_origins(candles, frequency, starts, keys).drop("origin")
-    label = midnight(width.calendar_label("ts")) if width.label_template else floor_time("ts", width.seconds)
-    return _bars(derive(_pieces(candles), ts=label), [*keys, "ts"]).drop("candles")
+    return _bars(derive(_pieces(candles), ts=width.label("ts")), [*keys, "ts"]).drop("candles")
 
 
 def resample_timeframes(
@@ -165,6 +185,17 @@ def resample_calendar(
     return _bars(unfold(by_day, by_day.columns, periods), [*keys, "unit", "last_day"]).drop("candles")
 
 
+def resample_calendar_multiples(candles: DataFrame, widths: Iterable[str] = CALENDAR_MULTIPLES) -> DataFrame:
+    """Bars for multiples of calendar periods, by `width` and `last_day`. A series' first ends with its first period.
+
+    Candles are merged by day first, so that only one row per day is ever gathered per series.
+    """
+    by_day = _merge(derive(_pieces(candles), ts=floor_time("ts", DAY)), BAR_KEY)
+    anchored = derive(by_day, origin="min(ts) OVER (PARTITION BY symbol)")
+    periods = [{"width": f"'{width}'", "last_day": Frequency.parse(width).calendar_label("ts")} for width in widths]
+    return _bars(unfold(anchored, by_day.columns, periods), ["symbol", "width", "last_day"]).drop("candles")
+
+
 def trades_as_candles(trades: DataFrame) -> DataFrame:
     """Clean candles from trades (`symbol`, `ts`, `trade_id`, `price`, `size`); the last at each time counts."""
     usable = trades.where(f"symbol IS NOT NULL AND ts IS NOT NULL AND {is_finite('price')}")

@@ -28,6 +28,19 @@ RESAMPLE_CALENDAR = statement(
     ),
 )
 
+RESAMPLE_CALENDAR_MULTIPLES = statement(
+    FEED_CANDLES,
+    "anchored AS (SELECT *, min(ts) OVER (PARTITION BY symbol) AS born FROM candles)",
+    " UNION ALL ".join(
+        f"""SELECT symbol, '{width}' AS width,
+            (date_trunc('{unit}', born) + INTERVAL '1 {unit}' * (1 + {count} * ceil(
+                datediff('{unit}', date_trunc('{unit}', born), date_trunc('{unit}', c.ts)) / {count})::INT
+            ))::DATE - 1 AS last_day, {BAR_VALUES}
+        FROM anchored c GROUP BY 1, 3"""
+        for width, count, unit in (("2W", 2, "week"), ("3ME", 3, "month"), ("2QE", 2, "quarter"), ("2YE", 2, "year"))
+    ),
+)
+
 RESAMPLE_OHLCV = statement(FEED_CANDLES, MINUTE_BARS, "SELECT * FROM bars")
 
 BAR_VWAP = statement(

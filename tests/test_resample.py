@@ -19,7 +19,9 @@ def scattered(spark):
     return trades_as_candles(prices).checkpoint()
 
 
-@pytest.mark.parametrize("frequency", "30s 5min 7min 1h30min 1D 3D W W-WED ME MS QE QS QE-JAN YE YS".split())
+@pytest.mark.parametrize(
+    "frequency", "30s 5min 7min 1h30min 1D 3D W W-WED ME MS QE QS QE-JAN YE YS 2W 3W-WED 3ME 5MS 2QE 2QS 2YE".split()
+)
 def test_buckets_and_labels_agree_with_pandas(scattered, frequency):
     times, closes = zip(*rows_of(scattered, "ts", "close"))
     wanted = pd.Series(closes, pd.DatetimeIndex(times)).resample(frequency).ohlc().dropna()
@@ -31,7 +33,7 @@ def test_an_odd_width_without_keys_counts_from_the_first_midnight(spark):
     assert rows_of(bars, "ts", "close") == [(at(1_440), 1_447), (at(1_447), 1_454), (at(1_454), 1_455)]
 
 
-@pytest.mark.parametrize("frequency", ["500ms", "1500ms", "1us", "B", "bh", "BME", "2W", "0min", "-5min", "often"])
+@pytest.mark.parametrize("frequency", ["500ms", "1500ms", "1us", "B", "bh", "BME", "-2W", "0min", "-5min", "often"])
 def test_sub_second_and_business_widths_are_rejected(frequency):
     with pytest.raises(ValueError):
         Frequency.parse(frequency)
