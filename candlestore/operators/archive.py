@@ -15,6 +15,7 @@ ARCHIVE_KEY = ("symbol", "unix")
 # The fields of an archive line and of an exchange candle, by position.
 LINE_FIELDS = ("unix", "date_text", "time_text", "open", "high", "low", "close", "eth_volume", "usd_volume")
 CANDLE_FIELDS = ("unix", "low", "high", "open", "close", "eth_volume")
+ARCHIVE_LINE = f"concat_ws(',', {', '.join(LINE_FIELDS)})"
 # Decimals with which amounts are written.
 DECIMALS = {"open": 2, "high": 2, "low": 2, "close": 2, "eth_volume": 6, "usd_volume": 2}
 

@@ -53,13 +53,17 @@ def applied_candles(merged: DataFrame, candles: DataFrame) -> DataFrame:
     return derive(applied, is_insert=f"NOT was_archived AND {_POSITION} = first_candle")
 
 
-def merge_report(merged: DataFrame, candles: DataFrame, symbols: DataFrame) -> DataFrame:
+def merge_report(
+    merged: DataFrame, candles: DataFrame, symbols: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Per symbol: candles checked, rows inserted and updated, final rows and the latest close.
 
-    `symbols` lists the symbols to report even if they end up without rows.
+    `symbols` lists the symbols to report even if they end up without rows. If `merged` is only a part of the
+    archives, `totals` gives the `rows` of all their parts, each with its newest `unix` and `close`.
     """
     tallies = stack(
-        merged.select(*ARCHIVE_KEY, "close", "checked"),
+        merged.selectExpr(*ARCHIVE_KEY, "close", "checked", f"{int(totals is None)}L AS rows"),
+        *([] if totals is None else [totals]),
         applied_candles(merged, candles).select("symbol", "is_insert"),
         symbols.select("symbol"),
     )
@@ -69,7 +73,7 @@ def merge_report(merged: DataFrame, candles: DataFrame, symbols: DataFrame) -> D
         checked="coalesce(sum(checked), 0)",
         inserted="count_if(is_insert)",
         updated="count_if(NOT is_insert)",
-        total_rows="count(unix)",
+        total_rows="coalesce(sum(rows), 0)",
         latest_unix="max(unix)",
         latest_close="max_by(close, unix)",
     )

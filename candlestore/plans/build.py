@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +16,16 @@ from candlestore.operators.series import BLOCK, gather_blocks, with_context
 from candlestore.plans.refresh import merge_and_refresh
 from candlestore.plans.results import WriteResult
 from candlestore.schema import PERIODS, feature_table_schema, periods_of
-from candlestore.sources.csv_files import read_csv_files
+from candlestore.sources.archive_folder import SYMBOL_OF_FILE, ArchiveFolder
+from candlestore.sources.csv_files import SYMBOL_OF_FOLDER, read_csv_files
 from candlestore.sources.store import FeatureStore
 from candlestore.sources.table import Batch, ParquetTable
 from candlestore.storage import Storage, VersionLog
-from candlestore.workspace import materialize, write_parquet
+from candlestore.workspace import materialize, work_folder, write_parquet
 
 log = logging.getLogger(__name__)
 
-# How many rejected files an error or a warning names.
+# How many rejected files an error or a warning names. A table lists them all.
 REJECTS_SHOWN = 20
 
 
@@ -38,6 +39,7 @@ class CsvInput:
 
     `paths` lists files, folders and globs; where they restate a candle, later entries win. A
     `strict` load fails on files that lack required columns, and any other load skips them.
+    Either way they are all appended to the table at `rejects_path`, by default one in a work folder.
     """
 
     paths: str | Sequence[str]
@@ -45,27 +47,42 @@ class CsvInput:
     frequency: str = "1min"
     strict: bool = False
     aliases: Mapping[str, Sequence[str]] = field(default_factory=lambda: ALIASES)
+    symbol_rule: str = SYMBOL_OF_FOLDER
+    rejects_path: str | None = None
+
+    @classmethod
+    def of_archive(cls, archive: ArchiveFolder, **options) -> CsvInput:
+        """The current files of an archive folder, each with the symbol that the archive gives it."""
+        return cls([archive.files() or ""], symbol_rule=SYMBOL_OF_FILE, **options)
+
+
+def _accepted_files(spark: SparkSession, source: CsvInput) -> tuple[DataFrame, int]:
+    """The clean candles in the files, and the number of files that were skipped."""
+    files = read_csv_files(spark, source.paths, source.symbol, source.aliases, source.symbol_rule)
+    if skipped := files.rejected.count():
+        path = source.rejects_path or work_folder(spark, "rejected")
+        ParquetTable(spark, path, key=["file_path"], time_column=None).append(files.rejected)
+        examples = "; ".join(f"{row.file_path} lacks {row.missing}" for row in files.rejected.take(REJECTS_SHOWN))
+        problem = f"{skipped} files without the required columns are listed in {path}, among them: {examples}"
+        if source.strict:
+            raise MissingColumnsError(problem)
+        log.warning("skipping %s", problem)
+    return clean_candles(files.lines, ["line_order"]).drop("line_order"), skipped
 
 
 def load_candles(spark: SparkSession, source: CsvInput) -> DataFrame:
     """The clean candles in the files, each with the file and line that it comes from."""
-    files = read_csv_files(spark, source.paths, source.symbol, source.aliases)
-    if rejects := files.rejected.take(REJECTS_SHOWN):
-        problem = "; ".join(f"{row.file_path} lacks {row.missing}" for row in rejects)
-        if source.strict:
-            raise MissingColumnsError(problem)
-        log.warning("skipping files without the required columns, among them: %s", problem)
-    return clean_candles(files.lines, ["line_order"]).drop("line_order")
+    return _accepted_files(spark, source)[0]
 
 
-def load_bars(spark: SparkSession, source: CsvInput, store: FeatureStore) -> DataFrame:
-    """The files' bars. Where the width does not divide a day, they continue the grid of the stored bars."""
-    candles, origins = load_candles(spark, source), None
+def _load_bars(spark: SparkSession, source: CsvInput, store: FeatureStore) -> tuple[DataFrame, int]:
+    """The files' bars and the number of skipped files. Widths that need an origin continue the stored bars' grid."""
+    (candles, skipped), origins = _accepted_files(spark, source), None
     if Frequency.parse(source.frequency).needs_origin:
         candles = materialize(candles)
         known = stack(summarize(store.read(), ["symbol"], stored="min(ts)"), series_origins(candles))
         origins = summarize(known, ["symbol"], origin="coalesce(min(stored), min(origin))")
-    return resample(candles, source.frequency, origins=origins)
+    return resample(candles, source.frequency, origins=origins), skipped
 
 
 def _prepare(store: FeatureStore, periods: Sequence[int]) -> tuple[int, ...]:
@@ -81,8 +98,8 @@ def build(spark: SparkSession, source: CsvInput, store: FeatureStore, periods: S
     """
     periods = _prepare(store, periods)
     series = Frequency.parse(source.frequency).series().for_storing()
-    features = add_features(load_bars(spark, source, store), periods, series)
-    return WriteResult.report("built", store.upsert_rows(features, clustered=True))
+    bars, skipped = _load_bars(spark, source, store)
+    return WriteResult.report("built", store.upsert_rows(add_features(bars, periods, series), clustered=True), skipped)
 
 
 def build_and_refresh(
@@ -90,7 +107,8 @@ def build_and_refresh(
 ) -> WriteResult:
     """Load the files and refresh each symbol from its first loaded bar, so that frames run across the seam."""
     _prepare(store, periods)
-    return merge_and_refresh(store, load_bars(spark, source, store), source.frequency)
+    bars, skipped = _load_bars(spark, source, store)
+    return replace(merge_and_refresh(store, bars, source.frequency), skipped_files=skipped)
 
 
 class ResumableBuild:
@@ -128,12 +146,14 @@ class ResumableBuild:
         if state["pending"]:
             return None
         published = self._table.upsert_staged(state["written"], Batch(f"build {self._name}", 0))
-        return WriteResult.report("built", published)
+        return WriteResult.report("built", published, state["skipped"])
 
     def _save_bars(self, context_rows: int) -> dict:
         series = Frequency.parse(self._source.frequency).series()
-        bars = with_context(load_bars(self._table.spark, self._source, self._table), series, context_rows)
+        bars, skipped = _load_bars(self._table.spark, self._source, self._table)
         name = f"bars-{len(self._storage.names(self._folder, 'bars-*'))}"
-        sliced = derive(bars, slice=f"pmod(hash(symbol) + {BLOCK}, {self._slices})")
+        rows = with_context(bars, series, context_rows)
+        sliced = derive(rows, slice=f"pmod(hash(symbol) + {BLOCK}, {self._slices})")
         write_parquet(sliced, f"{self._folder}/{name}", "slice")
-        return {"bars": name, "pending": self._storage.names(f"{self._folder}/{name}", "slice=*"), "written": []}
+        pending = self._storage.names(f"{self._folder}/{name}", "slice=*")
+        return {"bars": name, "pending": pending, "written": [], "skipped": skipped}

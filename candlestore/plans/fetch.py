@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,8 +10,9 @@ from candlestore.operators.backfill import REQUEST_KEY, plan_windows, window_out
 from candlestore.operators.repair import merge_report, repair_merge
 from candlestore.plans.build import CsvInput, build
 from candlestore.plans.results import ArchiveUpdate, WriteResult
+from candlestore.sources.archive_files import ArchiveFiles
 from candlestore.sources.archive_folder import ArchiveFolder
-from candlestore.sources.exchange import RESPONSE_SCHEMA, CandleSource, Pacing, request_windows
+from candlestore.sources.exchange import RESPONSE_SCHEMA, CandleSource, Pacing, in_waves, request_windows
 from candlestore.sources.store import FeatureStore, Span
 from candlestore.sources.table import ParquetTable
 from candlestore.workspace import checkpoint, materialize
@@ -32,23 +31,52 @@ def fetch(runs: DataFrame, source: CandleSource, log: ParquetTable, pacing: Paci
     A failure is an answer too and is not retried; `backfill.unanswered_windows` plans what to ask anew.
     """
     windows = checkpoint(plan_windows(runs))
-    count, first, last = windows.selectExpr("count(*)", "min(window_start)", "max(window_end)").first()
-    spans = [Span(first, last)] if count else []
-    pending = windows.join(log.read(spans).select(*REQUEST_KEY), list(REQUEST_KEY), "left_anti")
-    waves = max(1, math.ceil(count / pacing.lanes * pacing.pause_seconds / pacing.save_every_seconds))
-    for wave in range(waves):
-        share = pending.where(f"pmod(xxhash64(run_id, window_no), {waves}) = {wave}")
-        log.append(request_windows(share, source, pacing))
+    first, last = windows.selectExpr("min(window_start)", "max(window_end)").first()
+    spans = [] if first is None else [Span(first, last)]
+    unanswered = windows.join(log.read(spans).select(*REQUEST_KEY), list(REQUEST_KEY), "left_anti")
+    pending = materialize(in_waves(source.prepare(unanswered), pacing))
+    for wave in range(pending.selectExpr("coalesce(max(wave) + 1, 0)").first()[0]):
+        log.append(request_windows(pending.where(f"wave = {wave}"), source, pacing))
     saved = log.read(spans)
     return saved.join(windows, list(REQUEST_KEY), "left_semi").select(*saved.columns)
 
 
+def _merge(lines: DataFrame, candles: DataFrame) -> DataFrame:
+    return materialize(repair_merge(archive_rows(lines), candles))
+
+
+def _saved_candles(responses: DataFrame) -> DataFrame:
+    return materialize(decode_candles(responses.select("response_id", "symbol", "body")))
+
+
 def apply_responses(archive: ArchiveFolder, responses: DataFrame, label: str | None = None) -> DataFrame:
-    """Merge responses into the archives and publish the result. Returns the report per symbol."""
-    candles = materialize(decode_candles(responses.select("response_id", "symbol", "body")))
-    merged = materialize(repair_merge(archive_rows(archive.read_lines()), candles))
-    archive.write_rows(merged, label)
-    return merge_report(merged, candles, responses)
+    """Merge responses into the archives and publish the result. Returns the report per symbol.
+
+    Only the pieces that the candles fall into are read and rewritten. The edition is labelled, by default with a
+    digest of the responses, and a rerun under the same label changes nothing: written amounts are rounded, so merging
+    again could take a tiny volume for damage.
+    """
+    digest = "concat(count(*), '-', coalesce(sum(cast(xxhash64(response_id, symbol, body) AS decimal(38, 0))), 0))"
+    label = label or responses.selectExpr(digest).first()[0]
+    if archive.label() == label:
+        nothing = _saved_candles(responses.where("false"))
+        return merge_report(repair_merge(nothing, nothing), nothing, responses, archive.totals())
+    candles = _saved_candles(responses)
+    merged = _merge(archive.read_lines(archive.pieces_of(candles)), candles)
+    archive.write_rows(merged, label, keep_other_pieces=True)
+    return merge_report(merged, candles, responses, archive.totals())
+
+
+def update_files(files: ArchiveFiles, responses: DataFrame) -> DataFrame:
+    """Merge responses into plain files where they lie. Returns the report per rewritten file.
+
+    The file of every symbol with a response is rewritten, even if the request failed; the others stay untouched.
+    """
+    touched = files.among(responses)
+    candles = _saved_candles(responses.join(touched.symbols(), "symbol", "left_semi"))
+    merged = _merge(touched.read_lines(), candles)
+    touched.write_rows(merged)
+    return merge_report(merged, candles, touched.symbols())
 
 
 def update_archive(
@@ -62,10 +90,15 @@ def update_archive(
     return update_archive_from(runs, archive, responses)
 
 
+def problem_windows(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """The runs' requests that failed, went unanswered or got something other than candles."""
+    return window_outcomes(plan_windows(runs), responses).where("status NOT IN ('ok', 'empty')")
+
+
 def update_archive_from(runs: DataFrame, archive: ArchiveFolder, responses: DataFrame) -> ArchiveUpdate:
     """As `update_archive`, with responses that have already been received. The reports are saved with the archive."""
     report = apply_responses(archive, responses)
-    problems = window_outcomes(plan_windows(runs), responses).where("status NOT IN ('ok', 'empty')")
+    problems = problem_windows(runs, responses)
     return ArchiveUpdate(archive.attach("report", report), archive.attach("problem_windows", problems))
 
 
@@ -77,4 +110,4 @@ def update_and_build(archive: ArchiveFolder, responses: DataFrame, store: Featur
     """
     if archive.label() != name:
         apply_responses(archive, responses, name)
-    return build(archive.spark, CsvInput([archive.files()]), store)
+    return build(archive.spark, CsvInput.of_archive(archive), store)

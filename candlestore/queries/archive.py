@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +10,18 @@ from candlestore.functions import times
 from candlestore.operators import archive, archive_audit, backfill, repair
 from candlestore.operators.archive import ARCHIVE_KEY, LINE_FIELDS
 from candlestore.operators.cleaning import keep_first
+from candlestore.operators.series import Series, numbered
 from candlestore.plans import fetch
 from candlestore.queries.staging import archive_copy, new_archive, new_table, stored_bars
-from candlestore.schema import AMOUNTS, BAR_KEY, PRICES
+from candlestore.schema import AMOUNTS, ARCHIVE_HEADER, BAR_KEY, PRICES
+from candlestore.sources.archive_files import ArchiveFiles
 from candlestore.sources.dataset import load_for_parsing, load_table
-from candlestore.sources.exchange import CandleSource, HttpExchange, Pacing, RecordedExchange
-from candlestore.workspace import materialize, work_folder
+from candlestore.sources.exchange import DEFAULT_EXCHANGE_URL, CandleSource, HttpExchange, Pacing, RecordedExchange
+from candlestore.workspace import materialize, work_folder, write_parquet
 
-log = logging.getLogger(__name__)
-
-EXCHANGE_URL_SETTING = "spark.candlestore.exchangeUrl"
+EXCHANGE_SETTINGS = "spark.candlestore.exchange"
+# Responses received from this time on belong to the second of two successive updates.
+SECOND_UPDATE_FROM = "2026-01-02T00:00:00Z"
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +82,14 @@ def fetch_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's trailing candles, one per epoch, downloaded at a polite pace with failed windows skipped.
 
-    The exchange is the one that `spark.candlestore.exchangeUrl` names. Without that setting no
-    request leaves the cluster, and the recorded exchange answers instead.
+    The settings `spark.candlestore.exchange.url`, `.lanes` and `.pauseSeconds` override the defaults.
     """
-    if url := spark.conf.get(EXCHANGE_URL_SETTING, None):
-        responses = _fetch(spark, data_dir, HttpExchange(url), Pacing())
-    else:
-        log.warning("%s is not set; replaying recorded responses", EXCHANGE_URL_SETTING)
-        responses = _fetch_recorded(spark, data_dir)
+
+    def setting(name: str, default: object) -> str:
+        return spark.conf.get(f"{EXCHANGE_SETTINGS}.{name}", str(default))
+
+    pacing = Pacing(int(setting("lanes", Pacing.lanes)), float(setting("pauseSeconds", Pacing.pause_seconds)))
+    responses = _fetch(spark, data_dir, HttpExchange(setting("url", DEFAULT_EXCHANGE_URL)), pacing)
     order = ["window_start", "element_no"]
     return keep_first(_fetched_candles(responses), ["run_id", *ARCHIVE_KEY], order).drop(*order)
 
@@ -138,6 +140,24 @@ def update_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.read_written_rows()
 
 
+def update_archive_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one plain file per symbol current over two successive updates, and read the rewritten files back."""
+    lines, responses = load_table(spark, data_dir, "archive_lines"), _responses(spark, data_dir)
+    folder = work_folder(spark, "plain-files")
+    one_per_file = lines.select("symbol").union(responses.select("symbol")).distinct().collect()
+    paths = {symbol: f"{folder}/{hashlib.sha256(symbol.encode()).hexdigest()}.csv" for (symbol,) in one_per_file}
+    files = ArchiveFiles(spark, paths)
+    files.among(lines).restore_lines(lines)
+    is_early = f"received_at < {times.time_literal(times.epoch_of(SECOND_UPDATE_FROM))}"
+    for name, condition in (("first", is_early), ("second", f"NOT {is_early}")):
+        write_parquet(fetch.update_files(files, responses.where(condition)), f"{folder}/reports/{name}")
+
+    written = files.among(responses).read_lines().where(f"raw_line != '{ARCHIVE_HEADER}'")
+    rows = numbered(materialize(written), Series(("symbol",), order=("line_id",), block=f"line_id div {2**20}"))
+    epoch = "bigint(substring_index(raw_line, ',', 1)) AS unix"
+    return rows.selectExpr("symbol", epoch, "row_index + 1 AS row_no", "raw_line")
+
+
 def update_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, what an archive update does and the latest close afterwards."""
     in_archive, in_responses = (load_table(spark, data_dir, name) for name in ("archive_lines", "fetch_responses"))

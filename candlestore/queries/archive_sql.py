@@ -99,6 +99,24 @@ REPAIR_MERGE = statement(REPAIR, f"SELECT symbol, unix, date_text, time_text, {_
 
 UPDATE_ARCHIVE = statement(REPAIR, f"SELECT symbol, unix, {_NUMBERED_LINE} FROM repaired")
 
+_FIRST_UPDATE = "epoch_us(received_at) < epoch_us(TIMESTAMP '2026-01-02')"
+
+
+def _updated(lines: str, responses: str) -> str:
+    return UPDATE_ARCHIVE.replace("archive_lines", lines).replace("fetch_responses", responses)
+
+
+UPDATE_ARCHIVE_IN_PLACE = statement(
+    f"early AS (FROM fetch_responses WHERE {_FIRST_UPDATE})",
+    f"later AS (FROM fetch_responses WHERE NOT {_FIRST_UPDATE})",
+    f"rewritten AS (FROM ({_updated('archive_lines', 'early')}) SEMI JOIN early USING (symbol))",
+    """halfway AS (
+        SELECT row_no AS line_id, symbol, raw_line FROM rewritten
+        UNION ALL SELECT line_id, symbol, raw_line FROM archive_lines ANTI JOIN early USING (symbol))""",
+    f"""FROM ({_updated("halfway", "later")}) SEMI JOIN later USING (symbol)
+    UNION ALL FROM rewritten ANTI JOIN later USING (symbol)""",
+)
+
 _INSERTS = "FROM states WHERE response_id IS NOT NULL AND state_no = 1"
 _UPDATES = "FROM states WHERE state_no > 1"
 

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from candlestore.operators.csv_lines import ALIASES, FILES, resolve_headers
 from candlestore.operators.frames import derive, stack
 from candlestore.operators.series import over
-from candlestore.sources.text_files import encode_name, index_splits, name_in_path, number_lines, scan_text
+from candlestore.sources.folder_names import encode_name, name_in_path, save_long_names
+from candlestore.sources.text_files import index_splits, number_lines, scan_text
 from candlestore.storage import Storage
 from candlestore.workspace import checkpoint, write_lines
 
 MAX_LINES_PER_FILE = 2**40
+# SQL over `path` for the symbol of a file that is not in a landing folder.
+SYMBOL_OF_FOLDER = "split_part(path, '/', -2)"
 
 
 class CsvFiles(NamedTuple):
@@ -55,13 +58,16 @@ def expand_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
 
 
 def describe_scan(
-    scan: DataFrame, symbol: str | None = None, aliases: Mapping[str, Sequence[str]] = ALIASES
+    scan: DataFrame,
+    symbol: str | None = None,
+    aliases: Mapping[str, Sequence[str]] = ALIASES,
+    symbol_rule: str = SYMBOL_OF_FOLDER,
 ) -> CsvFiles:
     """Find the symbol, name and header of each file in a scan of whole files."""
     splits = index_splits(scan, file="regexp_replace(path, '(/file=[^/]+)/[^/]+$', '$1')")
     named = derive(
         splits.withColumn("symbol", F.lit(symbol).cast("string")),
-        symbol=f"coalesce(symbol, {name_in_path('symbol')}, split_part(path, '/', -2))",
+        symbol=f"coalesce(symbol, {name_in_path('symbol')}, {symbol_rule})",
         file_path=f"coalesce({name_in_path('file')}, path)",
     )
     ranked = derive(named, split_rank=f"rank() {over(['symbol'], ['file_rank', 'file_path', 'part_no', 'path'])}")
@@ -76,10 +82,11 @@ def read_csv_files(
     paths: str | Sequence[str],
     symbol: str | None = None,
     aliases: Mapping[str, Sequence[str]] = ALIASES,
+    symbol_rule: str = SYMBOL_OF_FOLDER,
 ) -> CsvFiles:
     """Read files, folders and globs. A file that several of them match is read once."""
     scans = [scan_text(spark, [pattern], rank) for rank, pattern in enumerate(expand_paths(spark, paths))]
-    return describe_scan(stack(*scans), symbol, aliases)
+    return describe_scan(stack(*scans), symbol, aliases, symbol_rule)
 
 
 def write_landing_folder(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
@@ -88,3 +95,5 @@ def write_landing_folder(lines: DataFrame, folder: str, subfolders: Sequence[str
     folders = [*subfolders, "symbol", "file"]
     ordered = named.repartitionByRange(*folders, "piece").sortWithinPartitions(*folders, "line_no")
     write_lines(ordered, folder, folders)
+    written = Storage(lines.sparkSession).paths_below(folder, "/".join(f"{label}=*" for label in folders))
+    save_long_names(lines, ["symbol", "file_path"], folder, written)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 
 from candlestore.functions.times import MINUTE
 from candlestore.operators.backfill import REQUEST_KEY
+from candlestore.operators.frames import derive
+from candlestore.operators.series import over
 from candlestore.schema import ARROW_TIME
 
 RESPONSE_SCHEMA = (
@@ -33,7 +35,10 @@ _RESPONSE_TYPES = {
     "body": pa.string(),
     "error_text": pa.string(),
 }
+# The public market-data API whose candle format `decode_candles` reads. It needs no key.
+DEFAULT_EXCHANGE_URL = "https://api.exchange.coinbase.com"
 MAX_LANES = 4_096
+_LANE_KEY = ("window_start", "run_id", "symbol")
 
 
 class Answer(NamedTuple):
@@ -56,9 +61,9 @@ class CandleSource(Protocol):
 
 @dataclass(frozen=True)
 class HttpExchange:
-    """An exchange that serves `<base_url>/products/<symbol>/candles`."""
+    """An exchange that serves `<base_url>/products/<symbol>/candles?granularity=60&start=<ISO>&end=<ISO>`."""
 
-    base_url: str
+    base_url: str = DEFAULT_EXCHANGE_URL
     timeout_seconds: float = 20.0
     opener: Callable[..., Any] = urlopen
 
@@ -96,25 +101,33 @@ class RecordedExchange:
 class Pacing:
     """`lanes` tasks make requests side by side, each pausing after every request, longer after a failure.
 
-    Answers are saved after about `save_every_seconds` of pauses, which bounds what a stop can lose.
+    Answers are saved after `save_every` requests per lane, which bounds what a stop can lose.
     """
 
     lanes: int = 1
     pause_seconds: float = 0.25
     failure_pause_seconds: float = 1.5
-    save_every_seconds: float = 300.0
+    save_every: int = 100
 
     def __post_init__(self):
         if not 1 <= self.lanes <= MAX_LANES or min(self.pause_seconds, self.failure_pause_seconds) < 0:
             raise ValueError(f"lanes must be 1 to {MAX_LANES}, and pauses must not be negative")
+        if self.save_every < 1:
+            raise ValueError("save_every must be positive")
 
     @classmethod
     def unpaced(cls, lanes: int) -> Pacing:
         return cls(min(lanes, MAX_LANES), pause_seconds=0.0, failure_pause_seconds=0.0)
 
 
+def in_waves(windows: DataFrame, pacing: Pacing) -> DataFrame:
+    """Add `wave`, from 0, such that each lane has at most `save_every` windows in each."""
+    lane = f"pmod(hash({', '.join(_LANE_KEY)}), {pacing.lanes})"
+    return derive(windows, wave=f"(row_number() {over([lane], _LANE_KEY)} - 1) div {pacing.save_every}")
+
+
 def request_windows(windows: DataFrame, source: CandleSource, pacing: Pacing) -> DataFrame:
-    """The responses to planned windows, one request each and no retry.
+    """The responses to windows that the source has prepared, one request each and no retry.
 
     Every evaluation of the result asks again, so write it before using it; `plans.fetch` does.
     """
@@ -134,5 +147,5 @@ def request_windows(windows: DataFrame, source: CandleSource, pacing: Pacing) ->
                     responses.append(window | answer._asdict() | {"response_id": response_id, "received_at": clock})
             yield pa.RecordBatch.from_pylist(responses, pa.schema(_RESPONSE_TYPES))
 
-    lanes = source.prepare(windows).repartition(pacing.lanes, "window_start", "run_id", "symbol")
+    lanes = windows.repartition(pacing.lanes, *_LANE_KEY)
     return lanes.sortWithinPartitions(*REQUEST_KEY).mapInArrow(run_lane, RESPONSE_SCHEMA)

@@ -5,21 +5,24 @@ from __future__ import annotations
 import io
 import json
 from collections import defaultdict
+from datetime import datetime
 from itertools import pairwise
 from urllib.error import HTTPError
+from urllib.parse import parse_qs, urlparse
 
 import pytest
 
 from candlestore.operators.archive import archive_rows, bars_as_archive_rows, flag_damaged
 from candlestore.plans import fetch
 from candlestore.queries import archive as queries
-from candlestore.queries.archive_sql import FETCH_CANDLES, SCAN_ARCHIVE
+from candlestore.queries.archive_sql import SCAN_ARCHIVE
 from candlestore.schema import ARCHIVE_HEADER
+from candlestore.sources import archive_files
 from candlestore.sources.archive_folder import ArchiveFolder
 from candlestore.sources.dataset import SCHEMAS
 from candlestore.sources.exchange import HttpExchange, Pacing, RecordedExchange
 from candlestore.sources.table import ParquetTable
-from tests.support import T0, assert_same_rows, at, frame, ramp, rows_of, run_sql
+from tests.support import T0, at, frame, ramp, rows_of, run_sql
 
 FIRST_WINDOW = T0 - 86_400
 
@@ -90,14 +93,49 @@ def test_a_stop_while_writing_loses_no_archived_row(spark, tmp_path):
 
 
 def test_a_long_archive_goes_on_in_further_headed_files(spark, tmp_path):
-    folder = ArchiveFolder(spark, str(tmp_path))
-    folder.write_rows(bars_as_archive_rows(ramp(spark, 0, 400, step_seconds=86_400)), rows_per_file=30)
+    folder, step = ArchiveFolder(spark, str(tmp_path)), 10 * 86_400
+    folder.write_rows(bars_as_archive_rows(ramp(spark, 0, 400, step_seconds=step)))
     files = list(tmp_path.glob("*/symbol=A/*/part-*"))
     assert len(files) > 10 and all(file.read_text().startswith(ARCHIVE_HEADER) for file in files)
-    newest_first = [(i + 1, T0 + (399 - i) * 86_400) for i in range(400)]
+    newest_first = [(i + 1, T0 + (399 - i) * step) for i in range(400)]
     assert rows_of(folder.read_written_rows(), "row_no", "unix") == newest_first
 
 
+def test_a_later_update_rewrites_only_the_piece_that_it_touches(spark, tmp_path):
+    folder, step = ArchiveFolder(spark, str(tmp_path)), 100 * 86_400
+    folder.write_rows(bars_as_archive_rows(ramp(spark, 0, 12, "A", step).union(ramp(spark, 0, 12, "B", step))))
+    before, rows = set(tmp_path.glob("*/symbol=*/*/part-*")), rows_of(folder.read_written_rows(), "symbol", "raw_line")
+    report = fetch.apply_responses(folder, responses_of(spark, json.dumps([candle(1, 7)])))
+    assert rows_of(report) == [("A", 1, 1, 0, 13, T0 + 11 * step, 12), ("B", 0, 0, 0, 12, T0 + 11 * step, 12)]
+    assert len(set(tmp_path.glob("*/symbol=*/*/part-*")) - before) == 1
+    after = rows_of(folder.read_written_rows(), "symbol", "row_no", "unix", "raw_line")
+    assert {(symbol, text) for symbol, _, _, text in after} > set(rows) and len(after) == 25
+    assert after == sorted(after, key=lambda row: (row[0], -row[2]))
+
+
+def test_a_rerun_does_not_take_a_rounded_volume_for_damage(spark, tmp_path):
+    (tmp_path / "A.csv").write_text(f"{T0},d,t,1,1,1,1,0.004,0.004")
+    folder, responses = ArchiveFolder(spark, str(tmp_path)), responses_of(spark, json.dumps([candle(0, 2)]))
+    for _ in range(2):
+        update = fetch.update_archive_from(one_run(spark), folder, responses)
+        assert rows_of(folder.read_written_rows(), "raw_line") == [(f"{T0},d,t,1.00,1.00,1.00,1.00,0.004000,0.00",)]
+        assert rows_of(update.report) == [("A", 1, 0, 0, 1, T0, 1)]
+
+
+def test_plain_files_are_updated_where_they_lie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive_files, "SPLIT_BYTES", len(line(0)) + 1)
+    paths = {"A": tmp_path / "_my [prices].txt", "B": tmp_path / "idle.csv", "C": tmp_path / "new" / "c"}
+    paths["A"].write_text("\n".join([line(0, close="1"), line(1, close="abc"), line(0), "junk" * 40]))
+    paths["B"].write_text(line(0))
+    responses = responses_of(spark, json.dumps([candle(minute, 7) for minute in range(3)]))
+    files = archive_files.ArchiveFiles(spark, {symbol: str(path) for symbol, path in paths.items()})
+    report = fetch.update_files(files, responses.union(responses_of(spark, None, symbol="C")))
+    assert rows_of(report) == [("A", 3, 1, 1, 3, T0 + 120, 7), ("C", 0, 0, 0, 0, None, None)]
+    assert [text.split(",")[6] for text in paths["A"].read_text().splitlines()] == ["close", "7.00", "7.00", "5.00"]
+    assert (paths["B"].read_text(), paths["C"].read_text()) == (line(0), ARCHIVE_HEADER + "\n")
+    assert {file for file in tmp_path.rglob("*") if file.is_file()} == set(paths.values())
+
+
 def test_blank_prices_can_be_treated_as_damage(spark):
     lines = frame(spark, SCHEMAS["archive_lines"], [(1, "A", line(0, close=""))])
     assert rows_of(flag_damaged(archive_rows(lines)), "close", "damaged") == [(0, False)]
@@ -142,17 +180,40 @@ def test_requests_are_paced_made_once_and_not_repeated_by_a_restart(spark, tmp_p
 
 def test_answers_are_saved_in_waves_and_unanswered_windows_are_asked_again(spark, tmp_path):
     log = fetch.response_log(spark, str(tmp_path))
-    pacing = Pacing(pause_seconds=0.001, save_every_seconds=0.002)
+    pacing = Pacing(pause_seconds=0, save_every=2)
     fetch.fetch(one_run(spark), RecordedExchange(responses_of(spark, "[1]", "[1]")), log, pacing)
     assert log.version() == 1 + 3
     saved = fetch.fetch(one_run(spark), RecordedExchange(responses_of(spark, *["[2]"] * 5)), log, Pacing.unpaced(2))
     assert [body for _, body in rows_of(saved, "window_start", "body")] == ["[1]", "[1]", "[2]", "[2]", "[2]"]
 
 
-def test_downloads_hold_one_candle_per_run_and_epoch(spark, awkward_dir):
-    first_seen = f"""SELECT * EXCLUDE (window_start, element_no) FROM ({FETCH_CANDLES})
-        QUALIFY row_number() OVER (PARTITION BY run_id, unix ORDER BY window_start, element_no) = 1"""
-    assert_same_rows(queries.fetch_live_candles(spark, awkward_dir), run_sql(first_seen, awkward_dir))
+def test_an_unpaced_run_that_stops_keeps_all_but_its_last_wave(spark, tmp_path):
+    def opener(request, timeout):
+        if "start=2025-12-31T15" in request.full_url:
+            raise RuntimeError("made to fail")
+        return io.BytesIO(b"[]")
+
+    log, source = fetch.response_log(spark, str(tmp_path)), HttpExchange("https://exchange.invalid", opener=opener)
+    with pytest.raises(Exception, match="made to fail"):
+        fetch.fetch(one_run(spark), source, log, Pacing(pause_seconds=0, save_every=2))
+    assert rows_of(log.read(), "window_start") == [(FIRST_WINDOW,), (FIRST_WINDOW + 18_000,)]
+
+
+def test_a_live_download_asks_the_exchange_and_keeps_one_candle_per_epoch(spark, tmp_path, monkeypatch):
+    def opener(request, timeout):
+        address = urlparse(request.full_url)
+        assert (address.hostname, timeout) == ("exchange.invalid", 20)
+        ends = [int(datetime.fromisoformat(parse_qs(address.query)[name][0]).timestamp()) for name in ("end", "start")]
+        return io.BytesIO(json.dumps([[epoch, 1, 1, 1, ends[1], 1] for epoch in ends]).encode())
+
+    monkeypatch.setattr(queries, "HttpExchange", lambda url: HttpExchange(url, opener=opener))
+    session = spark.newSession()
+    for name, value in {"url": "https://exchange.invalid", "lanes": "2", "pauseSeconds": "0"}.items():
+        session.conf.set(f"{queries.EXCHANGE_SETTINGS}.{name}", value)
+    one_run(spark).write.parquet(f"{tmp_path}/fetch_runs.parquet")
+    starts = list(range(FIRST_WINDOW, T0, 18_000))
+    downloaded = rows_of(queries.fetch_live_candles(session, str(tmp_path)), "unix", "close")
+    assert downloaded == list(zip([*starts, T0], [FIRST_WINDOW, *starts]))
 
 
 def test_refetch_plan_equals_a_walk_over_the_minutes(spark, data_dir):

@@ -97,6 +97,15 @@ def test_files_without_required_columns_fail_only_a_strict_load(spark, tmp_path,
     assert "bad.csv lacks unix,close" in caplog.text
 
 
+def test_every_skipped_file_is_listed_and_counted(spark, tmp_path, table):
+    for number in range(25):
+        write_file(tmp_path / "A" / f"bad-{number}.csv", "date,last", "x,1")
+    write_ramp(tmp_path / "A" / "good.csv", [0])
+    result = build(spark, CsvInput(f"{tmp_path}/A", rejects_path=f"{tmp_path}/rejects"), table, periods=[3])
+    assert (result.row_count, result.skipped_files) == (1, 25)
+    assert ParquetTable(spark, f"{tmp_path}/rejects").read().select("file_path").distinct().count() == 25
+
+
 def test_aliases_can_be_replaced(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", "unix,open,high,low,Day's Last", f"{T0},1,1,1,7")
     source = CsvInput(path, aliases=ALIASES | {"close": ("close", "day's last")})
@@ -120,13 +129,20 @@ def test_a_second_load_continues_the_grid_of_an_odd_width(spark, tmp_path, table
     assert rows_of(table.read(), "ts") == [(at(7),), (at(1_442),)]
 
 
+def test_a_second_load_continues_the_grid_of_a_calendar_multiple(spark, tmp_path, table):
+    for name, day in (("1.csv", 0), ("2.csv", 7)):
+        source = CsvInput(write_ramp(tmp_path / "A" / name, [1_440 * day]), frequency="2W")
+        build(spark, source, table, periods=[3])
+    assert rows_of(table.read(), "ts") == [(at(1_440 * 3),), (at(1_440 * 17),)]
+
+
 def test_a_stopped_build_is_invisible_and_resumes_without_its_input(spark, tmp_path, table):
     path = write_ramp(tmp_path / "A" / "long.csv", range(0, 90_000, 150))
     uninterrupted = ParquetTable(spark, str(tmp_path / "other"))
     build(spark, CsvInput(path), uninterrupted)
 
     assert ResumableBuild(CsvInput(path), table, "load", slices=2).run(max_slices=1) is None
-    assert table.obsolete_folders() and table.read().count() == 0
+    assert table.obsolete_files() and table.read().count() == 0
 
     resumed = ResumableBuild(CsvInput(str(tmp_path / "gone.csv")), ParquetTable(spark, table.path), "load")
     assert resumed.run().row_count == 600
