@@ -9,20 +9,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlestore.functions.times import epoch_of, time_literal
+from candlestore.functions.times import time_literal
 from candlestore.operators.archive import bars_as_archive_rows
 from candlestore.operators.backfill import DEFAULT_DAYS_BACK
 from candlestore.operators.frames import derive
 from candlestore.operators.quality import DEFAULT_LOOKBACK
 from candlestore.operators.serving import chart_envelope
-from candlestore.operators.synthetic import generate_candles
 from candlestore.plans import build, fetch, refresh
 from candlestore.session import create_session
+from candlestore.sources.archive_files import ArchiveFiles
 from candlestore.sources.archive_folder import ArchiveFolder
 from candlestore.sources.exchange import HttpExchange, Pacing
 from candlestore.sources.jdbc import DEFAULT_BATCH_SIZE, DEFAULT_TABLE, JdbcTable
 from candlestore.sources.store import FeatureStore
 from candlestore.sources.table import ParquetTable
+from candlestore.workspace import work_folder
 
 # Names the store when --store is not given, which keeps database passwords off the command line.
 STORE_VARIABLE = "CANDLESTORE_STORE"
@@ -31,7 +32,7 @@ REPORT_ROWS_SHOWN = 50
 
 def _open_store(spark: SparkSession, options: argparse.Namespace) -> FeatureStore:
     if options.store.startswith("jdbc:"):
-        return JdbcTable(spark, options.store, options.table, batch_size=options.batch_size)
+        return JdbcTable(spark, options.store, options.table, batch_size=options.batch_size, symbol=options.only_symbol)
     return ParquetTable(spark, options.store)
 
 
@@ -39,16 +40,6 @@ def _symbols(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql("SELECT explode(array_distinct(:symbols)) AS symbol", {"symbols": options.symbols})
 
 
-def run_sample(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write seeded sample candles as a new archive folder."""
-    archive = ArchiveFolder(spark, options.archive)
-    if archive.files():
-        raise SystemExit(f"{options.archive} already holds archives; sample data would take their place")
-    specs = derive(_symbols(spark, options), start=time_literal(options.start), minutes=f"{options.rows}L")
-    archive.write_rows(bars_as_archive_rows(generate_candles(specs, options.seed)))
-    print(f"wrote {options.rows} rows per symbol to {archive.files()}")
-
-
 def run_fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download the trailing days from an exchange, and extend and repair the archives."""
     now = time.time()
@@ -58,18 +49,37 @@ def run_fetch(spark: SparkSession, options: argparse.Namespace) -> None:
         started_at=time_literal(now),
         days_back=f"{options.days}L",
     )
-    pacing = Pacing(options.lanes, options.pause)
-    update = fetch.update_archive(runs, ArchiveFolder(spark, options.archive), HttpExchange(options.url), pacing)
-    update.report.show(REPORT_ROWS_SHOWN, truncate=False)
-    print(f"{update.problem_windows.count()} requests gave no usable answer")
+    source, pacing = HttpExchange(options.url), Pacing(options.lanes, options.pause)
+    if options.files:
+        files = ArchiveFiles(spark, dict(zip(options.symbols, options.files, strict=True)))
+        responses = fetch.fetch(runs, source, fetch.response_log(spark, work_folder(spark, "responses")), pacing)
+        fetch.update_files(files, responses).show(len(options.files), truncate=False)
+        problems = fetch.problem_windows(runs, responses)
+    else:
+        archive = ArchiveFolder(spark, options.archive)
+        update = fetch.update_archive(runs, archive, source, pacing)
+        update.report.show(REPORT_ROWS_SHOWN, truncate=False)
+        print(f"the whole report is in {archive.report_path('report')}")
+        problems = update.problem_windows
+    print(f"{problems.count()} requests gave no usable answer")
 
 
 def run_build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load CSV files, or the current archives, into the feature table."""
-    paths = options.csv or [ArchiveFolder(spark, options.archive).files() or ""]
-    job = build.build_and_refresh if options.refresh else build.build
-    source = build.CsvInput(paths, options.symbol, options.frequency, strict=not options.skip_bad_files)
-    print(f"wrote {job(spark, source, _open_store(spark, options)).row_count} rows")
+    settings = {
+        "symbol": options.symbol,
+        "frequency": options.frequency,
+        "strict": not options.skip_bad_files,
+        "rejects_path": options.skip_bad_files,
+    }
+    if options.csv:
+        source = build.CsvInput(options.csv, **settings)
+    else:
+        source = build.CsvInput.of_archive(ArchiveFolder(spark, options.archive), **settings)
+    result = (build.build_and_refresh if options.refresh else build.build)(spark, source, _open_store(spark, options))
+    if result.skipped_files:
+        print(f"skipped {result.skipped_files} files, which are listed in {source.rejects_path}")
+    print(f"wrote {result.row_count} rows")
 
 
 def run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,6 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
     address = os.environ.get(STORE_VARIABLE)
     store.add_argument("--store", default=address, required=not address, help="table folder or jdbc: address")
     store.add_argument("--table", default=DEFAULT_TABLE, help="table name in a database")
+    store.add_argument("--only-symbol", help="the symbol of a database table that is keyed by timestamp alone")
     store.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="rows per database batch")
     store.add_argument("--frequency", default="1min", help="width of the table's bars")
 
@@ -119,16 +130,11 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         return options
 
-    options = command(run_sample)
-    options.add_argument("--archive", required=True)
-    options.add_argument("--symbols", nargs="+", default=["SAMPLE-USD"])
-    options.add_argument("--rows", type=int, default=1_000)
-    options.add_argument("--start", type=epoch_of, default="2026-01-01")
-    options.add_argument("--seed", type=int, default=42)
-
     options = command(run_fetch)
-    options.add_argument("--archive", required=True)
-    options.add_argument("--url", required=True, help="base address of the exchange's API")
+    archives = options.add_mutually_exclusive_group(required=True)
+    archives.add_argument("--archive", help="folder of all symbols' archives")
+    archives.add_argument("--files", nargs="+", help="one plain CSV file per symbol, updated in place")
+    options.add_argument("--url", default=HttpExchange.base_url, help="base address of the exchange's API")
     options.add_argument("--symbols", nargs="+", required=True)
     options.add_argument("--days", type=int, default=DEFAULT_DAYS_BACK)
     options.add_argument("--pause", type=float, default=Pacing.pause_seconds, help="seconds between requests")
@@ -140,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     files.add_argument("--archive")
     options.add_argument("--symbol", help="symbol of all files; by default each file's folder names it")
     options.add_argument("--refresh", action="store_true", help="continue frames from the stored history")
-    options.add_argument("--skip-bad-files", action="store_true", help="go on if a file lacks required columns")
+    options.add_argument("--skip-bad-files", metavar="TABLE", help="list unreadable files here, and go on")
 
     options = command(run_refresh, store)
     mode = options.add_mutually_exclusive_group()

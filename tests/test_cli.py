@@ -6,10 +6,12 @@ from datetime import datetime
 import pytest
 
 from candlestore import cli
+from candlestore.operators.archive import bars_as_archive_rows
+from candlestore.schema import ARCHIVE_HEADER
 from candlestore.sources.archive_folder import ArchiveFolder
 from candlestore.sources.exchange import Answer, HttpExchange
 from candlestore.sources.table import ParquetTable
-from tests.support import assert_same_rows
+from tests.support import T0, assert_same_rows, ramp, rows_of
 
 
 @pytest.fixture
@@ -24,7 +26,8 @@ def run(spark, capsys):
 
 def test_from_sample_data_to_features_and_back(spark, run, tmp_path, monkeypatch):
     monkeypatch.setenv(cli.STORE_VARIABLE, f"{tmp_path}/table")
-    run(f"sample --archive {tmp_path}/sample --symbols A B --rows 500")
+    bars = ramp(spark, 0, 500).union(ramp(spark, 0, 500, "B"))
+    ArchiveFolder(spark, f"{tmp_path}/sample").write_rows(bars_as_archive_rows(bars))
     assert run(f"build --archive {tmp_path}/sample") == "wrote 1000 rows"
     assert run("refresh --lookback 9") == "refreshed 20 rows"
     assert run("refresh --since 2026-01-01T08:00") == "refreshed 40 rows"
@@ -37,10 +40,14 @@ def test_from_sample_data_to_features_and_back(spark, run, tmp_path, monkeypatch
     assert_same_rows(*(ArchiveFolder(spark, f"{tmp_path}/{name}").read_written_rows() for name in ("export", "sample")))
 
 
-def test_sample_data_never_takes_the_place_of_an_archive(run, tmp_path):
-    (tmp_path / "A.csv").write_text("1,d,t,1,1,1,1,1,1")
-    with pytest.raises(SystemExit, match="already holds"):
-        run(f"sample --archive {tmp_path}")
+def test_plain_archives_build_into_their_own_symbols(spark, run, tmp_path):
+    (tmp_path / "arch").mkdir()
+    for symbol, price in (("BTC-USD", 9), ("ETH-USD", 2)):
+        lines = [f"{T0 + 60 * minute},d,t,1,1,1,{price},1,1" for minute in range(3)]
+        (tmp_path / "arch" / f"{symbol}.csv").write_text("\n".join([ARCHIVE_HEADER, *lines]))
+    assert run(f"build --archive {tmp_path}/arch --store {tmp_path}/table") == "wrote 6 rows"
+    built = rows_of(ParquetTable(spark, f"{tmp_path}/table").read(), "symbol", "close")
+    assert built == [("BTC-USD", 9)] * 3 + [("ETH-USD", 2)] * 3
 
 
 def test_fetch_asks_for_the_trailing_days(spark, run, tmp_path, monkeypatch):
@@ -51,3 +58,7 @@ def test_fetch_asks_for_the_trailing_days(spark, run, tmp_path, monkeypatch):
     output = run(f"fetch --archive {tmp_path} --url https://exchange.invalid --symbols A B --pause 0")
     assert output.endswith("0 requests gave no usable answer")
     assert ArchiveFolder(spark, str(tmp_path)).read_written_rows().count() == 2 * 15
+    assert spark.read.parquet(output.splitlines()[-2].removeprefix("the whole report is in ")).count() == 2
+
+    run(f"fetch --files {tmp_path}/new/prices.txt --symbols A --pause 0")
+    assert len((tmp_path / "new" / "prices.txt").read_text().splitlines()) == 1 + 15
