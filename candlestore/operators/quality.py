@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from candlestore.functions.times import DAY, MINUTE, shift_time, utc_day
 from candlestore.operators.frames import derive, summarize, unfold
 from candlestore.operators.rolling import rolling_means, rolling_sums
-from candlestore.operators.series import MINUTE_BARS, WHOLE, join_per_series, over, own_rows, with_context
+from candlestore.operators.series import BLOCK, MINUTE_BARS, WHOLE, join_per_series, over, own_rows, with_context
 from candlestore.schema import BAR_KEY, PERIODS, PRICES
 
 # The column whose latest value shows how far features have been computed, and how far a refresh goes back.
@@ -17,6 +18,8 @@ MARK_COLUMN = f"ma_{max(PERIODS)}"
 DEFAULT_LOOKBACK = 2 * max(PERIODS)
 # Averages that differ by less than this share of their size count as equal.
 DRIFT_TOLERANCE = "1e-9"
+# A spike strays by more than this share from the median close of this many minutes.
+SPIKE_SHARE, SPIKE_MINUTES = 0.25, 20
 
 BAR_RULES = {
     "missing_price": " OR ".join(f"{price} IS NULL" for price in PRICES),
@@ -126,3 +129,14 @@ def vwap_fallbacks(bars: DataFrame, periods: Sequence[int] = PERIODS) -> DataFra
     return frames.where("coalesce(volume, 0D) <= 0").selectExpr(
         *BAR_KEY, "period", "close AS build_value", "vwap AS refresh_value", "NOT close <=> vwap AS differs"
     )
+
+
+def flag_spikes(bars: DataFrame, minutes: int = SPIKE_MINUTES, share: float = SPIKE_SHARE) -> DataFrame:
+    """Add `median_close`, of the positive closes from `minutes` ago through now, and whether a price is a `spike`."""
+    series = replace(MINUTE_BARS, order=("unix_seconds(ts)",))
+    recent = series.in_block(f"RANGE BETWEEN {minutes * MINUTE} PRECEDING AND CURRENT ROW")
+    closes = derive(with_context(bars, series, minutes), _closes=f"collect_list(if(close > 0, close, NULL)) {recent}")
+    middle = "(get(_closes, (size(_closes) - 1) >> 1) + get(_closes, size(_closes) >> 1)) / 2"
+    medians = derive(derive(own_rows(closes), _closes="sort_array(_closes)"), median_close=middle)
+    strays = " OR ".join(f"abs({price} - median_close) > {share!r}D * median_close" for price in PRICES)
+    return derive(medians, spike=f"coalesce({strays}, false)").drop("_closes", BLOCK)

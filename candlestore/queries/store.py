@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from candlestore.functions.times import epoch_of
 from candlestore.operators import merge
 from candlestore.operators.features import add_features, add_moving_averages, add_period_features
-from candlestore.plans import build, refresh
+from candlestore.operators.frames import derive, stack
+from candlestore.plans import adopt, build, quarantine, refresh
 from candlestore.queries.staging import feed_bars, landing_folder, new_table, stored_bars, table_copy
 from candlestore.schema import BAR_FEATURES, BAR_KEY, BASE_COLUMNS, feature_table_schema, period_features
+from candlestore.sources.instrument_files import InstrumentFiles
 from candlestore.sources.jdbc import JdbcTable, embedded_database
 from candlestore.sources.store import Span
 from candlestore.sources.table import ParquetTable
-from candlestore.workspace import materialize
+from candlestore.workspace import materialize, work_folder
 
 # Where the queries that work on recent history begin.
 RECENT_START = "2026-01-01T00:00:00Z"
@@ -118,6 +120,27 @@ def upsert_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*_STORED_COLUMNS)
 
 
+def quarantine_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move bars that leap away from recent closes to a quarantine table, and recompute the features without them."""
+    table, spikes = table_copy(spark, data_dir), new_table(spark)
+    quarantine.quarantine_spikes(table, spikes)
+    rows = stack(derive(table.read(), spike="false"), derive(spikes.read(), spike="true"))
+    return rows.select(*BAR_KEY, "close", "median_close", "spike", "ma_200")
+
+
+def adopt_single_instrument_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one table file per symbol, keyed by timestamp alone, where it lies, and read them all together."""
+    bars, folder = stored_bars(spark, data_dir), work_folder(spark, "instruments")
+    columns = (*BAR_KEY, "close", "usd_volume", *_TRENDS, "vwap_200")
+    one_per_file = bars.select("symbol").distinct().collect()
+    paths = {symbol: f"{folder}/{number}.parquet" for number, (symbol,) in enumerate(one_per_file)}
+    if not paths:
+        return _flag(derive(bars, vwap_200="close").select(*columns), bars, "refreshed")
+    InstrumentFiles(spark, paths).write(bars)
+    adopted = adopt.adopt_tables(spark, paths)
+    return _flag(adopted.rows.select(*columns), adopted.refreshed, "refreshed")
+
+
 def sql_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table in a SQL database: load the history, upsert the feed's bars and read 2026 back.
 

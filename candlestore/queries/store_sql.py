@@ -72,6 +72,28 @@ REFRESH_INCREMENTAL = statement(
     f"SELECT symbol, ts, {feature_names()} FROM features",
 )
 
+ADOPT_SINGLE_INSTRUMENT_TABLES = statement(
+    STORED,
+    f"""SELECT s.symbol, s.ts, s.close, s.usd_volume, if(f.ts IS NULL, s.ma_200, f.ma_200) AS ma_200,
+        if(f.ts IS NULL, s.ma_slope_200, f.ma_slope_200) AS ma_slope_200, f.vwap_200, f.ts IS NOT NULL AS refreshed
+    FROM stored s LEFT JOIN ({REFRESH_INCREMENTAL}) f ON s.symbol = f.symbol AND s.ts = f.ts""",
+)
+
+QUARANTINE_PRICE_SPIKES = statement(
+    STORED,
+    f"""recent AS (
+        SELECT *, list_sort(list(close) FILTER (close > 0) OVER (
+            {BY_TIME} RANGE BETWEEN INTERVAL 20 MINUTE PRECEDING AND CURRENT ROW)) AS closes
+        FROM stored)""",
+    """judged AS (
+        SELECT symbol, ts, close, (closes[(len(closes) + 1) // 2] + closes[len(closes) // 2 + 1]) / 2 AS median_close,
+            coalesce(greatest(abs(open - median_close), abs(high - median_close), abs(low - median_close),
+                abs(close - median_close)) > 0.25 * median_close, false) AS spike
+        FROM recent)""",
+    f"""SELECT *, avg(close) {latest(200)} AS ma_200 FROM judged WHERE NOT spike
+    UNION ALL SELECT *, NULL FROM judged WHERE spike""",
+)
+
 LATE_CORRECTIONS_REFRESH = statement(
     _FEED_AND_STORED,
     MERGED,

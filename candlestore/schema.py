@@ -28,6 +28,14 @@ BAR_FEATURES = ("moving_average", "slope", "vwap_slope")
 AVERAGES = ("ma", "vwap")
 MEASURES = ("", "_slope", "_slope_of_slope", "_slope_norm", "_slope_of_slope_norm")
 
+# How a table of a single instrument, which has no symbol column, spells the columns that differ.
+SINGLE_SYMBOL_NAMES = {
+    "ts": "timestamp",
+    "eth_volume": "ETH_volume",
+    "usd_volume": "USD_volume",
+    "vwap_slope": "VWAP_slope",
+}
+
 # Spark hands Arrow kernels times in the session's zone, but takes them back only in UTC.
 ARROW_TIME = pa.timestamp("us", "UTC")
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import sqlite3
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from candlestore.operators.features import add_features
 from candlestore.operators.frames import BROADCAST_ROWS_SETTING, derive
@@ -96,11 +98,29 @@ def test_an_upsert_rewrites_only_its_partitions_and_old_readers_go_on(spark, tab
     before = table.read()
     with scoped_settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
         table.upsert_rows(derive(ramp(spark, 1_500, 1_501), close="0D"))
-    assert len(set(before.inputFiles()) - set(table.read().inputFiles())) == len(table.obsolete_folders()) == 1
+    assert len(set(before.inputFiles()) - set(table.read().inputFiles())) == len(table.obsolete_files()) == 1
     assert (before.where("close = 0").count(), table.read().where("close = 0").count()) == (0, 1)
     assert table.read().count() == 3 * 1_440
 
 
+def test_replacing_one_row_rewrites_one_file_of_its_partition(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), layout=Layout(file_rows=100))
+    table.replace(derive(ramp(spark, 0, 1_000), symbol="string(close % 20)"))
+    before = set(table.files())
+    table.upsert_rows(ramp(spark, 6, 7, "7.0"))
+    assert len(before) == 10 and len(before - set(table.files())) == 1
+    assert (table.read_files(set(table.files()) - before).count(), table.read().count()) == (100, 1_000)
+
+
+def test_the_latest_version_is_found_by_few_probes_and_no_listing(spark, tmp_path, monkeypatch):
+    for number in range(1, 1_001):
+        (tmp_path / f"{number:012d}.json").write_text(str(number))
+    storage, probes = Storage(spark), []
+    monkeypatch.setattr(storage, "exists", lambda path: probes.append(path) or Path(path).exists())
+    monkeypatch.delattr(Storage, "_matches")
+    assert VersionLog(storage, str(tmp_path)).latest() == (1_000, 1_000) and len(probes) <= 20
+
+
 def test_new_rows_and_changes_to_them_leave_older_files_of_their_partition_alone(spark, table):
     history = set(table.replace(ramp(spark, 0, 100)).inputFiles())
     table.upsert_rows(ramp(spark, 100, 110))
@@ -125,7 +145,7 @@ def test_a_batch_applies_once_per_writer(spark, table):
 
 @pytest.mark.parametrize("write", [ParquetTable.append, ParquetTable.upsert_rows, ParquetTable.upsert_columns])
 def test_many_small_writes_are_compacted(spark, table, monkeypatch, write):
-    monkeypatch.setattr(parquet_table, "MAX_FOLDERS_PER_PARTITION", 3)
+    monkeypatch.setattr(parquet_table, "MAX_WRITES_PER_PARTITION", 3)
     for minute in range(6):
         write(table, ramp(spark, minute, minute + 1))
     assert len(table.read().inputFiles()) <= 3
@@ -172,6 +192,20 @@ def test_a_database_table_is_read_in_slices_and_can_be_refreshed(spark, sql_tabl
     assert_same_rows(sql_table.read(), add_features(bars))
 
 
+def test_a_full_day_is_read_in_several_slices_through_a_time_index(spark, sql_table, monkeypatch):
+    monkeypatch.setattr(jdbc, "ROWS_PER_READ", 10)
+    sql_table.upsert_rows(ramp(spark, 0, 24, step_seconds=3_600))
+    assert rows_of(sql_table.read().groupBy(F.spark_partition_id()).count(), "count") == [(8,)] * 3
+    indexes = f"""SELECT 1 FROM SYS.SYSCONGLOMERATES JOIN SYS.SYSTABLES USING (TABLEID)
+        WHERE TABLENAME = '{sql_table.table}' AND CONGLOMERATENAME LIKE 'by_time%'"""
+    assert sql_table._query(indexes)
+
+
+def test_a_symbol_too_long_for_a_database_is_refused_before_staging(spark, sql_table):
+    with pytest.raises(ValueError, match="cannot hold"):
+        sql_table.upsert_rows(ramp(spark, 0, 1, "😀" * 128))
+
+
 @pytest.mark.parametrize("name", ["t; DROP TABLE t", 'a"b', "a.b", "", "1st", "t\n"])
 def test_unsafe_table_names_are_rejected(spark, database, name):
     with pytest.raises(ValueError, match="unsafe"):
