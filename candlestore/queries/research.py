@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlestore.queries.staging import candle_feed, stored_bars
-from candlestore.research import as_known, backtest, exponential, learned_rules, models, neighbours, regimes, signals
+from candlestore.research import (
+    as_known,
+    backtest,
+    exponential,
+    learned_rules,
+    models,
+    neighbours,
+    portfolio,
+    regimes,
+    signals,
+)
 from candlestore.workspace import work_folder
 
 
@@ -49,6 +59,11 @@ def backtest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.trades(stored_bars(spark, data_dir))
 
 
+def backtest_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly results of one portfolio that rotates into the ten symbols with the steepest rising trend."""
+    return portfolio.rotation(stored_bars(spark, data_dir))
+
+
 def backtest_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of averages compared under several costs and delays."""
     return backtest.rule_sweep(stored_bars(spark, data_dir))

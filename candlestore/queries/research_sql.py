@@ -138,3 +138,29 @@ REGIME_REPORT = statement(
     """SELECT symbol, trend, volatility, count(*) AS bars, sum(net_return) AS net_return, avg(position) AS exposure
     FROM returns JOIN known USING (symbol, ts) WHERE i >= 2 GROUP BY ALL""",
 )
+
+BACKTEST_PORTFOLIO = statement(
+    TRENDS,
+    """lasts AS (
+        SELECT symbol, date_trunc('hour', ts) AS hour_start, close, round(norm_200, 10) AS score FROM trends
+        QUALIFY ts = max(ts) OVER (PARTITION BY symbol, hour_start))""",
+    """picks AS (
+        SELECT *, coalesce(score > 0, false)
+            AND row_number() OVER (PARTITION BY hour_start ORDER BY score DESC NULLS LAST, symbol) <= 10 AS picked
+        FROM lasts)""",
+    """grid AS (
+        SELECT symbol, hour_start, last_value(close IGNORE NULLS) OVER w AS price,
+            coalesce(lag(picked, 2) OVER w, false)::INT AS held
+        FROM (FROM (SELECT DISTINCT symbol FROM lasts), (SELECT DISTINCT hour_start FROM lasts))
+            LEFT JOIN picks USING (symbol, hour_start)
+        WINDOW w AS (PARTITION BY symbol ORDER BY hour_start))""",
+    """steps AS (
+        SELECT *, held - lag(held, 1, 0) OVER w AS move, if(held = 1, price / lag(price) OVER w - 1, 0) AS gain
+        FROM grid WINDOW w AS (PARTITION BY symbol ORDER BY hour_start))""",
+    """hours AS (
+        SELECT hour_start, count_if(move > 0)::BIGINT AS trades, sum(held) / 10 AS exposure,
+            sum(abs(move)) / 10 AS turnover, sum(gain) / 10 - 0.001 * turnover AS net_return
+        FROM steps GROUP BY 1)""",
+    "curve AS (SELECT *, sum(net_return) OVER (ORDER BY hour_start) AS equity FROM hours)",
+    "SELECT *, greatest(max(equity) OVER (ORDER BY hour_start), 0) - equity AS drawdown FROM curve",
+)
