@@ -70,7 +70,7 @@ class ChatTemplate:
         def under_mask(wide: Column) -> Column:
             def text(span: Column) -> Column:
                 part = F.substring(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
-                return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), part), "UTF-32")
+                return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), part), "UTF-32")
 
             return F.array_join(F.transform(loss_spans, text), "")
 

@@ -20,7 +20,7 @@ ODD_TEXTS = [
     " \t\n ",
     "x",
     "It's they'll  we've\n\n\n  don't,stop. a.b,c\r\n",
-    "naïve ΟΔΟΣ İstanbul é ́x 中文没有空格 😀😀   　end \x85 \x1c \x00 ﻿",
+    "naïve ΟΔΟΣ İstanbul e\u0301 \u0301x 中文没有空格 😀😀\u00a0\u2003 \u3000end \x85 \x1c \x00 \ufeff",
     "<|endoftext|> and <|startoftext|> 12345678901234567890",
 ]
 

@@ -71,7 +71,7 @@ def test_rows_by_turn_with_nulls_ties_and_repeats(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "<|end|>", ("assistant", "tool"))])
 def test_any_text_survives_the_template_and_only_trained_turns_are_masked(spark, template):
     rng = random.Random(0)
-    fragments = [template.start, template.end, "\\", "\\1", "\\0", "2", "\n", "<", "turn>", "😀", "﻿", "ok ", "\0"]
+    fragments = [template.start, template.end, "\\", "\\1", "\\0", "2", "\n", "<", "turn>", "😀", "\ufeff", "ok ", "\0"]
     roles = ["user", "assistant", "assistant", "tool", f"odd\n{template.end}\\3", ""]
 
     def chat(turns):
