@@ -29,7 +29,7 @@ from candlestore.llm.arrays import flat_values, list_array, offsets_of, ranges,
 from candlestore.llm.components import connected_components
 from candlestore.llm.count_rtree import SetLinker
 from candlestore.llm.shingles import shingle_sets
-from candlestore.llm.steps import map_groups, named, save_step, text_of
+from candlestore.llm.steps import map_groups, named, save_last_step, save_step, text_of
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -60,8 +60,18 @@ def near_duplicate_classes(
     ratio = Fraction(threshold).limit_denominator(10_000)
     text = text_of(text_col)
     texts = docs.select(named(id_col).cast("long").alias("doc_id"), F.hash(text).alias("variant"), text.alias("text"))
-    profiles = save_step(_profiles(texts, ratio, shingle_words))
+    return save_last_step(docs.sparkSession, lambda: _classes(texts, ratio, shingle_words, tile_weight))
+
+
+def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The document with the smallest id of each class, and all rows with a null id; a repeated id and text once."""
+    classes = near_duplicate_classes(docs, id_col=id_col, text_col=text_col, **options)
+    others = classes.where("doc_id != component_id").select(F.col("doc_id").alias(id_col))
+    return docs.join(others.hint("merge"), id_col, "left_anti").dropDuplicates([id_col, text_col]).to(docs.schema)
+
 
+def _classes(texts: DataFrame, ratio: Fraction, shingle_words: int, tile_weight: int) -> DataFrame:
+    profiles = save_step(_profiles(texts, ratio, shingle_words))
     linkable = profiles.where("digest IS NOT NULL")
     sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
     sets = save_step(sets.withColumns({"size": F.size("shingles"), "set_id": F.monotonically_increasing_id()}))
@@ -73,13 +83,6 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The document with the smallest id of each class, and all rows with a null id; a repeated id and text once."""
-    classes = near_duplicate_classes(docs, id_col=id_col, text_col=text_col, **options)
-    others = classes.where("doc_id != component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(others.hint("merge"), id_col, "left_anti").dropDuplicates([id_col, text_col]).to(docs.schema)
-
-
 def _least_overlap(sizes, ratio: Fraction):
     return -(-sizes * ratio.numerator // ratio.denominator)
 

@@ -36,7 +36,7 @@ from candlestore.llm.arrays import (
     text_slices,
 )
 from candlestore.llm.deep_shallow import common_prefix, sort_suffixes
-from candlestore.llm.steps import map_groups, named, save_step, text_of, unused_name, with_column_once
+from candlestore.llm.steps import map_groups, named, save_last_step, save_step, text_of, unused_name, with_column_once
 
 WINDOW = 200
 BUCKET_EXCERPTS = 20_000
@@ -93,7 +93,7 @@ def _with_cut(
     excerpts = texts.join(by_anchor.hint("merge"), ["id_hash", "text_hash"], "left").mapInArrow(
         partial(_cut_excerpts, window=window), "id_hash long, text_hash long, start long, anchor long, bytes binary"
     )
-    by_sorting = _windows_without_twins(excerpts, window, bucket_excerpts)
+    by_sorting = save_last_step(docs.sparkSession, lambda: _windows_without_twins(excerpts, window, bucket_excerpts))
     unique = _per_text(by_anchor.withColumn("unique", F.explode("unique")).unionByName(by_sorting))
 
     @F.arrow_udf(_RESULT_TYPE)
@@ -171,7 +171,7 @@ def _windows_without_twins(excerpts: DataFrame, window: int, bucket_excerpts: in
         pending = _split_by_lead(distinct.join(large, "bucket", "left_semi"), window, leads)
     buckets = reduce(DataFrame.unionByName, ready, distinct)
     schema = "id_hash long, text_hash long, unique long"
-    return save_step(map_groups(buckets, ["bucket"], partial(_sort_buckets, window=window), schema))
+    return map_groups(buckets, ["bucket"], partial(_sort_buckets, window=window), schema)
 
 
 def _split_by_lead(excerpts: DataFrame, window: int, leads: int) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestore.llm.arrays import SLICE_BYTES, run_offsets, text_slices
 from candlestore.session import scoped_settings
-from candlestore.workspace import work_folder
+from candlestore.workspace import scratch_scope, work_folder
 
 _STEP_SETTINGS = {
     # Nothing reads a step's shuffles once its result is saved, so they need not fill the disks until the job ends.
@@ -24,11 +24,20 @@ _STEP_OPTIONS = {"compression": "zstd", "parquet.block.size": str(2**24), "parqu
 
 def save_step(df: DataFrame) -> DataFrame:
     """Compute a result once, into the shared folder, where it outlives any executor."""
-    spark = df.sparkSession
-    path = f"{work_folder(spark, 'step')}/rows"
-    with scoped_settings(spark, _STEP_SETTINGS):
-        df.write.options(**_STEP_OPTIONS).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _save(df, work_folder(df.sparkSession, "step"))
+
+
+def save_last_step(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Save the result of a computation, and remove the steps that it saved on the way."""
+    folder = work_folder(spark, "step")
+    with scratch_scope(spark):
+        return _save(compute(), folder)
+
+
+def _save(df: DataFrame, folder: str) -> DataFrame:
+    with scoped_settings(df.sparkSession, _STEP_SETTINGS):
+        df.write.options(**_STEP_OPTIONS).parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def named(name: str) -> Column:
