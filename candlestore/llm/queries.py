@@ -6,7 +6,7 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestore.llm.arrays import flat_values
@@ -19,7 +19,7 @@ from candlestore.llm.packing import pack_documents
 from candlestore.llm.projected_search import nearest_neighbours
 from candlestore.llm.repeated_spans import find_repeated_spans
 from candlestore.llm.secret_scan import find_secrets
-from candlestore.llm.token_files import read_token_files, write_token_files
+from candlestore.llm.token_files import map_token_files, write_token_files
 from candlestore.llm.tokenizing import read_ranks, read_tokenizer, vocabulary_path
 from candlestore.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from candlestore.workspace import work_folder
@@ -92,7 +92,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_digests(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of at most 1,024 tokens; each piece with its ids and their checksum."""
     pieces = pack_documents(docs, read_tokenizer(vocabulary_path(BYTE_TOKENIZER)), end_id=0, max_length=1_024)
-    checksum, offset = _checksum("ids").alias("ids_crc32"), F.lit(0).cast("long").alias("offset")
+    checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
+    offset = F.lit(0).cast("long").alias("offset")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "bucket", "ids")
 
 
@@ -106,9 +107,13 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{work_folder(spark, 'tokens')}/corpus"
     tokenizer = read_tokenizer(vocabulary_path(WORD_TOKENIZER))
     write_token_files(load(spark, data_dir, "documents"), folder, tokenizer, end_id=1)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _checksum("ids").alias("ids_crc32")
-    )
+
+    def digests(documents: pa.RecordBatch) -> pa.RecordBatch:
+        ids = documents["ids"]
+        counted = documents.drop_columns("ids").append_column("n_tokens", ids.value_lengths().cast(pa.int64()))
+        return counted.append_column("ids_crc32", _checksums(ids))
+
+    return map_token_files(spark, folder, digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,13 +154,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(load(spark, data_dir, "embeddings"), DUPLICATE_COSINE, label_col="label")
 
 
-def _checksum(ids_col: str) -> Column:
-    """CRC-32 of a list of ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def crc32(lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(lists)
-        ids = ids.astype("<i4", copy=False)
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets.tolist())], pa.int64())
-
-    return crc32(ids_col)
+def _checksums(lists: pa.Array) -> pa.Array:
+    """CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
+    ids, offsets = flat_values(lists)
+    ids = ids.astype("<i4", copy=False)
+    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets.tolist())], pa.int64())

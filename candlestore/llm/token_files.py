@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +32,7 @@ from candlestore.llm.arrays import bounded_slices, flat_values, list_array, text
 from candlestore.llm.elias_fano import EliasFano
 from candlestore.llm.steps import named, text_of
 from candlestore.llm.tokenizing import ENCODED_BYTES, encoder
-from candlestore.storage import Storage, literal_glob
+from candlestore.storage import Storage
 
 SHARD_TOKENS = 2**23
 _MAGIC = b"TOKENEF1"
@@ -40,7 +40,6 @@ _HEADER = "<8sQQQQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _FIRST_ID = "<q"
 _FIRST_ID_BYTES = struct.calcsize(_FIRST_ID)
-_SCHEMA = "doc_id long, start long, ids array<int>"
 _TOKENS_PER_BATCH = 2**20
 
 
@@ -106,25 +105,26 @@ def write_token_files(
     if storage.exists(folder):
         raise FileExistsError(folder)
     address = storage.arrow_address(folder)
-    id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
+    id_type = pa.list_(pa.uint16() if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else pa.uint32())
     encode = encoder(spark, tokenizer, end_id)
 
     def encoded(batches):
         for batch in batches:
             for rows in text_slices(batch["text"], ENCODED_BYTES):
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": encode(batch["text"][rows])})
+                ids = encode(batch["text"][rows]).cast(id_type)
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
 
     def write_part(batches):
         filesystem, path = FileSystem.from_uri(address)
         part, shards, tokens = TaskContext.get().partitionId(), 0, 0
         for documents in _shard_batches(encoded(batches), shard_tokens):
-            shard = _make_shard(documents, tokens, id_type)
+            shard = _make_shard(documents, tokens)
             filesystem.create_dir(path)
             draft = f"{path}/_{uuid.uuid4().hex}.draft"
             with filesystem.open_output_stream(draft, compression=None) as stream:
                 for section in shard.sections():
                     stream.write(section)
-            filesystem.move(draft, f"{path}/{part:07d}-{shards:06d}.tokens")
+            filesystem.move(draft, f"{path}/{_shard_name(part, shards)}")
             shards, tokens = shards + 1, tokens + len(shard.ids)
         if shards:
             yield pa.record_batch({"part": [part], "shards": [shards], "tokens": [tokens]})
@@ -134,9 +134,9 @@ def write_token_files(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     one_row_per_task = ordered.mapInArrow(write_part, "part long, shards long, tokens long").collect()
 
-    parts, total = {}, 0
+    parts, total = [], 0
     for part, shards, tokens in sorted(one_row_per_task):
-        parts[f"{part:07d}"] = {"shards": shards, "start": total}
+        parts.append({"part": part, "shards": shards, "start": total})
         total += tokens
     storage.publish_text(f"{folder}/manifest.json", json.dumps({"tokens": total, "end_id": end_id, "parts": parts}))
     return total
@@ -144,20 +144,29 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per written document: doc_id, start (the number of ids before it in the whole array) and ids."""
-    parts = json.loads(Storage(spark).read_text(f"{folder}/manifest.json"))["parts"]
-    if not parts:
-        return spark.createDataFrame([], _SCHEMA)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tokens").load(literal_glob(folder))
-    if files.count() != sum(part["shards"] for part in parts.values()):
-        raise ValueError(f"the shards in {folder} are not those of its manifest")
-
-    def decode(batches):
-        for batch in batches:
-            for part, content in zip(batch["part"].to_pylist(), batch["content"]):
-                yield from _documents_of(Shard.parse(content.as_buffer()), parts[part]["start"])
+    return map_token_files(spark, folder, lambda documents: documents, "doc_id long, start long, ids array<int>")
+
+
+def map_token_files(
+    spark: SparkSession, folder: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply a function to batches of those rows where the files are read, which spares copying all ids to Spark."""
+    storage = Storage(spark)
+    address, parts = storage.arrow_address(folder), json.loads(storage.read_text(f"{folder}/manifest.json"))["parts"]
+
+    def read(batches):
+        filesystem, path = FileSystem.from_uri(address)
+        for part in (parts[index] for batch in batches for index in batch["id"].to_pylist()):
+            for number in range(part["shards"]):
+                with filesystem.open_input_file(f"{path}/{_shard_name(part['part'], number)}") as file:
+                    shard = Shard.parse(file.read_buffer())
+                yield from map(function, _documents_of(shard, part["start"]))
+
+    return spark.range(0, len(parts), numPartitions=max(len(parts), 1)).mapInArrow(read, schema)
+
 
-    part = "substring_index(substring_index(path, '/', -1), '-', 1) AS part"
-    return files.selectExpr(part, "content").mapInArrow(decode, _SCHEMA)
+def _shard_name(part: int, number: int) -> str:
+    return f"{part:07d}-{number:06d}.tokens"
 
 
 def _shard_batches(batches: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
@@ -172,12 +181,13 @@ def _shard_batches(batches: Iterable[pa.RecordBatch], shard_tokens: int) -> Iter
         yield pending
 
 
-def _make_shard(documents: pa.Table, offset_in_part: int, id_type: str) -> Shard:
+def _make_shard(documents: pa.Table, offset_in_part: int) -> Shard:
     ids, offsets = flat_values(documents["ids"].combine_chunks())
     doc_ids = documents["doc_id"].drop_null().to_numpy()
     first = int(doc_ids[0]) if len(doc_ids) else 0
     distances = EliasFano.encode((doc_ids - first).view(np.uint64))
-    return Shard(offset_in_part, ids.astype(id_type), EliasFano.encode(offsets), first, distances)
+    little_endian = ids.astype(f"<u{ids.itemsize}", copy=False)
+    return Shard(offset_in_part, little_endian, EliasFano.encode(offsets), first, distances)
 
 
 def _documents_of(shard: Shard, part_start: int) -> Iterator[pa.RecordBatch]:
