@@ -4,29 +4,31 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterable
-from itertools import batched, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from candlestore.llm.arrays import binary_array, flat_bytes, list_array
+from candlestore.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
 from candlestore.llm.steps import text_udf
 
 # The pre-token pattern that byte-level rank files of the GPT-2 family were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Most words, and the longest word, whose ids a Python worker remembers: under 100 MB.
-REMEMBERED_WORDS = 500_000
+# Most words, and the longest word, whose ids a Python worker remembers: about 150 MB.
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 32
 # Text that is encoded at once. The more there is, the more of its words are repeats.
 ENCODED_BYTES = 2**22
 _WORDS_PER_CALL = 256
 # A tokenizer that encodes this differently when it is cut into words is given whole texts.
-_PROBE = "It's  one of the\n\n tests,\tnaïve   ΟΔΟΣ 12 345.\nNew York ... 中文 x \n"
+_PROBE = "It's  one of the\n\n tests,\tnai\u0308ve \u00a0 ΟΔΟΣ 12 345.\nNew York ... 中文 x \n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -81,40 +83,74 @@ def encoder(spark: SparkSession, tokenizer: Tokenizer, end_id: int) -> Callable[
     Words repeat far more often than texts, so each worker encodes a word once and remembers it. That is exact
     for tokenizers whose tokens never reach past the end of a word; others get whole texts.
     """
-    probe = pa.array([_PROBE])
+    probe, sizes = pa.array([_PROBE]), token_sizes(tokenizer)
     by_word = encode_batch(probe, tokenizer, {}, True, end_id) == encode_batch(probe, tokenizer, {}, False, end_id)
     # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
-    return lambda texts: encode_batch(texts, *shared.value, by_word, end_id)
+    shared = spark.sparkContext.broadcast((tokenizer, {}, by_word, end_id, sizes))
+    return lambda texts: encode_batch(texts, *shared.value)
 
 
-def encode_batch(texts: pa.Array, tokenizer: Tokenizer, memory: dict, by_word: bool, end_id: int) -> pa.Array:
-    # Pickling drops this setting.
-    tokenizer.encode_special_tokens = True
+def token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer is byte-level and changes no text; else None."""
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    if not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return sizes if set(ByteLevel.alphabet()) <= vocabulary.keys() else None
 
-    def encode(words: list[str]):
-        for some in batched(words, _WORDS_PER_CALL if by_word else 1):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from (ids[start:end] for start, end in pairwise(bounds.tolist()))
 
+def encode_batch(
+    texts: pa.Array, tokenizer: Tokenizer, memory: dict, by_word: bool, end_id: int, sizes: np.ndarray | None = None
+) -> pa.Array:
+    # Pickling drops this setting.
+    tokenizer.encode_special_tokens = True
     data, offsets = flat_bytes(texts)
     is_cut = _word_starts(data) if by_word else np.zeros(len(data) + 1, dtype=bool)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
+    if by_word and sizes is not None:
+        encode = partial(_encode_joined, tokenizer=tokenizer, sizes=sizes)
+    else:
+        encode = partial(_encode_apart, tokenizer=tokenizer, per_call=_WORDS_PER_CALL if by_word else 1)
     ids, word_offsets = recall_ids(binary_array(data, cuts), memory, encode)
     bounds = word_offsets[np.searchsorted(cuts, offsets)]
     return list_array(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
 
+def _encode_apart(words: list[str], tokenizer: Tokenizer, per_call: int) -> Iterator[bytes]:
+    for some in batched(words, per_call):
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        yield from _packed(np.array(encoding.ids), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)))
+
+
+def _encode_joined(words: list[str], tokenizer: Tokenizer, sizes: np.ndarray) -> list[bytes]:
+    """At half the cost: encode runs of words that stay apart when joined, and part their ids by counting bytes."""
+    data, offsets = flat_bytes(pa.array(words, pa.string()))
+    continues = _word_starts(data)[offsets]
+    continues[::_WORDS_PER_CALL] = False
+    runs = binary_array(data, offsets[~continues]).cast(pa.string()).to_pylist()
+    encodings = (tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+    return _packed(ids, np.searchsorted(offsets_of(sizes[ids]), offsets))
+
+
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    content = ids.astype(np.int32).tobytes()
+    return [content[start:end] for start, end in pairwise((4 * bounds).tolist())]
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks blanks after a visible ASCII character, spaces before anything visible, and stops after a letter."""
+    """Marks blanks after a visible character, spaces before one, and full stops and commas after a small letter."""
     before, here, after = data[:-2], data[1:-1], data[2:]
-    # The UTF-8 form of all other white space starts with C2, E1, E2 or E3.
+    # In UTF-8, C3 starts the letters from ß to ÿ and the sign ÷. All other white space starts with C2, E1, E2 or E3.
+    latin_before = (np.roll(before, 1) == 0xC3) & (before >= 0x9F) & (before <= 0xBF) & (before != 0xB7)
+    letter_before = latin_before | ((before >= ord("a")) & (before <= ord("z")))
+    visible_before = latin_before | ((before > 0x20) & (before < 0x7F))
     visible_after = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
-    visible_before = (before > 0x20) & (before < 0x7F)
     starts = np.zeros(len(data) + 1, dtype=bool)
     starts[1:-2] = ((here == 0x20) & (visible_before | visible_after)) | ((here == 0x0A) & visible_before)
-    starts[1:-2] |= ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    starts[1:-2] |= ((here == ord(".")) | (here == ord(","))) & letter_before
     return starts

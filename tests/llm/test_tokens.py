@@ -25,8 +25,8 @@ from candlestore.llm.token_files import Shard, read_token_files, write_token_fil
 from tests.llm.support import documents, in_any_order, odd_rows, prose, sample_texts
 
 SPLITTER = regex.compile(tokenizing.SPLIT_PATTERN)
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "'", "'ll", "l", "s", "the", "É", "é", "Σ", "7", ".", ",", "😀"]
-tricky_text = st.lists(st.sampled_from([*FRAGMENTS, "a" * 40, " " * 30]), max_size=60).map("".join)
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "'", "'ll", "l", "s", "the", "e\u0301", *"ÉΣ7.,😀"]
+tricky_text = st.lists(st.sampled_from([*FRAGMENTS, *"ßü÷×", "a" * 40, " " * 30]), max_size=60).map("".join)
 ROWS = [*enumerate(prose(n, 13 * n) for n in range(12)), (50, prose(50, 50_000)), *odd_rows()]
 
 
@@ -38,11 +38,17 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-@settings(deadline=None)
+@pytest.fixture(scope="module")
+def byte_sizes(byte_tokenizer, word_tokenizer):
+    assert tokenizing.token_sizes(word_tokenizer) is None
+    return tokenizing.token_sizes(byte_tokenizer).copy()
+
+
+@settings(deadline=None, max_examples=400)
 @given(texts=st.lists(tricky_text, min_size=1, max_size=4))
-def test_encoding_word_by_word_equals_encoding_whole_texts(byte_tokenizer, word_tokenizer, texts):
-    for tokenizer in (byte_tokenizer, word_tokenizer):
-        encoded = tokenizing.encode_batch(pa.array(texts), tokenizer, {}, by_word=True, end_id=3)
+def test_encoding_word_by_word_equals_encoding_whole_texts(byte_tokenizer, word_tokenizer, byte_sizes, texts):
+    for tokenizer, sizes in ((byte_tokenizer, byte_sizes), (byte_tokenizer, None), (word_tokenizer, None)):
+        encoded = tokenizing.encode_batch(pa.array(texts), tokenizer, {}, by_word=True, end_id=3, sizes=sizes)
         assert encoded.to_pylist() == [ids_of(tokenizer, text, 3) for text in texts]
 
 
