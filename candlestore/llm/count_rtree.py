@@ -7,7 +7,7 @@ of a node's box the same sum bounds the overlap with every set below the node.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -30,10 +30,9 @@ class _Node:
 
 
 class SetLinker:
-    """Finds which of some sets are connected by links. `labels` has, for each set, the first of its component.
+    """Finds the links among some sets, which are ascending arrays of hashes.
 
-    Sets are ascending arrays of hashes. A pair that other links have already connected is not looked at, so a
-    group of near copies costs about one verification per member.
+    `labels` has, for each set, the first of those that `link` has connected it with.
     """
 
     def __init__(self, sets: Sequence[np.ndarray], threshold: Fraction):
@@ -45,9 +44,19 @@ class SetLinker:
         self._points = np.array([np.bincount(tokens & (groups - 1), minlength=groups) for tokens in sets], np.int32)
 
     def link(self, probes: np.ndarray, indexed: np.ndarray) -> None:
-        """Connect each probe with all the indexed sets that are similar enough."""
+        """Connect each probe with all the indexed sets that are similar enough.
+
+        A pair that other links have already connected is not looked at, so a group of near copies costs about one
+        verification per member.
+        """
+        for pair in self.links(probes, indexed):
+            low, high = sorted(self.labels[list(pair)])
+            self.labels[self.labels == high] = low
+
+    def links(self, probes: np.ndarray, indexed: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each pair of a probe and an indexed set that is similar enough and not yet connected."""
         if len(probes) and len(indexed):
-            self._search(self._pack(indexed), probes)
+            yield from self._search(self._pack(indexed), probes)
 
     def _pack(self, members: np.ndarray) -> _Node:
         """Bulk-load from the top, cutting each box into slabs along its widest side."""
@@ -60,7 +69,7 @@ class SetLinker:
         children = [self._pack(ordered[start : start + width]) for start in range(0, len(members), width)]
         return _Node(members, lower, upper, self._sizes[members].min(), children)
 
-    def _search(self, node: _Node, probes: np.ndarray) -> None:
+    def _search(self, node: _Node, probes: np.ndarray) -> Iterator[tuple[int, int]]:
         labels = self.labels[node.members]
         if (labels == labels[0]).all():
             probes = probes[self.labels[probes] != labels[0]]
@@ -69,9 +78,9 @@ class SetLinker:
         if not len(probes):
             return
         for child in node.children:
-            self._search(child, probes)
+            yield from self._search(child, probes)
         if not node.children:
-            self._verify(node.members[0], probes)
+            yield from self._verify(node.members[0], probes)
 
     def _may_link(self, node: _Node, probes: np.ndarray) -> np.ndarray:
         points = self._points[probes]
@@ -79,16 +88,15 @@ class SetLinker:
         union = np.maximum(np.maximum(points, node.lower).sum(axis=1), self._sizes[probes] + node.smallest - overlap)
         return self._similar(overlap, union)
 
-    def _verify(self, member: int, probes: np.ndarray) -> None:
+    def _verify(self, member: int, probes: np.ndarray) -> Iterator[tuple[int, int]]:
         tokens = self._sets[member]
         for probe in probes.tolist():
-            low, high = sorted((self.labels[probe], self.labels[member]))
-            if low != high:
+            if self.labels[probe] != self.labels[member]:
                 self.verified += 1
                 other = self._sets[probe]
                 overlap = np.count_nonzero(tokens.take(np.searchsorted(tokens, other), mode="clip") == other)
                 if self._similar(overlap, len(tokens) + len(other) - overlap):
-                    self.labels[self.labels == high] = low
+                    yield probe, member
 
     def _similar(self, overlap, union):
         return overlap * self._threshold.denominator >= union * self._threshold.numerator

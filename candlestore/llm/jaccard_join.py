@@ -29,13 +29,15 @@ from candlestore.llm.arrays import flat_values, list_array, offsets_of, ranges,
 from candlestore.llm.components import connected_components
 from candlestore.llm.count_rtree import SetLinker
 from candlestore.llm.shingles import shingle_sets
-from candlestore.llm.steps import map_groups, named, save_last_step, save_step, text_of
+from candlestore.llm.steps import map_groups, named, save_last_step, save_step, text_of, unused_name
+from candlestore.operators.frames import summarize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 # What a tile holds on average. A set weighs its shingles plus the room that its point takes.
 TILE_WEIGHT = 500_000
 _POINT_WEIGHT = 256
+_OWN_TILE = "pmod(xxhash64(set_id), tiles)"
 # Step 1 reads one in this many shingles more than a link needs, so that a few shared lines do not keep a document in.
 _SLACK = 12
 
@@ -47,40 +49,63 @@ def near_duplicate_classes(
     shingle_words: int = SHINGLE_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = False,
     tile_weight: int = TILE_WEIGHT,
 ) -> DataFrame:
     """One row per input row: doc_id, n_shingles, and component_id, the smallest id that links lead to.
 
-    Two documents link if their intersection is at least `threshold` times their union. A text that is null or has
-    no words links with nothing. Rows that share an id are one document with the links of them all. A row with a null
-    id takes no part and has a null component. Other columns are ignored.
+    Two documents link if their intersection is at least `threshold` times their union. `count_links` adds n_links,
+    the other rows that a row links with; unlike the classes, that takes a verification for every link.
+
+    A text that is null or has no words links with nothing. Rows that share an id are one document with the links of
+    them all. A row with a null id takes no part and has a null component. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    text = text_of(text_col)
-    texts = docs.select(named(id_col).cast("long").alias("doc_id"), F.hash(text).alias("variant"), text.alias("text"))
-    return save_last_step(docs.sparkSession, lambda: _classes(texts, ratio, shingle_words, tile_weight))
+    return _saved_classes(docs, id_col, text_col, threshold, shingle_words, count_links, tile_weight).drop("variant")
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    *,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
     """The document with the smallest id of each class, and all rows with a null id; a repeated id and text once."""
-    classes = near_duplicate_classes(docs, id_col=id_col, text_col=text_col, **options)
-    others = classes.where("doc_id != component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(others.hint("merge"), id_col, "left_anti").dropDuplicates([id_col, text_col]).to(docs.schema)
+    classes = _saved_classes(docs, id_col, text_col, threshold, shingle_words, False, TILE_WEIGHT)
+    key = [id_col, unused_name(docs, "variant")]
+    others = classes.where("doc_id != component_id").select("doc_id", "variant").toDF(*key)
+    kept = docs.withColumn(key[1], F.hash(text_of(text_col))).join(others.hint("merge"), key, "left_anti")
+    return kept.dropDuplicates([*key, text_col]).select(*map(named, docs.columns))
+
 
+def _saved_classes(
+    docs: DataFrame, id_col: str, text_col: str, threshold: float, words: int, count_links: bool, tile_weight: int
+) -> DataFrame:
+    """The classes with `variant`, a hash of the text that tells the rows of one id apart."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    ratio, text = Fraction(threshold).limit_denominator(10_000), text_of(text_col)
+    texts = docs.select(named(id_col).cast("long").alias("doc_id"), F.hash(text).alias("variant"), text.alias("text"))
+    return save_last_step(docs.sparkSession, lambda: _classes(texts, ratio, words, count_links, tile_weight))
 
-def _classes(texts: DataFrame, ratio: Fraction, shingle_words: int, tile_weight: int) -> DataFrame:
+
+def _classes(texts: DataFrame, ratio: Fraction, shingle_words: int, count_links: bool, tile_weight: int) -> DataFrame:
     profiles = save_step(_profiles(texts, ratio, shingle_words))
     linkable = profiles.where("digest IS NOT NULL")
-    sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
+    sets = summarize(linkable, ["digest"], doc_id="min(doc_id)", copies="count(*)", shingles="first(shingles)")
     sets = save_step(sets.withColumns({"size": F.size("shingles"), "set_id": F.monotonically_increasing_id()}))
+    cells = _cells(sets, ratio)
+    tiled = cells.join(_tile_counts(cells, tile_weight, "tiles"), "leader")
+
     copies = linkable.selectExpr("digest", "doc_id AS src").join(sets.selectExpr("digest", "doc_id AS dst"), "digest")
-    links = _link_cells(_cells(sets, ratio), sets, ratio, tile_weight)
-    components = connected_components(copies.select("src", "dst").unionByName(links))
-    return profiles.join(components, F.col("doc_id") == F.col("node"), "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"
-    )
+    components = connected_components(copies.drop("digest").unionByName(_link_cells(tiled, sets, ratio, tile_weight)))
+    rows = profiles.join(components, F.col("doc_id") == F.col("node"), "left")
+    columns = ["doc_id", "variant", "n_shingles", "coalesce(component, doc_id) AS component_id"]
+    if count_links:
+        rows = rows.join(save_step(_count_links(tiled, sets, ratio)), "digest", "left")
+        columns.append("coalesce(n_links, 0) AS n_links")
+    return rows.selectExpr(*columns)
 
 
 def _least_overlap(sizes, ratio: Fraction):
@@ -116,7 +141,7 @@ def _profiles(texts: DataFrame, ratio: Fraction, shingle_words: int) -> DataFram
                 digests[row] = xxhash.xxh3_128_digest(hashes[offsets[row] : offsets[row + 1]])
             sets = list_array(hashes[np.repeat(linkable, sizes)], offsets_of(sizes * linkable))
             described = {"n_shingles": sizes, "digest": pa.array(digests, pa.binary()), "shingles": sets}
-            yield pa.record_batch({"doc_id": some["doc_id"], **described})
+            yield pa.record_batch({"doc_id": some["doc_id"], "variant": some["variant"], **described})
 
     own = (
         texts.mapInArrow(sample, "doc_id long, variant int, shingle long")
@@ -127,7 +152,8 @@ def _profiles(texts: DataFrame, ratio: Fraction, shingle_words: int) -> DataFram
         .agg(F.count("*").alias("own"))
     )
     counted = texts.join(save_step(own).hint("merge"), ["doc_id", "variant"], "left").fillna({"own": 0})
-    return counted.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, shingles array<long>")
+    schema = "doc_id long, variant int, n_shingles long, digest binary, shingles array<long>"
+    return counted.mapInArrow(describe, schema)
 
 
 def _cells(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -156,32 +182,30 @@ def _cells(sets: DataFrame, ratio: Fraction) -> DataFrame:
     return save_step(prefixes.join(leaders, "shingle").select("leader", "set_id", "size").distinct())
 
 
-def _link_cells(cells: DataFrame, sets: DataFrame, ratio: Fraction, tile_weight: int) -> DataFrame:
-    """Edges between doc ids that connect exactly what the links within the cells connect."""
+def _tile_counts(members: DataFrame, tile_weight: int, name: str) -> DataFrame:
+    return save_step(summarize(members, ["leader"], **{name: f"ceil(sum(size + {_POINT_WEIGHT}) / {tile_weight})"}))
 
-    def tile_counts(members: DataFrame, name: str) -> DataFrame:
-        count = F.ceil(F.sum(F.col("size") + _POINT_WEIGHT) / tile_weight)
-        return save_step(members.groupBy("leader").agg(count.alias(name)))
+
+def _link_cells(tiled: DataFrame, sets: DataFrame, ratio: Fraction, tile_weight: int) -> DataFrame:
+    """Edges between doc ids that connect exactly what the links within the cells connect."""
 
     def search(members: DataFrame, keys: list[str]) -> DataFrame:
         filled = members.select(*keys, "set_id", "probes", "indexed", "tiles").join(sets.drop("digest"), "set_id")
         schema = "leader long, set_id long, size int, tiles long, src long, dst long, with_leader boolean"
         return map_groups(filled, keys, partial(_link_tiles, ratio=ratio), schema)
 
-    tiled = cells.join(tile_counts(cells, "tiles"), "leader")
-    own_tile = "pmod(xxhash64(set_id), tiles)"
-    tile = f"explode(if(set_id = leader, sequence(0, tiles - 1), array({own_tile}))) AS tile"
+    tile = f"explode(if(set_id = leader, sequence(0, tiles - 1), array({_OWN_TILE}))) AS tile"
     within = save_step(search(tiled.selectExpr("*", tile, "true AS probes", "true AS indexed"), ["leader", "tile"]))
     strays = within.where("tiles > 1 AND NOT with_leader").select("leader", "set_id", "size", "tiles")
     if strays.isEmpty():
         return within.select("src", "dst")
 
-    batches = tile_counts(strays, "batches")
+    batches = _tile_counts(strays, tile_weight, "batches")
     probes = strays.join(batches, "leader").selectExpr(
         "*", "explode(sequence(0, tiles - 1)) AS tile", "pmod(hash(set_id), batches) AS batch", "true AS probes"
     )
     trees = tiled.join(batches, "leader").selectExpr(
-        "*", f"{own_tile} AS tile", "explode(sequence(0, batches - 1)) AS batch", "false AS probes"
+        "*", f"{_OWN_TILE} AS tile", "explode(sequence(0, batches - 1)) AS batch", "false AS probes"
     )
     across = search(probes.unionByName(trees).withColumn("indexed", ~F.col("probes")), ["leader", "tile", "batch"])
     return within.unionByName(across).select("src", "dst")
@@ -189,8 +213,7 @@ def _link_cells(cells: DataFrame, sets: DataFrame, ratio: Fraction, tile_weight:
 
 def _link_tiles(batch: pa.RecordBatch, offsets: np.ndarray, ratio: Fraction):
     """For each member of a tile, an edge to the first member of its component, and whether the leader is in that."""
-    hashes, set_offsets = flat_values(batch["shingles"])
-    sets = [hashes[start:end] for start, end in pairwise(set_offsets.tolist())]
+    sets = _sets_in(batch)
     probes, indexed = (batch[name].to_numpy(zero_copy_only=False) for name in ("probes", "indexed"))
     roots = np.empty(len(batch), np.int64)
     for start, end in pairwise(offsets.tolist()):
@@ -201,3 +224,36 @@ def _link_tiles(batch: pa.RecordBatch, offsets: np.ndarray, ratio: Fraction):
     members = {name: batch[name] for name in ("leader", "set_id", "size", "tiles")}
     edges = {"src": batch["doc_id"], "dst": batch["doc_id"].take(roots)}
     yield pa.record_batch({**members, **edges, "with_leader": with_leader})
+
+
+def _count_links(tiled: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Per digest, the other rows that have its set or one that links with it. Each two tiles of a cell meet once."""
+    members = sets.join(summarize(tiled, ["set_id"], leaders="collect_list(leader)"), "set_id")
+    meetings = (
+        tiled.selectExpr("leader", "set_id", f"{_OWN_TILE} AS tile", "explode(sequence(0, tiles - 1)) AS partner")
+        .selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
+        .join(members, "set_id")
+    )
+    kernel = partial(_count_in_tiles, ratio=ratio)
+    counted = map_groups(meetings, ["leader", "low", "high"], kernel, "digest binary, n_links long")
+    return summarize(counted.union(sets.selectExpr("digest", "copies - 1")), ["digest"], n_links="sum(n_links)")
+
+
+def _count_in_tiles(batch: pa.RecordBatch, offsets: np.ndarray, ratio: Fraction):
+    """A link that several cells hold counts in the first of them."""
+    sets, cells = _sets_in(batch), list(map(set, batch["leaders"].to_pylist()))
+    leaders, tiles, partners, copies = (batch[name].to_numpy() for name in ("leader", "tile", "partner", "copies"))
+    counts = np.zeros(len(batch), np.int64)
+    for start, end in pairwise(offsets.tolist()):
+        linker = SetLinker(sets[start:end], ratio)
+        for tile in np.unique(tiles[start:end]):
+            sides = (np.flatnonzero(side[start:end] == tile) for side in (tiles, partners))
+            for probe, member in linker.links(*sides):
+                if min(cells[start + probe] & cells[start + member]) == leaders[start]:
+                    counts[start + probe] += copies[start + member]
+    yield pa.record_batch({"digest": batch["digest"], "n_links": counts})
+
+
+def _sets_in(batch: pa.RecordBatch) -> list[np.ndarray]:
+    hashes, offsets = flat_values(batch["shingles"])
+    return [hashes[start:end] for start, end in pairwise(offsets.tolist())]

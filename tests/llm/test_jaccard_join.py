@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -24,15 +25,18 @@ def shingles_of(text):
 
 
 def by_all_pairs(rows):
+    """Each row's id, set size, component and number of links."""
     sets = [(doc_id, {hash(shingle) for shingle in shingles_of(text)}) for doc_id, text in rows]
+    linkable = [(row, tokens) for row, (doc_id, tokens) in enumerate(sets) if doc_id is not None and tokens]
     links = [
         (first, second)
-        for (first, one), (second, other) in combinations([row for row in sets if row[0] is not None and row[1]], 2)
+        for (first, one), (second, other) in combinations(linkable, 2)
         if 4 * min(len(one), len(other)) >= 3 * max(len(one), len(other))
         and 7 * len(one & other) >= 3 * (len(one) + len(other))
     ]
-    component = smallest_reachable(links)
-    return in_any_order((doc_id, len(tokens), component.get(doc_id, doc_id)) for doc_id, tokens in sets)
+    component = smallest_reachable((sets[first][0], sets[second][0]) for first, second in links)
+    degree = Counter(row for link in links for row in link)
+    return [(id_, len(tokens), component.get(id_, id_), degree[row]) for row, (id_, tokens) in enumerate(sets)]
 
 
 def edited(text, seed, edits):
@@ -71,8 +75,8 @@ def test_classes_equal_those_of_all_pairs(spark, tile_weight):
     texts += [prose(3, 40)] * 30 + [prose(4, 40_000), edited(prose(4, 40_000), 0, 500), prose(-2, 50), prose(-3, 50)]
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts), *odd_rows()]
-    classes = near_duplicate_classes(documents(spark, rows), tile_weight=tile_weight)
-    assert in_any_order(classes.collect()) == by_all_pairs(rows)
+    classes = near_duplicate_classes(documents(spark, rows), count_links=True, tile_weight=tile_weight)
+    assert in_any_order(classes.collect()) == in_any_order(by_all_pairs(rows))
 
 
 def test_one_document_of_each_class_stays(spark):
@@ -97,5 +101,5 @@ def test_components_by_contraction(spark):
 
 
 def test_the_query_on_sample_documents(spark, sample_dir):
-    wanted = by_all_pairs(sample_texts(sample_dir).items())
+    wanted = in_any_order(row[:3] for row in by_all_pairs(sample_texts(sample_dir).items()))
     assert in_any_order(queries.near_duplicate_documents(spark, sample_dir).collect()) == wanted
