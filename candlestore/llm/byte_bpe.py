@@ -30,7 +30,7 @@ from candlestore.llm.arrays import (
     offsets_of,
     text_slices,
 )
-from candlestore.llm.steps import text_of, unused_name
+from candlestore.llm.steps import named, text_of, unused_name
 from candlestore.llm.tokenizing import SPLIT_PATTERN, recall_ids
 
 CHUNK_CHARS = 32_768
@@ -44,6 +44,7 @@ def encode_texts(
     ranks: Mapping[bytes, int],
     *,
     pattern: str = SPLIT_PATTERN,
+    id_col: str = "doc_id",
     text_col: str = "text",
     ids_col: str = "ids",
     decoded_col: str | None = None,
@@ -75,7 +76,9 @@ def encode_texts(
     text = text_of(text_col)
     digest, scans, result = (unused_name(docs, name) for name in ("digest", "scans", "result"))
     is_long = F.length(text) > chunk_chars + overlap_chars
-    long = docs.where(is_long).withColumn(digest, F.unhex(F.sha2(text, 256)))
+    # With the id in it, the key spreads the copies of one text over many tasks.
+    key = F.concat(F.unhex(F.sha2(text, 256)), F.unhex(F.hex(F.xxhash64(named(id_col)))))
+    long = docs.where(is_long).withColumn(digest, key)
     distinct = long.select(F.col(digest).alias("digest"), text.alias("text")).distinct()
     scanned = _scan_chunks(distinct, splitter, chunk_chars, overlap_chars).toDF(digest, scans)
     short = docs.where(~is_long).withColumn(scans, F.lit(None).cast("array<array<int>>"))
