@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from candlestore.llm.arrays import bounded_slices
 from candlestore.llm.components import connected_components
 from candlestore.llm.neighbour_graph import Descent
-from candlestore.llm.steps import map_groups, named, save_step
+from candlestore.llm.steps import bounded_sample, map_groups, named, save_last_step, save_step
 from candlestore.llm.vectors import as_matrix, unit_rows, usable_vectors
+from candlestore.operators.frames import summarize
 
 # The descent has settled when a step adds no more than this share of links.
 _SETTLED = 0.005
@@ -56,21 +57,38 @@ def embedding_duplicates(
     labelled = rows.where(named(label_col).isNotNull()) if label_col else rows
     label = F.xxhash64(named(label_col) if label_col else F.lit(0))
     content = F.struct("label", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
-    members = save_step(usable_vectors(labelled, id_col, vector_col, label=label).withColumn("content", content))
-    points = members.groupBy("content", "label").agg(
-        F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-    )
-    points = save_step(points)
-    dimensions = points.selectExpr("max(size(vector))").first()[0] or 1
-    descent = Descent(points, dimensions, threshold, neighbours, max_neighbours)
-    audited = _true_degrees(descent, audit_nodes)
 
+    def link_rows() -> DataFrame:
+        members = save_step(usable_vectors(labelled, id_col, vector_col, label=label).withColumn("content", content))
+        points = summarize(members, ["content", "label"], node="min(id)", copies="count(*)", vector="first(vector)")
+        points = save_step(points)
+        dimensions = points.selectExpr("max(size(vector))").first()[0] or 1
+        descent = Descent(points, dimensions, threshold, neighbours, max_neighbours)
+        linked, recall = _descend(descent, _true_degrees(descent, audit_nodes), block_rows, min_recall, max_seedings)
+        nodes = points.join(linked, "node", "left").selectExpr(
+            "content", "copies - 1 + coalesce(linked_rows, 0) AS n_links", "coalesce(component, node) AS component"
+        )
+        results = members.select("content", F.col("id").alias("vec_id")).join(nodes, "content")
+        return (
+            rows.select(named(id_col).cast("long").alias("vec_id"))
+            .join(results, "vec_id", "left")
+            .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, vec_id) AS component_id")
+            .withColumns({"kept": F.expr("vec_id <=> component_id"), "recall": F.lit(recall)})
+        )
+
+    return save_last_step(rows.sparkSession, link_rows)
+
+
+def _descend(
+    descent: Descent, audited: DataFrame, block_rows: int, min_recall: float, max_seedings: int
+) -> tuple[DataFrame, float]:
+    """The counted links of the first settled graph that passes the audit, and its recall."""
     graph, steps = None, count()
     for seed in range(max_seedings):
         graph = descent.merge(graph, descent.seed_proposals(seed), next(steps))
         for step in steps:
             graph = descent.merge(graph, descent.local_join(graph, step - 1), step)
-            links = graph.where((F.col("cosine") >= threshold) & ~F.col("crowded"))
+            links = graph.where((F.col("cosine") >= descent.threshold) & ~F.col("crowded"))
             new, known = links.selectExpr(f"count_if(born = {step})", "count(*)").first()
             if new <= _SETTLED * known:
                 break
@@ -78,20 +96,8 @@ def embedding_duplicates(
         share = "coalesce(avg(coalesce(degree, 0) / true_degree), 1)"
         (recall,) = audited.join(linked, "node", "left").selectExpr(share).first()
         if recall >= min_recall:
-            break
-    else:
-        raise LowRecallError(f"found {recall:.1%} of the audited links; raise neighbours or max_seedings")
-
-    nodes = points.join(linked, "node", "left").selectExpr(
-        "content", "copies - 1 + coalesce(linked_rows, 0) AS n_links", "coalesce(component, node) AS component"
-    )
-    results = members.select("content", F.col("id").alias("vec_id")).join(nodes, "content")
-    return (
-        rows.select(named(id_col).cast("long").alias("vec_id"))
-        .join(results, "vec_id", "left")
-        .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, vec_id) AS component_id")
-        .withColumns({"kept": F.expr("vec_id <=> component_id"), "recall": F.lit(recall)})
-    )
+            return linked, recall
+    raise LowRecallError(f"found {recall:.1%} of the audited links; raise neighbours or max_seedings")
 
 
 def _count_links(graph: DataFrame, descent: Descent, block_rows: int) -> DataFrame:
@@ -140,7 +146,7 @@ def _true_degrees(descent: Descent, audit_nodes: int) -> DataFrame:
     """By brute force, how many nodes each sampled node links with, for those that have any link."""
     points, dimensions, threshold = descent.points, descent.dimensions, descent.threshold
     points = points.select("node", "label", "vector")
-    sample = points.orderBy(F.xxhash64("node")).limit(audit_nodes).toArrow()
+    sample = bounded_sample(points, "node", audit_nodes).toArrow()
     nodes, labels = sample["node"].to_numpy(), sample["label"].to_numpy()
     sampled = unit_rows(as_matrix(sample["vector"], dimensions))
 

@@ -40,6 +40,12 @@ def _save(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """The `rows` rows whose keys have the lowest hashes. A filter first thins what each task offers to the limit."""
+    share = (2 * rows + 100) / max(df.count(), 1)
+    return df.where(F.xxhash64(key) / 2.0**64 <= share - 0.5).orderBy(F.xxhash64(key)).limit(rows)
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
     return F.col("`" + name.replace("`", "``") + "`")

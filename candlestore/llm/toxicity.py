@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlestore.llm.arrays import binary_array, flat_bytes, mix, offsets_of, ranges, run_offsets, text_slices
 from candlestore.llm.logistic import fit_logistic, sigmoid
-from candlestore.llm.steps import named, save_step, text_of, text_udf
+from candlestore.llm.steps import bounded_sample, named, save_step, text_of, text_udf
 
 NGRAM_SIZES = range(3, 11)
 FEATURE_BITS = 40
@@ -68,17 +68,15 @@ def train_toxicity(
     repeated rows count once, and a null text is empty. With no labels, or one class only, the model has no
     features and calls everything clean, unless that class is toxic.
     """
-    chosen = (
+    labelled = (
         labels.select(named(id_col).alias("id"), named(label_col).cast("int").alias("label"))
         .where("id IS NOT NULL AND label IN (0, 1)")
         .groupBy("id")
         .agg(F.max("label").alias("label"))
         .join(docs.select(named(id_col).alias("id")), "id", "left_semi")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_rows)
     )
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
-    examples = save_step(texts.join(F.broadcast(chosen), "id").distinct())
+    examples = save_step(texts.join(F.broadcast(bounded_sample(labelled, "id", max_rows)), "id").distinct())
     sizes = dict(examples.groupBy("label").count().collect())
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not (clean and toxic):

@@ -7,9 +7,11 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from candlestore.llm import queries
 from candlestore.llm.logistic import fit_logistic, sigmoid
+from candlestore.llm.steps import bounded_sample
 from candlestore.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import frame
@@ -49,6 +51,11 @@ def test_features_are_scaled_by_their_log_count_ratio(model):
     assert model.ratios.max() == pytest.approx(np.log((toxic + 0.5) / (toxic + 1)) - np.log(0.5 / (clean + 1)))
 
 
+def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark):
+    samples = [sorted(bounded_sample(spark.range(0, 9_999, numPartitions=n), "id", 20).collect()) for n in (1, 5)]
+    assert samples[0] == samples[1] == sorted(spark.range(9_999).orderBy(F.xxhash64("id")).take(20))
+
+
 def test_without_labels_everything_is_clean(spark):
     model = train_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert [row.predicted for row in score_toxicity(documents(spark, TRAINING[:2]), model).collect()] == [0, 0]
