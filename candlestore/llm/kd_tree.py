@@ -9,8 +9,8 @@ import numpy as np
 from candlestore.llm.arrays import offsets_of, ranges
 from candlestore.llm.vectors import squared_norms
 
-_FIRST_BATCH = 32
-_LARGEST_BATCH = 1_024
+_FIRST_BATCH = 128
+_LARGEST_BATCH = 2_048
 
 
 class KdSplits:
@@ -51,6 +51,7 @@ class KdTree:
         leaves = self._splits.leaves_of(points)
         self._rows = np.argsort(leaves, kind="stable")
         self._points = points[self._rows]
+        self._norms = squared_norms(self._points)
         self._sizes = np.bincount(leaves, minlength=2**self._splits.depth)
         self._starts = offsets_of(self._sizes)
 
@@ -61,18 +62,19 @@ class KdTree:
         """
         bounds = self._splits.leaf_distances(point)
         leaves = np.argsort(bounds)
-        places, distances = np.empty(0, np.int64), np.empty(0)
-        opened, batch = 0, _FIRST_BATCH
+        # An entry of the queue has a distance in single precision above a row number, so that it sorts as one integer.
+        queue, opened, batch = np.empty(0, np.int64), 0, _FIRST_BATCH
         while opened < len(leaves):
-            wave = leaves[opened : 8 * opened + 2]
+            wave = leaves[opened : 32 * opened + 4]
             opened += len(wave)
             new = ranges(self._starts[wave], self._sizes[wave])
-            places = np.concatenate([places, new])
-            distances = np.concatenate([distances, squared_norms(self._points.take(new, axis=0) - point)])
-            order = np.argsort(distances)
-            places, distances = places[order], distances[order]
-            ready = np.searchsorted(distances, bounds[leaves[opened]]) if opened < len(leaves) else len(places)
+            distances = np.abs(self._norms[new] - 2 * (self._points.take(new, axis=0) @ point) + point @ point)
+            queue = np.sort(np.concatenate([queue, _high_bits(distances) | self._rows[new]]))
+            ready = np.searchsorted(queue, _high_bits(bounds[leaves[opened]])) if opened < len(leaves) else len(queue)
             while size := min(ready, batch):
-                yield self._rows[places[:size]], distances[:size]
-                places, distances, ready = places[size:], distances[size:], ready - size
-                batch = min(2 * batch, _LARGEST_BATCH)
+                yield queue[:size] & 0xFFFFFFFF, (queue[:size] >> 32).astype(np.int32).view(np.float32)
+                queue, ready, batch = queue[size:], ready - size, min(4 * batch, _LARGEST_BATCH)
+
+
+def _high_bits(distances: np.ndarray) -> np.ndarray:
+    return distances.astype(np.float32).view(np.int32).astype(np.int64) << 32

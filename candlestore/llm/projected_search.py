@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from candlestore.llm.arrays import list_array
 from candlestore.llm.kd_tree import KdSplits, KdTree
-from candlestore.llm.steps import save_step
+from candlestore.llm.steps import bounded_sample, save_step
 from candlestore.llm.vectors import SQUARED_NORM, as_matrix, squared_norms, unit_rows, usable_vectors
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -104,8 +103,8 @@ def nearest_neighbours(
         # One row per cell, and there are fewer cells than sampled rows.
         grid = F.broadcast(save_step(grid))
         data, visitors = _tiles(placed, grid, "shard", "block"), _tiles(visits, grid, "block", "shard")
-        kernel = partial(_search_shard, projection=projection, k=k)
-        return data.cogroup(visitors).applyInArrow(lambda shard, block: kernel(shard, block), _FOUND)
+        tiles = data.cogroup(visitors)
+        return tiles.applyInArrow(lambda shard, block: _search_shard(shard, block, projection, k), _FOUND)
 
     at_home = save_step(_best(search(queries.withColumn("floor", F.lit(-math.inf)), True), k))
     floors = at_home.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
@@ -132,7 +131,7 @@ def _fit_cells(rows: DataFrame, projection: Projection, cells: float, sample_row
     def project(vectors: pa.Array) -> pa.Array:
         return list_array(projection.of_rows(projection.matrix(vectors)).ravel(), width * np.arange(len(vectors) + 1))
 
-    sample = rows.select("id", project("vector").alias("point")).orderBy(F.xxhash64("id")).limit(sample_rows)
+    sample = bounded_sample(rows, "id", sample_rows).select(project("vector").alias("point"))
     return KdSplits(as_matrix(sample.toArrow()["point"], width), (math.ceil(cells) - 1).bit_length())
 
 
@@ -157,28 +156,41 @@ def _route(queries: np.ndarray, floors: np.ndarray, projection: Projection, cell
     return pa.array([found[found != home] for found, home in zip(near, homes)], pa.list_(pa.int64()))
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, projection: Projection, k: int) -> pa.Table:
+class _Shard:
+    """Some rows with a kd-tree over their projections."""
+
+    def __init__(self, rows: pa.Table, projection: Projection):
+        self._ids, self._vectors = rows["id"].to_numpy(), projection.matrix(rows["vector"])
+        self._projection, self._tree = projection, KdTree(projection.of_rows(self._vectors))
+        self._rough = (self._vectors / projection.longest).astype(np.float32)
+
+    def search(self, query_id: int, query: np.ndarray, floor: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the best rows that score at least `floor`."""
+        ids, scores, norm = self._ids[:0], np.empty(0), math.sqrt(query @ query)
+        direction, scale = (query / norm).astype(np.float32), norm * self._projection.longest
+        for rows, distances in self._tree.nearest_first(self._projection.of_queries(query[None])[0]):
+            if distances[0] > self._projection.reach(floor, norm):
+                break
+            # Single precision, with room for its rounding error, rules out most candidates at a third of the cost.
+            rows = rows[self._rough.take(rows, axis=0) @ direction >= floor / scale - (len(query) + 2) * 2.0**-22]
+            if len(rows := rows[self._ids[rows] != query_id]):
+                # Unlike a matrix product, this rounds equal rows equally wherever they stand.
+                exact = np.einsum("ij,j->i", self._vectors[rows], query)
+                ids, scores = np.append(ids, self._ids[rows[exact >= floor]]), np.append(scores, exact[exact >= floor])
+                best = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[best], scores[best]
+                floor = scores[-1] if len(best) == k else floor
+        return ids, scores
+
+
+def _search_shard(rows: pa.Table, block: pa.Table, projection: Projection, k: int) -> pa.Table:
     """The best rows of one shard for each query of one block."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        ids, vectors = shard["id"].to_numpy(), projection.matrix(shard["vector"])
-        tree, queries = KdTree(projection.of_rows(vectors)), projection.matrix(block["vector"])
-        points = projection.of_queries(queries)
-        for query_id, floor, query, point in zip(block["id"].to_pylist(), block["floor"].to_pylist(), queries, points):
-            best_ids, best_scores, norm = ids[:0], np.empty(0), math.sqrt(query @ query)
-            for candidates, distances in tree.nearest_first(point):
-                if distances[0] > projection.reach(floor, norm):
-                    break
-                # Unlike a matrix product, this rounds equal rows equally wherever they stand.
-                scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
-                good = (scores >= floor) & (ids[candidates] != query_id)
-                if good.any():
-                    best_ids = np.concatenate([best_ids, ids[candidates[good]]])
-                    best_scores = np.concatenate([best_scores, scores[good]])
-                    order = np.lexsort((best_ids, -best_scores))[:k]
-                    best_ids, best_scores = best_ids[order], best_scores[order]
-                    floor = best_scores[-1] if len(order) == k else floor
-            found.append((np.full(len(best_ids), query_id), best_ids, best_scores))
+    if len(rows) and len(block):
+        shard, queries = _Shard(rows, projection), projection.matrix(block["vector"])
+        for query_id, query, floor in zip(block["id"].to_pylist(), queries, block["floor"].to_pylist()):
+            ids, scores = shard.search(query_id, query, floor, k)
+            found.append((np.full(len(ids), query_id), ids, scores))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
