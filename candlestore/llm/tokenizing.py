@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -21,9 +22,10 @@ from candlestore.llm.steps import text_udf
 # The pre-token pattern that byte-level rank files of the GPT-2 family were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Most words, and the longest word, whose ids a Python worker remembers: about 150 MB.
+# Most words, and the longest word, whose ids a Python worker remembers: about 40 MB.
 REMEMBERED_WORDS = 1_000_000
-REMEMBERED_LENGTH = 32
+REMEMBERED_BYTES = 32
+_MEMORY = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
 # Text that is encoded at once. The more there is, the more of its words are repeats.
 ENCODED_BYTES = 2**22
 _WORDS_PER_CALL = 256
@@ -55,20 +57,23 @@ def recall_ids(
     words: pa.Array, memory: dict, encode: Callable[[list[str]], Iterable[bytes]]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of each word, as a ragged array. `encode` packs those of the words that the bounded memory lacks."""
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-    packed = list(map(memory.get, distinct))
-    if len(memory) > REMEMBERED_WORDS:
-        # Frequent words are met early, so the latest arrivals make room.
-        for _ in range(len(memory) // 4):
-            memory.popitem()
-    gaps = [index for index, ids in enumerate(packed) if ids is None]
-    missing = [distinct[index] for index in gaps]
-    for index, word, ids in zip(gaps, missing, encode(missing)):
-        packed[index] = ids
-        if len(word) <= REMEMBERED_LENGTH:
-            memory[word] = ids
-    data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
+    coded, known = words.dictionary_encode(), memory.get("words", _MEMORY.empty_table())
+    distinct = coded.dictionary.cast(pa.string())
+    places = pc.index_in(known["word"], distinct)
+    recalled = known["ids"].filter(places.is_valid())
+    sources = np.full(len(distinct), -1)
+    sources[places.drop_null().to_numpy()] = np.arange(len(recalled))
+
+    missing = distinct.filter(sources < 0)
+    encoded = pa.array(list(encode(missing.to_numpy(zero_copy_only=False).tolist())), pa.large_binary())
+    sources[sources < 0] = len(recalled) + np.arange(len(missing))
+    learned = pa.table([missing, encoded], schema=_MEMORY)
+    learned = learned.filter(pc.less_equal(pc.binary_length(missing), REMEMBERED_BYTES))
+    # Frequent words are met early, so the latest arrivals make room.
+    kept = known if len(known) <= REMEMBERED_WORDS else known[: REMEMBERED_WORDS * 3 // 4]
+    memory["words"] = pa.concat_tables([kept.combine_chunks() if kept["word"].num_chunks > 256 else kept, learned])
+
+    data, offsets = flat_bytes(pa.concat_arrays([*recalled.chunks, encoded]).take(sources[coded.indices.to_numpy()]))
     return data.view(np.int32), offsets // 4
 
 

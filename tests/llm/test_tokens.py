@@ -57,7 +57,7 @@ def test_the_memory_of_words_is_bounded(byte_tokenizer, monkeypatch):
     memory = {}
     for text in (prose(seed, 40) for seed in range(40)):
         encoded = tokenizing.encode_batch(pa.array([text]), byte_tokenizer, memory, by_word=True, end_id=0)
-        assert encoded.to_pylist() == [ids_of(byte_tokenizer, text, 0)] and len(memory) <= 240
+        assert encoded.to_pylist() == [ids_of(byte_tokenizer, text, 0)] and len(memory["words"]) <= 240
 
 
 def test_a_tokenizer_that_sees_across_words_gets_whole_texts(spark, byte_tokenizer):
