@@ -9,11 +9,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, VariantType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from candlestore.llm.steps import named, unused_name, with_column_once
 
@@ -99,14 +100,16 @@ def canonical_turns(records: DataFrame, record_col: str = "record", layouts: Seq
 
     A record is JSON text, a variant or a struct. Only paths that some layout names enter the fingerprint, so extra
     fields change nothing. A struct's null fields count as absent; in JSON a null role or text is an empty one. A
-    record that is null, malformed or of no known layout stays, with a null layout and null turns.
+    record that is null, malformed or of no known layout stays, with a null layout and null turns. Spark takes
+    JSON for malformed if a string in it exceeds 20 million characters; a struct may be as large as 128 MB.
     """
     names = _layout_names(layouts)
     known_paths = sorted({path for layout in layouts for paths in layout.path_sets() for path in paths})
     parsed = unused_name(records, "parsed")
     record = F.col(parsed)
-    paths = F.array_intersect(field_paths(record, max(path.count(".") for path in known_paths) + 1), F.lit(known_paths))
-    rows = with_column_once(records, parsed, _as_variant(records, record_col))
+    kind, depth = records.schema[record_col].dataType, max(path.count(".") for path in known_paths) + 1
+    paths = F.array_intersect(field_paths(record, depth, skip_nulls=isinstance(kind, StructType)), F.lit(known_paths))
+    rows = with_column_once(records, parsed, _as_variant(named(record_col), kind))
     rows = with_column_once(rows, "fingerprint", F.sha2(F.array_join(F.sort_array(paths), "\n"), 256))
     by_fingerprint = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     rows = rows.withColumn("layout", F.try_element_at(by_fingerprint, "fingerprint"))
@@ -131,9 +134,12 @@ def gather_turns(
     return rows.groupBy(named(id_col)).agg(turns.alias("turns"))
 
 
-def field_paths(value: Column, depth: int) -> Column:
+def field_paths(value: Column, depth: int, skip_nulls: bool = False) -> Column:
     """The distinct paths of a variant's fields down to `depth` levels of objects; `[]` stands for a list's elements."""
     fields = F.try_variant_get(value, "$", "map<string, variant>")
+    if skip_nulls:
+        fields = F.map_filter(fields, lambda _, child: ~F.is_variant_null(child))
+    below = partial(field_paths, depth=depth - 1, skip_nulls=skip_nulls)
     nothing = F.array().cast("array<string>")
     if depth == 1:
         return F.coalesce(F.map_keys(fields), nothing)
@@ -141,10 +147,10 @@ def field_paths(value: Column, depth: int) -> Column:
     def paths_from(entry: Column) -> Column:
         name, child = entry["key"], entry["value"]
         items = F.try_variant_get(child, "$", "array<variant>")
-        in_items = F.array_distinct(F.flatten(F.transform(items, lambda item: field_paths(item, depth - 1))))
+        in_items = F.array_distinct(F.flatten(F.transform(items, lambda item: below(item))))
         return F.concat(
             F.array(name),
-            F.transform(field_paths(child, depth - 1), lambda path: F.concat(name, F.lit("."), path)),
+            F.transform(below(child), lambda path: F.concat(name, F.lit("."), path)),
             F.transform(F.coalesce(in_items, nothing), lambda path: F.concat(name, F.lit("[]."), path)),
         )
 
@@ -162,11 +168,10 @@ def _layout_names(layouts: Sequence[Layout]) -> dict[str, str]:
     return names
 
 
-def _as_variant(records: DataFrame, record_col: str) -> Column:
-    record, kind = named(record_col), records.schema[record_col].dataType
-    if isinstance(kind, VariantType):
-        return record
-    return F.try_parse_json(record if isinstance(kind, StringType) else F.to_json(record, {"ignoreNullFields": "true"}))
+def _as_variant(record: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return F.to_variant_object(record)
+    return record if isinstance(kind, VariantType) else F.try_parse_json(record)
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -47,8 +47,9 @@ def test_each_layout_is_recognized_by_its_paths(spark):
 
 def test_a_declared_layout_reaches_into_nested_structs(spark):
     ticket = Layout("ticket", (Turn("user", ("ticket.body.text",)), Turn("assistant", ("reply",))))
-    record = "named_struct('ticket', named_struct('body', named_struct('text', 'q')), 'reply', 'a', 'prompt', NULL)"
-    (row,) = canonical_turns(spark.sql(f"SELECT {record} AS record"), layouts=[*LAYOUTS, ticket]).collect()
+    record = "named_struct('ticket', named_struct('body', named_struct('text', 'q')), 'reply', 'a', 'prompt', nothing)"
+    table = spark.sql("SELECT string(NULL) AS nothing")
+    (row,) = canonical_turns(table.selectExpr(f"{record} AS record"), layouts=[*LAYOUTS, ticket]).collect()
     assert (row.layout, turns_of(row)) == ("ticket", EXCHANGE)
     with pytest.raises(ValueError, match="both match"):
         canonical_turns(spark.sql("SELECT '' AS record"), layouts=[ticket, Layout("twin", ticket.sources)])
