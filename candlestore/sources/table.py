@@ -266,7 +266,14 @@ class ParquetTable:
 
     def _open(self) -> tuple[int, _Snapshot]:
         number, record = self._versions.latest()
-        return number, _Snapshot(**record) if record else _Snapshot(asdict(self._new_layout))
+        snapshot = _Snapshot(**record) if record else _Snapshot(asdict(self._new_layout))
+        if "file_rows" not in snapshot.layout:
+            # An older form of the record, which names folders instead of files.
+            snapshot.layout = asdict(Layout(**snapshot.layout))
+            for label, folders in snapshot.partitions.items():
+                listed = {folder: self._storage.names(f"{self.path}/{folder}", "*.parquet") for folder in folders}
+                snapshot.partitions[label] = [f"{folder}/{name}" for folder in folders for name in listed[folder]]
+        return number, snapshot
 
     def _publish(self, opened: int, snapshot: _Snapshot, batch: Batch | None = None) -> None:
         if batch:

@@ -112,6 +112,16 @@ def test_replacing_one_row_rewrites_one_file_of_its_partition(spark, tmp_path):
     assert (table.read_files(set(table.files()) - before).count(), table.read().count()) == (100, 1_000)
 
 
+def test_a_table_whose_record_names_folders_can_still_be_upserted(spark, table):
+    table.replace(ramp(spark, 0, 10))
+    versions = VersionLog(Storage(spark), f"{table.path}/_versions")
+    number, record = versions.latest()
+    folders = {label: [files[0].rpartition("/")[0]] for label, files in record["partitions"].items()}
+    versions.publish(number + 1, record | {"layout": {"days": 1, "buckets": 2}, "partitions": folders})
+    table.upsert_rows(ramp(spark, 9, 11))
+    assert rows_of(table.read(), "close") == [(close,) for close in range(1, 12)]
+
+
 def test_the_latest_version_is_found_by_few_probes_and_no_listing(spark, tmp_path, monkeypatch):
     for number in range(1, 1_001):
         (tmp_path / f"{number:012d}.json").write_text(str(number))
