@@ -104,7 +104,7 @@ def _with_cut(
 
     key, runs, result = (unused_name(docs, name) for name in ("address", "unique", "cut"))
     unique = unique.select(F.struct("id_hash", "text_hash").alias(key), F.col("unique").alias(runs))
-    joined = docs.join(unique.hint("merge"), address == F.col(key), "left")
+    joined = docs.withColumn(key, address).join(unique.hint("merge"), key, "left")
     return with_column_once(joined, result, cut(text, runs)).drop(key, runs), result
 
 
