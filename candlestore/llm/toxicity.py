@@ -24,7 +24,7 @@ FEATURE_BITS = 40
 THRESHOLD = 0.3
 _SIEVE_SIZE = 2**18
 # Distinct features that a task counts before it passes their counts on.
-_TALLIED_FEATURES = 1_500_000
+_TALLIED_FEATURES = 750_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class ToxicityModel:
             terms = (self.ratios * self.weights)[np.searchsorted(self.features, features)]
             return pa.array(sigmoid(self.intercept + np.bincount(rows, terms, len(texts))))
 
-        return text_udf(kernel, "double", 2**22)(text)
+        return text_udf(kernel, "double", 2**21)(text)
 
 
 def train_toxicity(
