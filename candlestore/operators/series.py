@@ -66,6 +66,10 @@ class Series:
     def block_key(self) -> list[str]:
         return [*self.keys, BLOCK]
 
+    @property
+    def key_hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys) or '0'})"
+
     def then_by(self, *order: str) -> Series:
         """The same series with further expressions to break ties."""
         return replace(self, order=(*self.order, *order))
@@ -110,6 +114,16 @@ def blocked_by_size(df: DataFrame, keys: Iterable[str], order: Iterable[str]) ->
     return materialize(derive(ranged, **{BLOCK: f"monotonically_increasing_id() div {BLOCK_STEPS}"})), series
 
 
+def split_dense_blocks(df: DataFrame, series: Series) -> DataFrame:
+    """Cut a series' own blocks further, to at most `BLOCK_STEPS` rows each however densely the rows lie.
+
+    The new numbers still run by time and then by key hash, so the clustered form of the series stays valid.
+    """
+    placed = derive(df, _stretch=series.block, **{KEY_HASH: series.key_hash})
+    rows, _ = blocked_by_size(placed, ["_stretch", KEY_HASH, *series.keys], series.order)
+    return rows.drop("_stretch", KEY_HASH)
+
+
 def _newest(df: DataFrame, partition: Iterable[str], series: Series, rows: int) -> DataFrame:
     """The last rows of each partition. Spark applies this limit before the shuffle as well."""
     backwards = over(partition, [f"{column} DESC" for column in series.order])
@@ -154,8 +168,7 @@ def gather_blocks(df: DataFrame, series: Series) -> DataFrame:
     """
     if not series.clustered:
         return df
-    placed = derive(df, **{KEY_HASH: f"xxhash64({', '.join(series.keys) or '0'})"})
-    return placed.repartitionByRange(BLOCK, KEY_HASH)
+    return derive(df, **{KEY_HASH: series.key_hash}).repartitionByRange(BLOCK, KEY_HASH)
 
 
 def own_rows(df: DataFrame) -> DataFrame:

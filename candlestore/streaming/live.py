@@ -2,7 +2,8 @@
 
 The feed must come in the order of `arrival_id`. A candle is accepted if it is usable, not dated
 after its own arrival, and newer than all accepted before it. The rolling history lives in a table
-rather than in per-key state, so that a burst of one symbol is still spread over many tasks.
+rather than in per-key state, and in blocks of bounded size, so that a burst of one symbol is spread
+over many tasks even if its candles are microseconds apart.
 """
 
 from __future__ import annotations
@@ -17,19 +18,30 @@ from candlestore.operators.cleaning import keep_first, usable_candles
 from candlestore.operators.features import add_period_features, history_rows
 from candlestore.operators.frames import derive, stack
 from candlestore.operators.rolling import rolling_means
-from candlestore.operators.series import RAW_CANDLES, join_per_series, last_rows, max_before, own_rows, with_context
+from candlestore.operators.series import (
+    BLOCK,
+    MINUTE_BARS,
+    blocked,
+    join_per_series,
+    last_rows,
+    max_before,
+    own_rows,
+    split_dense_blocks,
+    with_context,
+)
 from candlestore.schema import BAR_KEY, PERIODS, period_features
 from candlestore.sources.table import Batch
 from candlestore.streaming.job import StreamJob
 
-_OUTPUT_SERIES = RAW_CANDLES.for_storing()
+_OUTPUT_SERIES = MINUTE_BARS.for_storing()
 
 
 def accept_in_order(candles: DataFrame) -> DataFrame:
-    """The candles that arrived before every other version of their time and before every later time."""
-    firsts = keep_first(candles, BAR_KEY, ["arrival_id"])
-    rivalled = max_before(firsts, RAW_CANDLES.newest_first(), rival="-arrival_id")
-    return rivalled.where("coalesce(arrival_id <= -rival, true)").select(*candles.columns)
+    """The candles that arrived before every other version of their time and before every later time, in blocks."""
+    firsts = split_dense_blocks(keep_first(candles, BAR_KEY, ["arrival_id"]), MINUTE_BARS)
+    turned = {BLOCK: f"-{BLOCK}"}
+    rivalled = max_before(derive(firsts, **turned), MINUTE_BARS.newest_first(), rival="-arrival_id")
+    return derive(rivalled.where("coalesce(arrival_id <= -rival, true)"), **turned).select(*firsts.columns)
 
 
 class _LiveJob(StreamJob):
@@ -46,8 +58,10 @@ class _LiveJob(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         candles = derive(rows, is_new="true")
         if self._recent.exists():
-            active = join_per_series(self._recent.read(), rows.select("symbol").distinct(), RAW_CANDLES, "left_semi")
-            history = last_rows(active, RAW_CANDLES, self._history_rows).drop("from_end")
+            # History that was saved without block numbers reads them as null.
+            recent = blocked(self._recent.read(), MINUTE_BARS).fillna({BLOCK: 0})
+            active = join_per_series(recent, rows.select("symbol").distinct(), MINUTE_BARS, "left_semi")
+            history = last_rows(active, MINUTE_BARS, self._history_rows).drop("from_end", BLOCK)
             # An id below all others keeps a redelivered copy from passing as new.
             candles = stack(candles, derive(history, is_new="false", arrival_id=f"{-(2**63 - 1)}L"))
         accepted = self._recent.replace_symbols(accept_in_order(candles), batch)
@@ -67,7 +81,8 @@ class RollingFeatures(_LiveJob):
         self._periods = periods
 
     def emit(self, accepted: DataFrame) -> DataFrame:
-        return add_period_features(accepted, self._periods, _OUTPUT_SERIES).where("is_new").drop("is_new", "usd_volume")
+        features = add_period_features(accepted, self._periods, _OUTPUT_SERIES)
+        return features.where("is_new").drop("is_new", "usd_volume", BLOCK)
 
 
 class CrossoverAlerts(_LiveJob):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from candlestore.operators import series
 from candlestore.queries import streams, streams_sql
 from candlestore.sources.dataset import SCHEMAS
 from candlestore.storage import VersionLog
@@ -71,6 +72,18 @@ def test_live_features_ignore_repeats_revisions_and_late_candles_of_earlier_batc
     assert rows_of(job.output.read(), "arrival_id", "ma_2") == [(1, 2), (2, 3), (6, 6)]
 
 
+def test_a_burst_within_one_minute_is_cut_into_bounded_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(series, "BLOCK_STEPS", 7)
+    job = RollingFeatures(spark, str(tmp_path), periods=[10])
+    burst = [arrival(2 * number, 1, number / 600, close=number) for number in range(120)]
+    deliver(job, *burst[:60], arrival(101, 1, 0.5 / 600, close=999))
+    deliver(job, *burst[50:])
+    expected = [(2 * number, (max(number - 9, 0) + number) / 2) for number in range(120)]
+    assert rows_of(job.output.read(), "arrival_id", "ma_10") == expected
+    blocks = job.table("recent", time_column=None).read().groupBy(series.BLOCK).count()
+    assert max(rows_of(blocks, "count")) == (7,) and series.BLOCK not in job.output.read().columns
+
+
 def test_health_counts_a_repeat_once_however_late_it_comes(spark, tmp_path):
     job = FeedHealth(spark, str(tmp_path))
     deliver(job, arrival(1, 4, 0))
