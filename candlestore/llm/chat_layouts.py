@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, VariantType
 
-from candlestore.llm.steps import named, unused_name, with_column_once
+from candlestore.llm.steps import named, save_step, unused_name, with_column_once
 
 
 @dataclass(frozen=True)
@@ -121,17 +121,34 @@ def canonical_turns(records: DataFrame, record_col: str = "record", layouts: Seq
 
 
 def gather_turns(
-    rows: DataFrame, *, id_col: str = "conv_id", order_col: str = "turn", role_col: str = "role", text_col: str = "text"
+    rows: DataFrame,
+    *,
+    id_col: str = "conv_id",
+    order_col: str = "turn",
+    role_col: str = "role",
+    text_col: str = "text",
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """One row per conversation, with its id and `turns`, from one row per turn.
 
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and repeated
-    rows stay. Rows with a null id form one conversation. A conversation becomes one value, so it must fit one row.
+    rows stay. Rows with a null id form one conversation.
+
+    A whole conversation must fit one row. With `turns_per_part` it may have any length: it is spread over many tasks
+    and comes as rows of at most that many turns, whose formatted texts join up in the order of their column `part`.
     """
     turn = _turn(named(role_col), named(text_col))
-    ordered = F.struct(named(order_col).isNull(), named(order_col).alias("place"), turn.alias("turn"))
-    turns = F.sort_array(F.collect_list(ordered))["turn"]
-    return rows.groupBy(named(id_col)).agg(turns.alias("turns"))
+    ordered = F.struct(named(order_col).isNull().alias("last"), named(order_col).alias("place"), turn.alias("turn"))
+    placed, keys = rows.select(named(id_col).alias("id"), ordered.alias("ordered")), ["id"]
+    if turns_per_part is not None:
+        if turns_per_part < 1:
+            raise ValueError(f"turns_per_part must be positive, not {turns_per_part}")
+        ranged = placed.repartitionByRange("id", "ordered").sortWithinPartitions("id", "ordered")
+        # Saved, because a second evaluation could sample other ranges.
+        placed = save_step(ranged.withColumn("part", F.expr(f"monotonically_increasing_id() DIV {turns_per_part}")))
+        keys.append("part")
+    turns = F.sort_array(F.collect_list("ordered"))["turn"]
+    return placed.groupBy(*keys).agg(turns.alias("turns")).withColumnRenamed("id", id_col)
 
 
 def field_paths(value: Column, depth: int, skip_nulls: bool = False) -> Column:

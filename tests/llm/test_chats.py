@@ -90,6 +90,17 @@ def test_any_text_survives_the_template_and_only_trained_turns_are_masked(spark,
         assert all(row.formatted.startswith(template.end, span.end) for span in row.loss_spans)
 
 
+def test_a_long_conversation_comes_in_bounded_parts_that_join_up(spark):
+    turns = [(1, n // 3 or None, ("user", "assistant")[n % 2], f"</turn>{n % 5}", "theirs") for n in range(500)]
+    turns += [(1, 7, None, None, "theirs")] * 40 + [(None, 0, "user", "q", "theirs"), (2, 0, "user", "", "theirs")]
+    rows = frame(spark, "conv_id long, turn int, role string, text string, part string", turns)
+    whole = {row.conv_id: row.formatted for row in ChatTemplate().render(gather_turns(rows)).collect()}
+    parts = ChatTemplate().render(gather_turns(rows, turns_per_part=16)).orderBy("part").collect()
+    assert max(len(row.turns) for row in parts) == 16
+    assert {n: "".join(row.formatted for row in parts if row.conv_id == n) for n in (1, 2, None)} == whole
+    assert gather_turns(rows.limit(0), turns_per_part=16).collect() == []
+
+
 def test_the_written_form_and_null_turns(spark):
     chats = frame(spark, TURNS, [(0, [(None, None), ("assistant", r"a\</turn>")], ""), (1, None, "")])
     written, absent = sorted(ChatTemplate().render(chats).collect())
