@@ -2,13 +2,12 @@
 
 Equal vectors become one node. The neighbour graph (see `neighbour_graph`) is refined until a step finds next to no
 new links, and its edges at or above the threshold are kept. Components too dense for any neighbour list have their
-links counted exactly, block against block, without a row per pair. Finally a sample of nodes is compared with all
-others by brute force; if too few of their links were found, the descent resumes from fresh seeds.
+links counted exactly (see `dense_groups`). Finally a sample of nodes is compared with all others by brute force; if
+too few of their links were found, the descent resumes from fresh seeds.
 """
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 
 from candlestore.llm.arrays import bounded_slices
 from candlestore.llm.components import connected_components
+from candlestore.llm.dense_groups import count_dense_links, links_from_outside
 from candlestore.llm.neighbour_graph import Descent
-from candlestore.llm.steps import bounded_sample, map_groups, named, save_last_step, save_step
+from candlestore.llm.steps import bounded_sample, named, save_last_step, save_step
 from candlestore.llm.vectors import as_matrix, unit_rows, usable_vectors
 from candlestore.operators.frames import summarize
 
@@ -102,44 +102,30 @@ def _descend(
 
 def _count_links(graph: DataFrame, descent: Descent, block_rows: int) -> DataFrame:
     """For each linked node: its component, the nodes that it links with (`degree`) and the rows these stand for."""
-    points = descent.points
-    links = graph.where(F.col("cosine") >= descent.threshold)
-    components = connected_components(links)
-    crowded = graph.where("crowded").selectExpr("src AS node", "crowded").distinct()
-    blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
-    dense = components.join(crowded, "node", "left").groupBy("component").agg(F.max("crowded").alias("dense"), blocks)
-    placed = save_step(components.join(save_step(dense.where("dense")), "component", "left"))
+    links = graph.where(F.col("cosine") >= descent.threshold).select("src", "dst")
+    sparse, dense = _components_by_density(links, graph)
+    missed = links_from_outside(graph, dense, descent, block_rows)
+    if not missed.isEmpty():
+        sparse, dense = _components_by_density(links.unionByName(missed), graph)
 
     ends = links.selectExpr("inline(array(struct(src AS node, dst AS other), struct(dst AS node, src AS other)))")
     listed = (
-        ends.join(placed.where("blocks IS NULL"), "node")
+        ends.join(sparse, "node")
         .distinct()
-        .join(points.selectExpr("node AS other", "copies"), "other")
+        .join(descent.points.selectExpr("node AS other", "copies"), "other")
         .selectExpr("node", "component", "1L AS degree", "copies AS linked_rows")
     )
-    tiles = (
-        placed.where("blocks IS NOT NULL")
-        .join(points.select("node", "copies", "vector"), "node")
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-    )
-    kernel = partial(_count_in_tiles, dimensions=descent.dimensions, threshold=descent.threshold)
-    counted = map_groups(tiles, ["component", "low", "high"], kernel, listed.schema.toDDL())
-    totals = [F.sum(name).alias(name) for name in ("degree", "linked_rows")]
-    return save_step(listed.unionByName(counted).groupBy("node", "component").agg(*totals))
-
-
-def _count_in_tiles(batch: pa.RecordBatch, offsets: np.ndarray, dimensions: int, threshold: float):
-    """Each node's links into the other block of its tile, or into its own if the tile has only one."""
-    for start, end in zip(offsets, offsets[1:]):
-        tile = batch[start:end]
-        vectors = unit_rows(as_matrix(tile["vector"], dimensions))
-        blocks, partners, copies = (tile[name].to_numpy() for name in ("block", "partner", "copies"))
-        for block in np.unique(blocks):
-            own, other = np.flatnonzero(blocks == block), np.flatnonzero(partners == block)
-            is_link = (vectors[own] @ vectors[other].T >= threshold) & (own[:, None] != other)
-            counts = {"degree": is_link.sum(axis=1), "linked_rows": is_link @ copies[other]}
-            yield pa.record_batch({"node": tile["node"].take(own), "component": tile["component"].take(own), **counts})
+    counted = listed.unionByName(count_dense_links(dense, descent, block_rows))
+    return save_step(summarize(counted, ["node", "component"], degree="sum(degree)", linked_rows="sum(linked_rows)"))
+
+
+def _components_by_density(links: DataFrame, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes and components of the links: first of those without a crowded node, then of the others."""
+    components = connected_components(links)
+    crowded = graph.where("crowded").selectExpr("src AS node").distinct()
+    dense = components.join(crowded, "node").selectExpr("component", "true AS dense").distinct()
+    placed = save_step(components.join(save_step(dense), "component", "left"))
+    return placed.where("dense IS NULL").drop("dense"), placed.where("dense").drop("dense")
 
 
 def _true_degrees(descent: Descent, audit_nodes: int) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from candlestore.llm import queries
+from candlestore.llm import dense_groups, queries
 from candlestore.llm.embedding_dedup import LowRecallError, embedding_duplicates
 from candlestore.llm.kd_tree import KdTree
 from candlestore.llm.neighbour_graph import Descent
@@ -104,6 +104,25 @@ def test_duplicates_equal_those_of_all_pairs(spark):
     assert in_any_order(row[:4] for row in found) == in_any_order(wanted) and found[0].recall == 1
 
 
+def test_a_tight_group_is_compared_only_with_its_rim_and_loses_no_link_there(spark, monkeypatch):
+    spreads = np.concatenate([np.full(900, 0.01), np.linspace(0.1, 0.2, 40)])[:, None]
+    vectors = (gaussian(0, 1, 32) + spreads * gaussian(1, 940, 32)).astype(np.float32)
+    vectors = np.concatenate([vectors, vectors[::47]])
+    tile_rows, count_in_tiles = spark.sparkContext.accumulator(0), dense_groups._count_in_tiles
+
+    def count_and_measure(batch, offsets, **settings):
+        tile_rows.add(len(batch))
+        return count_in_tiles(batch, offsets, **settings)
+
+    monkeypatch.setattr(dense_groups, "_count_in_tiles", count_and_measure)
+    rows = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)])
+    found = sorted(embedding_duplicates(rows, 0.98, block_rows=32).collect())
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    assert [row.n_links for row in found] == ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
+    # All pairs of blocks would take 30 copies of each vector.
+    assert 0 < tile_rows.value < 5 * len(vectors)
+
+
 def test_the_audit_notices_a_graph_that_misses_links(spark, monkeypatch):
     monkeypatch.setattr(Descent, "seed_proposals", lambda self, seed: frame(spark, EDGES, []))
     with pytest.raises(LowRecallError, match="0.0%"):
