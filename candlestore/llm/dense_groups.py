@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlestore.llm.neighbour_graph import Descent
@@ -21,30 +21,31 @@ from candlestore.operators.frames import derive, stack, summarize
 
 # Keeps rounding errors from admitting a node to a core.
 _CORE_MARGIN = 1e-9
+# An angle that keeps rounding errors from putting a node out of a group's reach.
+_REACH_MARGIN = 1e-6
 
 
-def links_from_outside(graph: DataFrame, members: DataFrame, descent: Descent, block_rows: int) -> DataFrame:
-    """Edges (`src`, `dst`) that attach further nodes to the groups, whose `members` have a node and a component.
+def links_from_outside(hosts: DataFrame, members: DataFrame, descent: Descent, block_rows: int) -> DataFrame:
+    """Edges (`src`, `dst`) that attach to each group every node beyond it that links with one of its `hosts`.
 
-    The descent introduces nobody to a crowded node, so it can miss a node that links with only a few of them. A node
-    with a neighbour in a group at up to twice the threshold's angle therefore visits all of that group's members.
+    The hosts are some of the groups' `members`; both have a node and a component. By the triangle inequality such a
+    node lies within the hosts' radius plus the threshold's angle of the node that names the group. All nodes there
+    visit all the hosts, so nothing depends on which links or near misses the neighbour lists had room for.
     """
-    near = graph.where(F.col("cosine").between(2 * max(descent.threshold, 0) ** 2 - 1, descent.threshold))
-    reached = near.join(members, F.col("dst") == F.col("node")).selectExpr("src AS node", "component").distinct()
-    visitors = save_step(reached.join(members, ["node", "component"], "left_anti"))
+    points = descent.points.select("node", "label", "vector")
+    settings = {"dimensions": descent.dimensions, "threshold": descent.threshold}
+    centres = points.toDF("component", "label", "centre")
+    hosts = hosts.join(points.drop("label"), "node")
+    spread = hosts.join(centres, "component").withColumn("cosine", _cosine_with_centre(descent.dimensions))
+    radii = save_step(summarize(spread, ["component"], radius="acos(greatest(-1d, least(1d, min(cosine))))"))
+    balls = radii.join(centres.withColumnRenamed("centre", "vector"), "component")
+    placed = derive(points.join(members, "node", "left"), component="coalesce(component, node)")
+    reach = partial(_reach_in_tiles, **settings)
+    visitors = _visit(placed, balls, "label", block_rows, reach, "node long, component long")
     if visitors.isEmpty():
-        return graph.select("src", "dst").limit(0)
-
-    both = stack(derive(visitors, visiting="true"), derive(members, visiting="false"))
-    sides = {"visitor": "visiting", "member": "NOT visiting"}
-    blocks = {f"{side}_blocks": f"ceil(count_if({is_own}) / {block_rows})" for side, is_own in sides.items()}
-    sizes = save_step(summarize(both, ["component"], **blocks).where("visitor_blocks > 0"))
-    tiles = both.join(sizes, "component").join(descent.points.select("node", "vector"), "node")
-    for side, is_own in sides.items():
-        own, every = f"array(pmod(xxhash64(node), {side}_blocks))", f"sequence(0, {side}_blocks - 1)"
-        tiles = tiles.selectExpr("*", f"explode(if({is_own}, {own}, {every})) AS {side}_block")
-    kernel = partial(_attach_in_tiles, dimensions=descent.dimensions, threshold=descent.threshold)
-    return save_step(map_groups(tiles, ["component", "visitor_block", "member_block"], kernel, "src long, dst long"))
+        return visitors.toDF("src", "dst")
+    visitors, attach = visitors.join(points.drop("label"), "node"), partial(_attach_in_tiles, **settings)
+    return _visit(visitors, hosts, "component", block_rows, attach, "src long, dst long")
 
 
 def count_dense_links(members: DataFrame, descent: Descent, block_rows: int) -> DataFrame:
@@ -74,21 +75,36 @@ def count_dense_links(members: DataFrame, descent: Descent, block_rows: int) ->
     return in_cores.unionByName(map_groups(tiles, ["component", "low", "high"], kernel, in_cores.schema.toDDL()))
 
 
-def _mark_cores(members: DataFrame, descent: Descent) -> DataFrame:
-    """Add `in_core`. Any centre gives right counts; the mean direction makes the core large."""
-    dimensions, least_cosine = descent.dimensions, np.sqrt((1 + descent.threshold) / 2) + _CORE_MARGIN
+def _visit(visitors: DataFrame, hosts: DataFrame, key: str, block_rows: int, kernel, schema: str) -> DataFrame:
+    """The saved output of a kernel on tiles in which each visitor meets each host of its key once."""
+    both = derive(visitors, visiting="true").unionByName(derive(hosts, visiting="false"), allowMissingColumns=True)
+    sides = {"visitor": "visiting", "host": "NOT visiting"}
+    blocks = {f"{side}_blocks": f"ceil(count_if({is_own}) / {block_rows})" for side, is_own in sides.items()}
+    tiles = both.join(save_step(summarize(both, [key], **blocks).where("visitor_blocks > 0 AND host_blocks > 0")), key)
+    for side, is_own in sides.items():
+        own, every = f"array(pmod(xxhash64(node, component), {side}_blocks))", f"sequence(0, {side}_blocks - 1)"
+        tiles = tiles.selectExpr("*", f"explode(if({is_own}, {own}, {every})) AS {side}_block")
+    return save_step(map_groups(tiles, [key, "visitor_block", "host_block"], kernel, schema))
 
-    @F.arrow_udf("boolean")
-    def in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+
+def _cosine_with_centre(dimensions: int) -> Column:
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
         own, centre = (unit_rows(as_matrix(lists, dimensions)) for lists in (vectors, centres))
-        return pa.array((own * centre).sum(axis=1) >= least_cosine)
+        return pa.array((own * centre).sum(axis=1))
+
+    return cosine("vector", "centre")
+
 
+def _mark_cores(members: DataFrame, descent: Descent) -> DataFrame:
+    """Add `in_core`. Any centre gives right counts; the mean direction makes the core large."""
+    least_cosine = float(np.sqrt((1 + descent.threshold) / 2)) + _CORE_MARGIN
     scaled = derive(members, scale="greatest(array_max(vector), -array_min(vector))")
     coordinates = scaled.selectExpr("component", "scale", "posexplode(vector) AS (axis, value)")
     sums = summarize(coordinates, ["component", "axis"], total="sum(value / scale)")
     centres = summarize(sums, ["component"], centre="sort_array(collect_list(struct(axis, total))).total")
     centred = members.join(save_step(centres), "component")
-    return centred.withColumn("in_core", in_core("vector", "centre")).drop("centre")
+    return centred.withColumn("in_core", _cosine_with_centre(descent.dimensions) >= least_cosine).drop("centre")
 
 
 def _count_in_tiles(batch: pa.RecordBatch, offsets: np.ndarray, dimensions: int, threshold: float):
@@ -103,6 +119,19 @@ def _count_in_tiles(batch: pa.RecordBatch, offsets: np.ndarray, dimensions: int,
             yield pa.record_batch({"node": tile["node"].take(own), "component": tile["component"].take(own), **counts})
 
 
+def _reach_in_tiles(batch: pa.RecordBatch, offsets: np.ndarray, dimensions: int, threshold: float):
+    """Each visitor with the other groups in the tile whose centres are near enough for a link with a member."""
+    for tile in (batch[start:end] for start, end in pairwise(offsets)):
+        visiting = tile["visiting"].to_numpy(zero_copy_only=False)
+        visitors, balls = tile.filter(visiting), tile.filter(~visiting)
+        vectors = unit_rows(as_matrix(tile["vector"], dimensions))
+        reach = balls["radius"].to_numpy() + np.arccos(np.clip(threshold, -1, 1)) + _REACH_MARGIN
+        is_near = vectors[visiting] @ vectors[~visiting].T >= np.where(reach < np.pi, np.cos(reach), -2)
+        is_other = visitors["component"].to_numpy()[:, None] != balls["component"].to_numpy()
+        visitor, ball = np.nonzero(is_near & is_other)
+        yield pa.record_batch({"node": visitors["node"].take(visitor), "component": balls["component"].take(ball)})
+
+
 def _attach_in_tiles(batch: pa.RecordBatch, offsets: np.ndarray, dimensions: int, threshold: float):
     """An edge from each visitor to its nearest member in the tile, if the two link."""
     for tile in (batch[start:end] for start, end in pairwise(offsets)):

@@ -104,9 +104,12 @@ def _count_links(graph: DataFrame, descent: Descent, block_rows: int) -> DataFra
     """For each linked node: its component, the nodes that it links with (`degree`) and the rows these stand for."""
     links = graph.where(F.col("cosine") >= descent.threshold).select("src", "dst")
     sparse, dense = _components_by_density(links, graph)
-    missed = links_from_outside(graph, dense, descent, block_rows)
-    if not missed.isEmpty():
-        sparse, dense = _components_by_density(links.unionByName(missed), graph)
+    edges, hosts = links, dense
+    # A node that joins a dense group may bring further links, so each member is a host once.
+    while not hosts.isEmpty() and not (missed := links_from_outside(hosts, dense, descent, block_rows)).isEmpty():
+        edges, visited = edges.unionByName(missed), dense
+        sparse, dense = _components_by_density(edges, graph)
+        hosts = save_step(dense.join(visited, "node", "left_anti"))
 
     ends = links.selectExpr("inline(array(struct(src AS node, dst AS other), struct(dst AS node, src AS other)))")
     listed = (

@@ -123,6 +123,35 @@ def test_a_tight_group_is_compared_only_with_its_rim_and_loses_no_link_there(spa
     assert 0 < tile_rows.value < 5 * len(vectors)
 
 
+def on_circle(angles, seed: int, spread=5e-4) -> np.ndarray:
+    """Vectors of 32 dimensions at the given angles in a plane that the seed chooses, scattered off that plane."""
+    axes = np.linalg.qr(gaussian(seed, 32, 32))[0]
+    return np.column_stack([np.cos(angles), np.sin(angles), spread * gaussian(seed + 100, len(angles), 30)]) @ axes
+
+
+def hide_from_seedings(monkeypatch, hidden: str, seeds=range(16)) -> None:
+    """Make these seedings propose nothing for the nodes that meet the condition, such as `< 2`."""
+    propose, others = Descent.seed_proposals, f"NOT (src {hidden} OR dst {hidden})"
+    monkeypatch.setattr(
+        Descent, "seed_proposals", lambda self, seed: propose(self, seed).where(others if seed in seeds else "true")
+    )
+
+
+def test_one_pair_joins_two_dense_groups(spark):
+    angles, spreads = [0.0] * 499 + [0.01, 0.205] + [0.215] * 499, np.c_[[0.012] * 499 + [0, 0] + [0.012] * 499]
+    rows = [(1_000 * k + n, vector, k) for k in range(4) for n, vector in enumerate(on_circle(angles, k, spreads))]
+    found = sorted(embedding_duplicates(embeddings(spark, rows), 0.98, label_col="label", block_rows=256).collect())
+    assert [row.vec_id for row in found if row.kept] == [0, 1_000, 2_000, 3_000]
+    assert [row.n_links for row in found] == ([499] * 499 + [500, 500] + [499] * 499) * 4
+
+
+def test_a_dense_group_gathers_a_chain_that_no_list_holds(spark, monkeypatch):
+    hide_from_seedings(monkeypatch, ">= 60")
+    rows = [(n, vector, 0) for n, vector in enumerate(on_circle([0.0] * 60 + [0.15, 0.3, 0.55], 0))]
+    found = sorted(embedding_duplicates(embeddings(spark, rows), 0.98, max_seedings=1).collect())
+    assert [row[1:3] for row in found] == [(60, 0)] * 60 + [(61, 0), (1, 0), (0, 62)]
+
+
 def test_the_audit_notices_a_graph_that_misses_links(spark, monkeypatch):
     monkeypatch.setattr(Descent, "seed_proposals", lambda self, seed: frame(spark, EDGES, []))
     with pytest.raises(LowRecallError, match="0.0%"):
