@@ -1,31 +1,29 @@
 """Near-duplicate embeddings by NN-descent.
 
 Equal vectors become one node. The neighbour graph (see `neighbour_graph`) is refined until a step finds next to no
-new links, and its edges at or above the threshold are kept. Components too dense for any neighbour list have their
-links counted exactly (see `dense_groups`). Finally a sample of nodes is compared with all others by brute force; if
-too few of their links were found, the descent resumes from fresh seeds.
+new links, and its edges at or above the threshold are kept. The descent resumes from fresh seeds while these add
+links. Components too dense for any neighbour list have their links found and counted exactly (see `dense_groups`).
+Finally the other nodes are audited (see `recall_audit`); if too few of their links were found, seeding goes on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestore.llm.arrays import bounded_slices
 from candlestore.llm.components import connected_components
 from candlestore.llm.dense_groups import count_dense_links, links_from_outside
 from candlestore.llm.neighbour_graph import Descent
-from candlestore.llm.steps import bounded_sample, named, save_last_step, save_step
-from candlestore.llm.vectors import as_matrix, unit_rows, usable_vectors
+from candlestore.llm.recall_audit import RecallAudit
+from candlestore.llm.steps import named, save_last_step, save_step
+from candlestore.llm.vectors import usable_vectors
 from candlestore.operators.frames import summarize
 
 # The descent has settled when a step adds no more than this share of links.
 _SETTLED = 0.005
-_AUDITED_PAIRS_AT_ONCE = 2**21
 
 
 class LowRecallError(RuntimeError):
@@ -49,7 +47,9 @@ def embedding_duplicates(
     """One row per input row: vec_id, n_links, component_id (the smallest id that links lead to), kept and recall.
 
     Two vectors link if their cosine reaches the threshold and, with `label_col`, their labels are equal and not null.
-    `recall`, the same in all rows, is the mean share of their links that up to `audit_nodes` sampled nodes got.
+    `recall`, the same in all rows, is the mean share of their links that sampled nodes outside the dense groups got.
+    The sample starts at about `audit_nodes` and grows until enough of it has links. If no such node in the whole table
+    has a link, there is nothing to measure and `recall` is null.
 
     Rows take part as `usable_vectors` says; the others have no links and are kept. Rows that share an id share a
     result, and a null id has a null component. Shorter vectors are continued with zeros. Other columns are ignored.
@@ -64,7 +64,7 @@ def embedding_duplicates(
         points = save_step(points)
         dimensions = points.selectExpr("max(size(vector))").first()[0] or 1
         descent = Descent(points, dimensions, threshold, neighbours, max_neighbours)
-        linked, recall = _descend(descent, _true_degrees(descent, audit_nodes), block_rows, min_recall, max_seedings)
+        linked, recall = _descend(descent, RecallAudit(descent, audit_nodes), block_rows, min_recall, max_seedings)
         nodes = points.join(linked, "node", "left").selectExpr(
             "content", "copies - 1 + coalesce(linked_rows, 0) AS n_links", "coalesce(component, node) AS component"
         )
@@ -73,35 +73,52 @@ def embedding_duplicates(
             rows.select(named(id_col).cast("long").alias("vec_id"))
             .join(results, "vec_id", "left")
             .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, vec_id) AS component_id")
-            .withColumns({"kept": F.expr("vec_id <=> component_id"), "recall": F.lit(recall)})
+            .withColumns({"kept": F.expr("vec_id <=> component_id"), "recall": F.lit(recall).cast("double")})
         )
 
     return save_last_step(rows.sparkSession, link_rows)
 
 
 def _descend(
-    descent: Descent, audited: DataFrame, block_rows: int, min_recall: float, max_seedings: int
-) -> tuple[DataFrame, float]:
+    descent: Descent, audit: RecallAudit, block_rows: int, min_recall: float, max_seedings: int
+) -> tuple[DataFrame, float | None]:
     """The counted links of the first settled graph that passes the audit, and its recall."""
+    for graph in _settled_graphs(descent, max_seedings):
+        linked, dense = _count_links(graph, descent, block_rows)
+        recall = audit.recall(linked, dense)
+        if recall is None or recall >= min_recall:
+            return linked, recall
+    raise LowRecallError(f"found {recall:.1%} of the audited links; raise neighbours or max_seedings")
+
+
+def _settled_graphs(descent: Descent, max_seedings: int) -> Iterator[DataFrame]:
+    """The graph whenever a fresh seeding adds no link to it, and after the last allowed seeding."""
     graph, steps = None, count()
     for seed in range(max_seedings):
-        graph = descent.merge(graph, descent.seed_proposals(seed), next(steps))
+        graph = descent.merge(graph, descent.seed_proposals(seed), step := next(steps))
+        if seed and not _gained_links(graph, descent, step):
+            yield graph
         for step in steps:
             graph = descent.merge(graph, descent.local_join(graph, step - 1), step)
             links = graph.where((F.col("cosine") >= descent.threshold) & ~F.col("crowded"))
             new, known = links.selectExpr(f"count_if(born = {step})", "count(*)").first()
             if new <= _SETTLED * known:
                 break
-        linked = _count_links(graph, descent, block_rows)
-        share = "coalesce(avg(coalesce(degree, 0) / true_degree), 1)"
-        (recall,) = audited.join(linked, "node", "left").selectExpr(share).first()
-        if recall >= min_recall:
-            return linked, recall
-    raise LowRecallError(f"found {recall:.1%} of the audited links; raise neighbours or max_seedings")
+    yield graph
 
 
-def _count_links(graph: DataFrame, descent: Descent, block_rows: int) -> DataFrame:
-    """For each linked node: its component, the nodes that it links with (`degree`) and the rows these stand for."""
+def _gained_links(graph: DataFrame, descent: Descent, step: int) -> bool:
+    """Whether the step added a link, apart from those at or beside a crowded node, which are found exactly anyway."""
+    links = graph.where((F.col("cosine") >= descent.threshold) & ~F.col("crowded"))
+    beside = links.join(graph.where("crowded").selectExpr("src AS dst"), "dst", "left_semi").select("src")
+    return links.where(F.col("born") == step).join(beside, "src", "left_anti").count() > 0
+
+
+def _count_links(graph: DataFrame, descent: Descent, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """For each linked node: its component, the nodes that it links with (`degree`) and the rows these stand for.
+
+    The second result holds the members of the dense groups.
+    """
     links = graph.where(F.col("cosine") >= descent.threshold).select("src", "dst")
     sparse, dense = _components_by_density(links, graph)
     edges, hosts = links, dense
@@ -119,7 +136,8 @@ def _count_links(graph: DataFrame, descent: Descent, block_rows: int) -> DataFra
         .selectExpr("node", "component", "1L AS degree", "copies AS linked_rows")
     )
     counted = listed.unionByName(count_dense_links(dense, descent, block_rows))
-    return save_step(summarize(counted, ["node", "component"], degree="sum(degree)", linked_rows="sum(linked_rows)"))
+    linked = summarize(counted, ["node", "component"], degree="sum(degree)", linked_rows="sum(linked_rows)")
+    return save_step(linked), dense
 
 
 def _components_by_density(links: DataFrame, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -129,26 +147,3 @@ def _components_by_density(links: DataFrame, graph: DataFrame) -> tuple[DataFram
     dense = components.join(crowded, "node").selectExpr("component", "true AS dense").distinct()
     placed = save_step(components.join(save_step(dense), "component", "left"))
     return placed.where("dense IS NULL").drop("dense"), placed.where("dense").drop("dense")
-
-
-def _true_degrees(descent: Descent, audit_nodes: int) -> DataFrame:
-    """By brute force, how many nodes each sampled node links with, for those that have any link."""
-    points, dimensions, threshold = descent.points, descent.dimensions, descent.threshold
-    points = points.select("node", "label", "vector")
-    sample = bounded_sample(points, "node", audit_nodes).toArrow()
-    nodes, labels = sample["node"].to_numpy(), sample["label"].to_numpy()
-    sampled = unit_rows(as_matrix(sample["vector"], dimensions))
-
-    def compare(batches):
-        degrees = np.zeros(len(nodes), np.int64)
-        for batch in batches:
-            for rows in bounded_slices(np.full(len(batch), len(nodes)), _AUDITED_PAIRS_AT_ONCE):
-                some = batch[rows]
-                own, other = np.nonzero(sampled @ unit_rows(as_matrix(some["vector"], dimensions)).T >= threshold)
-                is_link = labels[own] == some["label"].to_numpy()[other]
-                is_link &= nodes[own] != some["node"].to_numpy()[other]
-                degrees += np.bincount(own[is_link], minlength=len(nodes))
-        yield pa.record_batch({"node": nodes[degrees > 0], "degree": degrees[degrees > 0]})
-
-    degrees = points.mapInArrow(compare, "node long, degree long")
-    return save_step(degrees.groupBy("node").agg(F.sum("degree").alias("true_degree")))

@@ -158,5 +158,27 @@ def test_the_audit_notices_a_graph_that_misses_links(spark, monkeypatch):
         embedding_duplicates(embeddings(spark, [(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0)]), 0.98, max_seedings=1)
 
 
+@pytest.mark.parametrize("dense_nodes", [0, 300])
+def test_the_audit_notices_the_loss_of_a_rare_pair(spark, monkeypatch, dense_nodes):
+    hide_from_seedings(monkeypatch, "< 2")
+    vectors = np.concatenate([on_circle([0.0, 0.1] + [2.0] * dense_nodes, 0), gaussian(1, 600, 32)])
+    rows = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)])
+    with pytest.raises(LowRecallError, match="found 0.0%"):
+        embedding_duplicates(rows, 0.98, audit_nodes=2_048 if dense_nodes else 32, max_seedings=1)
+
+
+def test_seeding_goes_on_while_it_adds_links(spark, monkeypatch):
+    hide_from_seedings(monkeypatch, "< 4", seeds=[0])
+    hide_from_seedings(monkeypatch, "< 2", seeds=[1])
+    vectors = gaussian(0, 100, 32).repeat(2, axis=0) + 0.01 * gaussian(1, 200, 32)
+    found = embedding_duplicates(embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)]), 0.98)
+    assert found.where("n_links = 1").count() == 200
+
+
+def test_recall_is_unknown_where_no_link_can_be_audited(spark):
+    found = embedding_duplicates(embeddings(spark, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)]), 0.98)
+    assert [row.recall for row in found.collect()] == [None, None] and dict(found.dtypes)["recall"] == "double"
+
+
 def test_duplicates_of_an_empty_table(spark):
     assert embedding_duplicates(embeddings(spark, []), 0.98).collect() == []
