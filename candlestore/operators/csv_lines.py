@@ -152,18 +152,29 @@ def load_report(described: DataFrame) -> DataFrame:
 
 
 def conflicts(described: DataFrame) -> DataFrame:
-    """The candles for which valid lines give different prices, and the version that a load keeps."""
+    """The candles for which valid lines give different prices, and the version that a load keeps.
+
+    The prices alone tell which candles are disputed; only the lines of those are then summed up by file.
+    """
+    valid = materialize(candle_versions(described).select(*BAR_KEY, *PRICES, *LINE_ORDER))
+    counted = summarize(valid.select(*BAR_KEY, *PRICES).distinct(), BAR_KEY, versions="count(*)")
+    disputed = counted.where("versions > 1").toDF("_symbol", "_ts", "versions")
     per_file = summarize(
-        candle_versions(described), [*BAR_KEY, "file_path", *PRICES], lines="count(*)", line_no="max(line_no)"
+        valid.join(disputed, F.expr("symbol <=> _symbol AND ts = _ts")),
+        [*BAR_KEY, "versions", "file_path"],
+        lines="count(*)",
+        min_close="min(close)",
+        max_close="max(close)",
+        last="max(struct(line_no, close))",
     )
     per_candle = summarize(
         per_file,
         BAR_KEY,
         line_count="sum(lines)",
-        file_count="count(DISTINCT file_path)",
-        versions=f"count(DISTINCT {', '.join(PRICES)})",
-        min_close="min(close)",
-        max_close="max(close)",
-        kept="max(struct(file_path, line_no, close))",
+        file_count="count(file_path)",
+        versions="max(versions)",
+        min_close="min(min_close)",
+        max_close="max(max_close)",
+        kept="max(struct(file_path, last.close AS close))",
     )
-    return derive(per_candle.where("versions > 1"), kept_close="kept.close", kept_file="kept.file_path").drop("kept")
+    return derive(per_candle, kept_close="kept.close", kept_file="kept.file_path").drop("kept")
