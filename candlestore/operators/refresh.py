@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from candlestore.functions.times import shift_time
 from candlestore.operators.features import add_features, features_in_blocks, history_rows
-from candlestore.operators.frames import derive, stack, summarize
+from candlestore.operators.frames import broadcast_if_small, derive, stack, summarize
 from candlestore.operators.series import (
     BEFORE_CURRENT,
     BLOCK,
@@ -27,6 +27,9 @@ from candlestore.operators.series import (
 )
 from candlestore.workspace import checkpoint
 
+# Equal parts of a block, few enough for each to have a bit in a bigint.
+PARTS_PER_BLOCK = 63
+
 
 def census(rows: DataFrame, series: Series, **aggregates: str) -> DataFrame:
     """Per block: its number of `rows`, and any further aggregates."""
@@ -99,6 +102,37 @@ def blocks_for_changes(stored_census: DataFrame, changes: DataFrame, series: Ser
     return _blocks_around(flagged, series, reach, reach).select(*series.block_key, *bounds)
 
 
+def _part_bit(part: str) -> str:
+    return f"shiftleft(1L, int(pmod({part}, {PARTS_PER_BLOCK})))"
+
+
+def parts_for_changes(
+    stored: DataFrame, changes: DataFrame, blocks: DataFrame, series: Series, parts: Series, reach: int
+) -> DataFrame:
+    """Narrow the saved `blocks_for_changes` down: `_parts` gets a bit for each part of a block that is needed.
+
+    `parts` is the same series cut `PARTS_PER_BLOCK` times finer. Only the keys of the stored rows are read.
+    """
+    held = blocked(stored, series).join(broadcast_if_small(blocks), series.block_key, "left_semi").drop(BLOCK)
+    sound = blocks.where("sound_from IS NOT NULL").selectExpr(*series.keys, "sound_from", "sound_from AS ts")
+    needed = blocks_for_changes(stack(census(held, parts), blocked(sound, parts)), changes, parts, reach)
+    return summarize(
+        derive(needed, _part=_part_bit(BLOCK), **{BLOCK: f"floor({BLOCK} / {PARTS_PER_BLOCK})"}),
+        series.block_key,
+        first_change="min(first_change)",
+        sound_from="min(sound_from)",
+        _parts="bit_or(_part)",
+    )
+
+
+def merged_parts(stored: DataFrame, changes: DataFrame, needed: DataFrame, series: Series, parts: Series) -> DataFrame:
+    """The rows in the `parts_for_changes`, with the `incoming` changes in place of the stored rows of their times."""
+    rows = blocked(stack(stored, derive(changes, incoming="true")), series).join(needed, series.block_key)
+    near = rows.where(f"(_parts & {_part_bit(parts.block)}) != 0").drop("_parts")
+    same_time = over(series.block_key, series.order, "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+    return derive(near, _news=f"count(incoming) {same_time}").where("incoming OR _news = 0").drop("_news")
+
+
 def features_after_changes(rows: DataFrame, series: Series, periods: Sequence[int]) -> DataFrame:
     """Features for the rows that an `incoming` row enters, and for all from `first_change` to `sound_from`."""
     reach = history_rows(periods)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlestore.operators.frames import derive, stack, summarize
+from candlestore.operators.refresh import PARTS_PER_BLOCK
 from candlestore.operators.resample import Frequency
-from candlestore.operators.series import BLOCK, BLOCK_STEPS, blocked
+from candlestore.operators.series import BLOCK, BLOCK_STEPS, Series, blocked
 from candlestore.schema import periods_of
 from candlestore.sources.store import FeatureStore, spans_of
 from candlestore.sources.table import FILE_NAME, ParquetTable
@@ -30,6 +31,7 @@ class BlockIndex:
         self.periods = periods_of(store.read([]).columns)
         self._width = Frequency.parse(frequency)
         self.series = self._width.series().for_storing()
+        self.parts = Series.by_time(step_seconds=self._width.seconds, block_steps=BLOCK_STEPS // PARTS_PER_BLOCK)
 
     def counts(self) -> DataFrame:
         return self._count(self.store.read())

@@ -60,6 +60,17 @@ def test_a_late_correction_rewrites_just_the_rows_that_it_enters(spark, table):
     assert_same_rows(table.read(), add_features(upsert_rows(ramp(spark, 0, 1_000), correction)))
 
 
+def test_corrections_recompute_only_their_surroundings_within_a_block(spark, tmp_path, monkeypatch):
+    bars, table = ramp(spark, 0, 15_000), ParquetTable(spark, str(tmp_path))
+    table.replace(add_features(bars, [200]))
+    corrections = derive(bars.where("close IN (320, 9601)"), close="7D")
+    seen, compute = [], refresh.features_after_changes
+    monkeypatch.setattr(refresh, "features_after_changes", lambda *given: seen.append(given[0]) or compute(*given))
+    assert refresh.merge_and_refresh(table, corrections, only_affected=True).row_count == 2 * 202
+    assert seen[0].count() < 2_000
+    assert_same_rows(table.read(), add_features(upsert_rows(bars, corrections), [200]))
+
+
 def test_an_added_period_is_kept_up_by_later_refreshes(spark, table):
     refresh.add_periods(table, [600])
     refresh.merge_and_refresh(table, ramp(spark, 1_000, 1_003))
