@@ -8,10 +8,10 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlestore.operators.csv_lines import ALIASES, clean_candles
+from candlestore.operators.csv_lines import ALIASES, LINE_ORDER, candle_versions, clean_candles
 from candlestore.operators.features import add_features, features_in_blocks, history_rows
 from candlestore.operators.frames import derive, stack, summarize
-from candlestore.operators.resample import Frequency, resample, series_origins
+from candlestore.operators.resample import Frequency, resample, resample_latest, series_origins
 from candlestore.operators.series import BLOCK, gather_blocks, with_context
 from candlestore.plans.refresh import merge_and_refresh
 from candlestore.plans.results import WriteResult
@@ -20,6 +20,7 @@ from candlestore.sources.archive_folder import SYMBOL_OF_FILE, ArchiveFolder
 from candlestore.sources.csv_files import SYMBOL_OF_FOLDER, read_csv_files
 from candlestore.sources.store import FeatureStore
 from candlestore.sources.table import Batch, ParquetTable
+from candlestore.sources.text_files import fixed_splits
 from candlestore.storage import Storage, VersionLog
 from candlestore.workspace import materialize, work_folder, write_parquet
 
@@ -57,7 +58,7 @@ class CsvInput:
 
 
 def _accepted_files(spark: SparkSession, source: CsvInput) -> tuple[DataFrame, int]:
-    """The clean candles in the files, and the number of files that were skipped."""
+    """The described lines of the files, and the number of files that were skipped."""
     files = read_csv_files(spark, source.paths, source.symbol, source.aliases, source.symbol_rule)
     if skipped := files.rejected.count():
         path = source.rejects_path or work_folder(spark, "rejected")
@@ -67,21 +68,27 @@ def _accepted_files(spark: SparkSession, source: CsvInput) -> tuple[DataFrame, i
         if source.strict:
             raise MissingColumnsError(problem)
         log.warning("skipping %s", problem)
-    return clean_candles(files.lines, ["line_order"]).drop("line_order"), skipped
+    return files.lines, skipped
+
+
+def _candles(lines: DataFrame) -> DataFrame:
+    return clean_candles(lines, ["line_order"]).drop("line_order")
 
 
 def load_candles(spark: SparkSession, source: CsvInput) -> DataFrame:
     """The clean candles in the files, each with the file and line that it comes from."""
-    return _accepted_files(spark, source)[0]
+    return _candles(_accepted_files(spark, source)[0])
 
 
 def _load_bars(spark: SparkSession, source: CsvInput, store: FeatureStore) -> tuple[DataFrame, int]:
     """The files' bars and the number of skipped files. Widths that need an origin continue the stored bars' grid."""
-    (candles, skipped), origins = _accepted_files(spark, source), None
-    if Frequency.parse(source.frequency).needs_origin:
-        candles = materialize(candles)
-        known = stack(summarize(store.read(), ["symbol"], stored="min(ts)"), series_origins(candles))
-        origins = summarize(known, ["symbol"], origin="coalesce(min(stored), min(origin))")
+    lines, skipped = _accepted_files(spark, source)
+    if not Frequency.parse(source.frequency).needs_origin:
+        versions = candle_versions(lines, ["line_order"]).drop(*LINE_ORDER)
+        return resample_latest(versions, ["line_order"], lines.count(), source.frequency), skipped
+    candles = materialize(_candles(lines))
+    known = stack(summarize(store.read(), ["symbol"], stored="min(ts)"), series_origins(candles))
+    origins = summarize(known, ["symbol"], origin="coalesce(min(stored), min(origin))")
     return resample(candles, source.frequency, origins=origins), skipped
 
 
@@ -98,8 +105,10 @@ def build(spark: SparkSession, source: CsvInput, store: FeatureStore, periods: S
     """
     periods = _prepare(store, periods)
     series = Frequency.parse(source.frequency).series().for_storing()
-    bars, skipped = _load_bars(spark, source, store)
-    return WriteResult.report("built", store.upsert_rows(add_features(bars, periods, series), clustered=True), skipped)
+    with fixed_splits(spark):
+        bars, skipped = _load_bars(spark, source, store)
+        sent = store.upsert_rows(add_features(bars, periods, series), clustered=True)
+    return WriteResult.report("built", sent, skipped)
 
 
 def build_and_refresh(
@@ -107,8 +116,9 @@ def build_and_refresh(
 ) -> WriteResult:
     """Load the files and refresh each symbol from its first loaded bar, so that frames run across the seam."""
     _prepare(store, periods)
-    bars, skipped = _load_bars(spark, source, store)
-    return replace(merge_and_refresh(store, bars, source.frequency), skipped_files=skipped)
+    with fixed_splits(spark):
+        bars, skipped = _load_bars(spark, source, store)
+        return replace(merge_and_refresh(store, bars, source.frequency), skipped_files=skipped)
 
 
 class ResumableBuild:
