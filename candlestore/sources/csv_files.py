@@ -24,6 +24,8 @@ from candlestore.storage import Storage
 from candlestore.workspace import checkpoint, write_lines
 
 MAX_LINES_PER_FILE = 2**40
+# A compressed part cannot be split, so this bounds what one task has to read of a restored file.
+LINES_PER_PART = 200_000
 # SQL over `path` for the symbol of a file that is not in a landing folder.
 SYMBOL_OF_FOLDER = "split_part(path, '/', -2)"
 
@@ -90,10 +92,10 @@ def read_csv_files(
 
 
 def write_landing_folder(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
-    """Restore a table of lines as files in a new landing folder, optionally below folders for other columns."""
+    """Restore a table of lines as gzip files in a new landing folder, optionally below folders for other columns."""
     named = derive(lines, symbol=encode_name("symbol"), file=encode_name("file_path"), piece=FILES.block)
     folders = [*subfolders, "symbol", "file"]
     ordered = named.repartitionByRange(*folders, "piece").sortWithinPartitions(*folders, "line_no")
-    write_lines(ordered, folder, folders)
+    write_lines(ordered, folder, folders, compression="gzip", maxRecordsPerFile=LINES_PER_PART)
     written = Storage(lines.sparkSession).paths_below(folder, "/".join(f"{label}=*" for label in folders))
     save_long_names(lines, ["symbol", "file_path"], folder, written)
