@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,8 +37,11 @@ def fetch(runs: DataFrame, source: CandleSource, log: ParquetTable, pacing: Paci
     spans = [] if first is None else [Span(first, last)]
     unanswered = windows.join(log.read(spans).select(*REQUEST_KEY), list(REQUEST_KEY), "left_anti")
     pending = materialize(in_waves(source.prepare(unanswered), pacing))
-    for wave in range(pending.selectExpr("coalesce(max(wave) + 1, 0)").first()[0]):
-        log.append(request_windows(pending.where(f"wave = {wave}"), source, pacing))
+    waves, done, together = pending.selectExpr("coalesce(max(wave) + 1, 0)").first()[0], 0, 1
+    while done < waves:
+        began = time.monotonic()
+        log.append(request_windows(pending.where(f"wave >= {done} AND wave < {done + together}"), source, pacing))
+        done, together = done + together, pacing.waves_per_save(together, time.monotonic() - began)
     saved = log.read(spans)
     return saved.join(windows, list(REQUEST_KEY), "left_semi").select(*saved.columns)
 

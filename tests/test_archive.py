@@ -199,6 +199,26 @@ def test_an_unpaced_run_that_stops_keeps_all_but_its_last_wave(spark, tmp_path):
     assert rows_of(log.read(), "window_start") == [(FIRST_WINDOW,), (FIRST_WINDOW + 18_000,)]
 
 
+def long_run_and_answers(spark, windows):
+    """A run of so many windows, each answered with one candle whose close is the window's number."""
+    first = T0 - 18_000 * windows
+    answers = [(i, 1, "A", first + 18_000 * i, 0, at(0), json.dumps([candle(-i, i)]), None) for i in range(windows)]
+    run = (1, "A", at(1.5), windows * 18_000 // 86_400)
+    return frame(spark, SCHEMAS["fetch_runs"], [run]), frame(spark, SCHEMAS["fetch_responses"], answers)
+
+
+def test_quick_waves_are_saved_together(spark, tmp_path):
+    (run, answers), log = long_run_and_answers(spark, 1_200), fetch.response_log(spark, str(tmp_path))
+    saved = fetch.fetch(run, RecordedExchange(answers), log, Pacing.unpaced(1))
+    assert rows_of(saved, "window_start", "body") == rows_of(answers, "window_start", "body")
+    assert log.version() <= 1 + 6
+
+
+def test_fewer_waves_are_saved_together_when_a_source_slows_down():
+    assert [Pacing.unpaced(1).waves_per_save(16, seconds) for seconds in (1, 25, 100, 9_999)] == [64, 16, 4, 1]
+    assert Pacing().waves_per_save(1, 0.01) == 1
+
+
 def test_a_live_download_asks_the_exchange_and_keeps_one_candle_per_epoch(spark, tmp_path, monkeypatch):
     def opener(request, timeout):
         address = urlparse(request.full_url)
