@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from candlestore.functions.times import DAY, MINUTE, floor_epoch, floor_time
+from candlestore.functions.times import DAY, HOUR, MINUTE, floor_epoch
 from candlestore.operators.cleaning import IS_USABLE, feed_versions, keep_last
 from candlestore.operators.csv_lines import LINE_ORDER, clean_candles
-from candlestore.operators.frames import derive, stack, summarize
-from candlestore.operators.resample import resample
+from candlestore.operators.frames import derive, lookup_table, stack, summarize
+from candlestore.operators.resample import resample, resample_latest
 from candlestore.operators.series import MINUTE_BARS, blocked
 from candlestore.plans.refresh import refreshed_after_merge
 from candlestore.schema import BAR_KEY, bar_schema, feature_table_schema
@@ -24,11 +24,20 @@ from candlestore.streaming.job import StreamJob
 
 
 def _changed_bars(log: ParquetTable, arrived: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Rebuild the minutes that newly logged candle versions touch, from all versions so far."""
-    minute = floor_time("ts", MINUTE)
-    touched = arrived.selectExpr("symbol", f"{minute} AS minute").distinct()
-    nearby = derive(log.read(occupied_spans(arrived, DAY)), minute=minute)
-    return resample(keep_last(nearby.join(touched, ["symbol", "minute"], "left_semi").drop("minute"), BAR_KEY, order))
+    """Rebuild the minutes that newly logged candle versions touch, from all versions so far.
+
+    With one row per symbol and day, and one bit per minute, the log can be sifted before it is shuffled.
+    """
+    place = {
+        "_day": f"floor(unix_seconds(ts) / {DAY})",
+        "_hour": f"tinyint(pmod(unix_seconds(ts), {DAY}) div {HOUR})",
+        "_minute": f"shiftleft(1L, int(pmod(unix_seconds(ts), {HOUR}) div {MINUTE}))",
+    }
+    hours = summarize(derive(arrived, **place), ["symbol", "_day", "_hour"], _minutes="bit_or(_minute)")
+    days = summarize(hours, ["symbol", "_day"], _touched="map_from_entries(collect_list(struct(_hour, _minutes)))")
+    nearby = derive(log.read(occupied_spans(arrived, DAY)), **place).join(lookup_table(days), ["symbol", "_day"])
+    touched = nearby.where("(try_element_at(_touched, _hour) & _minute) != 0").drop("_touched", *place)
+    return resample_latest(touched, order, arrived.count())
 
 
 class CsvBars(StreamJob):
