@@ -219,6 +219,16 @@ def test_fewer_waves_are_saved_together_when_a_source_slows_down():
     assert Pacing().waves_per_save(1, 0.01) == 1
 
 
+def test_a_long_replay_gives_every_candle_after_few_saves(spark, tmp_path, monkeypatch):
+    windows = 1_200 * spark.sparkContext.defaultParallelism
+    for name, rows in zip(("fetch_runs", "fetch_responses"), long_run_and_answers(spark, windows)):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    log = fetch.response_log(spark, str(tmp_path / "log"))
+    monkeypatch.setattr(fetch, "response_log", lambda *_: log)
+    assert rows_of(queries.fetch_candles(spark, str(tmp_path)), "close") == [(i,) for i in range(windows)]
+    assert log.version() <= 1 + 6
+
+
 def test_a_live_download_asks_the_exchange_and_keeps_one_candle_per_epoch(spark, tmp_path, monkeypatch):
     def opener(request, timeout):
         address = urlparse(request.full_url)
