@@ -8,6 +8,13 @@ QUOTED_FIELD_PATTERN = r'^\s*"[^"]*"\s*$'
 HEADER_NOISE_PATTERN = r'^[\s"\x{FEFF}]+|[\s"\x{FEFF}]+$|["\x{FEFF}]'
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# A JSON array of arrays whose commas and brackets are all structure: it holds only finite numbers, nulls and simple
+# strings. Minus zero is left out, since a JSON parser may drop its sign. Possessive, so that any length fits the stack.
+_FINITE_NUMBER = r"(?:-?+[1-9]\d{0,29}+|0)(?:\.\d{1,30}+)?+(?:[eE][-+]?+\d{1,2}+)?+"
+_FLAT_VALUE = rf'(?:{_FINITE_NUMBER}|null|"[^"\\,\[\]\x00-\x1f]{{0,64}}+")'
+_FLAT_ROW = rf"\[(?:{_FLAT_VALUE}(?:, ?+{_FLAT_VALUE})*+)?+\]"
+FLAT_JSON_PATTERN = rf"\A\[{_FLAT_ROW}(?:, ?+{_FLAT_ROW})*+\]\z"
+
 
 def has_content(text: str) -> str:
     """Whether a text holds more than white space."""
@@ -58,3 +65,23 @@ def json_rows(text: str) -> str:
         f"if(startswith(to_json(typed), '['), from_json(raw, 'array<string>', {STRICT_JSON}), NULL))"
     )
     return f"coalesce({_json_array(text, 'array<string>')}, {one_by_one})"
+
+
+def is_flat_json(text: str) -> str:
+    """Whether `flat_json_rows` can read a text, which is much cheaper than `json_rows`."""
+    return f"({text} RLIKE r'{FLAT_JSON_PATTERN}')"
+
+
+def flat_json_rows(text: str) -> str:
+    """What stands between the brackets of each inner array of a flat JSON text."""
+    return rf"split(substring({text}, 3, length({text}) - 4), r'\], ?\[')"
+
+
+def holds_only_numbers(row: str) -> str:
+    """Whether one of the `flat_json_rows` has neither strings nor nulls."""
+    return f"""NOT (contains({row}, '"') OR contains({row}, 'null'))"""
+
+
+def without_quotes_and_nulls(row: str) -> str:
+    """One of the `flat_json_rows` with its strings unquoted and its nulls left blank."""
+    return f"""regexp_replace({row}, '"([^"]*+)"|null', '$1')"""

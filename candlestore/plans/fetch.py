@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from candlestore.sources.store import FeatureStore, Span
 from candlestore.sources.table import ParquetTable
 from candlestore.workspace import checkpoint, materialize
 
+# About the most windows whose responses one task is given to decode.
+WINDOWS_PER_TASK = 20_000
+
 
 def response_log(spark: SparkSession, path: str) -> ParquetTable:
     """The table in which answers are saved, partitioned by the time that they were asked about."""
@@ -33,17 +37,29 @@ def fetch(runs: DataFrame, source: CandleSource, log: ParquetTable, pacing: Paci
     A failure is an answer too and is not retried; `backfill.unanswered_windows` plans what to ask anew.
     """
     windows = checkpoint(plan_windows(runs))
-    first, last = windows.selectExpr("min(window_start)", "max(window_end)").first()
+    first, last, planned = windows.selectExpr("min(window_start)", "max(window_end)", "count(*)").first()
     spans = [] if first is None else [Span(first, last)]
     unanswered = windows.join(log.read(spans).select(*REQUEST_KEY), list(REQUEST_KEY), "left_anti")
-    pending = materialize(in_waves(source.prepare(unanswered), pacing))
+    # Waves are numbered while the rows are narrow, and stored in order so that a save skips the pages of the others.
+    pending = materialize(source.prepare(in_waves(unanswered, pacing)).sortWithinPartitions("wave"))
     waves, done, together = pending.selectExpr("coalesce(max(wave) + 1, 0)").first()[0], 0, 1
     while done < waves:
         began = time.monotonic()
-        log.append(request_windows(pending.where(f"wave >= {done} AND wave < {done + together}"), source, pacing))
+        due = pending.where(f"wave >= {done} AND wave < {done + together}")
+        log.append(request_windows(due, source, pacing), clustered=True)
         done, together = done + together, pacing.waves_per_save(together, time.monotonic() - began)
-    saved = log.read(spans)
-    return saved.join(windows, list(REQUEST_KEY), "left_semi").select(*saved.columns)
+    return _responses_to(windows, planned, log.read(spans))
+
+
+def _responses_to(windows: DataFrame, planned: int, saved: DataFrame) -> DataFrame:
+    """The saved responses to the `planned` windows, in even shares of bounded size.
+
+    Compressed bodies understate the work of decoding them, so the splits of their files would leave cores idle.
+    """
+    cores = saved.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(1, math.ceil(planned / (cores * WINDOWS_PER_TASK)))
+    keys = windows.select(*REQUEST_KEY).repartition(tasks, *REQUEST_KEY).hint("shuffle_hash")
+    return saved.repartition(tasks, *REQUEST_KEY).join(keys, list(REQUEST_KEY), "left_semi").select(*saved.columns)
 
 
 def _merge(lines: DataFrame, candles: DataFrame) -> DataFrame:
